@@ -19,7 +19,8 @@ class Location:
     """A file or folder, addressed the way Spark's own readers address it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self.path = str(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self) -> bool:
@@ -28,6 +29,11 @@ class Location:
     def is_file(self) -> bool:
         return self.exists() and self._fs.getFileStatus(self._path).isFile()
 
+    def contains(self, other: "Location") -> bool:
+        """Whether ``other`` is this location or lies below it."""
+        own, theirs = (child(at._fs.makeQualified(at._path).toString(), "") for at in (self, other))
+        return theirs.startswith(own)
+
     def names(self) -> list[str]:
         """The names directly inside the folder; none if it does not exist."""
         if not self.exists():
@@ -35,35 +41,55 @@ class Location:
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
     def first_data_file(self) -> str | None:
-        """The file itself, or the first file below the folder that Spark would read."""
+        """The file itself, or the first file with content below the folder that Spark would read."""
         pending = [self._fs.getFileStatus(self._path)]
         while pending:
-            status = pending.pop()
-            if status.isFile():
-                return status.getPath().toString()
-            entries = self._fs.listStatusIterator(status.getPath())
+            entries = self._fs.listStatusIterator(pending.pop().getPath())
             while entries.hasNext():
                 entry = entries.next()
-                if not is_hidden(entry.getPath().getName()):
+                if is_hidden(entry.getPath().getName()):
+                    continue
+                if entry.isDirectory():
                     pending.append(entry)
-                    if entry.isFile():
-                        break
+                elif entry.getLen():
+                    return entry.getPath().toString()
         return None
 
-    def read_bytes(self, limit: int | None = None) -> bytes:
+    def starts_with(self, signature: bytes) -> bool:
+        with closing(self._fs.open(self._path)) as stream:
+            return bytes(stream.readNBytes(len(signature))) == signature
+
+    def read_text(self) -> str:
         with closing(self._fs.open(self._path)) as stream:
-            return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
+            return bytes(stream.readAllBytes()).decode("utf-8")
 
-    def write_bytes(self, content: bytes) -> None:
+    def write_text(self, text: str) -> None:
         """Create the file and its folders, or replace the content it has."""
         with closing(self._fs.create(self._path, True)) as stream:
-            stream.write(bytearray(content))
+            stream.write(bytearray(text, "utf-8"))
+
+
+class OwnFolder(Location):
+    """A folder that this run creates, and therefore the only kind that it may remove.
 
-    def delete(self) -> None:
-        """Remove the folder. Only for folders that this same run has created."""
-        self._fs.cancelDeleteOnExit(self._path)
-        self._fs.delete(self._path, True)
+    It is removed when the application ends, unless that has been done earlier.
+    """
 
-    def delete_on_exit(self) -> None:
-        """Remove the folder when the application ends. Only for folders this run has created."""
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self.exists():
+            raise FileExistsError(path)
+        self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        if self._fs.cancelDeleteOnExit(self._path):
+            self._fs.delete(self._path, True)
+
+
+def existing(spark: SparkSession, path: str, what: str = "Input path") -> Location:
+    """The location at ``path``, or a ``FileNotFoundError`` that says what is missing."""
+    location = Location(spark, path)
+    if not location.exists():
+        raise FileNotFoundError(f"{what} does not exist: {path}")
+    return location

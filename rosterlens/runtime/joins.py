@@ -7,6 +7,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlens.functions.names import quoted
 from rosterlens.runtime.limits import max_group_rows
 from rosterlens.runtime.summaries import local_table
 
@@ -15,10 +16,24 @@ _MAX_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
+def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Give each row the figures of its group from a pinned summary; null if it has no group.
+
+    Without keys, the summary is the one row of an overall aggregate and becomes constants.
+    """
+    if by:
+        in_order = dict.fromkeys([*rows.columns, *summary.columns])
+        return join_lookup(rows, summary, by).selectExpr(*map(quoted, in_order))
+    figures = summary.first()
+    return rows.withColumns(
+        {field.name: F.lit(figures[field.name]).cast(field.dataType) for field in summary.schema}
+    )
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join ``rows`` to a pinned summary: by broadcast if it proved small, else by salted shuffle."""
+    """Join ``rows`` to a pinned summary: by broadcast if it proved small, else by shuffle."""
     if lookup.isLocal():
         return rows.join(F.broadcast(lookup), list(keys), how)
     if rows.isStreaming:
@@ -27,15 +42,21 @@ def join_lookup(
 
 
 def join_skewed(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    at_most: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table of any size that has few rows per key (inner, left, semi or anti).
 
     Rows of a hot key, the null key included, are spread over all shuffle partitions, and only the
     lookup rows of those keys are replicated to meet them. The hot keys are estimated from a sample;
-    that decides where rows are joined, never which rows are.
+    that decides where rows are joined, never which rows are. A caller that knows a bound on the
+    number of ``rows`` can pass it as ``at_most``, which may spare the sample.
     """
-    hot = _hot_keys(rows, keys)
+    few_rows = at_most is not None and at_most <= max_group_rows(rows.sparkSession)
+    hot = None if few_rows else _hot_keys(rows, keys)
     if hot is None:
         return rows.join(lookup, list(keys), how)
 

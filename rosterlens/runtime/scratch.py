@@ -16,9 +16,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlens.runtime.filesystem import Location, child
+from rosterlens.runtime.filesystem import OwnFolder, child
 
-_staged_in_scope: ContextVar[list["Staged"] | None] = ContextVar("staged_in_scope", default=None)
+_folders_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,9 +33,26 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return child(shared_folder(spark), f"rosterlens-{purpose}-{uuid.uuid4().hex}")
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A new, empty folder in the shared folder, which lasts until the application ends."""
+    name = f"rosterlens-{purpose}-{uuid.uuid4().hex}"
+    folder = OwnFolder(spark, child(shared_folder(spark), name))
+    if (scope := _folders_in_scope.get()) is not None:
+        scope.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends; nothing may read them later."""
+    folders: list[OwnFolder] = []
+    token = _folders_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _folders_in_scope.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 @dataclass(frozen=True)
@@ -45,11 +62,7 @@ class Staged:
     rows: DataFrame
     row_count: int
     metrics: dict[str, Any]
-    _folder: Location
-
-    def discard(self) -> None:
-        """Free the storage now instead of when the application ends."""
-        self._folder.delete()
+    folder: OwnFolder
 
 
 def stage(df: DataFrame, **metrics: Column) -> Staged:
@@ -58,29 +71,12 @@ def stage(df: DataFrame, **metrics: Column) -> Staged:
     The metrics are taken in the writing tasks, each of which counts once even if it is retried.
     """
     spark = df.sparkSession
-    path = new_folder(spark, "scratch")
+    folder = scratch_folder(spark, "stage")
     observation = Observation()
     measures = [measure.alias(name) for name, measure in metrics.items()]
-    df.observe(observation, F.count("*").alias("_row_count"), *measures).write.parquet(path)
-    folder = Location(spark, path)
-    folder.delete_on_exit()
+    observed = df.observe(observation, F.count("*").alias("_row_count"), *measures)
+    observed.write.mode("append").parquet(folder.path)
 
     measured = dict(observation.get)
-    rows = spark.read.schema(df.schema).parquet(path)
-    staged = Staged(rows, measured.pop("_row_count"), measured, folder)
-    if (scope := _staged_in_scope.get()) is not None:
-        scope.append(staged)
-    return staged
-
-
-@contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Discard every table staged inside the block when it ends; nothing may read them later."""
-    staged: list[Staged] = []
-    token = _staged_in_scope.set(staged)
-    try:
-        yield
-    finally:
-        _staged_in_scope.reset(token)
-        for table in staged:
-            table.discard()
+    rows = spark.read.schema(df.schema).parquet(folder.path)
+    return Staged(rows, measured.pop("_row_count"), measured, folder)

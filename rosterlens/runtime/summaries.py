@@ -28,15 +28,15 @@ def pin(summary: DataFrame) -> DataFrame:
     """Compute a summary table now, so that using it again does not read the input again.
 
     If it proves to have at most ``max_lookup_rows`` rows it is kept in memory, which ``isLocal()``
-    reports. A larger one never leaves the cluster and becomes a scratch table instead.
+    reports. A larger one stays on the cluster and becomes a scratch table instead.
     """
     if summary.isLocal():
         return summary
     limit = max_lookup_rows(summary.sparkSession)
-    rows = summary.take(limit + 1)
-    if len(rows) > limit:
+    head = summary.limit(limit + 1).toArrow()
+    if head.num_rows > limit:
         return stage(summary).rows
-    return local_table(summary.sparkSession, rows, summary.schema)
+    return summary.sparkSession.createDataFrame(head, summary.schema)
 
 
 def listed(summary: DataFrame, what: str) -> list[Row]:
