@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rosterlens.functions.numbers import ColumnOrName
+from rosterlens.functions.numbers import ColumnOrName, total
 
 _FRACTION_BITS = 53
 
@@ -36,10 +36,8 @@ class Draws:
     def choice(self, purpose: str, weights: Mapping[str | int, float]) -> Column:
         """One of the keys of ``weights``, each as often as its weight says."""
         *bounds, weight_sum = accumulate(weights.values())
-        *earlier, last = weights
         point = self.uniform(purpose) * weight_sum
-        hits = [F.when(point < bound, value) for bound, value in zip(bounds, earlier, strict=True)]
-        return F.coalesce(*hits, F.lit(last))
+        return F.get(F.lit(list(weights)), total(flag(point >= bound) for bound in bounds))
 
     def exponential(self, purpose: str, mean: Column | float) -> Column:
         return -F.log1p(-self.uniform(purpose)) * mean

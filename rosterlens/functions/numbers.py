@@ -1,6 +1,5 @@
 """Arithmetic in which null is the only marker of a missing value and nothing raises."""
 
-import math
 from collections.abc import Iterable
 from functools import reduce
 from operator import add
@@ -8,6 +7,8 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rosterlens.functions.names import quoted
+
 ColumnOrName = Column | str
 
 
@@ -16,10 +17,14 @@ def as_column(value: ColumnOrName) -> Column:
 
 
 def finite(value: ColumnOrName) -> Column:
-    """The value, or null if it is NaN or infinite."""
-    value = as_column(value)
-    # Spark orders NaN above infinity, so one comparison excludes both.
-    return F.when(F.abs(value) < math.inf, value)
+    """The value as a double, or null if it is NaN or infinite.
+
+    Zero times an infinity is NaN. Unlike a ``when``, this form lets Spark compute a costly value
+    only once.
+    """
+    if isinstance(value, str):
+        return F.expr(f"nanvl({quoted(value)} * 0D + {quoted(value)}, NULL)")
+    return F.nanvl(value * 0.0 + value, F.lit(None))
 
 
 def flag(condition: Column) -> Column:

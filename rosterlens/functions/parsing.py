@@ -22,7 +22,7 @@ def parse_timestamp(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A finite decimal number with an optional sign, point and exponent."""
-    return F.when(text.rlike(_NUMBER), finite(text.try_cast("double")))
+    return finite(F.when(text.rlike(_NUMBER), text.try_cast("double")))
 
 
 def parse_flag(text: Column) -> Column:

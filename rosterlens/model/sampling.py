@@ -13,8 +13,7 @@ from rosterlens.functions.draws import Draws
 from rosterlens.functions.numbers import ColumnOrName, as_column, flag, total
 from rosterlens.operators.attrition import LABELLED
 from rosterlens.operators.quantiles import values_at_ranks
-from rosterlens.runtime.joins import join_lookup
-from rosterlens.runtime.summaries import pin
+from rosterlens.runtime.summaries import listed
 
 
 def stratified_split(
@@ -43,7 +42,7 @@ def stratified_folds(cases: DataFrame, folds: int, order: ColumnOrName = "employ
 def add_class_weights(cases: DataFrame) -> DataFrame:
     """Add a ``weight`` to the labelled rows under which every class has the same total."""
     labelled = cases.where(LABELLED)
-    sizes = dict(labelled.groupBy("attrition").count().collect())
+    sizes = dict(listed(labelled.groupBy("attrition").count(), "classes"))
     return labelled.withColumn("weight", balancing_weight(sizes))
 
 
@@ -58,8 +57,10 @@ def balancing_weight(class_sizes: Mapping[int, int]) -> Column:
 
 def _cut_classes(cases: DataFrame, order: Column, starts: Sequence[Column], name: str) -> DataFrame:
     """Number the parts of each class from 1; a new part begins at each of the ranks ``starts``."""
-    ranks = {f"_start_{index}": rank for index, rank in enumerate(starts)}
-    ordered = cases.where(LABELLED).withColumn("_order", order)
-    cuts = pin(values_at_ranks(ordered, "_order", ["attrition"], ranks))
-    part = total(flag(F.col("_order") >= F.col(start)) for start in ranks) + 1
-    return join_lookup(ordered, cuts, ["attrition"]).select(*cases.columns, part.alias(name))
+    labelled = cases.where(LABELLED)
+    ranks = {f"start_{index}": rank for index, rank in enumerate(starts)}
+    part = F.lit(1)
+    for label, *cuts in listed(values_at_ranks(labelled, order, ["attrition"], ranks), "classes"):
+        passed = total(flag(order >= cut) for cut in cuts)
+        part = F.when(F.col("attrition") == label, passed + 1).otherwise(part)
+    return labelled.withColumn(name, part)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlens.functions.bands import TENURE_BANDS
+from rosterlens.functions.names import verbatim
 from rosterlens.runtime.summaries import local_table
 from rosterlens.sources.schemas import present
 
@@ -40,12 +41,14 @@ def by_dimension(rows: DataFrame, dimensions: Sequence[str], *aggregates: Column
 
     A row with a null in one dimension still counts in the others. Absent columns give no groups.
     """
-    pairs = [
-        f"'{name}', string({f'`{name}`' if name in rows.columns else 'NULL'})" for name in dimensions
-    ]
-    groups = f"stack({len(pairs)}, {', '.join(pairs)}) AS (dimension, group_value)"
+    labels = {
+        name: F.col(name).cast("string") if name in rows.columns else F.expr("string(NULL)")
+        for name in dimensions
+    }
+    others = [verbatim(name) for name in rows.columns if name not in labels]
     return (
-        rows.selectExpr("*", groups)
+        rows.withColumns(labels)
+        .unpivot(others, list(labels), "dimension", "group_value")
         .where("group_value IS NOT NULL")
         .groupBy("dimension", "group_value")
         .agg(*aggregates)

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlens.functions.numbers import bounded_mean, finite
+from rosterlens.functions.numbers import ColumnOrName, bounded_mean, finite
 from rosterlens.operators.quantiles import group_medians
 from rosterlens.runtime.filesystem import Location, child
 from rosterlens.runtime.joins import attach
@@ -106,9 +106,8 @@ def _measure(kind: str, rows: DataFrame, columns: ProfileColumns, exact: bool) -
         ]
         return pin(rows.dropna(subset=keys).groupBy(*keys).agg(*figures))
 
-    def median(value: Column) -> DataFrame:
-        values = rows.select(*keys, value.alias("figure"))
-        return group_medians(values, "figure", keys, f"{FIGURE_PREFIX}{kind}_median", exact)
+    def median(source: ColumnOrName) -> DataFrame:
+        return group_medians(rows, source, keys, f"{FIGURE_PREFIX}{kind}_median", exact)
 
     match kind:
         case "department":
@@ -116,9 +115,9 @@ def _measure(kind: str, rows: DataFrame, columns: ProfileColumns, exact: bool) -
         case "level":
             return means(salary=columns.salary)
         case "peers":
-            return median(F.col(columns.salary))
+            return median(columns.salary)
         case "promotion":
-            return median(F.col(columns.months_since_promotion))
+            return median(columns.months_since_promotion)
         case "workload":
             return median(columns.workload())
     raise ValueError(f"Unknown kind of baseline: {kind}")

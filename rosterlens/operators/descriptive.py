@@ -32,14 +32,14 @@ def salary_statistics(cases: DataFrame) -> DataFrame:
     """Salaries overall and per department; a department's mean, median and deviation are whole."""
     overall, departments = side_by_side(
         cases.sparkSession,
-        [lambda: describe(cases, ["salary"]), lambda: describe(cases, ["salary"], ["department"])],
+        [lambda: describe(cases, "salary"), lambda: describe(cases, "salary", ["department"])],
     )
     central, extremes = ("mean", "median", "std"), ("min", "max")
     overall = overall.selectExpr(
         "'overall' AS scope",
         "'all' AS department",
-        "zeroifnull(first(count)) AS salary_count",
-        *[f"first({name}) AS {name}_salary" for name in (*central, *extremes)],
+        "count AS salary_count",
+        *[f"{name} AS {name}_salary" for name in (*central, *extremes)],
     )
     departments = departments.selectExpr(
         "'department' AS scope",
@@ -54,7 +54,6 @@ def salary_statistics(cases: DataFrame) -> DataFrame:
 def rating_distribution(cases: DataFrame, rating: str = "last_performance_rating") -> DataFrame:
     """One row: the mean, median and sample deviation of a rating, and the counts of its buckets."""
     counts = [F.expr(f"count_if({test}) AS {name}") for name, test in RATING_BUCKETS.items()]
-    return describe(cases, [rating], extras=counts).selectExpr(
-        *[f"first({name}) AS {name}_rating" for name in ("mean", "median", "std")],
-        *[f"zeroifnull(first({name})) AS {name}" for name in RATING_BUCKETS],
+    return describe(cases, rating, extras=counts).selectExpr(
+        *[f"{name} AS {name}_rating" for name in ("mean", "median", "std")], *RATING_BUCKETS
     )

@@ -33,7 +33,7 @@ def reporting_chains(employees: DataFrame) -> DataFrame:
     open_before = None
     while managers.metrics["open"] not in (0, open_before):
         previous, open_before = managers, managers.metrics["open"]
-        extended = _extend(previous.rows, previous.rows, open_before)
+        extended = _extend(previous.rows, previous.rows)
         managers = stage(extended, open=F.count("pointer"))
         previous.folder.remove()
 
@@ -67,7 +67,7 @@ def organisation_attrition(employees: DataFrame) -> DataFrame:
     active, reached_before = managers.rows, managers.row_count
     while True:
         step = stage(
-            _pass_totals_up(active, managers.row_count),
+            _pass_totals_up(active),
             reached=F.count_if("reached"),
             renamed=F.count_if(F.expr("reached AND renamed")),
         )
@@ -80,17 +80,17 @@ def organisation_attrition(employees: DataFrame) -> DataFrame:
 
     finished.append(active.where("NOT reached"))
     if reached:
-        finished.append(_loop_totals(active, step.row_count))
+        finished.append(_loop_totals(active))
     organisations = reduce(DataFrame.unionByName, finished).selectExpr(
         "employee_id AS manager_id", "team.org_size AS direct_reports", *_TOTALS
     )
     return with_attrition_rate(organisations)
 
 
-def _extend(lines: DataFrame, managers: DataFrame, open_lines: int | None = None) -> DataFrame:
+def _extend(lines: DataFrame, managers: DataFrame) -> DataFrame:
     """Continue each open line with the line of the manager that it points to."""
     onward = managers.selectExpr("employee_id AS pointer", "struct(top_id, depth, pointer) AS above")
-    joined = join_skewed(lines.where("pointer IS NOT NULL"), onward, ["pointer"], "left", open_lines)
+    joined = join_skewed(lines.where("pointer IS NOT NULL"), onward, ["pointer"], "left")
     extended = joined.selectExpr(
         "employee_id",
         "coalesce(above.top_id, top_id) AS top_id",
@@ -100,7 +100,7 @@ def _extend(lines: DataFrame, managers: DataFrame, open_lines: int | None = None
     return extended.unionByName(lines.where("pointer IS NULL"))
 
 
-def _pass_totals_up(managers: DataFrame, at_most: int) -> DataFrame:
+def _pass_totals_up(managers: DataFrame) -> DataFrame:
     """Double the number of levels that each manager's totals and pointer span.
 
     With the pointer k links up, a manager's totals cover the teams of k levels. The next k levels
@@ -111,7 +111,7 @@ def _pass_totals_up(managers: DataFrame, at_most: int) -> DataFrame:
     onward = managers.selectExpr("employee_id AS pointer", "struct(pointer, lowest_id) AS above")
     arriving = pointing.groupBy(F.col("pointer").alias("employee_id")).agg(_summed("below"))
     return (
-        join_skewed(pointing, onward, ["pointer"], "left", at_most)
+        join_skewed(pointing, onward, ["pointer"], "left")
         .unionByName(managers.where("pointer IS NULL"), allowMissingColumns=True)
         .join(arriving, "employee_id", "left")
         .selectExpr(
@@ -127,7 +127,7 @@ def _pass_totals_up(managers: DataFrame, at_most: int) -> DataFrame:
     )
 
 
-def _loop_totals(looped: DataFrame, at_most: int) -> DataFrame:
+def _loop_totals(looped: DataFrame) -> DataFrame:
     """Give each member of a loop the teams of all managers in or under it, less the member itself.
 
     Every manager in ``looped`` points to a member of its loop by now.
@@ -143,7 +143,7 @@ def _loop_totals(looped: DataFrame, at_most: int) -> DataFrame:
         .agg(_summed("loop"))
     )
     return (
-        join_skewed(members, loops, ["lowest_id"], at_most=at_most)
+        join_skewed(members, loops, ["lowest_id"])
         .withColumns(
             {
                 "org_size": F.expr("loop.org_size - 1"),

@@ -1,14 +1,15 @@
 """Values that lie far outside the middle half of their column."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.numbers import finite
 from rosterlens.operators.quantiles import describe
-from rosterlens.runtime.joins import join_lookup
-from rosterlens.runtime.summaries import pin
+from rosterlens.runtime.joins import attach
+from rosterlens.runtime.parallel import side_by_side
 
 
 def iqr_outliers(
@@ -18,16 +19,19 @@ def iqr_outliers(
 
     The fences stand ``reach`` interquartile ranges below the first and above the third quartile.
     """
-    q1, q3, value = F.col("q1"), F.col("q3"), F.col("value")
+    jobs = [partial(_outliers_of, rows, measure, key, reach) for measure in measures]
+    return reduce(DataFrame.unionByName, side_by_side(rows.sparkSession, jobs))
+
+
+def _outliers_of(rows: DataFrame, measure: str, key: str, reach: float) -> DataFrame:
+    q1, q3 = F.col("q1"), F.col("q3")
     margin = (q3 - q1) * reach
-    fences = describe(rows, measures, quantiles={"q1": 0.25, "q3": 0.75}).select(
-        "measure", (q1 - margin).alias("lower_fence"), (q3 + margin).alias("upper_fence")
+    fences = describe(rows, measure, quantiles={"q1": 0.25, "q3": 0.75}).select(
+        (q1 - margin).alias("lower_fence"), (q3 + margin).alias("upper_fence")
     )
-    usable = rows.select(key, *[finite(name).alias(name) for name in measures])
-    values = usable.unpivot(key, list(measures), "measure", "value")
-    side = F.when(value < F.col("lower_fence"), "low").when(value > F.col("upper_fence"), "high")
+    values = rows.select(key, F.lit(measure).alias("measure"), finite(measure).alias("value"))
     return (
-        join_lookup(values, pin(fences), ["measure"], "inner")
-        .select(key, "measure", "value", "lower_fence", "upper_fence", side.alias("side"))
-        .where("side IS NOT NULL")
+        attach(values, fences, by=())
+        .where("value NOT BETWEEN lower_fence AND upper_fence")
+        .withColumn("side", F.expr("IF(value < lower_fence, 'low', 'high')"))
     )

@@ -17,7 +17,7 @@ from rosterlens.vocabulary import FEMALE, GENDERS, MALE
 def gender_pay_gap(records: DataFrame) -> DataFrame:
     """Each gender's salary statistics, and by what percentage its mean trails the highest mean."""
     require_columns(records, REQUIRED_COLUMNS)
-    genders = pin(describe(records, ["salary"], ["gender"]))
+    genders = pin(describe(records, "salary", ["gender"]))
     compared = attach(genders, genders.agg(F.max("mean").alias("best")), by=())
     return compared.select(
         "gender",
@@ -30,7 +30,7 @@ def gender_pay_gap(records: DataFrame) -> DataFrame:
 def salary_distribution(records: DataFrame) -> DataFrame:
     """The salary statistics of each gender at each job level."""
     require_columns(records, REQUIRED_COLUMNS)
-    return describe(records, ["salary"], ["gender", "job_level"]).selectExpr(
+    return describe(records, "salary", ["gender", "job_level"]).selectExpr(
         "gender",
         "job_level",
         *[f"{name} AS {name}_salary" for name in ("mean", "median", "std", "min", "max")],
@@ -70,7 +70,7 @@ def pay_gap_by_entity(records: DataFrame, entity: str = "entity_id") -> DataFram
         F.when(compared, F.col("salary")).alias("salary"),
     )
     averages = ("mean", "median")
-    figures = describe(salaries, ["salary"], [entity, "gender"])
+    figures = describe(salaries, "salary", [entity, "gender"])
     return _side_by_side(figures, entity, (MALE, FEMALE), averages).withColumns(
         {f"{name}_gap_percent": percent_below(f"{name}_female", f"{name}_male") for name in averages}
     )

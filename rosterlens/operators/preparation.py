@@ -81,7 +81,7 @@ def add_tenure_band(rows: DataFrame, years: str = "tenure_years") -> DataFrame:
 def salary_cut_points(rows: DataFrame, exact: bool = True) -> list[float]:
     """The four salaries that cut the staff into fifths; none if nobody has a salary."""
     quantiles = {f"cut_{index}": share for index, share in enumerate(SALARY_QUANTILES)}
-    described = describe(rows, ["salary"], quantiles=quantiles, exact=exact)
+    described = describe(rows, "salary", quantiles=quantiles, exact=exact)
     return list(described.where("count > 0").select(*quantiles).first() or ())
 
 

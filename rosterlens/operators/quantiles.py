@@ -1,9 +1,9 @@
 """Exact quantiles of groups of any size, and estimates for when one pass has to do.
 
-Spark's ``percentile`` gathers a whole group in one task, so it is only given groups that have been
-counted and found small. In a larger group the wanted ranks are searched for instead: each pass
-takes a histogram of the value spans still in question and keeps the parts that hold a wanted rank.
-Only histograms are shuffled, and each pass narrows a span about a thousandfold.
+Spark's ``percentile`` gathers a whole group in one task, so it is only given groups that are known
+to be small. In a larger group the wanted ranks are searched for instead: each pass takes a
+histogram of the value spans still in question and keeps the parts that hold a wanted rank. Only
+histograms are shuffled, and each pass narrows a span at least a thousandfold.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,87 +13,83 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlens.functions.numbers import finite
-from rosterlens.runtime.joins import join_lookup
-from rosterlens.runtime.limits import max_group_rows
-from rosterlens.runtime.summaries import pin
+from rosterlens.functions.numbers import ColumnOrName, finite
+from rosterlens.runtime.joins import attach, join_lookup
+from rosterlens.runtime.limits import has_small_input, max_group_rows
+from rosterlens.runtime.summaries import listed, pin
 
 MEDIAN = {"median": 0.5}
 
-_PARTS_PER_SPAN = 1024
+# The bins that the spans of a pass share, and the least that a single span gets.
+_BINS_PER_PASS = 32_768
+_MIN_BINS_PER_SPAN = 1_024
 # An estimate is off by at most one part in this many of its group's ranks.
 _SKETCH_ACCURACY = 2_000
 
-_MOMENTS = (
-    "count(value) AS count",
-    "avg(value) AS mean",
-    "stddev_samp(value) AS std",
-    "min(value) AS min",
-    "max(value) AS max",
-)
+_EXTENT = ("count(value) AS count", "min(value) AS min", "max(value) AS max")
+_MOMENTS = ("avg(value) AS mean", "stddev_samp(value) AS std")
 
 
 def describe(
     rows: DataFrame,
-    measures: Sequence[str],
+    measure: ColumnOrName,
     by: Sequence[str] = (),
     quantiles: Mapping[str, float] = MEDIAN,
     extras: Sequence[Column] = (),
     exact: bool = True,
 ) -> DataFrame:
-    """One row per group and measure, describing the measure's finite values.
+    """One row per group that describes the measure's finite values; without keys, a single row.
 
-    The columns are ``by``, ``measure``, ``count``, ``mean``, ``std`` (sample), ``min``, ``max``,
-    the ``extras`` (further aggregates of the column ``value``) and one per named quantile. Rows
-    with a null key are in no group. Exact quantiles interpolate linearly at position ``q*(n-1)``;
-    estimated ones are values of the group within 0.05% of that rank.
+    The columns are ``by``, ``count``, ``min``, ``max``, ``mean``, ``std`` (sample), the ``extras``
+    (further aggregates of the column ``value``) and one per named quantile. Rows with a null key
+    are in no group. Exact quantiles interpolate linearly at position ``q * (n - 1)``; estimated
+    ones are values of the group within 0.05% of that rank.
     """
-    keys = [*by, "measure"]
-    values = (
-        (rows.dropna(subset=list(by)) if by else rows)
-        .select(*by, *[finite(name).cast("double").alias(name) for name in measures])
-        .unpivot(list(by), list(measures), "measure", "value")
-    )
-    moments = [*map(F.expr, _MOMENTS), *extras]
-    if not exact:
-        return _in_one_pass(values, keys, moments, quantiles, exact=False)
+    grouped = rows.dropna(subset=list(by)) if by else rows
+    values = grouped.select(*by, finite(measure).alias("value"))
+    figures = [*map(F.expr, (*_EXTENT, *_MOMENTS)), *extras]
+    if not exact or has_small_input(rows):
+        return _in_one_pass(values, by, figures, quantiles, exact)
 
-    groups = pin(values.groupBy(*keys).agg(*moments))
+    groups = pin(values.groupBy(*by).agg(*figures))
     large = groups.where(F.col("count") > max_group_rows(rows.sparkSession))
     if large.isEmpty():
-        return _in_one_pass(values, keys, moments, quantiles)
+        return _in_one_pass(values, by, figures, quantiles)
     if groups.isLocal():
-        return _by_search(values, groups, keys, quantiles)
+        return _by_search(values, groups, by, quantiles)
     large = pin(large)
-    others = _in_one_pass(join_lookup(values, large, keys, "anti"), keys, moments, quantiles)
-    return others.unionByName(_by_search(values, large, keys, quantiles))
+    others = _in_one_pass(join_lookup(values, large, by, "anti"), by, figures, quantiles)
+    return others.unionByName(_by_search(values, large, by, quantiles))
 
 
 def group_medians(
-    rows: DataFrame, measure: str, by: Sequence[str], name: str, exact: bool = True
+    rows: DataFrame, measure: ColumnOrName, by: Sequence[str], name: str, exact: bool = True
 ) -> DataFrame:
-    """A pinned table of ``by`` and the measure's median as ``name``; one row without keys."""
-    described = describe(rows, [measure], by, exact=exact)
-    if by:
-        return pin(described.select(*by, F.col("median").alias(name)))
-    return pin(described.agg(F.first("median").alias(name)))
+    """A pinned table of the keys ``by`` and the measure's median, as the column ``name``."""
+    return pin(describe(rows, measure, by, exact=exact).select(*by, F.col("median").alias(name)))
 
 
 def values_at_ranks(
-    rows: DataFrame, column: str, by: Sequence[str], ranks: Mapping[str, Column]
+    rows: DataFrame, measure: Column, by: Sequence[str], ranks: Mapping[str, Column]
 ) -> DataFrame:
-    """For each group, the non-null values of a numeric column at zero-based ranks, in its own type.
+    """For each group, the values of a numeric measure at zero-based ranks, in the measure's type.
 
     ``ranks`` names the output columns; each rank is an expression of the group's size ``count``.
     """
-    values = rows.select(*by, F.col(column).alias("value")).dropna()
-    return _search(values, values.groupBy(*by).agg(*map(F.expr, _MOMENTS)), by, ranks)
+    values = rows.select(*by, measure.alias("value")).dropna()
+    if not has_small_input(rows):
+        return _search(values, values.groupBy(*by).agg(*map(F.expr, _EXTENT)), by, ranks)
+    group = Window.partitionBy(*by)
+    ranked = values.withColumns(
+        {"rank": F.row_number().over(group.orderBy("value")) - 1, "count": F.count("*").over(group)}
+    )
+    return _pick(ranked, by, "value", {name: rank == F.col("rank") for name, rank in ranks.items()})
 
 
 def _in_one_pass(
     values: DataFrame,
-    keys: Sequence[str],
-    moments: Sequence[Column],
+    by: Sequence[str],
+    figures: Sequence[Column],
     quantiles: Mapping[str, float],
     exact: bool = True,
 ) -> DataFrame:
@@ -103,11 +99,11 @@ def _in_one_pass(
     else:
         found = F.percentile_approx("value", shares, _SKETCH_ACCURACY)
     named = [found[index].alias(name) for index, name in enumerate(quantiles)]
-    return values.groupBy(*keys).agg(*moments, *named)
+    return values.groupBy(*by).agg(*figures, *named)
 
 
 def _by_search(
-    values: DataFrame, groups: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]
+    values: DataFrame, groups: DataFrame, by: Sequence[str], quantiles: Mapping[str, float]
 ) -> DataFrame:
     """Add the quantiles to ``groups``, interpolating as Spark's ``percentile`` does."""
     ranks, interpolated = {}, {}
@@ -118,45 +114,69 @@ def _by_search(
         below, above = F.col(f"{name}_below"), F.col(f"{name}_above")
         between = (rank_above - position) * below + (position - rank_below) * above
         interpolated[name] = F.when(below == above, below).otherwise(between)
-    found = _search(values, groups, keys, ranks)
-    return groups.join(found, list(keys), "left").withColumns(interpolated).drop(*ranks)
+    found = pin(_search(values, groups, by, ranks))
+    return attach(groups, found, by).withColumns(interpolated).drop(*ranks)
 
 
 def _search(
-    values: DataFrame, groups: DataFrame, keys: Sequence[str], ranks: Mapping[str, Column]
+    values: DataFrame, groups: DataFrame, by: Sequence[str], ranks: Mapping[str, Column]
 ) -> DataFrame:
     """Narrow each group's span of values until every wanted rank lies in a span of one value.
 
     A span covers the ``size`` values from ``low`` to ``high``, and ``before`` values lie under it.
     """
-    first, size = F.col("before"), F.col("size")
-    holds = {name: rank.between(first, first + size - 1) for name, rank in ranks.items()}
-    whole = ["count", "0L AS before", "count AS size", "min AS low", "max AS high"]
-    spans = pin(groups.where("count > 0").select(*keys, *map(F.expr, whole)))
-
-    while not (wide := spans.where("low < high")).isEmpty():
-        by_value = wide.where(size > max_group_rows(values.sparkSession)).isEmpty()
-        wanted = _split(values, spans, keys, by_value).where(reduce(or_, holds.values()))
-        spans = pin(spans.where("low = high").unionByName(wanted))
-
-    found = [F.max(F.when(held, F.col("low"))).alias(name) for name, held in holds.items()]
-    return spans.groupBy(*keys).agg(*found)
-
-
-def _split(values: DataFrame, spans: DataFrame, keys: Sequence[str], by_value: bool) -> DataFrame:
-    """Cut each span of several values into parts of equal width, or into its single values."""
+    first, last = F.col("before"), F.expr("before + size - 1")
+    holds = {name: rank.between(first, last) for name, rank in ranks.items()}
+    whole = ("count", "0L AS before", "count AS size", "min AS low", "max AS high")
+    spans = groups.where("count > 0").select(*by, *map(F.expr, whole))
+    while True:
+        spans = pin(spans.withColumn("span", F.monotonically_increasing_id()))
+        wide, largest = spans.where("low < high").selectExpr("count(*)", "max(size)").first()
+        if not wide:
+            return _pick(spans, by, "low", holds)
+        if largest <= max_group_rows(values.sparkSession):
+            part = F.col("value")
+        else:
+            part = _bin(max(_MIN_BINS_PER_SPAN, _BINS_PER_PASS // wide))
+        wanted = _split(values, spans, by, part).where(reduce(or_, holds.values()))
+        spans = spans.where("low = high").unionByName(wanted)
+
+
+def _bin(bins: int) -> Column:
+    """Which of the equally wide bins between ``low`` and ``high`` the value falls into.
+
+    Scaling first keeps the differences from overflowing. Whole numbers that are too close together
+    to differ as doubles are their own bins.
+    """
     value, low, high = F.col("value"), F.col("low"), F.col("high")
-    # Scaling first keeps the differences from overflowing. Whole numbers too close together to
-    # differ as doubles get no share, and are split by value.
-    scale = F.greatest(F.abs(low * 1.0), F.abs(high * 1.0))
+    scale = F.expr("greatest(abs(double(low)), abs(double(high)))")
     share = F.try_divide(value / scale - low / scale, high / scale - low / scale)
-    part = value if by_value else F.coalesce(F.floor(share * _PARTS_PER_SPAN), value)
+    return F.coalesce(F.floor(share * bins), value)
+
 
+def _split(values: DataFrame, spans: DataFrame, by: Sequence[str], part: Column) -> DataFrame:
+    """Cut each span of several values into one span per ``part``."""
+    if by:
+        placed = join_lookup(values, spans, by, "inner")
+    else:
+        bounds = [
+            F.struct(*[F.lit(span[name]).alias(name) for name in ("span", "low", "high")])
+            for span in listed(spans, "spans of one group")
+        ]
+        placed = values.select("value", F.inline(F.array(*bounds)))
+    extent = ("count(*) AS size", "min(value) AS low", "max(value) AS high")
     parts = (
-        join_lookup(values, spans, keys, "inner")
-        .where("low < high AND value BETWEEN low AND high")
-        .groupBy(*keys, "count", "before", part.alias("part"))
-        .agg(F.count("*").alias("size"), F.min(value).alias("low"), F.max(value).alias("high"))
+        placed.where("low < high AND value BETWEEN low AND high")
+        .groupBy("span", part.alias("part"))
+        .agg(*map(F.expr, extent))
+        .withColumn("skipped", F.expr("sum(size) OVER (PARTITION BY span ORDER BY part) - size"))
     )
-    so_far = F.sum("size").over(Window.partitionBy(*keys, "before").orderBy("part"))
-    return parts.withColumn("before", F.col("before") + so_far - F.col("size")).drop("part")
+    return parts.join(spans.select("span", *by, "count", "before"), "span").select(
+        "span", *by, "count", F.expr("before + skipped AS before"), "size", "low", "high"
+    )
+
+
+def _pick(rows: DataFrame, by: Sequence[str], value: str, where: Mapping[str, Column]) -> DataFrame:
+    """For each group and name, the value in the one row that meets the name's condition."""
+    picks = [F.max(F.when(condition, F.col(value))).alias(name) for name, condition in where.items()]
+    return rows.groupBy(*by).agg(*picks)

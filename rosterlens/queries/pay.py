@@ -50,7 +50,7 @@ def salary_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five salary percentiles per department and job level, estimated in one pass."""
     by = ["department", "job_level"]
-    estimates = describe(_records(spark, data_dir), ["salary"], by, _PERCENTILES, exact=False)
+    estimates = describe(_records(spark, data_dir), "salary", by, _PERCENTILES, exact=False)
     return estimates.where("count > 0").selectExpr(*by, "count AS salary_count", *_PERCENTILES)
 
 

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.names import quoted
-from rosterlens.runtime.limits import max_group_rows
+from rosterlens.runtime.limits import has_small_input, max_group_rows
 from rosterlens.runtime.summaries import local_table
 
 # A key that is not among the 1,000 most frequent holds under 0.1% of the rows.
 _MAX_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+# Salts fall on partitions at random, so it takes several for each to load them evenly.
+_SALTS_PER_PARTITION = 4
 
 
 def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -42,25 +44,19 @@ def join_lookup(
 
 
 def join_skewed(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    at_most: int | None = None,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``rows`` to a table of any size that has few rows per key (inner, left, semi or anti).
 
     Rows of a hot key, the null key included, are spread over all shuffle partitions, and only the
     lookup rows of those keys are replicated to meet them. The hot keys are estimated from a sample;
-    that decides where rows are joined, never which rows are. A caller that knows a bound on the
-    number of ``rows`` can pass it as ``at_most``, which may spare the sample.
+    that decides where rows are joined, never which rows are.
     """
-    few_rows = at_most is not None and at_most <= max_group_rows(rows.sparkSession)
-    hot = None if few_rows else _hot_keys(rows, keys)
+    hot = None if has_small_input(rows) else _hot_keys(rows, keys)
     if hot is None:
         return rows.join(lookup, list(keys), how)
 
-    ways = max(2, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ways = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The input partition spreads even identical rows, and is the same when a task is run again.
     spread = F.when(F.col("_hot"), F.spark_partition_id() % ways).otherwise(0)
     copies = F.sequence(F.lit(0), F.when(F.col("_hot"), ways - 1).otherwise(0))
