@@ -101,7 +101,7 @@ class Config:
     output: OutputSettings = OutputSettings()
 
     def override(self, **changes: Any) -> "Config":
-        """A copy with changes such as ``model={"cv_folds": 3}``. A value of None changes nothing."""
+        """A copy with changes such as ``model={"cv_folds": 3}``. None changes nothing."""
         return _overridden(self, changes, "config")
 
 
@@ -117,6 +117,18 @@ def load_config(spark: SparkSession, source: Config | str | None = None) -> Conf
     return _overridden(Config(), yaml.safe_load(text), "config")
 
 
+def job_config(
+    spark: SparkSession, source: Config | str | None, input_path: str | None, output_dir: str | None
+) -> Config:
+    """The settings of a job on an export. Paths given as arguments override the configured ones."""
+    config = load_config(spark, source).override(
+        data={"input_path": input_path}, output={"output_dir": output_dir}
+    )
+    if not config.data.input_path:
+        raise ValueError("No input: pass a path, or set data.input_path in the configuration")
+    return config
+
+
 def _overridden(current: Any, given: Any, name: str) -> Any:
     """``given`` in the type of the setting ``current``, section by section."""
     if given is None:

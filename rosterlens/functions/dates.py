@@ -1,6 +1,6 @@
 """Spans between instants. They are measured in UTC, whatever the session's time zone."""
 
-from datetime import UTC, date, datetime, time
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,9 +13,13 @@ DAYS_PER_YEAR = 365.25
 DAYS_PER_100_MONTHS = 3044
 
 
-def midnight(day: date) -> Column:
+def midnight(day: date | Column) -> Column:
     """The instant at which the day begins in UTC."""
-    return F.lit(datetime.combine(day, time(), UTC))
+    return F.timestamp_micros(F.unix_date(as_date(day)) * MICROS_PER_DAY)
+
+
+def as_date(day: date | Column) -> Column:
+    return F.expr(f"DATE '{day:%Y-%m-%d}'") if isinstance(day, date) else day
 
 
 def utc_date(instant: ColumnOrName) -> Column:
@@ -27,11 +31,6 @@ def add_days(instant: ColumnOrName, days: Column | int) -> Column:
     return F.timestamp_micros(F.unix_micros(instant) + days * MICROS_PER_DAY)
 
 
-def add_calendar_months(instant: ColumnOrName, months: Column | int) -> Column:
-    """The start of the UTC day that lies a number of calendar months after the instant."""
-    return F.timestamp_micros(F.unix_date(F.add_months(utc_date(instant), months)) * MICROS_PER_DAY)
-
-
 def elapsed_days(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Whole 24-hour days from start to end, rounded down also when negative."""
     return _whole_days(F.unix_micros(end) - F.unix_micros(start))

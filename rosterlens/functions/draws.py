@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rosterlens.functions.numbers import ColumnOrName, total
+from rosterlens.functions.numbers import ColumnOrName
 
 _FRACTION_BITS = 53
 
@@ -24,10 +24,14 @@ class Draws:
     key: Sequence[ColumnOrName]
     seed: int
 
+    def bits(self, purpose: str) -> Column:
+        """Any 64-bit number. Sorting by it shuffles the rows."""
+        return F.xxhash64(F.lit(f"{self.seed}:{purpose}"), *self.key)
+
     def uniform(self, purpose: str) -> Column:
         """A number from 0 up to, but not including, 1."""
-        bits = F.xxhash64(F.lit(f"{self.seed}:{purpose}"), *self.key)
-        return F.shiftrightunsigned(bits, 64 - _FRACTION_BITS) / float(2**_FRACTION_BITS)
+        fraction = F.shiftrightunsigned(self.bits(purpose), 64 - _FRACTION_BITS)
+        return fraction * 2.0**-_FRACTION_BITS
 
     def below(self, purpose: str, bound: Column | int) -> Column:
         """A whole number from 0 up to, but not including, ``bound``."""
@@ -37,7 +41,9 @@ class Draws:
         """One of the keys of ``weights``, each as often as its weight says."""
         *bounds, weight_sum = accumulate(weights.values())
         point = self.uniform(purpose) * weight_sum
-        return F.get(F.lit(list(weights)), total(flag(point >= bound) for bound in bounds))
+        ordered = F.sort_array(F.array_append(F.lit(bounds).cast("array<double>"), point))
+        place = F.array_position(ordered, point)
+        return F.element_at(F.lit(list(weights)), place.cast("int"))
 
     def exponential(self, purpose: str, mean: Column | float) -> Column:
         return -F.log1p(-self.uniform(purpose)) * mean

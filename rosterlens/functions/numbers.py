@@ -27,6 +27,11 @@ def finite(value: ColumnOrName) -> Column:
     return F.nanvl(value * 0.0 + value, F.lit(None))
 
 
+def is_finite(name: str) -> Column:
+    """Whether a column holds a finite number, in a form that Parquet scans can apply."""
+    return F.expr(f"{quoted(name)} > double('-Infinity') AND {quoted(name)} < double('Infinity')")
+
+
 def flag(condition: Column) -> Column:
     """1 where the condition holds; 0 where it fails or cannot be evaluated."""
     return F.when(condition, 1).otherwise(0)
@@ -60,6 +65,17 @@ def round_scaled(value: Column, decimals: int) -> Column:
     return F.rint(value * scale) / scale + 0.0
 
 
+def leading_bits(name: str, bits: int) -> Column:
+    """A numeric column rounded to that many significant binary digits, which keeps its order.
+
+    This is Veltkamp's splitting of a double. It holds values within 1e290 of zero, so that nothing
+    overflows, and treats null as the lowest of them.
+    """
+    value = f"least(greatest(double({quoted(name)}), -1e290), 1e290)"
+    stretched = f"{value} * {2 ** (53 - bits) + 1}D"
+    return F.expr(f"{stretched} - ({stretched} - {value})")
+
+
 def bounded_mean(value: ColumnOrName) -> Column:
     """The mean of a group, kept between its lowest and highest value.
 

@@ -13,16 +13,25 @@ _NUMBER = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 _TRUE_WORDS = ("true", "t", "yes", "y", "1")
 _FALSE_WORDS = ("false", "f", "no", "n", "0")
 
+_SECONDS_PER_DAY = 86_400
+
 
 def parse_timestamp(text: Column) -> Column:
     """A real ``yyyy-MM-dd`` date with an optional ``HH:mm:ss``, as UTC in any session time zone."""
-    since_epoch = text.try_cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01'")
-    return F.when(text.rlike(_TIMESTAMP), F.timestamp_seconds(since_epoch.cast("bigint")))
+    at_midnight = F.unix_date(text.try_cast("date")).cast("bigint") * _SECONDS_PER_DAY
+    with_time = text.try_cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    seconds = F.when(text.contains(":"), with_time.cast("bigint")).otherwise(at_midnight)
+    return F.when(text.rlike(_TIMESTAMP), F.timestamp_seconds(seconds))
 
 
 def parse_number(text: Column) -> Column:
-    """A finite decimal number with an optional sign, point and exponent."""
-    return finite(F.when(text.rlike(_NUMBER), text.try_cast("double")))
+    """A finite decimal number with an optional sign, point and exponent.
+
+    Most ratings and counts are a single digit, which is read without the costly pattern match.
+    """
+    is_digit = (F.octet_length(text) == 1) & text.between("0", "9")
+    number = F.when(is_digit, F.ascii(text) - float(ord("0")))
+    return finite(number.when(text.rlike(_NUMBER), text.try_cast("double")))
 
 
 def parse_flag(text: Column) -> Column:

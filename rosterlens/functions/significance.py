@@ -29,7 +29,9 @@ def two_sided_normal_tail(z: ColumnOrName) -> Column:
     return chi_square_tail(z * z, F.lit(1))
 
 
-def two_proportion_z(events: Column, size: Column, other_events: Column, other_size: Column) -> Column:
+def two_proportion_z(
+    events: Column, size: Column, other_events: Column, other_size: Column
+) -> Column:
     """The pooled z statistic of one share minus another; null if either group is empty."""
     pooled = (events + other_events) / (size + other_size)
     standard_error = F.sqrt(pooled * (1 - pooled) * (1 / size + 1 / other_size))

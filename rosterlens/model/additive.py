@@ -1,0 +1,89 @@
+"""Least-squares fits of a constant plus the effects of two categorical factors.
+
+Such a fit depends only on the count and the sum of the target in each cell of the two factors.
+Spark reduces the records to those cells, and each model is then solved in a task from its own
+cells: no more than there are pairs of categories, however many records stand behind them.
+"""
+
+import sys
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The task code travels with its tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def fit_cells(
+    cells: DataFrame, per: Sequence[str], factors: Sequence[str], size: str, sums: Mapping[str, str]
+) -> DataFrame:
+    """Add the fitted values to each cell, from one model per group of the keys ``per``.
+
+    ``size`` is the column that counts a cell's records, and ``sums`` maps the name of each fitted
+    value to the column that sums its target. There may be one factor or two; a null category counts
+    as the model's first in code-point order. ``varies`` tells whether any factor of the model has
+    two categories.
+    """
+    added = [*[f"{name} double" for name in sums], "varies boolean"]
+    schema = ", ".join([cells.schema.toNullable().toDDL(), *added])
+    models = cells.groupBy(*per).agg(F.collect_list(F.struct("*")).alias("cells")).select("cells")
+    return models.mapInArrow(partial(_fit_models, factors, size, dict(sums)), schema)
+
+
+def _fit_models(
+    factors: Sequence[str], size: str, sums: Mapping[str, str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A batch holds many models, which costs far less than a call from Spark for each of them."""
+    for batch in batches:
+        cells = pa.RecordBatch.from_struct_array(batch["cells"].flatten())
+        ranks = [_code_point_ranks(cells[factor]) for factor in factors]
+        sizes = cells[size].to_numpy()
+        targets = np.array([cells[name].to_numpy() for name in sums.values()], dtype=float).T
+        fitted, varies = np.empty_like(targets), np.empty(len(cells), dtype=bool)
+        for start, end in pairwise(np.unique([0, *np.cumsum(batch["cells"].value_lengths())])):
+            own = slice(start, end)
+            codes = [_category_codes(rank[own]) for rank in ranks]
+            fitted[own] = _least_squares(codes, sizes[own], targets[own])
+            varies[own] = any(code.any() for code in codes)
+        names = [*cells.column_names, *sums, "varies"]
+        yield pa.record_batch([*cells.columns, *fitted.T, varies], names)
+
+
+def _code_point_ranks(categories: pa.Array) -> np.ndarray:
+    """A number for each category that sorts as its text does; NaN for null."""
+    encoded = categories.dictionary_encode()
+    ranks = pc.rank(encoded.dictionary).cast("float64").take(encoded.indices)
+    return ranks.to_numpy(zero_copy_only=False)
+
+
+def _category_codes(ranks: np.ndarray) -> np.ndarray:
+    """Number the categories of one model from 0, with null as the first."""
+    filled = np.where(np.isnan(ranks), np.fmin.reduce(ranks), ranks)
+    return np.unique(filled, return_inverse=True)[1]
+
+
+def _least_squares(codes: list[np.ndarray], sizes: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The fitted value of each target in each cell.
+
+    The factor with more categories is eliminated from the normal equations first, which leaves a
+    system as small as the other factor. It is singular, but every solution fits alike.
+    """
+    *_, few, many = sorted([np.zeros_like(codes[0]), *codes], key=np.max)
+    table = np.zeros((few.max() + 1, many.max() + 1, 1 + targets.shape[1]))
+    np.add.at(table, (few, many), np.column_stack([sizes, targets]))
+    counts, sums = table[..., 0], table[..., 1:]
+
+    shares = counts / counts.sum(axis=0)
+    means = sums.sum(axis=0) / counts.sum(axis=0)[:, None]
+    overlap = shares @ counts.T
+    np.fill_diagonal(overlap, 0)
+    system = np.diag(overlap.sum(axis=1)) - overlap
+    effects = np.linalg.lstsq(system, sums.sum(axis=1) - counts @ means, rcond=1e-13)[0]
+    return effects[few] + (means - shares.T @ effects)[many]

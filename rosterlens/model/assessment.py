@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from rosterlens.config import ModelSettings
 from rosterlens.functions.draws import Draws
 from rosterlens.functions.numbers import ColumnOrName
-from rosterlens.model.classifier import AttritionModel, SingleClassError
+from rosterlens.model.classifier import AttritionModel, SingleClassError, fit_models
 from rosterlens.model.inputs import KNOWN_FEATURES, is_usable, select_features
-from rosterlens.model.sampling import stratified_folds, stratified_split
+from rosterlens.model.sampling import fold_number, held_out, stratified_split
 from rosterlens.operators.evaluation import binary_metrics, classification_report, confusion_counts
-from rosterlens.operators.roc import roc_auc
+from rosterlens.operators.roc import ranking_auc
 from rosterlens.runtime.parallel import side_by_side
 from rosterlens.runtime.scratch import scratch_scope, stage
 from rosterlens.runtime.summaries import listed, local_table, pin
@@ -28,6 +28,11 @@ _FOLDS_SCHEMA = (
     "fold int, fold_rows bigint, fold_leavers bigint, "
     "roc_auc double, roc_auc_mean double, roc_auc_std double"
 )
+_HEADLINE_SCHEMA = (
+    "rows_used bigint, leavers bigint, tn bigint, fp bigint, fn bigint, tp bigint, "
+    "accuracy double, precision double, recall double, f1_score double, "
+    "roc_auc double, cv_auc_mean double, cv_auc_std double"
+)
 
 
 class Fold(NamedTuple):
@@ -62,6 +67,26 @@ class CrossValidation:
         return local_table(spark, rows, _FOLDS_SCHEMA)
 
 
+class Training(NamedTuple):
+    """The classifier fitted on the training rows, and the document of its metrics."""
+
+    model: AttritionModel
+    metrics: dict[str, Any]
+
+    def headline(self, spark: SparkSession) -> DataFrame:
+        """The main metrics as one row."""
+        metrics, validation = self.metrics, self.metrics["cross_validation"]
+        figures = (
+            metrics["rows_used"],
+            metrics["leavers"],
+            *[cell for actual in metrics["confusion_matrix"] for cell in actual],
+            *[metrics[name] for name in ("accuracy", "precision", "recall", "f1_score", "roc_auc")],
+            validation["roc_auc_mean"],
+            validation["roc_auc_std"],
+        )
+        return local_table(spark, [figures], _HEADLINE_SCHEMA)
+
+
 def hold_out(
     cases: DataFrame,
     candidates: Sequence[str] = KNOWN_FEATURES,
@@ -84,23 +109,16 @@ def cross_validate(
 ) -> CrossValidation:
     """Score each stratified fold of the usable rows by a model fitted on the other folds.
 
-    Each model takes its scaling and class weights from its own training rows. The fits run side by
-    side, and a single pass then scores and ranks all folds.
+    Each model takes its scaling and class weights from its own training rows. All are fitted in the
+    same scans, and one more scores and ranks all folds.
     """
     features = select_features(cases, candidates)
-    folded = stratified_folds(cases.where(is_usable(features)), folds, order)
-    numbers = range(1, folds + 1)
-    jobs = [partial(_held_out_probability, folded, features, number) for number in numbers]
-    probabilities = [found for found in side_by_side(cases.sparkSession, jobs) if found is not None]
-    if not probabilities:
-        raise SingleClassError("Cross-validation needs both leavers and stayers")
-
-    scored = folded.withColumn("probability", F.coalesce(*probabilities))
-    results = {
-        row.fold: Fold(row.leavers + row.stayers, row.leavers, row.roc_auc)
-        for row in listed(roc_auc(scored, ["fold"]), "folds")
-    }
-    return CrossValidation([results.get(number, Fold(0, 0, None)) for number in numbers])
+    usable = cases.where(is_usable(features))
+    folded = usable.withColumn("fold", fold_number(usable, folds, order))
+    models = fit_models(folded, features, _all_but_one_fold(folds))
+    if not any(models):
+        raise SingleClassError
+    return _score_folds(folded, models)
 
 
 def assess(
@@ -108,60 +126,78 @@ def assess(
     candidates: Sequence[str] = KNOWN_FEATURES,
     settings: ModelSettings = ModelSettings(),
     key: Sequence[ColumnOrName] = ("employee_id",),
-) -> tuple[AttritionModel, dict[str, Any]]:
-    """Train, test on held-out rows and cross-validate. Returns the model and its metrics document.
+) -> Training:
+    """Train on one part of the usable rows, test on the other, and cross-validate on all.
 
     The usable rows are staged first, with only the columns that the fits read.
     """
-    features = select_features(cases, candidates)
+    spark, features = cases.sparkSession, select_features(cases, candidates)
     identity = F.xxhash64(*key).alias("case_id")
-    order = Draws(["case_id"], settings.random_state).uniform("fold")
     with scratch_scope():
         usable = stage(cases.select(identity, "attrition", *features)).rows
-        (model, metrics), validation = side_by_side(
-            cases.sparkSession,
+        parts = _with_test_rows_and_folds(usable.where(is_usable(features)), settings)
+        training_sets = [~F.col("is_test"), *_all_but_one_fold(settings.cv_folds)]
+        model, *fold_models = fit_models(parts, features, training_sets)
+        if model is None:
+            raise SingleClassError
+        on_test_rows, validation = side_by_side(
+            spark,
             [
-                partial(_test_on_held_out, usable, features, settings),
-                partial(cross_validate, usable, features, settings.cv_folds, order),
+                partial(_test, model, parts.where("is_test")),
+                partial(_score_folds, parts, fold_models),
             ],
         )
-    document = {
+    metrics = {
         "rows_used": sum(fold.rows for fold in validation.folds),
         "leavers": sum(fold.leavers for fold in validation.folds),
-        **metrics,
+        **on_test_rows,
         "cross_validation": validation.summary(),
         "feature_importance": model.importances(),
     }
-    log.info("Held-out accuracy %s, ROC AUC %s", document["accuracy"], document["roc_auc"])
-    return model, document
-
-
-def _held_out_probability(folded: DataFrame, features: Sequence[str], number: int) -> Column | None:
-    """The probability of the rows in one fold, by the model of the others; null in other rows."""
-    in_fold = F.col("fold") == number
-    try:
-        return F.when(in_fold, AttritionModel.fit(folded.where(~in_fold), features).probability())
-    except SingleClassError:
-        return None
-
-
-def _test_on_held_out(
-    cases: DataFrame, features: Sequence[str], settings: ModelSettings
-) -> tuple[AttritionModel, dict[str, Any]]:
-    model, scored = hold_out(cases, features, settings, ["case_id"])
-    test = scored.where("split = 'test'")
-    counts = pin(confusion_counts(test, []))
-    cells, ratios, entries, ranking = side_by_side(
+    log.info("Held-out accuracy %s, ROC AUC %s", metrics["accuracy"], metrics["roc_auc"])
+    return Training(model, metrics)
+
+
+def _with_test_rows_and_folds(cases: DataFrame, settings: ModelSettings) -> DataFrame:
+    key, seed = ["case_id"], settings.random_state
+    is_test, fold = side_by_side(
         cases.sparkSession,
         [
-            counts.first,
-            binary_metrics(counts, []).drop("cases").first,
-            classification_report(counts, []).drop("accuracy").collect,
-            roc_auc(test, []).first,
+            partial(held_out, cases, settings.test_size, seed, key),
+            partial(fold_number, cases, settings.cv_folds, Draws(key, seed).bits("fold")),
         ],
     )
+    return cases.withColumns({"is_test": is_test, "fold": fold})
+
+
+def _all_but_one_fold(folds: int) -> list[Column]:
+    return [F.col("fold") != number for number in range(1, folds + 1)]
+
+
+def _score_folds(folded: DataFrame, models: Sequence[AttritionModel | None]) -> CrossValidation:
+    """Rank each fold by its own model. A fold without one is counted, but gets no score."""
+    score = F.lit(0.0)
+    for number, model in enumerate(models, start=1):
+        if model:
+            score = F.when(F.col("fold") == number, model.log_odds()).otherwise(score)
+    folds = [Fold(0, 0, None)] * len(models)
+    for row in listed(ranking_auc(folded, score, ["fold"]), "folds"):
+        area = row.roc_auc if models[row.fold - 1] else None
+        folds[row.fold - 1] = Fold(row.leavers + row.stayers, row.leavers, area)
+    return CrossValidation(folds)
+
+
+def _test(model: AttritionModel, unseen: DataFrame) -> dict[str, Any]:
+    def decisions() -> list[Any]:
+        counts = pin(confusion_counts(model.score(unseen), []))
+        report = classification_report(counts, []).drop("accuracy")
+        return [counts.first(), binary_metrics(counts, []).drop("cases").first(), report.collect()]
+
+    ranking, (cells, ratios, entries) = side_by_side(
+        unseen.sparkSession, [ranking_auc(unseen, model.log_odds(), []).first, decisions]
+    )
     report = {entry.pop("entry"): entry for entry in (row.asDict() for row in sorted(entries))}
-    return model, {
+    return {
         **ratios.asDict(),
         "roc_auc": _rounded(ranking.roc_auc),
         "confusion_matrix": [[cells.tn, cells.fp], [cells.fn, cells.tp]],

@@ -1,25 +1,22 @@
-"""The attrition classifier: a class-balanced, L2-penalised logistic regression on scaled features."""
+"""The attrition classifier: class-balanced, L2-penalised logistic regression on scaled features."""
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlens.functions.numbers import total
-from rosterlens.model.inputs import KNOWN_FEATURES, is_usable, select_features
-from rosterlens.model.sampling import balancing_weight
+from rosterlens.functions.names import quoted, verbatim
+from rosterlens.model import logistic
+from rosterlens.model.inputs import KNOWN_FEATURES, has_features, is_usable, select_features
+from rosterlens.model.sampling import balancing_weights
 from rosterlens.model.scaling import Scaling
-from rosterlens.operators.attrition import outcome_counts
 from rosterlens.operators.evaluation import prediction
-from rosterlens.runtime.summaries import local_table
+from rosterlens.runtime.summaries import listed, local_table
 from rosterlens.sources.documents import read_document, write_document
 
-_MAX_ITERATIONS = 1000
-_TOLERANCE = 1e-9
-
 _IMPORTANCE_SCHEMA = (
     "feature string, coefficient double, importance double, importance_rank int, intercept double"
 )
@@ -28,6 +25,9 @@ _IMPORTANCE_SCHEMA = (
 class SingleClassError(ValueError):
     """The training rows do not hold both leavers and stayers."""
 
+    def __init__(self) -> None:
+        super().__init__("Training needs both classes: leavers and stayers with all their features")
+
 
 @dataclass(frozen=True)
 class AttritionModel:
@@ -39,35 +39,11 @@ class AttritionModel:
 
     @classmethod
     def fit(cls, cases: DataFrame, candidates: Sequence[str] = KNOWN_FEATURES) -> "AttritionModel":
-        """Train on the usable rows. Scaling and class weights come from those rows alone.
-
-        The objective is half the sum of the squared coefficients plus the sum of the weighted log
-        losses. Spark ML minimises the mean loss instead, so the penalty is divided by the rows.
-        """
-        features = select_features(cases, candidates)
-        training = cases.where(is_usable(features))
-        summary = training.agg(*outcome_counts(), *Scaling.moments(features)).first()
-        stayers, leavers = summary.headcount - summary.attritions, summary.attritions
-        if not (stayers and leavers):
-            raise SingleClassError(
-                f"Training needs both classes, but has {leavers} leavers and {stayers} stayers"
-            )
-
-        scaling = Scaling.from_moments(summary, features)
-        examples = training.select(
-            F.col("attrition").alias("label"),
-            balancing_weight({0: stayers, 1: leavers}).alias("weight"),
-            array_to_vector(F.array(*map(scaling.scaled, features))).alias("features"),
-        )
-        fitted = LogisticRegression(
-            weightCol="weight",
-            regParam=1 / summary.headcount,
-            standardization=False,
-            maxIter=_MAX_ITERATIONS,
-            tol=_TOLERANCE,
-        ).fit(examples)
-        coefficients = dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True))
-        return cls(scaling, coefficients, fitted.intercept)
+        """Train on the usable rows, with those of the candidate features that the table has."""
+        (model,) = fit_models(cases, select_features(cases, candidates), [F.lit(True)])
+        if model is None:
+            raise SingleClassError
+        return model
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "AttritionModel":
@@ -78,10 +54,18 @@ class AttritionModel:
         """Write the model and its scaling as one JSON document."""
         write_document(spark, asdict(self), path)
 
+    def log_odds(self) -> Column:
+        """The linear score of rows with all features. It ranks them as the probability does."""
+        means, deviations = self.scaling.means, self.scaling.deviations
+        terms = [
+            f"({quoted(name)} - {means[name]!r}D) * {coefficient / deviations[name]!r}D"
+            for name, coefficient in self.coefficients.items()
+        ]
+        return F.expr(" + ".join(terms)) + self.intercept
+
     def probability(self) -> Column:
         """The chance of leaving; null if any feature is missing, as nothing is filled in."""
-        terms = (self.scaling.scaled(name) * weight for name, weight in self.coefficients.items())
-        return 1 / (1 + F.exp(-(total(terms) + self.intercept)))
+        return F.when(has_features(list(self.coefficients)), 1 / (1 + F.exp(-self.log_odds())))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``probability`` and the class ``predicted`` from it."""
@@ -99,3 +83,45 @@ class AttritionModel:
             for rank, (feature, importance) in enumerate(self.importances().items(), start=1)
         ]
         return local_table(spark, ranking, _IMPORTANCE_SCHEMA)
+
+
+def fit_models(
+    cases: DataFrame, features: Sequence[str], training_sets: Sequence[Column]
+) -> list[AttritionModel | None]:
+    """One model for each condition, trained on the usable rows that meet it, all in the same scans.
+
+    A model's scaling and class weights come from its own training rows alone. Where those lack a
+    class, there is None in its place.
+    """
+    marks = {f"_trains_{index}": condition for index, condition in enumerate(training_sets)}
+    examples = cases.where(is_usable(features)).select(
+        F.col("attrition").cast("int").alias("label"),
+        *[verbatim(name).cast("double") for name in features],
+        *[condition.alias(mark) for mark, condition in marks.items()],
+    )
+    parts = examples.groupBy("label", *marks).agg(*Scaling.moments(features))
+    parts = listed(parts, "parts of the training sets")
+
+    scalings, problems = {}, {}
+    for mark in marks:
+        own, class_sizes = [part for part in parts if part[mark]], Counter()
+        for part in own:
+            class_sizes[part.label] += part.size
+        if len(class_sizes) == 2:
+            scalings[mark] = Scaling.pooled(own, features)
+            problems[mark] = _problem(scalings[mark], balancing_weights(class_sizes))
+
+    models = {}
+    for mark, solution in logistic.solve(examples, features, problems).items():
+        intercept, *coefficients = solution.tolist()
+        named = dict(zip(features, coefficients, strict=True))
+        models[mark] = AttritionModel(scalings[mark], named, intercept)
+    return [models.get(mark) for mark in marks]
+
+
+def _problem(scaling: Scaling, class_weights: Mapping[int, float]) -> logistic.Problem:
+    return logistic.Problem(
+        means=np.array(list(scaling.means.values())),
+        deviations=np.array(list(scaling.deviations.values())),
+        class_weights=np.array([class_weights[0], class_weights[1]]),
+    )

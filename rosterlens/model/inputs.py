@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlens.functions.names import quoted
 from rosterlens.operators.attrition import LABELLED
 from rosterlens.sources.schemas import MissingColumnsError, present, require_columns
 
@@ -43,7 +44,11 @@ def select_features(cases: DataFrame, candidates: Sequence[str] = KNOWN_FEATURES
     return features
 
 
+def has_features(features: Sequence[str]) -> Column:
+    """Whether a row has a finite value for every feature."""
+    return F.expr(" AND ".join(f"abs({quoted(name)}) < double('Infinity')" for name in features))
+
+
 def is_usable(features: Sequence[str]) -> Column:
-    """Whether a row has a known outcome and a finite value for every feature; never null."""
-    conditions = [LABELLED, *[f"abs(`{name}`) < double('Infinity')" for name in features]]
-    return F.expr(f"({' AND '.join(conditions)}) IS TRUE")
+    """Whether a row has a known outcome and all features; never null."""
+    return (F.expr(LABELLED) & has_features(features)).eqNullSafe(True)

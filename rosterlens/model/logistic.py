@@ -1,0 +1,112 @@
+"""Weighted, L2-penalised logistic regressions, any number of them from the same scans of a table.
+
+Spark ML fits one model at a time, in some thirty passes over a cached copy of its rows. With a few
+dozen features at most, Newton's method needs about five, and all it takes from the rows in a pass
+is a small table of sums per model. A cross-validation then costs the scans of a single fit, and
+nothing is cached that a lost executor could take with it.
+"""
+
+import sys
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The task code travels with its tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The error left after a Newton step is about the square of that step.
+_LAST_STEP = 1e-4
+_MAX_PASSES = 100
+# Sums of the same losses differ by up to this share with the order in which they are added.
+_LOSS_NOISE = 1e-10
+
+
+class Problem(NamedTuple):
+    """How one model scales the features, and the weights that it gives to the labels 0 and 1."""
+
+    means: np.ndarray
+    deviations: np.ndarray
+    class_weights: np.ndarray
+
+
+def solve(
+    examples: DataFrame, features: Sequence[str], problems: Mapping[str, Problem]
+) -> dict[str, np.ndarray]:
+    """For each problem, the intercept followed by the coefficients of the scaled features.
+
+    They minimise the sum of the weighted log losses plus half the sum of the squared coefficients.
+    ``examples`` has finite features, a ``label``, and under the name of each problem a boolean
+    that marks its training rows.
+    """
+    descents = {name: _Descent(len(features) + 1) for name in problems}
+    for _ in range(_MAX_PASSES):
+        trials = {name: descent.trial for name, descent in descents.items() if not descent.done}
+        if not trials:
+            return {name: descent.trial for name, descent in descents.items()}
+        task = partial(_sum_partition, list(features), problems, trials)
+        sums = examples.mapInArrow(task, "slot int, value double").groupBy("slot")
+        totals = sums.agg(F.sum("value").alias("value")).toArrow().sort_by("slot")["value"]
+        for name, own in zip(trials, np.split(totals.to_numpy(), len(trials)), strict=True):
+            descents[name].advance(own)
+    raise ArithmeticError(f"The logistic regression did not converge in {_MAX_PASSES} passes")
+
+
+class _Descent:
+    """Newton's method from zero, which halves a step that turns out to raise the loss."""
+
+    def __init__(self, size: int):
+        self.trial = np.zeros(size)
+        self.done = False
+        self._best, self._best_loss = self.trial, np.inf
+        self._penalty = np.diag([0.0] + [1.0] * (size - 1))
+
+    def advance(self, sums: np.ndarray) -> None:
+        """Move ``trial`` on, given the ``_loss_and_derivatives`` there."""
+        size = len(self.trial)
+        (loss,), gradient, curvature = np.split(sums, [1, size + 1])
+        pull = self._penalty @ self.trial
+        loss += pull @ pull / 2
+        if not loss <= self._best_loss * (1 + _LOSS_NOISE):
+            self.trial = (self._best + self.trial) / 2
+            return
+        step = np.linalg.solve(curvature.reshape(size, size) + self._penalty, gradient + pull)
+        self._best, self._best_loss = self.trial, loss
+        self.trial, self.done = self.trial - step, np.abs(step).max() < _LAST_STEP
+
+
+def _sum_partition(
+    features: list[str],
+    problems: Mapping[str, Problem],
+    trials: Mapping[str, np.ndarray],
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """The sums of one partition for all models, laid end to end in numbered slots."""
+    size = len(features) + 1
+    sums = np.zeros((len(trials), 1 + size + size * size))
+    for batch in batches:
+        for own, (name, trial) in zip(sums, trials.items(), strict=True):
+            training = batch.select([*features, "label"]).filter(batch[name])
+            *values, labels = (column.to_numpy() for column in training.columns)
+            own += _loss_and_derivatives(problems[name], trial, np.array(values), labels)
+    yield pa.record_batch({"slot": np.arange(sums.size, dtype=np.int32), "value": sums.ravel()})
+
+
+def _loss_and_derivatives(
+    problem: Problem, trial: np.ndarray, values: np.ndarray, labels: np.ndarray
+) -> np.ndarray:
+    """The weighted log loss, its gradient and its curvature; ``values`` has a row per feature."""
+    design = np.ones((len(trial), len(labels)))
+    np.subtract(values, problem.means[:, None], out=design[1:])
+    design[1:] /= problem.deviations[:, None]
+    margins, weights = trial @ design, problem.class_weights[labels]
+    chances = (1 + np.tanh(margins / 2)) / 2
+    losses = np.log1p(np.exp(-np.abs(margins))) + np.maximum(margins, 0) - labels * margins
+    gradient = design @ (weights * (chances - labels))
+    design *= np.sqrt(weights * chances * (1 - chances))
+    return np.concatenate([[weights @ losses], gradient, (design @ design.T).ravel()])

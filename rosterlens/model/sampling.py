@@ -12,55 +12,58 @@ from pyspark.sql import functions as F
 from rosterlens.functions.draws import Draws
 from rosterlens.functions.numbers import ColumnOrName, as_column, flag, total
 from rosterlens.operators.attrition import LABELLED
-from rosterlens.operators.quantiles import values_at_ranks
+from rosterlens.operators.ranks import values_at_ranks
 from rosterlens.runtime.summaries import listed
 
 
 def stratified_split(
     cases: DataFrame, test_size: float = 0.2, seed: int = 42, key: Sequence[str] = ("employee_id",)
 ) -> DataFrame:
-    """Add ``split`` to the labelled rows: 'test' for that share of each class, else 'train'.
+    """Add ``split`` to the labelled rows: 'test' for those that are ``held_out``, else 'train'."""
+    split = F.when(held_out(cases, test_size, seed, key), "test").otherwise("train")
+    return cases.where(LABELLED).withColumn("split", split)
+
+
+def held_out(cases: DataFrame, test_size: float, seed: int, key: Sequence[str]) -> Column:
+    """Whether a labelled row is among the share ``test_size`` of its class that is set aside.
 
     The share is met to the nearest row. Membership is pseudo-random and depends only on the seed
     and on the rows' keys, which must be unique.
     """
     if not 0 < test_size < 1:
         raise ValueError(f"test_size must lie between 0 and 1, not {test_size}")
-    order = Draws(key, seed).uniform("split")
-    parts = _cut_classes(cases, order, [F.rint(F.col("count") * test_size)], "split")
-    return parts.withColumn("split", F.expr("IF(split = 1, 'test', 'train')"))
+    order = Draws(key, seed).bits("split")
+    return _part_of_class(cases, order, [f"rint(count * {test_size}D)"]) == 1
 
 
-def stratified_folds(cases: DataFrame, folds: int, order: ColumnOrName = "employee_id") -> DataFrame:
-    """Add ``fold``, from 1: each class is cut into equal runs along the numeric column ``order``."""
+def fold_number(cases: DataFrame, folds: int, order: ColumnOrName = "employee_id") -> Column:
+    """A labelled row's fold, from 1: each class is cut into equal runs along a unique number."""
     if folds < 2:
         raise ValueError(f"There must be at least 2 folds, not {folds}")
-    starts = [F.expr(f"(count * {fold} + {folds - 1}) div {folds}") for fold in range(1, folds)]
-    return _cut_classes(cases, as_column(order), starts, "fold")
+    starts = [f"(count * {fold} + {folds - 1}) div {folds}" for fold in range(1, folds)]
+    return _part_of_class(cases, as_column(order), starts)
 
 
 def add_class_weights(cases: DataFrame) -> DataFrame:
     """Add a ``weight`` to the labelled rows under which every class has the same total."""
     labelled = cases.where(LABELLED)
-    sizes = dict(listed(labelled.groupBy("attrition").count(), "classes"))
-    return labelled.withColumn("weight", balancing_weight(sizes))
+    weights = balancing_weights(dict(listed(labelled.groupBy("attrition").count(), "classes")))
+    weight = F.when(F.col("attrition") == 1, weights.get(1)).otherwise(weights.get(0))
+    return labelled.withColumn("weight", weight.cast("double"))
 
 
-def balancing_weight(class_sizes: Mapping[int, int]) -> Column:
-    """All rows, over the number of classes times the rows of the row's own class."""
-    per_class = sum(class_sizes.values()) / max(len(class_sizes), 1)
-    weights = [
-        F.when(F.col("attrition") == label, per_class / size) for label, size in class_sizes.items()
-    ]
-    return F.coalesce(*weights, F.lit(None).cast("double"))
+def balancing_weights(class_sizes: Mapping[int, int]) -> dict[int, float]:
+    """For each class: all rows, over the number of classes times the rows of that class."""
+    rows = sum(class_sizes.values())
+    return {label: rows / (len(class_sizes) * size) for label, size in class_sizes.items()}
 
 
-def _cut_classes(cases: DataFrame, order: Column, starts: Sequence[Column], name: str) -> DataFrame:
+def _part_of_class(cases: DataFrame, order: Column, starts: Sequence[str]) -> Column:
     """Number the parts of each class from 1; a new part begins at each of the ranks ``starts``."""
-    labelled = cases.where(LABELLED)
     ranks = {f"start_{index}": rank for index, rank in enumerate(starts)}
+    cut_points = values_at_ranks(cases.where(LABELLED), order, ["attrition"], ranks)
     part = F.lit(1)
-    for label, *cuts in listed(values_at_ranks(labelled, order, ["attrition"], ranks), "classes"):
+    for label, *cuts in listed(cut_points, "classes"):
         passed = total(flag(order >= cut) for cut in cuts)
         part = F.when(F.col("attrition") == label, passed + 1).otherwise(part)
-    return labelled.withColumn(name, part)
+    return part

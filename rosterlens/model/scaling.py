@@ -3,9 +3,11 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from rosterlens.functions.names import quoted, verbatim
 from rosterlens.functions.numbers import finite
 
 
@@ -18,32 +20,46 @@ class Scaling:
 
     @classmethod
     def fit(cls, training: DataFrame, features: Sequence[str]) -> "Scaling":
-        return cls.from_moments(training.agg(*cls.moments(features)).first(), features)
+        """Measure rows in which every feature is finite."""
+        return cls.pooled(training.agg(*cls.moments(features)).where("size > 0").take(1), features)
 
     @staticmethod
     def moments(features: Sequence[str]) -> list[Column]:
-        """The aggregates behind a scaling, for a caller that takes others in the same pass."""
+        """The aggregates that describe one part of the training rows.
+
+        The mean of a constant feature is taken from its value, which a sum may miss by a digit.
+        """
+        names = [quoted(name) for name in features]
+        means = [f"IF(var_pop({name}) = 0, max({name}), avg(double({name})))" for name in names]
+        variances = [f"var_pop({name})" for name in names]
         return [
-            F.expr(f"array({', '.join(f'{function}(`{name}`)' for name in features)}) AS {moment}")
-            for moment, function in (("means", "avg"), ("deviations", "stddev_pop"))
+            F.count("*").alias("size"),
+            F.expr(f"array({', '.join(means)}) AS means"),
+            F.expr(f"array({', '.join(variances)}) AS variances"),
         ]
 
     @classmethod
-    def from_moments(cls, moments: Row, features: Sequence[str]) -> "Scaling":
-        """A constant feature gets a deviation of 1, which scales it to 0."""
-        deviations = [deviation or 1.0 for deviation in moments.deviations]
-        return cls(dict(zip(features, moments.means)), dict(zip(features, deviations)))
-
-    def scaled(self, feature: str) -> Column:
-        """The feature in deviations from its mean; null where it is not finite."""
-        return (finite(feature) - self.means[feature]) / self.deviations[feature]
+    def pooled(cls, parts: Sequence[Row], features: Sequence[str]) -> "Scaling":
+        """The scaling of the parts with these ``moments``. A deviation of 0 counts as 1."""
+        if not parts:
+            return cls(dict.fromkeys(features), dict.fromkeys(features, 1.0))
+        sizes, origin = [part.size for part in parts], np.array(parts[0].means)
+        offsets = np.array([part.means for part in parts]) - origin
+        offset = np.average(offsets, axis=0, weights=sizes)
+        squares = np.array([part.variances for part in parts]) + (offsets - offset) ** 2
+        deviations = np.sqrt(np.average(squares, axis=0, weights=sizes))
+        return cls(
+            dict(zip(features, (origin + offset).tolist(), strict=True)),
+            dict(zip(features, np.where(deviations > 0, deviations, 1.0).tolist(), strict=True)),
+        )
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Replace every feature by its scaled value, noting the scale in the column's metadata."""
-        scaled = {
-            name: self.scaled(name).alias(
-                name, metadata={"mean": mean, "deviation": self.deviations[name]}
-            )
-            for name, mean in self.means.items()
-        }
-        return rows.select(*[scaled.get(name, name) for name in rows.columns])
+        return rows.select(
+            *[self._scaled(name) if name in self.means else verbatim(name) for name in rows.columns]
+        )
+
+    def _scaled(self, name: str) -> Column:
+        mean, deviation = self.means[name], self.deviations[name]
+        scaled = (finite(name) - mean) / deviation
+        return scaled.alias(name, metadata={"mean": mean, "deviation": deviation})

@@ -80,8 +80,8 @@ def ranked_rates(counts: DataFrame) -> DataFrame:
 def attrition_cube(cases: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """Attrition for every subset of the dimensions, which ``grouped_by`` names.
 
-    A row with a null in a subset's column is left out of that subset, so in the result a null always
-    means 'all values'. The subtotals are summed from the finest cells, not from the rows again.
+    A row with a null in a subset's column is left out of that subset, so in the result a null
+    always means 'all values'. The subtotals are summed from the finest cells, not from the rows.
     """
     cells = cases.where(LABELLED).groupBy(*dimensions).agg(*outcome_counts())
     subset = F.array(*[F.when(F.grouping(name) == 0, name) for name in dimensions])

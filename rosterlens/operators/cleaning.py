@@ -71,7 +71,7 @@ def clean_export(export: DataFrame, report_date: date = REPORT_DATE) -> Cleaned:
     rows, rows_read = typed.rows.drop("_copies"), typed.metrics["rows_read"] or 0
 
     fills = {
-        name: by for name, by in MEDIAN_FILLS.items() if can_run(f"the {name} fill", rows, name, *by)
+        name: by for name, by in MEDIAN_FILLS.items() if can_run(f"filling {name}", rows, name, *by)
     }
     rows = fill_missing(rows, medians=fills)
     salaries_filled = rows.where("salary_filled").count() if "salary" in fills else 0

@@ -25,7 +25,7 @@ def crosstab(rows: DataFrame, down: str, across: str, values: Sequence[str]) ->
 
 
 def with_independence_test(cells: DataFrame, table: str, down: str, across: str) -> DataFrame:
-    """Add Pearson's test to the cells of contingency tables, which the column ``table`` tells apart.
+    """Add Pearson's test to the cells of contingency tables, told apart by the column ``table``.
 
     ``cells`` holds the count ``observed`` for each pair of ``down`` and ``across``, zeros included.
     Each cell gets ``expected``, and its table's ``rows_used``, ``chi2``, ``degrees_of_freedom``,

@@ -53,7 +53,6 @@ def salary_statistics(cases: DataFrame) -> DataFrame:
 
 def rating_distribution(cases: DataFrame, rating: str = "last_performance_rating") -> DataFrame:
     """One row: the mean, median and sample deviation of a rating, and the counts of its buckets."""
-    counts = [F.expr(f"count_if({test}) AS {name}") for name, test in RATING_BUCKETS.items()]
-    return describe(cases, rating, extras=counts).selectExpr(
+    return describe(cases, rating, buckets=RATING_BUCKETS).selectExpr(
         *[f"{name} AS {name}_rating" for name in ("mean", "median", "std")], *RATING_BUCKETS
     )

@@ -17,7 +17,7 @@ class OneHotEncoding:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "OneHotEncoding":
-        """Take each text column's values in code-point order; the first is the unmarked baseline."""
+        """Take each text column's values in code-point order; the first is the baseline."""
         pairs = rows.unpivot([], list(columns), "field", "category").dropna().distinct()
         seen: dict[str, list[str]] = {column: [] for column in columns}
         for column, category in sorted(listed(pairs, "categories to encode")):

@@ -6,10 +6,10 @@ of the columns ``by``, such as the scoring tool or the cross-validation fold.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlens.functions.numbers import ColumnOrName, as_column, finite, ratio_or
+from rosterlens.functions.numbers import ColumnOrName, as_column, is_finite, ratio_or
 from rosterlens.operators.attrition import LABELLED
 from rosterlens.operators.fairness import with_impact_ratio
 from rosterlens.runtime.joins import join_skewed
@@ -38,7 +38,7 @@ def prediction(probability: ColumnOrName) -> Column:
 
 
 def usable_scores(scores: DataFrame) -> DataFrame:
-    return scores.where(finite("probability").isNotNull()).where(LABELLED)
+    return scores.where(is_finite("probability")).where(LABELLED)
 
 
 def confusion_counts(scores: DataFrame, by: Sequence[ColumnOrName]) -> DataFrame:
@@ -78,7 +78,8 @@ def classification_report(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     classes = (
         counts.select(*by, F.expr(views))
         .where("tp + fp + fn > 0")
-        .select(*by, "entry", F.expr("tp + fn AS support"), *cell_ratios("accuracy", *_CLASS_RATIOS))
+        .withColumn("support", F.expr("tp + fn"))
+        .select(*by, "entry", "support", *cell_ratios("accuracy", *_CLASS_RATIOS))
     )
     # Each class counts towards its own entry and, with a weight, towards each of the averages.
     entries = "stack(3, entry, 1L, 'macro avg', 1L, 'weighted avg', support) AS (entry, weight)"
@@ -90,6 +91,22 @@ def classification_report(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def calibration(scores: DataFrame, by: Sequence[str], bands: int = 10) -> DataFrame:
+    """Whether probabilities can be taken at face value: predicted against observed attrition.
+
+    The range from 0 to 1 is cut into equal bands, numbered from 1, that include their upper edge.
+    Probabilities outside it fall into the nearest band.
+    """
+    band = F.expr(f"int(greatest(ceil(least(probability, 1) * {bands}), 1)) AS band")
+    figures = (
+        "count(*) AS cases",
+        "avg(probability) AS mean_probability",
+        "avg(attrition) AS attrition_rate",
+        "avg(pow(probability - attrition, 2)) AS brier_score",
+    )
+    return usable_scores(scores).groupBy(*by, band).agg(*map(F.expr, figures))
+
+
 def metrics_by_group(scores: DataFrame, employees: DataFrame, by: str, group: str) -> DataFrame:
     """Flag and error rates per employee ``group``, with the four-fifths rule on the flag rate."""
     members = employees.select("employee_id", group).dropna()

@@ -1,35 +1,29 @@
-"""Expected pay from job level and department, and each record's pay against it.
+"""Expected pay from job level and department, and what is left unexplained by them.
 
-The model is least squares on a constant, a level effect and a department effect. Its fit depends
-only on the count and the sum of the salaries in each (level, department) cell, so Spark reduces the
-records to those cells and solves every model from them. A model has no more cells than there are
-pairs of categories, however many records its company has.
+The model is least squares on a constant, a level effect and a department effect. It is fitted on a
+tally of the payroll, so no record is shuffled for the fit.
 """
 
-import sys
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlens.functions.bands import PAY_STATUSES, pay_status
-from rosterlens.functions.numbers import finite, round_scaled
+from rosterlens.functions.bands import PAY_STATUS_EDGES, PAY_STATUSES, pay_status
+from rosterlens.functions.numbers import is_finite, round_scaled
+from rosterlens.model.additive import fit_cells
 from rosterlens.operators.payroll import tally
 from rosterlens.runtime.joins import join_lookup, join_skewed
 from rosterlens.runtime.summaries import pin
 from rosterlens.sources.schemas import present, require_columns
-
-# The solver travels with its tasks, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from rosterlens.vocabulary import FEMALE, MALE
 
 FACTORS = ("job_level", "department")
 
 # An expected salary no further than this from zero is no basis for a ratio.
 _NEGLIGIBLE_SALARY = 0.01
+# Less variation of gender than this within the categories is only a rounding error.
+_NEGLIGIBLE_VARIATION = 1e-3
 
 
 def equity_scores(
@@ -43,17 +37,18 @@ def equity_scores(
     explain it, the status is ``unknown``.
     """
     require_columns(records, (*per, "job_level", "salary"))
-    keys = [*per, *present(records, FACTORS)]
-    paid = records.where(finite("salary").isNotNull()).dropna(subset=[*per, "salary"])
-    cells = tally(paid if fit_on is None else fit_on, keys).where("salary_count > 0")
+    factors = present(records, FACTORS)
+    paid = records.where(is_finite("salary")).dropna(subset=[*per, "salary"])
+    cells = tally(paid if fit_on is None else fit_on, [*per, *factors]).where("salary_count > 0")
+    fitted = fit_cells(cells, per, factors, "salary_count", {"expected_salary": "salary_sum"})
 
     # Joining on a struct lets a null category meet its own cell.
-    cell = F.struct(*keys).alias("_cell")
-    fitted = _fit(cells, per, keys).select(cell, "expected_salary", "_explained")
+    cell, keys = F.struct(*factors).alias("_cell"), [*per, "_cell"]
+    fitted = fitted.select(*per, cell, "expected_salary", F.col("varies").alias("_explained"))
     if per:
-        joined = join_skewed(paid.select("*", cell), fitted, ["_cell"])
+        joined = join_skewed(paid.select("*", cell), fitted, keys)
     else:
-        joined = join_lookup(paid.select("*", cell), pin(fitted), ["_cell"], "inner")
+        joined = join_lookup(paid.select("*", cell), pin(fitted), keys, "inner")
 
     usable = F.expr(f"_explained AND abs(expected_salary) > {_NEGLIGIBLE_SALARY}")
     score = F.when(usable, round_scaled(F.expr("salary / expected_salary"), 4))
@@ -76,38 +71,56 @@ def status_counts(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     return scores.dropna(subset=list(by)).groupBy(*by).agg(*map(F.expr, figures))
 
 
-def _fit(cells: DataFrame, per: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    cells = cells.select(*keys, "salary_count", "salary_sum")
-    schema = f"{cells.schema.toNullable().toDDL()}, expected_salary double, _explained boolean"
-    return cells.groupBy(*per).applyInArrow(_fit_one_model, schema)
+def remediation_cost(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+    """What it would cost each group per year to raise its underpaid ``equity_scores``.
+
+    ``cost_to_fair`` lifts them to the lower edge of the fair range, and ``cost_to_expected`` to
+    their expected salary. Salaries of zero or less are errors rather than low pay, and are ignored.
+    """
+    underpaid = "FILTER (WHERE status = 'underpaid' AND expected_salary > 0)"
+    shortfall = f"greatest({PAY_STATUS_EDGES[0]}D * expected_salary - salary, 0)"
+    figures = (
+        "count(*) AS records",
+        f"count(*) {underpaid} AS underpaid",
+        "sum(salary) AS payroll",
+        f"zeroifnull(sum({shortfall}) {underpaid}) AS cost_to_fair",
+        f"zeroifnull(sum(expected_salary - salary) {underpaid}) AS cost_to_expected",
+    )
+    groups = scores.where("salary > 0").dropna(subset=list(by)).groupBy(*by)
+    return groups.agg(*map(F.expr, figures))
 
 
-def _fit_one_model(cells: pa.Table) -> pa.Table:
-    """Add the fitted value of each cell.
+def adjusted_pay_gap(records: DataFrame) -> DataFrame:
+    """One row: how much less women earn than men, before and after allowing for the job they hold.
 
-    The factor with more categories is eliminated from the normal equations first, which leaves a
-    system as small as the other factor. It is singular, but every solution fits alike.
+    The adjusted gap is the gender effect in a least-squares model that also has the level and
+    department effects. By the Frisch-Waugh theorem, it follows from what those two leave
+    unexplained of the women's pay and of their being women. It is null if they explain the latter
+    wholly. Percentages are of the mean salary of men. ``records`` may be a tally.
     """
-    few, many = sorted((_category_codes(cells, factor) for factor in FACTORS), key=np.max)
-    sums = cells["salary_sum"].to_numpy()
-    counts = np.zeros((few.max() + 1, many.max() + 1))
-    np.add.at(counts, (few, many), cells["salary_count"].to_numpy())
-
-    shares = counts / counts.sum(axis=0)
-    means = np.bincount(many, sums) / counts.sum(axis=0)
-    overlap = shares @ counts.T
-    np.fill_diagonal(overlap, 0)
-    system = np.diag(overlap.sum(axis=1)) - overlap
-    effects = np.linalg.lstsq(system, np.bincount(few, sums) - counts @ means, rcond=1e-13)[0]
-
-    fitted = effects[few] + (means - effects @ shares)[many]
-    explained = np.full(len(cells), many.max() > 0)
-    return cells.append_column("expected_salary", [fitted]).append_column("_explained", [explained])
-
-
-def _category_codes(cells: pa.Table, factor: str) -> np.ndarray:
-    """Number a factor's categories from 0. Null counts as the first in code-point order."""
-    if factor not in cells.column_names or cells[factor].null_count == len(cells):
-        return np.zeros(len(cells), dtype=int)
-    categories = cells[factor].combine_chunks()
-    return categories.fill_null(pc.min(categories)).dictionary_encode().indices.to_numpy()
+    require_columns(records, ("gender", "job_level"))
+    factors = present(records, FACTORS)
+    by_gender = tally(records.where(F.col("gender").isin(MALE, FEMALE)), ["gender", *factors])
+    sums = (
+        "sum(salary_count) AS size",
+        "sum(salary_sum) AS pay",
+        f"sum(IF(gender = '{FEMALE}', salary_count, 0)) AS women",
+        f"sum(IF(gender = '{FEMALE}', salary_sum, 0)) AS women_pay",
+    )
+    cells = by_gender.where("salary_count > 0").groupBy(*factors).agg(*map(F.expr, sums))
+    targets = {"expected_pay": "pay", "expected_share": "women"}
+    overall = fit_cells(cells, (), factors, "size", targets).selectExpr(
+        "zeroifnull(sum(size - women)) AS count_male",
+        "zeroifnull(sum(women)) AS count_female",
+        "try_divide(sum(pay - women_pay), sum(size - women)) AS mean_male",
+        "try_divide(sum(women_pay), sum(women)) AS mean_female",
+        "sum(women * expected_pay - women_pay) AS shortfall",
+        "sum(women * (1 - expected_share)) AS variation",
+    )
+    gap = f"IF(variation > {_NEGLIGIBLE_VARIATION}, shortfall / variation, NULL)"
+    return overall.selectExpr(
+        "* EXCEPT (shortfall, variation)",
+        "try_divide(100 * (mean_male - mean_female), mean_male) AS raw_gap_percent",
+        f"{gap} AS adjusted_gap",
+        f"try_divide(100 * {gap}, mean_male) AS adjusted_gap_percent",
+    )

@@ -64,7 +64,8 @@ def with_impact_ratio(groups: DataFrame, among: str, events: str, size: str) ->
     top_events, top_size = F.col(f"_top.{events}"), F.col(f"_top.{size}")
     adverse = below_four_fifths(F.col(events), F.col(size), top_events, top_size)
     ratio = F.try_divide(rate, F.try_divide(top_events, top_size))
-    return ranked.withColumns({"impact_ratio": ratio, "potential_adverse_impact": adverse}).drop("_top")
+    compared = ranked.withColumns({"impact_ratio": ratio, "potential_adverse_impact": adverse})
+    return compared.drop("_top")
 
 
 def bias_ratios(counts: DataFrame, dimensions: Sequence[str] = PROTECTED_DIMENSIONS) -> DataFrame:

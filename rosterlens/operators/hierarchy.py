@@ -89,7 +89,9 @@ def organisation_attrition(employees: DataFrame) -> DataFrame:
 
 def _extend(lines: DataFrame, managers: DataFrame) -> DataFrame:
     """Continue each open line with the line of the manager that it points to."""
-    onward = managers.selectExpr("employee_id AS pointer", "struct(top_id, depth, pointer) AS above")
+    onward = managers.selectExpr(
+        "employee_id AS pointer", "struct(top_id, depth, pointer) AS above"
+    )
     joined = join_skewed(lines.where("pointer IS NOT NULL"), onward, ["pointer"], "left")
     extended = joined.selectExpr(
         "employee_id",

@@ -31,8 +31,9 @@ def fill_missing(
         partial(group_medians if name in medians else _group_modes, rows, name, by, f"_fill_{name}")
         for name, by in rules.items()
     ]
+    typical_values = side_by_side(rows.sparkSession, jobs)
     filled, changes = rows, {}
-    for (name, by), typical in zip(rules.items(), side_by_side(rows.sparkSession, jobs), strict=True):
+    for (name, by), typical in zip(rules.items(), typical_values, strict=True):
         filled = attach(filled, typical, by)
         own, fill = finite(name) if name in medians else F.col(name), F.col(f"_fill_{name}")
         changes[name] = F.coalesce(own, fill)
@@ -43,4 +44,5 @@ def fill_missing(
 def _group_modes(rows: DataFrame, column: str, by: Sequence[str], name: str) -> DataFrame:
     """Each group's most frequent value; of equally frequent ones, the first in sort order."""
     counts = rows.select(*by, column).dropna().groupBy(*by, column).agg(F.count("*").alias("_uses"))
-    return pin(counts.groupBy(*by).agg(F.min_by(column, F.struct(-F.col("_uses"), column)).alias(name)))
+    most_used = F.min_by(column, F.struct(-F.col("_uses"), column))
+    return pin(counts.groupBy(*by).agg(most_used.alias(name)))

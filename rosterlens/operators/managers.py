@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlens.functions.dates import add_calendar_months, add_days, midnight, utc_date
+from rosterlens.functions.dates import add_days, as_date, midnight, utc_date
 from rosterlens.functions.numbers import flag
 from rosterlens.operators.attrition import LABELLED, attrition_by
 from rosterlens.operators.preparation import add_attrition, end_of_service
@@ -21,18 +21,19 @@ _SKETCH_BITS = 14
 
 
 def recent_assignments(history: DataFrame, report_date: date = REPORT_DATE) -> DataFrame:
-    """The assignments to a known manager from two years before the report date, planned ones too."""
-    since = add_calendar_months(midnight(report_date), -RECENT_MONTHS)
+    """Assignments to a known manager since two years before the report date, planned ones too."""
+    since = midnight(F.add_months(as_date(report_date), -RECENT_MONTHS))
     return history.where("manager_id IS NOT NULL").where(F.col("change_date") >= since)
 
 
 def change_columns(managers: Column) -> list[Column]:
     """``manager_changes_2yr`` and its flag, from the number of different recent managers."""
-    return [(managers - 1).alias("manager_changes_2yr"), flag(managers > 1).alias("manager_change_flag")]
+    changes = managers - 1
+    return [changes.alias("manager_changes_2yr"), flag(changes > 0).alias("manager_change_flag")]
 
 
 def recent_manager_changes(history: DataFrame, report_date: date = REPORT_DATE) -> DataFrame:
-    """Each employee's different recent managers; a return to an earlier one is no further change."""
+    """Each employee's different recent managers; a return to an earlier one is no new change."""
     return (
         recent_assignments(history, report_date)
         .groupBy("employee_id")
@@ -59,7 +60,8 @@ def attrition_by_manager(
         .agg(latest.alias("latest"))
         .select("latest.*")
     )
-    reach = assigned.groupBy("manager_id").agg(F.count_distinct("employee_id").alias("ever_assigned"))
+    ever_assigned = F.count_distinct("employee_id").alias("ever_assigned")
+    reach = assigned.groupBy("manager_id").agg(ever_assigned)
     return attrition_by(last_assignments, "manager_id").join(reach, "manager_id")
 
 
@@ -94,7 +96,8 @@ def estimate_churn(history: DataFrame) -> DataFrame:
         )
     )
     estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("employees", "managers")
+        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name)
+        for name in ("employees", "managers")
     ]
     periods = years.withColumn("period", F.expr("explode(array(string(year), 'all'))"))
     return periods.groupBy("period").agg(F.sum("assignments").alias("assignments"), *estimates)

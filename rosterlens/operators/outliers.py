@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.numbers import finite
-from rosterlens.operators.quantiles import describe
+from rosterlens.operators.quantiles import group_quantiles
 from rosterlens.runtime.joins import attach
 from rosterlens.runtime.parallel import side_by_side
 
@@ -26,7 +26,7 @@ def iqr_outliers(
 def _outliers_of(rows: DataFrame, measure: str, key: str, reach: float) -> DataFrame:
     q1, q3 = F.col("q1"), F.col("q3")
     margin = (q3 - q1) * reach
-    fences = describe(rows, measure, quantiles={"q1": 0.25, "q3": 0.75}).select(
+    fences = group_quantiles(rows, measure, (), {"q1": 0.25, "q3": 0.75}).select(
         (q1 - margin).alias("lower_fence"), (q3 + margin).alias("upper_fence")
     )
     values = rows.select(key, F.lit(measure).alias("measure"), finite(measure).alias("value"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterlens.functions.numbers import percent_below
 from rosterlens.operators.payroll import REQUIRED_COLUMNS, tally
-from rosterlens.operators.quantiles import describe
+from rosterlens.operators.quantiles import describe, describe_many
 from rosterlens.runtime.joins import attach
 from rosterlens.runtime.summaries import pin
 from rosterlens.sources.schemas import can_run, require_columns
@@ -43,7 +43,7 @@ def pay_gap_by_level(distribution: DataFrame) -> DataFrame:
     figures = distribution.withColumnsRenamed(
         {"salary_count": "count", "mean_salary": "mean", "median_salary": "median"}
     )
-    return _with_gaps(_side_by_side(figures, "job_level", GENDERS, ("mean", "median")))
+    return _with_gaps(_pivot_genders(figures, "job_level", GENDERS, ("mean", "median")))
 
 
 def mean_pay_gap(records: DataFrame, by: str) -> DataFrame:
@@ -56,7 +56,7 @@ def mean_pay_gap(records: DataFrame, by: str) -> DataFrame:
     figures = tally(records.dropna(subset=[by, "gender"]), [by, "gender"]).selectExpr(
         by, "gender", "salary_count AS count", "try_divide(salary_sum, salary_count) AS mean"
     )
-    return _with_gaps(_side_by_side(figures, by, GENDERS, ("mean",)))
+    return _with_gaps(_pivot_genders(figures, by, GENDERS, ("mean",)))
 
 
 def pay_gap_by_entity(records: DataFrame, entity: str = "entity_id") -> DataFrame:
@@ -70,13 +70,15 @@ def pay_gap_by_entity(records: DataFrame, entity: str = "entity_id") -> DataFram
         F.when(compared, F.col("salary")).alias("salary"),
     )
     averages = ("mean", "median")
-    figures = describe(salaries, "salary", [entity, "gender"])
-    return _side_by_side(figures, entity, (MALE, FEMALE), averages).withColumns(
-        {f"{name}_gap_percent": percent_below(f"{name}_female", f"{name}_male") for name in averages}
-    )
+    figures = describe_many(salaries, "salary", [entity, "gender"])
+    gaps = [
+        percent_below(f"{name}_female", f"{name}_male").alias(f"{name}_gap_percent")
+        for name in averages
+    ]
+    return _pivot_genders(figures, entity, (MALE, FEMALE), averages).select("*", *gaps)
 
 
-def _side_by_side(
+def _pivot_genders(
     figures: DataFrame, by: str, genders: Sequence[str], averages: Sequence[str]
 ) -> DataFrame:
     """Turn one row per group and gender into columns such as ``count_male`` and ``mean_female``."""

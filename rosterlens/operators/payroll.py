@@ -25,16 +25,17 @@ _SUMS = ("records", "salary_count", "salary_sum", "promotion_known", "promotion_
 def tally(records: DataFrame, by: Sequence[str]) -> DataFrame:
     """Sum records, or a finer tally of them, per group. Null keys form groups too.
 
-    The sums are ``records``, and ``salary_count`` and ``salary_sum`` of the finite salaries. Records
-    with promotion data also give ``promotion_known`` and ``promotion_count``.
+    The sums are ``records``, and ``salary_count`` and ``salary_sum`` of the finite salaries.
+    Records with promotion data also give ``promotion_known`` and ``promotion_count``.
     """
     if "salary_sum" in records.columns:
-        return records.groupBy(*by).agg(*[F.sum(name).alias(name) for name in present(records, _SUMS)])
-    salary = finite("salary").cast("double")
-    sums = [F.count("*"), F.count(salary), F.sum(salary)]
-    if (promoted := _promoted(records)) is not None:
-        sums += [F.count(promoted), F.count_if(promoted)]
-    return records.groupBy(*by).agg(*[value.alias(name) for value, name in zip(sums, _SUMS)])
+        sums = {name: F.sum(name) for name in present(records, _SUMS)}
+    else:
+        pay = finite("salary")
+        sums = {"records": F.count("*"), "salary_count": F.count(pay), "salary_sum": F.sum(pay)}
+        if (promoted := _promoted(records)) is not None:
+            sums |= {"promotion_known": F.count(promoted), "promotion_count": F.count_if(promoted)}
+    return records.groupBy(*by).agg(*[value.alias(name) for name, value in sums.items()])
 
 
 def full_tally(records: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from rosterlens.functions.bands import (
 from rosterlens.functions.dates import elapsed_days, in_months, in_years, midnight
 from rosterlens.functions.numbers import finite, round_scaled
 from rosterlens.functions.ratings import row_deviation, row_mean
-from rosterlens.operators.quantiles import describe
+from rosterlens.operators.quantiles import group_quantiles
 from rosterlens.sources.schemas import can_run, present
 from rosterlens.vocabulary import REPORT_DATE
 
@@ -64,7 +64,7 @@ def add_months_since_promotion(
     stop_at_term: bool = False,
     name: str = "months_since_promotion",
 ) -> DataFrame:
-    """Add the whole months from the last promotion to the report date, or to a leaver's last day."""
+    """Add the whole months from the last promotion to the report date or a leaver's last day."""
     if not can_run(name, rows, "last_promotion_date"):
         return rows
     end = end_of_service(rows, report_date) if stop_at_term else midnight(report_date)
@@ -81,8 +81,7 @@ def add_tenure_band(rows: DataFrame, years: str = "tenure_years") -> DataFrame:
 def salary_cut_points(rows: DataFrame, exact: bool = True) -> list[float]:
     """The four salaries that cut the staff into fifths; none if nobody has a salary."""
     quantiles = {f"cut_{index}": share for index, share in enumerate(SALARY_QUANTILES)}
-    described = describe(rows, "salary", quantiles=quantiles, exact=exact)
-    return list(described.where("count > 0").select(*quantiles).first() or ())
+    return list(group_quantiles(rows, "salary", (), quantiles, exact).dropna().first() or ())
 
 
 def add_salary_band(rows: DataFrame, cut_points: Sequence[float] | None = None) -> DataFrame:

@@ -1,182 +1,164 @@
-"""Exact quantiles of groups of any size, and estimates for when one pass has to do.
+"""Statistics of a measure per group, with exact quantiles for groups of any size.
 
 Spark's ``percentile`` gathers a whole group in one task, so it is only given groups that are known
-to be small. In a larger group the wanted ranks are searched for instead: each pass takes a
-histogram of the value spans still in question and keeps the parts that hold a wanted rank. Only
-histograms are shuffled, and each pass narrows a span at least a thousandfold.
+to be small. All others go through the search in ``rosterlens.operators.ranks``.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
+from types import MappingProxyType
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.numbers import ColumnOrName, finite
-from rosterlens.runtime.joins import attach, join_lookup
+from rosterlens.operators.ranks import histogram, search, whole_group
+from rosterlens.runtime.joins import join_lookup
 from rosterlens.runtime.limits import has_small_input, max_group_rows
-from rosterlens.runtime.summaries import listed, pin
+from rosterlens.runtime.summaries import pin
 
-MEDIAN = {"median": 0.5}
+Quantiles = Mapping[str, float]
+Buckets = Mapping[str, str]
+
+MEDIAN: Quantiles = MappingProxyType({"median": 0.5})
+_NO_BUCKETS: Buckets = MappingProxyType({})
 
-# The bins that the spans of a pass share, and the least that a single span gets.
-_BINS_PER_PASS = 32_768
-_MIN_BINS_PER_SPAN = 1_024
 # An estimate is off by at most one part in this many of its group's ranks.
 _SKETCH_ACCURACY = 2_000
 
-_EXTENT = ("count(value) AS count", "min(value) AS min", "max(value) AS max")
-_MOMENTS = ("avg(value) AS mean", "stddev_samp(value) AS std")
+_FIGURES = (
+    "count(value) AS count",
+    "min(value) AS min",
+    "max(value) AS max",
+    "avg(value) AS mean",
+    "stddev_samp(value) AS std",
+)
 
 
-def describe(
+def group_quantiles(
     rows: DataFrame,
     measure: ColumnOrName,
-    by: Sequence[str] = (),
-    quantiles: Mapping[str, float] = MEDIAN,
-    extras: Sequence[Column] = (),
+    by: Sequence[str],
+    quantiles: Quantiles,
     exact: bool = True,
 ) -> DataFrame:
-    """One row per group that describes the measure's finite values; without keys, a single row.
+    """For each group, the keys ``by`` and the named quantiles of the measure's finite values.
 
-    The columns are ``by``, ``count``, ``min``, ``max``, ``mean``, ``std`` (sample), the ``extras``
-    (further aggregates of the column ``value``) and one per named quantile. Rows with a null key
-    are in no group. Exact quantiles interpolate linearly at position ``q * (n - 1)``; estimated
-    ones are values of the group within 0.05% of that rank.
+    Without keys there is one row. Rows with a null key are in no group. Exact quantiles interpolate
+    linearly at position ``q * (n - 1)``; estimated ones are values within 0.05% of that rank.
     """
-    grouped = rows.dropna(subset=list(by)) if by else rows
-    values = grouped.select(*by, finite(measure).alias("value"))
-    figures = [*map(F.expr, (*_EXTENT, *_MOMENTS)), *extras]
-    if not exact or has_small_input(rows):
-        return _in_one_pass(values, by, figures, quantiles, exact)
-
-    groups = pin(values.groupBy(*by).agg(*figures))
-    large = groups.where(F.col("count") > max_group_rows(rows.sparkSession))
-    if large.isEmpty():
-        return _in_one_pass(values, by, figures, quantiles)
-    if groups.isLocal():
-        return _by_search(values, groups, by, quantiles)
-    large = pin(large)
-    others = _in_one_pass(join_lookup(values, large, by, "anti"), by, figures, quantiles)
-    return others.unionByName(_by_search(values, large, by, quantiles))
+    values = _values(rows, measure, by)
+    if exact and not has_small_input(rows):
+        return _searched(values, histogram(values, by), by, quantiles)
+    return values.groupBy(*by).agg(*_percentiles(quantiles, exact))
 
 
 def group_medians(
     rows: DataFrame, measure: ColumnOrName, by: Sequence[str], name: str, exact: bool = True
 ) -> DataFrame:
     """A pinned table of the keys ``by`` and the measure's median, as the column ``name``."""
-    return pin(describe(rows, measure, by, exact=exact).select(*by, F.col("median").alias(name)))
+    return pin(group_quantiles(rows, measure, by, {name: 0.5}, exact))
+
+
+def describe(
+    rows: DataFrame,
+    measure: ColumnOrName,
+    by: Sequence[str] = (),
+    quantiles: Quantiles = MEDIAN,
+    buckets: Buckets = _NO_BUCKETS,
+    exact: bool = True,
+) -> DataFrame:
+    """``group_quantiles`` with ``count``, ``min``, ``max``, ``mean`` and the sample ``std``.
+
+    ``buckets`` names SQL conditions on the column ``value``, whose matches are counted. All of this
+    comes from the scans that the quantiles need anyway.
+    """
+    values = _values(rows, measure, by)
+    if exact and not has_small_input(rows):
+        return _describe_by_search(values, by, quantiles, buckets)
+    return _describe_in_one_pass(values, by, quantiles, buckets, exact)
 
 
-def values_at_ranks(
-    rows: DataFrame, measure: Column, by: Sequence[str], ranks: Mapping[str, Column]
+def describe_many(
+    rows: DataFrame, measure: ColumnOrName, by: Sequence[str], quantiles: Quantiles = MEDIAN
 ) -> DataFrame:
-    """For each group, the values of a numeric measure at zero-based ranks, in the measure's type.
+    """``describe`` for keys whose number of groups grows with the table, such as companies.
 
-    ``ranks`` names the output columns; each rank is an expression of the group's size ``count``.
+    The groups are counted first, and only the large ones are searched.
     """
-    values = rows.select(*by, measure.alias("value")).dropna()
+    values = _values(rows, measure, by)
     if not has_small_input(rows):
-        return _search(values, values.groupBy(*by).agg(*map(F.expr, _EXTENT)), by, ranks)
-    group = Window.partitionBy(*by)
-    ranked = values.withColumns(
-        {"rank": F.row_number().over(group.orderBy("value")) - 1, "count": F.count("*").over(group)}
-    )
-    return _pick(ranked, by, "value", {name: rank == F.col("rank") for name, rank in ranks.items()})
+        too_large = F.col("count") > max_group_rows(rows.sparkSession)
+        large = pin(values.groupBy(*by).count().where(too_large).select(*by))
+        if not large.isEmpty():
+            searched = _describe_by_search(join_lookup(values, large, by, "semi"), by, quantiles)
+            others = _describe_in_one_pass(join_lookup(values, large, by, "anti"), by, quantiles)
+            return others.unionByName(searched)
+    return _describe_in_one_pass(values, by, quantiles)
 
 
-def _in_one_pass(
-    values: DataFrame,
-    by: Sequence[str],
-    figures: Sequence[Column],
-    quantiles: Mapping[str, float],
-    exact: bool = True,
-) -> DataFrame:
+def _values(rows: DataFrame, measure: ColumnOrName, by: Sequence[str]) -> DataFrame:
+    grouped = rows.dropna(subset=list(by)) if by else rows
+    return grouped.select(*by, finite(measure).alias("value"))
+
+
+def _percentiles(quantiles: Quantiles, exact: bool) -> list[Column]:
     shares = list(quantiles.values())
     if exact:
         found = F.percentile("value", shares)
     else:
         found = F.percentile_approx("value", shares, _SKETCH_ACCURACY)
-    named = [found[index].alias(name) for index, name in enumerate(quantiles)]
-    return values.groupBy(*by).agg(*figures, *named)
+    return [found[index].alias(name) for index, name in enumerate(quantiles)]
 
 
-def _by_search(
-    values: DataFrame, groups: DataFrame, by: Sequence[str], quantiles: Mapping[str, float]
-) -> DataFrame:
-    """Add the quantiles to ``groups``, interpolating as Spark's ``percentile`` does."""
-    ranks, interpolated = {}, {}
-    for name, share in quantiles.items():
-        position = (F.col("count") - 1) * share
-        rank_below, rank_above = F.floor(position), F.ceil(position)
-        ranks |= {f"{name}_below": rank_below, f"{name}_above": rank_above}
-        below, above = F.col(f"{name}_below"), F.col(f"{name}_above")
-        between = (rank_above - position) * below + (position - rank_below) * above
-        interpolated[name] = F.when(below == above, below).otherwise(between)
-    found = pin(_search(values, groups, by, ranks))
-    return attach(groups, found, by).withColumns(interpolated).drop(*ranks)
-
-
-def _search(
-    values: DataFrame, groups: DataFrame, by: Sequence[str], ranks: Mapping[str, Column]
-) -> DataFrame:
-    """Narrow each group's span of values until every wanted rank lies in a span of one value.
+def _bucket_counts(buckets: Buckets) -> list[Column]:
+    return [F.count_if(F.expr(condition)).alias(name) for name, condition in buckets.items()]
 
-    A span covers the ``size`` values from ``low`` to ``high``, and ``before`` values lie under it.
-    """
-    first, last = F.col("before"), F.expr("before + size - 1")
-    holds = {name: rank.between(first, last) for name, rank in ranks.items()}
-    whole = ("count", "0L AS before", "count AS size", "min AS low", "max AS high")
-    spans = groups.where("count > 0").select(*by, *map(F.expr, whole))
-    while True:
-        spans = pin(spans.withColumn("span", F.monotonically_increasing_id()))
-        wide, largest = spans.where("low < high").selectExpr("count(*)", "max(size)").first()
-        if not wide:
-            return _pick(spans, by, "low", holds)
-        if largest <= max_group_rows(values.sparkSession):
-            part = F.col("value")
-        else:
-            part = _bin(max(_MIN_BINS_PER_SPAN, _BINS_PER_PASS // wide))
-        wanted = _split(values, spans, by, part).where(reduce(or_, holds.values()))
-        spans = spans.where("low = high").unionByName(wanted)
-
-
-def _bin(bins: int) -> Column:
-    """Which of the equally wide bins between ``low`` and ``high`` the value falls into.
-
-    Scaling first keeps the differences from overflowing. Whole numbers that are too close together
-    to differ as doubles are their own bins.
-    """
-    value, low, high = F.col("value"), F.col("low"), F.col("high")
-    scale = F.expr("greatest(abs(double(low)), abs(double(high)))")
-    share = F.try_divide(value / scale - low / scale, high / scale - low / scale)
-    return F.coalesce(F.floor(share * bins), value)
+
+def _describe_in_one_pass(
+    values: DataFrame,
+    by: Sequence[str],
+    quantiles: Quantiles,
+    buckets: Buckets = _NO_BUCKETS,
+    exact: bool = True,
+) -> DataFrame:
+    figures = [*map(F.expr, _FIGURES), *_bucket_counts(buckets), *_percentiles(quantiles, exact)]
+    return values.groupBy(*by).agg(*figures)
 
 
-def _split(values: DataFrame, spans: DataFrame, by: Sequence[str], part: Column) -> DataFrame:
-    """Cut each span of several values into one span per ``part``."""
-    if by:
-        placed = join_lookup(values, spans, by, "inner")
-    else:
-        bounds = [
-            F.struct(*[F.lit(span[name]).alias(name) for name in ("span", "low", "high")])
-            for span in listed(spans, "spans of one group")
-        ]
-        placed = values.select("value", F.inline(F.array(*bounds)))
-    extent = ("count(*) AS size", "min(value) AS low", "max(value) AS high")
-    parts = (
-        placed.where("low < high AND value BETWEEN low AND high")
-        .groupBy("span", part.alias("part"))
-        .agg(*map(F.expr, extent))
-        .withColumn("skipped", F.expr("sum(size) OVER (PARTITION BY span ORDER BY part) - size"))
-    )
-    return parts.join(spans.select("span", *by, "count", "before"), "span").select(
-        "span", *by, "count", F.expr("before + skipped AS before"), "size", "low", "high"
-    )
-
-
-def _pick(rows: DataFrame, by: Sequence[str], value: str, where: Mapping[str, Column]) -> DataFrame:
-    """For each group and name, the value in the one row that meets the name's condition."""
-    picks = [F.max(F.when(condition, F.col(value))).alias(name) for name, condition in where.items()]
-    return rows.groupBy(*by).agg(*picks)
+def _describe_by_search(
+    values: DataFrame, by: Sequence[str], quantiles: Quantiles, buckets: Buckets = _NO_BUCKETS
+) -> DataFrame:
+    """Pool the group's figures from those of its bins, which saves a scan of the rows."""
+    moments = (F.sum("value").alias("total"), F.var_pop("value").alias("variance"))
+    bins, group = histogram(values, by, *moments, *_bucket_counts(buckets)), whole_group(by)
+    figures = {
+        "min": F.min("low").over(group),
+        "max": F.max("high").over(group),
+        "mean": F.try_divide(F.sum("total").over(group), "count"),
+        **{name: F.sum(name).over(group) for name in buckets},
+    }
+    squares = F.sum(F.expr("size * (variance + pow(try_divide(total, size) - mean, 2))"))
+    deviation = F.sqrt(F.try_divide(squares.over(group), F.col("count") - 1))
+    bins = bins.withColumns(figures).withColumn("std", deviation)
+    described = _searched(values, bins, by, quantiles, carried=["count", *figures, "std"])
+    return described.fillna(0, ["count", *buckets])
+
+
+def _searched(
+    values: DataFrame,
+    bins: DataFrame,
+    by: Sequence[str],
+    quantiles: Quantiles,
+    carried: Sequence[str] = (),
+) -> DataFrame:
+    """Find the two values around each quantile, and interpolate as Spark's ``percentile`` does."""
+    ranks, interpolated = {}, {}
+    for name, share in quantiles.items():
+        position, below, above = f"(count - 1) * {share!r}D", f"{name}_below", f"{name}_above"
+        ranks |= {below: f"floor({position})", above: f"ceil({position})"}
+        weighted = (
+            f"({ranks[above]} - {position}) * {below} + ({position} - {ranks[below]}) * {above}"
+        )
+        interpolated[name] = F.expr(f"IF({below} = {above}, {below}, {weighted})")
+    found = search(values, bins, by, ranks, [name for name in carried if name != "count"])
+    return found.withColumns(interpolated).select(*by, *carried, *quantiles)

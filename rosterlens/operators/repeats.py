@@ -1,4 +1,4 @@
-"""Repeated rows and repeated keys. Copies are folded before the shuffle, so none can swamp a task."""
+"""Repeated rows and keys. Copies are folded before the shuffle, so none can swamp a task."""
 
 from collections.abc import Iterator, Sequence
 

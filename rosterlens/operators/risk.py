@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlens.functions.numbers import ratio_or
+from rosterlens.functions.significance import two_proportion_z
 from rosterlens.operators.attrition import LABELLED, by_dimension, outcome_counts
 from rosterlens.operators.fairness import PROTECTED_DIMENSIONS, with_impact_ratio
-from rosterlens.operators.features import HIGH_RISK_SCORE
+from rosterlens.operators.features import HIGH_RISK_SCORE, RISK_FACTORS
 from rosterlens.operators.preparation import add_attrition
 
 log = logging.getLogger(__name__)
@@ -23,8 +24,8 @@ def risk_figures() -> list[Column]:
 
 
 def log_risk_figures(scored: DataFrame) -> None:
-    employees, mean_score, high_risk = scored.agg(*risk_figures()).first()
-    log.info("Mean risk score %.1f; %d of %d are a high risk", mean_score or 0, high_risk, employees)
+    employees, mean, high_risk = scored.agg(*risk_figures()).first()
+    log.info("Mean risk score %.1f; %d of %d are a high risk", mean or 0, high_risk, employees)
 
 
 def risk_summary(scored: DataFrame) -> DataFrame:
@@ -72,10 +73,9 @@ def backtest(scored: DataFrame, employees: DataFrame) -> DataFrame:
 
     Seven yes/no factors allow 128 scores at most, so the running totals are over a tiny table.
     """
-    outcomes = add_attrition(employees).where(LABELLED).select("employee_id", "attrition")
     per_score = (
         scored.select("employee_id", "attrition_risk_score")
-        .join(outcomes, "employee_id")
+        .join(_outcomes(employees), "employee_id")
         .groupBy("attrition_risk_score")
         .agg(*outcome_counts())
     )
@@ -92,10 +92,41 @@ def backtest(scored: DataFrame, employees: DataFrame) -> DataFrame:
     )
 
 
+def factor_lift(flagged: DataFrame, employees: DataFrame) -> DataFrame:
+    """For each risk factor: attrition among those who have it and among the others.
+
+    ``flagged`` rows have the factors as 0/1 columns. A ``lift`` near 1, or a small ``z_stat``,
+    marks a factor whose weight in the score is not earned.
+    """
+    groups = by_dimension(
+        flagged.join(_outcomes(employees), "employee_id"), RISK_FACTORS, *outcome_counts()
+    )
+    counts = {
+        f"{figure}_{side}": f"sum(IF(group_value = '{value}', {figure}, 0))"
+        for side, value in (("with", 1), ("without", 0))
+        for figure in ("attritions", "headcount")
+    }
+    factors = groups.groupBy(F.col("dimension").alias("factor")).agg(
+        *[F.expr(count).alias(name) for name, count in counts.items()]
+    )
+    rate_with = F.try_divide("attritions_with", "headcount_with")
+    rate_without = F.try_divide("attritions_without", "headcount_without")
+    return factors.withColumns(
+        {
+            "lift": F.try_divide(rate_with, rate_without),
+            "z_stat": two_proportion_z(*map(F.col, counts)),
+        }
+    )
+
+
 def adverse_impact(scored: DataFrame, employees: DataFrame) -> DataFrame:
-    """The four-fifths rule on the high-risk flag, for the groups that the employee table records."""
+    """The four-fifths rule on the high-risk flag, for the groups of the employee table."""
     joined = scored.select("employee_id", "attrition_risk_score").join(employees, "employee_id")
     counts = [F.count("*").alias("headcount"), F.expr(_HIGH_RISK_COUNT)]
     groups = by_dimension(joined, PROTECTED_DIMENSIONS, *counts)
     rated = groups.withColumn("high_risk_rate", F.expr("high_risk / headcount"))
     return with_impact_ratio(rated, "dimension", "high_risk", "headcount")
+
+
+def _outcomes(employees: DataFrame) -> DataFrame:
+    return add_attrition(employees).where(LABELLED).select("employee_id", "attrition")

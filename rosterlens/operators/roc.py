@@ -13,21 +13,29 @@ from pyspark.sql import functions as F
 from rosterlens.functions.numbers import clip
 from rosterlens.operators.evaluation import usable_scores
 from rosterlens.runtime.joins import join_lookup
+from rosterlens.runtime.limits import has_small_input
 from rosterlens.runtime.summaries import pin
 
 _BINS = 2_000
 
 
 def roc_auc(scores: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The exact, unrounded ``roc_auc`` per group, with its ``leavers`` and ``stayers``.
+    """The ``ranking_auc`` of ``probability``, over the rows that have it and a known label."""
+    return ranking_auc(usable_scores(scores), F.col("probability"), by)
+
+
+def ranking_auc(labelled: DataFrame, score: Column, by: Sequence[str]) -> DataFrame:
+    """The exact, unrounded ``roc_auc`` of a score per group, with its ``leavers`` and ``stayers``.
 
     It is null unless both classes occur. Distinct scores are range-partitioned and merged within
     each range first, so a group is never sorted in one task, and ties collapse before the shuffle.
     """
-    ties = _blocks(scores, by, F.col("probability"))
-    ranged = ties.repartitionByRange(*by, "position").withColumn("range", F.spark_partition_id())
-    ranges = _merge(ranged, [*by, "range"]).withColumnRenamed("range", "position")
-    return _as_share(_merge(ranges, by), by)
+    blocks = _blocks(labelled, by, score)
+    if not has_small_input(labelled):
+        ranged = blocks.repartitionByRange(*by, "position")
+        ranges = _merge(ranged.withColumn("range", F.spark_partition_id()), [*by, "range"])
+        blocks = ranges.withColumnRenamed("range", "position")
+    return _as_share(_merge(blocks, by), by)
 
 
 def estimate_roc_auc(scores: DataFrame, by: Sequence[str], tolerance: float = 0.002) -> DataFrame:
@@ -39,7 +47,7 @@ def estimate_roc_auc(scores: DataFrame, by: Sequence[str], tolerance: float = 0.
     score_bin = F.floor(clip(F.col("probability"), 0.0, 1.0) * _BINS)
     mixed = F.expr("min(probability) < max(probability) AS mixed")
     doubtful = F.expr("sum(IF(mixed, wins, 0)) AS doubtful_wins")
-    groups = pin(_merge(_blocks(scores, by, score_bin, mixed), by, doubtful))
+    groups = pin(_merge(_blocks(usable_scores(scores), by, score_bin, mixed), by, doubtful))
 
     too_coarse = F.col("doubtful_wins") > F.expr("double(leavers) * stayers") * tolerance
     estimates = _as_share(groups.where(~too_coarse), by)
@@ -49,12 +57,11 @@ def estimate_roc_auc(scores: DataFrame, by: Sequence[str], tolerance: float = 0.
     return estimates.unionByName(roc_auc(crowded, by))
 
 
-def _blocks(scores: DataFrame, by: Sequence[str], position: Column, *extras: Column) -> DataFrame:
+def _blocks(labelled: DataFrame, by: Sequence[str], position: Column, *extras: Column) -> DataFrame:
     """One block per position, in which all pairs count as tied."""
     counts = ("count_if(attrition = 1) AS leavers", "count_if(attrition = 0) AS stayers")
     return (
-        usable_scores(scores)
-        .groupBy(*by, position.alias("position"))
+        labelled.groupBy(*by, position.alias("position"))
         .agg(*map(F.expr, counts), *extras)
         .withColumn("wins", F.expr("leavers / 2 * stayers"))
     )

@@ -7,6 +7,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlens.functions.names import verbatim
 from rosterlens.functions.parsing import PARSERS, is_blank
 from rosterlens.operators.cleaning import FIELD_TYPES
 from rosterlens.runtime.summaries import listed
@@ -14,6 +15,8 @@ from rosterlens.sources.schemas import EXPORT_KEY, present, require_columns
 
 AllowedLabels = Mapping[str, Collection[str]]
 
+ACCEPTED, QUARANTINE = "accepted", "quarantine"
+
 CATEGORY_FIELDS = ("level", "department", "gender")
 MANDATORY_FIELDS = (*CATEGORY_FIELDS, "hire_date", "is_active", "salary")
 
@@ -36,42 +39,55 @@ def allowed_labels(category_lists: DataFrame) -> AllowedLabels:
     return dict(labels)
 
 
-class ExportChecks:
-    """The checks that apply to the columns of one export.
+def add_verdict(export: DataFrame, labels: AllowedLabels) -> DataFrame:
+    """Add ``verdict``: 'accepted' for a row without a problem, else 'quarantine'."""
+    problems = [f"_{field}_problem" for field in _checked_fields(export)]
+    verdict = F.when(F.coalesce(*problems).isNull(), ACCEPTED).otherwise(QUARANTINE)
+    checked = _with_problems(export, labels)
+    return checked.select(*map(verbatim, export.columns), verdict.alias("verdict"))
+
+
+def list_problems(export: DataFrame, labels: AllowedLabels) -> DataFrame:
+    """One row for each failing field of each row, with the field's text as it was received.
 
     A field has at most one problem: it is ``missing``, ``unparseable``, an ``unknown_label`` or
     ``out_of_range``.
     """
-
-    def __init__(self, export: DataFrame, labels: AllowedLabels):
-        require_columns(export, (*EXPORT_KEY, *MANDATORY_FIELDS))
-        fields = present(export, (*CATEGORY_FIELDS, *FIELD_TYPES))
-        self._problems = {field: _problem(field, labels) for field in fields}
-
-    def passed(self) -> Column:
-        """Whether a row has no problem."""
-        return F.coalesce(*self._problems.values()).isNull()
-
-    def list_problems(self, rows: DataFrame) -> DataFrame:
-        """One row for each failing field of each row, with the field's text as it was received."""
-        cells = [
-            cell
-            for field, problem in self._problems.items()
-            for cell in (F.lit(field), problem, F.col(field).cast("string"))
-        ]
-        per_field = F.stack(F.lit(len(self._problems)), *cells)
-        findings = rows.select(*EXPORT_KEY, per_field.alias("field_name", "problem", "raw_value"))
-        return findings.where("problem IS NOT NULL")
+    fields = _checked_fields(export)
+    findings = [
+        f"named_struct('problem', _{field}_problem, 'raw_value', string({field})) AS {field}"
+        for field in fields
+    ]
+    return (
+        _with_problems(export, labels)
+        .selectExpr(*EXPORT_KEY, *findings)
+        .unpivot(list(EXPORT_KEY), fields, "field_name", "finding")
+        .select(*EXPORT_KEY, "field_name", "finding.*")
+        .where("problem IS NOT NULL")
+    )
+
+
+def _checked_fields(export: DataFrame) -> list[str]:
+    require_columns(export, (*EXPORT_KEY, *MANDATORY_FIELDS))
+    return present(export, (*CATEGORY_FIELDS, *FIELD_TYPES))
+
+
+def _with_problems(export: DataFrame, labels: AllowedLabels) -> DataFrame:
+    """The fields are parsed in a step of their own, so that several checks share one parse."""
+    values = {
+        f"_{field}_value": PARSERS[FIELD_TYPES[field]](F.col(field).cast("string"))
+        for field in present(export, FIELD_TYPES)
+    }
+    problems = {f"_{field}_problem": _problem(field, labels) for field in _checked_fields(export)}
+    return export.withColumns(values).withColumns(problems)
 
 
 def _problem(field: str, labels: AllowedLabels) -> Column:
-    text = F.col(field).cast("string")
+    text, value = F.col(field).cast("string"), F.col(f"_{field}_value")
     problem = F.when(is_blank(text), "missing" if field in MANDATORY_FIELDS else None)
     if field in CATEGORY_FIELDS:
         return problem.when(~text.isin(sorted(labels.get(field, ()))), "unknown_label")
-    value = PARSERS[FIELD_TYPES[field]](text)
-    if field not in VALID_RANGES:
-        return problem.when(value.isNull(), "unparseable")
-    # The usual case comes first, so that a sound number is parsed only once.
-    problem = problem.when(value.between(*VALID_RANGES[field]), None)
-    return problem.when(value.isNull(), "unparseable").otherwise("out_of_range")
+    problem = problem.when(value.isNull(), "unparseable")
+    if field in VALID_RANGES:
+        problem = problem.when(~value.between(*VALID_RANGES[field]), "out_of_range")
+    return problem

@@ -1,19 +1,32 @@
 """Taking in an export: setting bad rows aside, and merging versions into the employee table."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlens.config import Config, job_config
 from rosterlens.functions.numbers import finite
 from rosterlens.operators.cleaning import parse_fields
 from rosterlens.operators.repeats import newest_per_key
-from rosterlens.operators.validation import AllowedLabels, ExportChecks
+from rosterlens.operators.validation import (
+    ACCEPTED,
+    QUARANTINE,
+    AllowedLabels,
+    add_verdict,
+    list_problems,
+)
 from rosterlens.runtime.filesystem import child
-from rosterlens.runtime.parallel import side_by_side
-from rosterlens.sources.schemas import require_columns
+from rosterlens.sources.schemas import EMPLOYEE_EXPORT, require_columns
 from rosterlens.sources.stored_table import StoredTable
-from rosterlens.sources.tables import write_table
+from rosterlens.sources.tables import read_input, require_apart, write_table
+
+log = logging.getLogger(__name__)
+
+# What the validation job writes into the output folder.
+SCREENED = "screened"
+PROBLEMS = "problems"
 
 
 class Screening(NamedTuple):
@@ -24,22 +37,36 @@ class Screening(NamedTuple):
     problems: DataFrame
 
 
+def run_validation(
+    spark: SparkSession,
+    input_path: str | None = None,
+    output_dir: str | None = None,
+    config: Config | str | None = None,
+) -> Screening:
+    """Screen an export against the configured labels, and write the problems beside the rows."""
+    config = job_config(spark, config, input_path, output_dir)
+    screened, problems = (child(config.output.output_dir, name) for name in (SCREENED, PROBLEMS))
+    require_apart(spark, config.data.input_path, screened, problems)
+    labels = {"department": config.departments, "level": config.levels, "gender": config.genders}
+    export = read_input(spark, config.data.input_path, EMPLOYEE_EXPORT)
+    screening = screen_export(export, labels, screened)
+    screening = screening._replace(problems=write_table(screening.problems, problems))
+    log.info("Accepted %d rows; quarantined %d for %d problems", *(t.count() for t in screening))
+    return screening
+
+
 def screen_export(export: DataFrame, labels: AllowedLabels, output_dir: str) -> Screening:
-    """Write each distinct row, unchanged, to the table ``accepted`` or ``quarantine``.
+    """Write each distinct row, unchanged, to ``verdict=accepted`` or ``verdict=quarantine``.
 
-    The rows are divided before the shuffle that removes copies, so each is shuffled and written
-    once. Problems are spelt out for the quarantined rows only.
+    One job writes both tables, so the export is read, shuffled and checked once, and the two always
+    stem from the same run. Problems are spelt out for the quarantined rows only.
     """
-    checks = ExportChecks(export, labels)
-    passed = checks.passed()
-    accepted, quarantine = side_by_side(
-        export.sparkSession,
-        [
-            lambda: write_table(export.where(passed).distinct(), child(output_dir, "accepted")),
-            lambda: write_table(export.where(~passed).distinct(), child(output_dir, "quarantine")),
-        ],
+    stored = write_table(add_verdict(export.distinct(), labels), output_dir, split_by="verdict")
+    accepted, quarantine = (
+        stored.where(F.col("verdict") == verdict).drop("verdict")
+        for verdict in (ACCEPTED, QUARANTINE)
     )
-    return Screening(accepted, quarantine, checks.list_problems(quarantine))
+    return Screening(accepted, quarantine, list_problems(quarantine, labels))
 
 
 def employee_table(spark: SparkSession, path: str) -> StoredTable:

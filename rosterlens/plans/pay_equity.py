@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlens.operators import pay_gaps
 from rosterlens.operators.expected_pay import equity_scores, status_counts
+from rosterlens.operators.insights import pay_equity_insights
 from rosterlens.operators.payroll import REQUIRED_COLUMNS, full_tally
 from rosterlens.operators.promotion import promotion_rates, promotion_tests
 from rosterlens.operators.representation import representation_by_level
 from rosterlens.runtime.filesystem import child
 from rosterlens.runtime.parallel import side_by_side
-from rosterlens.runtime.summaries import pin
+from rosterlens.runtime.scratch import scratch_scope
+from rosterlens.runtime.summaries import listed, pin
 from rosterlens.sources.schemas import PAY_RECORDS, present, require_columns
-from rosterlens.sources.tables import read_input, write_table
+from rosterlens.sources.tables import read_input, require_apart, write_table
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +43,18 @@ _OTHER_NAMES = {
 }
 
 
+def run_pay_equity(spark: SparkSession, input_path: str, output_dir: str) -> Report:
+    """Write every section of the report on a payroll extract, and its findings as ``insights``."""
+    records = read_payroll(spark, input_path)
+    with scratch_scope():
+        report = {**build_report(records), "insights": pay_equity_insights(records)}
+        require_apart(spark, input_path, *[child(output_dir, name) for name in report])
+        stored = write_report(report, output_dir)
+    for finding in listed(stored["insights"], "findings"):
+        log.info("%s", finding.sentence)
+    return stored
+
+
 def read_payroll(spark: SparkSession, path: str) -> DataFrame:
     """Read payroll records from Parquet or CSV, also under headers such as ``JobLevel``."""
     other_types = {other: PAY_RECORDS[name] for other, name in _OTHER_NAMES.items()}

@@ -24,7 +24,12 @@ _BREAKDOWN_KEYS = {
     "gender": "attrition_by_gender",
     "tenure_band": "attrition_by_tenure",
 }
-_BUCKET_KEYS = {"below_2": "<2.0", "from_2_to_3": "2.0-3.0", "from_3_to_4": "3.0-4.0", "from_4": "4.0+"}
+_BUCKET_KEYS = {
+    "below_2": "<2.0",
+    "from_2_to_3": "2.0-3.0",
+    "from_3_to_4": "3.0-4.0",
+    "from_4": "4.0+",
+}
 
 # The schema with which other jobs can read the descriptive report.
 ANALYTICS_LAYOUT = """
@@ -64,7 +69,7 @@ def analytics_summary(cases: DataFrame, counts: DataFrame | None = None) -> Docu
 
 
 def equity_analysis(counts: DataFrame, columns: Collection[str]) -> Document:
-    """The chi-square tests and bias ratios of the ``attrition_counts`` of a table with ``columns``."""
+    """Chi-square tests and bias ratios from the ``attrition_counts`` of a table's ``columns``."""
     tests, groups = side_by_side(
         counts.sparkSession,
         [

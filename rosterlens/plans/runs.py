@@ -13,10 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlens.config import Config, load_config
+from rosterlens.config import Config, job_config, load_config
 from rosterlens.functions.names import verbatim
-from rosterlens.model.assessment import assess
-from rosterlens.model.classifier import AttritionModel
+from rosterlens.model.assessment import Training, assess
 from rosterlens.operators import preparation
 from rosterlens.operators.attrition import LABELLED, attrition_counts, with_attrition_rate
 from rosterlens.operators.baselines import ProfileColumns
@@ -65,7 +64,14 @@ EXPORT_FEATURES = (
     "attrition_risk_score",
 )
 
-_ANALYSIS_NEEDS = ("is_active", "department", "hire_date", "salary", "satisfaction_score", "rating_3")
+_ANALYSIS_NEEDS = (
+    "is_active",
+    "department",
+    "hire_date",
+    "salary",
+    "satisfaction_score",
+    "rating_3",
+)
 _FULL_RUN_NEEDS = (
     *_ANALYSIS_NEEDS,
     "employee_id",
@@ -85,13 +91,6 @@ class Analysis(NamedTuple):
     groups: DataFrame
 
 
-class Training(NamedTuple):
-    """The classifier fitted on the training rows, and its metrics."""
-
-    model: AttritionModel
-    metrics: Document
-
-
 @dataclass(frozen=True)
 class FullRun:
     """``enriched`` holds the rows as read back from the output, or None if they were not saved."""
@@ -109,7 +108,7 @@ def run_full(
     config: Config | str | None = None,
 ) -> FullRun:
     """Clean and enrich an export, write it as CSV, report on it and train the classifier."""
-    config = _configured(spark, config, input_path, output_dir)
+    config = job_config(spark, config, input_path, output_dir)
     folder = child(config.output.output_dir, ENRICHED_ROWS)
     require_apart(spark, config.data.input_path, folder)
     with _labelled_rows(spark, config, _FULL_RUN_NEEDS) as rows:
@@ -131,7 +130,7 @@ def run_analysis(
     config: Config | str | None = None,
 ) -> Analysis:
     """Write the descriptive and the fairness report on the employees whose status is known."""
-    config = _configured(spark, config, input_path, output_dir)
+    config = job_config(spark, config, input_path, output_dir)
     with _labelled_rows(spark, config, _ANALYSIS_NEEDS) as rows:
         return _analyse(rows, config)
 
@@ -143,7 +142,7 @@ def run_training(
     config: Config | str | None = None,
 ) -> Training:
     """Train and cross-validate the classifier on the features that the export has the inputs of."""
-    config = _configured(spark, config, input_path, output_dir)
+    config = job_config(spark, config, input_path, output_dir)
     with _labelled_rows(spark, config, ["is_active"]) as rows:
         return _train(rows, config)
 
@@ -158,25 +157,16 @@ def run_generation(
     """Write a synthetic export as CSV, for trying the jobs without real data. Returns its path."""
     changes = {"output_path": output_path, "n_employees": n_employees, "seed": seed}
     config = load_config(spark, config).override(data=changes)
-    employees = generate_employees(spark, config.data.n_employees, config.data.seed, config.report_date)
-    write_csv(employees, config.data.output_path)
-    log.info("Wrote %d synthetic employees to %s", config.data.n_employees, config.data.output_path)
-    return config.data.output_path
-
-
-def _configured(
-    spark: SparkSession, config: Config | str | None, input_path: str | None, output_dir: str | None
-) -> Config:
-    config = load_config(spark, config).override(
-        data={"input_path": input_path}, output={"output_dir": output_dir}
-    )
-    if not config.data.input_path:
-        raise ValueError("No input: pass a path, or set data.input_path in the configuration")
-    return config
+    count, path = config.data.n_employees, config.data.output_path
+    write_csv(generate_employees(spark, count, config.data.seed, config.report_date), path)
+    log.info("Wrote %d synthetic employees to %s", count, path)
+    return path
 
 
 @contextmanager
-def _labelled_rows(spark: SparkSession, config: Config, needs: Sequence[str]) -> Iterator[DataFrame]:
+def _labelled_rows(
+    spark: SparkSession, config: Config, needs: Sequence[str]
+) -> Iterator[DataFrame]:
     """The clean export with its date columns and label. Its scratch tables last for the block."""
     export = read_input(spark, config.data.input_path, EMPLOYEE_EXPORT)
     require_columns(export, needs)
@@ -191,11 +181,11 @@ def _labelled_rows(spark: SparkSession, config: Config, needs: Sequence[str]) ->
 
 
 def _save_enriched(rows: DataFrame, config: Config, folder: str) -> DataFrame:
-    spark = rows.sparkSession
+    spark, settings = rows.sparkSession, config.feature_engineering
     featured, cut_points = side_by_side(
         spark,
         [
-            lambda: add_features(rows, ATTRITION_FEATURES, config.feature_engineering, PREPARED_COLUMNS),
+            lambda: add_features(rows, ATTRITION_FEATURES, settings, PREPARED_COLUMNS),
             lambda: preparation.salary_cut_points(rows),
         ],
     )
@@ -230,7 +220,9 @@ def _group_figures(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     tests = independence_tests(counts, columns).selectExpr(
         "feature AS dimension", "chi2", "degrees_of_freedom AS dof", "p_value"
     )
-    ratios = bias_ratios(counts).selectExpr("group_column AS dimension", "group_value", "bias_ratio")
+    ratios = bias_ratios(counts).selectExpr(
+        "group_column AS dimension", "group_value", "bias_ratio"
+    )
     groups = with_attrition_rate(counts.where("headcount > 0"))
     return groups.join(tests, "dimension").join(ratios, ["dimension", "group_value"], "left")
 
@@ -242,7 +234,7 @@ def _train(rows: DataFrame, config: Config) -> Training:
     cases = add_features(rows, engineered, settings, PREPARED_COLUMNS)
     # Clean rows are distinct, so all their columns together can stand in for a missing key.
     key = EXPORT_KEY if set(EXPORT_KEY) <= set(rows.columns) else rows.columns
-    model, metrics = assess(cases, wanted, config.model, [verbatim(name) for name in key])
-    model.save(spark, child(config.output.output_dir, MODEL))
-    write_document(spark, metrics, child(config.output.output_dir, MODEL_METRICS))
-    return Training(model, metrics)
+    training = assess(cases, wanted, config.model, [verbatim(name) for name in key])
+    training.model.save(spark, child(config.output.output_dir, MODEL))
+    write_document(spark, training.metrics, child(config.output.output_dir, MODEL_METRICS))
+    return training

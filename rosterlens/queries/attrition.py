@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlens.operators import descriptive
+from rosterlens.operators import descriptive, turnover
 from rosterlens.operators.attrition import attrition_counts, attrition_cube, ranked_rates
 from rosterlens.operators.contingency import crosstab
 from rosterlens.operators.fairness import PROTECTED_DIMENSIONS, bias_ratios, independence_tests
@@ -31,6 +31,16 @@ def attrition_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     return attrition_cube(cases, ["department", "level", "gender"])
 
 
+def monthly_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each department's hires, leavers, headcount and turnover rate, month by month."""
+    return turnover.monthly_turnover(read_table(spark, data_dir, "employees"), "department")
+
+
+def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each level's staff that stays beyond each month of service."""
+    return turnover.retention_curve(read_table(spark, data_dir, "employees"), "level")
+
+
 def salary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean, exact median, spread and range of salaries, overall and per department."""
     return descriptive.salary_statistics(read_table(spark, data_dir, "attrition_cases"))
@@ -55,7 +65,7 @@ def attrition_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attrition_bias_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of attrition rates over genders, departments and levels, by the four-fifths rule."""
+    """The four-fifths rule on the attrition rates of genders, departments and levels."""
     cases = read_table(spark, data_dir, "attrition_cases")
     return bias_ratios(attrition_counts(cases, PROTECTED_DIMENSIONS))
 

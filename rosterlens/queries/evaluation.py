@@ -35,6 +35,11 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc.estimate_roc_auc(read_table(spark, data_dir, "score_log"), _PER_TOOL)
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tool's predicted against observed attrition, in ten bands of probability."""
+    return evaluation.calibration(read_table(spark, data_dir, "score_log"), _PER_TOOL)
+
+
 def metrics_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a tool flags and misjudges the genders at different rates."""
     scores, employees = (read_table(spark, data_dir, name) for name in ("score_log", "employees"))

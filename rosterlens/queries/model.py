@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlens.model import sampling
-from rosterlens.model.assessment import cross_validate, hold_out
+from rosterlens.model.assessment import assess, cross_validate, hold_out
 from rosterlens.model.classifier import AttritionModel
 from rosterlens.model.inputs import is_usable, select_features
 from rosterlens.model.scaling import Scaling
+from rosterlens.operators.engagement import add_engagement_score
 from rosterlens.runtime.filesystem import child
 from rosterlens.runtime.scratch import scratch_folder
 from rosterlens.sources.tables import read_table
@@ -26,7 +27,7 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row's features on the scale of the usable rows, which each column's metadata records."""
+    """Every row's features on the scale of the usable rows, which the column metadata records."""
     cases = _cases(spark, data_dir)
     features = select_features(cases)
     marked = cases.select("employee_id", is_usable(features).alias("is_usable"), *features)
@@ -49,8 +50,13 @@ def cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_validate(_cases(spark, data_dir)).table(spark)
 
 
+def attrition_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out and cross-validated quality of the classifier, with engagement as a feature."""
+    return assess(add_engagement_score(_cases(spark, data_dir))).headline(spark)
+
+
 def score_open_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance of leaving of those whose outcome is open, by a model that is saved and reloaded."""
+    """The chance of leaving of those whose outcome is open, by a saved and reloaded model."""
     cases = _cases(spark, data_dir)
     path = child(scratch_folder(spark, "model").path, "attrition_model.json")
     AttritionModel.fit(cases).save(spark, path)

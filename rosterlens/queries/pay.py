@@ -59,6 +59,12 @@ def equity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return expected_pay.equity_scores(_records(spark, data_dir)).select(*SCORE_COLUMNS)
 
 
+def equity_scores_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's pay against its level alone, so that a low-paying department is no excuse."""
+    records = _records(spark, data_dir).drop("department")
+    return expected_pay.equity_scores(records).select(*SCORE_COLUMNS)
+
+
 def equity_scores_per_entity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's pay against an expected-pay model of its own company."""
     scores = expected_pay.equity_scores(_records(spark, data_dir), per=["entity_id"])
@@ -71,6 +77,17 @@ def equity_status_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     return expected_pay.status_counts(scores, ["gender"])
 
 
+def adjusted_pay_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gap between the pay of women and men, and how much of it their jobs leave unexplained."""
+    return expected_pay.adjusted_pay_gap(_records(spark, data_dir))
+
+
+def pay_remediation_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly cost of raising the underpaid records, per department and gender."""
+    scores = expected_pay.equity_scores(_records(spark, data_dir))
+    return expected_pay.remediation_cost(scores, ["department", "gender"])
+
+
 def representation_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actual and expected headcount of each gender at each level, and whether they differ."""
     return representation.representation_by_level(_records(spark, data_dir))

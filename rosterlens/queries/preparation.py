@@ -14,7 +14,8 @@ from rosterlens.sources.tables import read_table
 
 def preprocess_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean export with tenure, promotion wait, bands and rating summaries added."""
-    prepared = preparation.prepare(clean_export(read_table(spark, data_dir, "employee_export")).rows)
+    cleaned = clean_export(read_table(spark, data_dir, "employee_export"))
+    prepared = preparation.prepare(cleaned.rows)
     preparation.log_band_headcounts(prepared)
     return prepared
 

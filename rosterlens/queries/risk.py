@@ -35,7 +35,7 @@ def attrition_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def configured_risk_score(
     spark: SparkSession, data_dir: str, config: Config | str | None = None
 ) -> DataFrame:
-    """Each employee's risk score from 0 to 1 and its flags, by the configured weights and limits."""
+    """Each employee's risk score from 0 to 1 and its flags, by configured weights and limits."""
     settings = load_config(spark, config).feature_engineering
     profiles = read_table(spark, data_dir, "talent_profiles")
     featured = add_features(profiles, CONFIGURED_FEATURES, settings)
@@ -82,6 +82,12 @@ def risk_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.backtest(_scored(spark, data_dir), read_table(spark, data_dir, "employees"))
 
 
+def risk_factor_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more often those with each risk factor left, for reviewing the score's weights."""
+    flagged = _features(spark, data_dir, RISK_FACTORS)
+    return risk.factor_lift(flagged, read_table(spark, data_dir, "employees"))
+
+
 def high_risk_adverse_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the high-risk flag marks some gender, department or level much more than another."""
     return risk.adverse_impact(_scored(spark, data_dir), read_table(spark, data_dir, "employees"))

@@ -4,15 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlens.plans.runs import run_analysis, run_full, run_training
 from rosterlens.runtime.scratch import scratch_folder
-from rosterlens.runtime.summaries import local_table
 from rosterlens.sources.tables import table_path
 
-_TRAINING_SCHEMA = """
-    rows_used bigint, leavers bigint, tn bigint, fp bigint, fn bigint, tp bigint,
-    accuracy double, precision double, recall double, f1_score double,
-    roc_auc double, cv_auc_mean double, cv_auc_std double
-"""
-
 
 def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, enrich, report and train; gives the enriched rows as read back from the CSV output."""
@@ -29,15 +22,4 @@ def analyze_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and assess the classifier on the export; gives its headline metrics as one row."""
     output = scratch_folder(spark, "training").path
-    metrics = run_training(spark, table_path(data_dir, "employee_export"), output).metrics
-    (stayers, leavers), validation = metrics["confusion_matrix"], metrics["cross_validation"]
-    headline = (
-        metrics["rows_used"],
-        metrics["leavers"],
-        *stayers,
-        *leavers,
-        *[metrics[name] for name in ("accuracy", "precision", "recall", "f1_score", "roc_auc")],
-        validation["roc_auc_mean"],
-        validation["roc_auc_std"],
-    )
-    return local_table(spark, [headline], _TRAINING_SCHEMA)
+    return run_training(spark, table_path(data_dir, "employee_export"), output).headline(spark)

@@ -41,7 +41,7 @@ class Location:
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
     def first_data_file(self) -> str | None:
-        """The file itself, or the first file with content below the folder that Spark would read."""
+        """The file itself, or the first non-empty file that Spark would read in the folder."""
         pending = [self._fs.getFileStatus(self._path)]
         while pending:
             entries = self._fs.listStatusIterator(pending.pop().getPath())

@@ -17,7 +17,7 @@ def max_group_rows(spark: SparkSession) -> int:
 
 def max_lookup_rows(spark: SparkSession) -> int:
     """The most rows of a summary table that may be held in memory and broadcast."""
-    return int(spark.conf.get(MAX_LOOKUP_ROWS, "10000"))
+    return int(spark.conf.get(MAX_LOOKUP_ROWS, "100000"))
 
 
 def has_small_input(rows: DataFrame) -> bool:

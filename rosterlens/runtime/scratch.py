@@ -44,7 +44,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block when it ends; nothing may read them later."""
+    """Remove the scratch folders made in the block when it ends; nothing may read them later."""
     folders: list[OwnFolder] = []
     token = _folders_in_scope.set(folders)
     try:

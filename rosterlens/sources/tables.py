@@ -7,6 +7,7 @@ from rosterlens.runtime.filesystem import Location, child, existing, is_hidden
 from rosterlens.sources.schemas import Schema, as_ddl, normal_names, normalise_names
 
 _PARQUET_SIGNATURE = b"PAR1"
+_FILE_PREFIX = "part-"
 
 # RFC 4180: quotes are doubled, and backslashes and outer spaces are ordinary characters.
 _CSV_DIALECT = {
@@ -68,9 +69,10 @@ def write_csv(rows: DataFrame, path: str) -> None:
     writer.csv(str(path), timestampFormat=_CSV_TIMESTAMP)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table and return it as stored."""
-    _replacing(rows, path).parquet(str(path))
+def write_table(rows: DataFrame, path: str, split_by: str | None = None) -> DataFrame:
+    """Write a Parquet table, with a folder per value of ``split_by``, and return it as stored."""
+    writer = _replacing(rows, path, f"{split_by}=" if split_by else _FILE_PREFIX)
+    writer.parquet(str(path), partitionBy=split_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(str(path))
 
 
@@ -81,12 +83,12 @@ def require_apart(spark: SparkSession, input_path: str, *output_paths: str) -> N
             raise ValueError(f"The output {output_path} would replace the input {input_path}")
 
 
-def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+def _replacing(rows: DataFrame, path: str, own_prefix: str = _FILE_PREFIX) -> DataFrameWriter:
     """A writer that replaces an earlier output, finished or not, but nothing else."""
     for name in Location(rows.sparkSession, path).names():
-        if not (is_hidden(name) or name.startswith("part-")):
+        if not (is_hidden(name) or name.startswith(own_prefix)):
             raise FileExistsError(f"Not replacing {path}: {name} is not from an earlier output")
-    return rows.write.mode("overwrite")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
 def _csv_reader(spark: SparkSession) -> DataFrameReader:
