@@ -1,22 +1,47 @@
 """A Spark session with the settings that the jobs run best with."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+Settings = Mapping[str, str | int | bool]
+
 # No result depends on these, so the library also runs in a session made elsewhere.
-_SETTINGS = {
-    "spark.ui.enabled": "false",
+_SETTINGS: Settings = {
+    "spark.ui.enabled": False,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Joins hash instead of sorting where every partition proves to be small enough for it.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # One full run generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": 1000,
     # Recording the Python call site of every expression triples the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": False,
 }
 
 
 def build_session(
-    name: str = "rosterlens", master: str | None = None, settings: Mapping[str, str] | None = None
+    name: str = "rosterlens", master: str | None = None, settings: Settings | None = None
 ) -> SparkSession:
-    """Start a session, or join the running one. Without ``master``, spark-submit chooses it."""
+    """Start a session, or return the running one. Without ``master``, spark-submit chooses it."""
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Settings) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

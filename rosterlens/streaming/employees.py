@@ -61,10 +61,20 @@ def start_attrition_by_department(feed: Feed) -> RunningJob:
     return RunningJob(feed.start(writer), totals.read)
 
 
-def _apply_versions(statuses: StoredTable, totals: StoredTable, batch: DataFrame, number: int) -> None:
-    """Both tables are read as they stood before this batch, so repeating it changes nothing."""
-    known = statuses.read(before=number).selectExpr(
-        "employee_id", "exported_at AS known_at", "struct(department, attrition) AS replaced"
+def _apply_versions(
+    statuses: StoredTable, totals: StoredTable, batch: DataFrame, number: int
+) -> None:
+    """Both tables are read as they stood before this batch, so repeating it changes nothing.
+
+    The statuses are cut down to the batch's employees first. For a small batch, Spark does that
+    while scanning them, so the stored table is not shuffled.
+    """
+    known = (
+        statuses.read(before=number)
+        .join(batch.select("employee_id").distinct(), "employee_id", "semi")
+        .selectExpr(
+            "employee_id", "exported_at AS known_at", "struct(department, attrition) AS replaced"
+        )
     )
     newer = (
         newest_per_key(batch, ["employee_id"], "exported_at")

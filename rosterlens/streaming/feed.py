@@ -8,9 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rosterlens.runtime.filesystem import child, existing
+from rosterlens.session import configured
 from rosterlens.sources.schemas import Schema, as_ddl
 from rosterlens.sources.stored_table import StoredTable
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class RunningJob:
@@ -55,7 +65,8 @@ class Feed:
 
     def read_so_far(self, schema: Schema) -> DataFrame:
         """The rows that have arrived by now, as a batch table."""
-        return self.spark.read.schema(as_ddl(schema)).parquet(existing(self.spark, self.source).path)
+        source = existing(self.spark, self.source).path
+        return self.spark.read.schema(as_ddl(schema)).parquet(source)
 
     def append(self, rows: DataFrame) -> RunningJob:
         """Append each row, exactly once, to the Parquet table ``result``."""
@@ -70,5 +81,15 @@ class Feed:
         return RunningJob(self.start(writer), table.read)
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start the stream on the job's checkpoint."""
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.trigger(**pace).option("checkpointLocation", self.path("checkpoint")).start()
+        with configured(self.spark, self._state_settings()):
+            return writer.trigger(**pace).start(checkpointLocation=self.path("checkpoint"))
+
+    def _state_settings(self) -> dict[str, str]:
+        """A folder can grow without end, and so can its state, which must then not fill the heap.
+
+        A state store that the session has chosen is left alone.
+        """
+        chosen = self.spark.conf.get(f"{_STATE_STORE}.providerClass", None)
+        return {} if chosen or existing(self.spark, self.source).is_file() else _STATE_ON_DISK

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from rosterlens.functions.dates import utc_date
-from rosterlens.functions.numbers import finite, percent_below
+from rosterlens.functions.numbers import is_finite, percent_below
 from rosterlens.operators.evaluation import cell_ratios, confusion_counts
 from rosterlens.sources.schemas import PAY_RECORDS, SCORE_LOG
 from rosterlens.streaming.feed import Feed, RunningJob
@@ -16,7 +16,7 @@ def start_pay_gap(feed: Feed) -> RunningJob:
     men, women = (F.when(gender == name, F.col("salary")) for name in (MALE, FEMALE))
     levels = (
         feed.read(PAY_RECORDS)
-        .where(F.isnotnull("job_level") & gender.isin(MALE, FEMALE) & finite("salary").isNotNull())
+        .where(F.isnotnull("job_level") & gender.isin(MALE, FEMALE) & is_finite("salary"))
         .groupBy("job_level")
         .agg(
             F.count(men).alias("count_male"),

@@ -16,8 +16,8 @@ def start_high_risk_alerts(
     """Append one alert for each arriving talent profile with a high risk score.
 
     On the first start, baselines are measured on ``population``, by default the profiles that have
-    arrived so far, and stored. Every later start uses the stored ones, so that a score never depends
-    on when its profile came.
+    arrived so far, and stored. Every later start uses the stored ones, so that a score never
+    depends on when its profile came.
     """
     folder = feed.path("baselines")
     baselines = Baselines.load(feed.spark, folder, RISK_BASELINES)
