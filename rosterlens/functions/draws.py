@@ -41,9 +41,8 @@ class Draws:
         """One of the keys of ``weights``, each as often as its weight says."""
         *bounds, weight_sum = accumulate(weights.values())
         point = self.uniform(purpose) * weight_sum
-        ordered = F.sort_array(F.array_append(F.lit(bounds).cast("array<double>"), point))
-        place = F.array_position(ordered, point)
-        return F.element_at(F.lit(list(weights)), place.cast("int"))
+        passed = F.filter(F.lit(bounds), lambda bound: bound <= point)
+        return F.get(F.lit(list(weights)), F.size(passed))
 
     def exponential(self, purpose: str, mean: Column | float) -> Column:
         return -F.log1p(-self.uniform(purpose)) * mean

@@ -25,14 +25,15 @@ _SUMS = ("records", "salary_count", "salary_sum", "promotion_known", "promotion_
 def tally(records: DataFrame, by: Sequence[str]) -> DataFrame:
     """Sum records, or a finer tally of them, per group. Null keys form groups too.
 
-    The sums are ``records``, and ``salary_count`` and ``salary_sum`` of the finite salaries.
-    Records with promotion data also give ``promotion_known`` and ``promotion_count``.
+    ``records`` counts them. Finite salaries give ``salary_count`` and ``salary_sum``, and promotion
+    data gives ``promotion_known`` and ``promotion_count``, as far as the records have these.
     """
-    if "salary_sum" in records.columns:
+    if "records" in records.columns:
         sums = {name: F.sum(name) for name in present(records, _SUMS)}
     else:
-        pay = finite("salary")
-        sums = {"records": F.count("*"), "salary_count": F.count(pay), "salary_sum": F.sum(pay)}
+        sums, salary = {"records": F.count("*")}, finite("salary")
+        if "salary" in records.columns:
+            sums |= {"salary_count": F.count(salary), "salary_sum": F.sum(salary)}
         if (promoted := _promoted(records)) is not None:
             sums |= {"promotion_known": F.count(promoted), "promotion_count": F.count_if(promoted)}
     return records.groupBy(*by).agg(*[value.alias(name) for name, value in sums.items()])

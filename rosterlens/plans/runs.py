@@ -22,7 +22,7 @@ from rosterlens.operators.baselines import ProfileColumns
 from rosterlens.operators.cleaning import clean_export
 from rosterlens.operators.fairness import bias_ratios, independence_tests
 from rosterlens.operators.features import ATTRITION_FEATURES, add_features, computable_features
-from rosterlens.operators.synthetic import generate_employees
+from rosterlens.operators.synthetic import as_export, generate_employees
 from rosterlens.plans.reports import Document, analytics_summary, equity_analysis
 from rosterlens.runtime.filesystem import child
 from rosterlens.runtime.parallel import side_by_side
@@ -158,7 +158,8 @@ def run_generation(
     changes = {"output_path": output_path, "n_employees": n_employees, "seed": seed}
     config = load_config(spark, config).override(data=changes)
     count, path = config.data.n_employees, config.data.output_path
-    write_csv(generate_employees(spark, count, config.data.seed, config.report_date), path)
+    staff = generate_employees(spark, count, config.data.seed, config.report_date)
+    write_csv(as_export(staff, config.report_date), path)
     log.info("Wrote %d synthetic employees to %s", count, path)
     return path
 

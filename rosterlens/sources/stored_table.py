@@ -105,4 +105,5 @@ class StoredTable:
         return self.spark.read.load(version.path, "parquet", self.schema)
 
     def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return changes.unionByName(stored.join(changes, list(self.key), "anti"))
+        same_key = F.expr(" AND ".join(f"old.{name} <=> new.{name}" for name in self.key))
+        return changes.unionByName(stored.alias("old").join(changes.alias("new"), same_key, "anti"))

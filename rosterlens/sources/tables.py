@@ -39,13 +39,7 @@ def read_input(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """
     if not Location(spark, _first_file(spark, path)).starts_with(_PARQUET_SIGNATURE):
         return read_csv(spark, path, schema)
-    rows = normalise_names(spark.read.parquet(str(path)))
-    casts = {
-        name: verbatim(name).try_cast(schema[name])
-        for name, stored_type in rows.dtypes
-        if schema.get(name, "string") not in ("string", stored_type)
-    }
-    return rows.withColumns(casts) if casts else rows
+    return _as_declared(normalise_names(spark.read.parquet(str(path))), schema)
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
@@ -56,8 +50,11 @@ def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """
     header = _csv_reader(spark).csv(_first_file(spark, path)).columns
     names = normal_names(header)
-    declared = {raw: schema.get(name, "string") for raw, name in zip(header, names, strict=True)}
-    return _csv_reader(spark).csv(str(path), as_ddl(declared), enforceSchema=False).toDF(*names)
+    # The CSV reader knows a flag only as true or false; a cast also knows 1, 0, yes and no.
+    types = {name: held for name, held in schema.items() if held != "boolean"}
+    declared = {raw: types.get(name, "string") for raw, name in zip(header, names, strict=True)}
+    rows = _csv_reader(spark).csv(str(path), as_ddl(declared), enforceSchema=False)
+    return _as_declared(rows.toDF(*names), schema)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -91,6 +88,15 @@ def _replacing(rows: DataFrame, path: str, own_prefix: str = _FILE_PREFIX) -> Da
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
+def _as_declared(rows: DataFrame, schema: Schema) -> DataFrame:
+    casts = {
+        name: verbatim(name).try_cast(schema[name])
+        for name, stored_type in rows.dtypes
+        if schema.get(name, "string") not in ("string", stored_type)
+    }
+    return rows.withColumns(casts) if casts else rows
+
+
 def _csv_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(**_CSV_DIALECT, multiLine=True)
 

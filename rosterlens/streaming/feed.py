@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -77,7 +78,7 @@ class Feed:
     def upsert(self, aggregate: DataFrame, key: Sequence[str]) -> RunningJob:
         """Keep the stored table ``result`` equal to an aggregate, writing the rows that change."""
         table = StoredTable(self.spark, self.path("result"), key, aggregate.schema)
-        writer = aggregate.writeStream.outputMode("update").foreachBatch(table.upsert)
+        writer = aggregate.writeStream.outputMode("update").foreachBatch(partial(_store, table))
         return RunningJob(self.start(writer), table.read)
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
@@ -93,3 +94,11 @@ class Feed:
         """
         chosen = self.spark.conf.get(f"{_STATE_STORE}.providerClass", None)
         return {} if chosen or existing(self.spark, self.source).is_file() else _STATE_ON_DISK
+
+
+def _store(table: StoredTable, changes: DataFrame, batch: int) -> None:
+    """A batch that is repeated after a stop may be stored already, but its state has to advance."""
+    if batch < table.next_version():
+        changes.write.format("noop").mode("append").save()
+    else:
+        table.upsert(changes, batch)
