@@ -5,34 +5,38 @@ from pathlib import Path
 
 import pytest
 
-from rosterlens.runtime.limits import MAX_GROUP_ROWS, MAX_LOOKUP_ROWS
+from rosterlens.runtime.limits import MAX_GROUP_ROWS, MAX_LOOKUP_ROWS, SMALL_INPUT_BYTES
 from rosterlens.runtime.summaries import local_table
-from rosterlens.session import build_session
-from tests.support import configured
+from rosterlens.session import build_session, configured
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
-    # A zone with daylight saving time, so that any dependence on the session's zone shows.
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/Denver"}
-    session = build_session("rosterlens-tests", "local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+def spark(tmp_path_factory):
+    settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.shuffle.partitions": 8,
+        "spark.ui.showConsoleProgress": False,
+        # A zone with daylight saving time, so that any dependence on the session's zone shows.
+        "spark.sql.session.timeZone": "America/Denver",
+    }
+    # A task may fail once, as it may on a cluster.
+    session = build_session("rosterlens-tests", "local[*,2]", settings)
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def data_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
 @pytest.fixture(scope="session")
-def small_dir(data_root) -> str:
-    return str(data_root / "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def data_dir(data_root) -> str:
-    return str(data_root / "sf0.01")
+def odd_dir(tmp_path_factory) -> str:
+    """A data folder of small tables that are full of awkward values."""
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return str(folder)
 
 
 @pytest.fixture
@@ -44,7 +48,12 @@ def table(spark):
 @pytest.fixture
 def scale_out(spark):
     """Makes small tables take the plans of huge ones: no broadcasts, and groups count as large."""
-    limits = {MAX_GROUP_ROWS: 20, MAX_LOOKUP_ROWS: 6, "spark.sql.autoBroadcastJoinThreshold": -1}
+    limits = {
+        SMALL_INPUT_BYTES: -1,
+        MAX_GROUP_ROWS: 20,
+        MAX_LOOKUP_ROWS: 6,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+    }
     with configured(spark, limits):
         yield
 
@@ -54,3 +63,12 @@ def either_plan(request):
     """Runs a test once with the default limits and once under ``scale_out``."""
     if request.param == "scale-out plan":
         request.getfixturevalue("scale_out")
+
+
+@pytest.fixture(params=["usual tables", "odd tables"])
+def any_dir(request, data_dir, odd_dir) -> str:
+    """Runs a test on the usual tables, and on the odd ones under ``scale_out``."""
+    if request.param == "usual tables":
+        return data_dir
+    request.getfixturevalue("scale_out")
+    return odd_dir

@@ -1,29 +1,20 @@
-"""Helpers for finding queries, running their SQL and comparing results."""
+"""Helpers for running SQL, reading results and comparing them."""
 
-import importlib
-import inspect
+import io
 import math
-import pkgutil
-from contextlib import contextmanager
+from contextlib import redirect_stdout
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 
-import rosterlens.queries
-
 NAN, INF = math.nan, math.inf
 
 
-def all_queries() -> dict:
-    """Every public function of the query modules, by name."""
-    found = {}
-    for module in pkgutil.iter_modules(rosterlens.queries.__path__, "rosterlens.queries."):
-        members = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
-        for name, function in members:
-            if function.__module__ == module.name and not (module.ispkg or name.startswith("_")):
-                found[name] = function
-    return found
+def utc(*fields: int) -> datetime:
+    return datetime(*fields, tzinfo=UTC)
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -37,20 +28,14 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-@contextmanager
-def configured(spark, settings: dict):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def load(data_dir: str, name: str) -> pd.DataFrame:
+    """A table for brute-force checks, with infinities as missing values."""
+    return pd.read_parquet(Path(data_dir, f"{name}.parquet")).replace([INF, -INF], NAN)
+
+
+def frame(df, *key: str) -> pd.DataFrame:
+    """A result as a pandas table in the order of its key, which must be unique."""
+    return df.toArrow().to_pandas().set_index(list(key), verify_integrity=True).sort_index()
 
 
 def records(df) -> list[dict]:
@@ -59,7 +44,7 @@ def records(df) -> list[dict]:
 
 
 def column(df, name: str, order_by: str = "employee_id") -> list:
-    return [row[name] for row in records(df.orderBy(order_by))]
+    return [row[name] for row in sorted(records(df), key=lambda row: row[order_by])]
 
 
 def keyed(df, *key: str) -> dict:
@@ -70,21 +55,31 @@ def keyed(df, *key: str) -> dict:
     return found
 
 
+def plan_of(df, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain(mode)
+    return text.getvalue()
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order; doubles may differ in the last digits."""
-    assert actual.column_names == expected.column_names
-    assert [field.type.id for field in actual.schema] == [field.type.id for field in expected.schema]
+    assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
-        differing = {name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])}
-        assert not differing, f"{differing} in {got}"
+        differing = {name: wanted[name] for name in got if not _same(got[name], wanted[name])}
+        assert not differing, f"Expected {differing} in {got}"
+
+
+def _columns(table: pa.Table) -> list[tuple[str, int]]:
+    return [(field.name, field.type.id) for field in table.schema]
 
 
 def _sorted_rows(table: pa.Table) -> list[dict]:
     doubles = [field.name for field in table.schema if pa.types.is_floating(field.type)]
+    others = [name for name in table.column_names if name not in doubles]
 
     def order(row):
-        exact = [str([value is None, str(value)]) for name, value in row.items() if name not in doubles]
+        exact = [(row[name] is None, str(row[name])) for name in others]
         return exact, [(row[name] is None, row[name] or 0) for name in doubles]
 
     return sorted(table.to_pylist(), key=order)
