@@ -16,7 +16,7 @@ from rosterlens.functions.numbers import ColumnOrName
 from rosterlens.model.classifier import AttritionModel, SingleClassError, fit_models
 from rosterlens.model.inputs import KNOWN_FEATURES, is_usable, select_features
 from rosterlens.model.sampling import fold_number, held_out, stratified_split
-from rosterlens.operators.evaluation import binary_metrics, classification_report, confusion_counts
+from rosterlens.operators.evaluation import binary_metrics, cell_counts, classification_report
 from rosterlens.operators.roc import ranking_auc
 from rosterlens.runtime.parallel import side_by_side
 from rosterlens.runtime.scratch import scratch_scope, stage
@@ -189,17 +189,16 @@ def _score_folds(folded: DataFrame, models: Sequence[AttritionModel | None]) ->
 
 def _test(model: AttritionModel, unseen: DataFrame) -> dict[str, Any]:
     def decisions() -> list[Any]:
-        counts = pin(confusion_counts(model.score(unseen), []))
+        counts = pin(model.score(unseen).agg(*cell_counts()))
         report = classification_report(counts, []).drop("accuracy")
         return [counts.first(), binary_metrics(counts, []).drop("cases").first(), report.collect()]
 
-    ranking, (cells, ratios, entries) = side_by_side(
-        unseen.sparkSession, [ranking_auc(unseen, model.log_odds(), []).first, decisions]
-    )
+    area = ranking_auc(unseen, model.log_odds(), ["is_test"])
+    ranking, (cells, ratios, entries) = side_by_side(unseen.sparkSession, [area.first, decisions])
     report = {entry.pop("entry"): entry for entry in (row.asDict() for row in sorted(entries))}
     return {
         **ratios.asDict(),
-        "roc_auc": _rounded(ranking.roc_auc),
+        "roc_auc": _rounded(ranking.roc_auc if ranking else None),
         "confusion_matrix": [[cells.tn, cells.fp], [cells.fn, cells.tp]],
         "classification_report": report,
     }

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rosterlens.functions.numbers import ColumnOrName, bounded_mean, finite
 from rosterlens.operators.quantiles import group_medians
-from rosterlens.runtime.filesystem import Location, child
+from rosterlens.runtime.filesystem import child
 from rosterlens.runtime.joins import attach
 from rosterlens.runtime.parallel import side_by_side
 from rosterlens.runtime.summaries import pin
@@ -75,16 +75,16 @@ class Baselines:
         return cls(dict(zip(kinds, side_by_side(rows.sparkSession, jobs), strict=True)))
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, kinds: Collection[str]) -> "Baselines | None":
-        """The baselines that ``save`` stored, or None unless all these kinds are complete."""
-        if not all(Location(spark, child(folder, kind, "_SUCCESS")).exists() for kind in kinds):
-            return None
+    def load(cls, spark: SparkSession, folder: str, kinds: Collection[str]) -> "Baselines":
         return cls({kind: pin(spark.read.parquet(child(folder, kind))) for kind in kinds})
 
     def save(self, folder: str) -> None:
         for kind, table in self.tables.items():
             write_table(table.coalesce(1) if table.isLocal() else table, child(folder, kind))
 
+    def only(self, kinds: Collection[str]) -> "Baselines":
+        return Baselines({kind: self.tables[kind] for kind in sorted(kinds)})
+
     def evaluate(self, rows: DataFrame, formulas: Mapping[str, Column]) -> DataFrame:
         """Add columns whose formulas use the baseline figures of the row's groups."""
         figures = []

@@ -66,8 +66,7 @@ def clean_export(export: DataFrame, report_date: date = REPORT_DATE) -> Cleaned:
     unless the export has it. Steps whose columns are absent are skipped. The typed rows are staged,
     so the export is parsed and shuffled once, however many statistics follow.
     """
-    distinct = count_copies(normalise_names(export), "_copies")
-    typed = stage(parse_fields(distinct), rows_read=F.sum("_copies"))
+    typed = stage(_distinct_typed(normalise_names(export)), rows_read=F.sum("_copies"))
     rows, rows_read = typed.rows.drop("_copies"), typed.metrics["rows_read"] or 0
 
     fills = {
@@ -86,6 +85,16 @@ def clean_export(export: DataFrame, report_date: date = REPORT_DATE) -> Cleaned:
     return Cleaned(rows, rows_read, removed, salaries_filled)
 
 
+def _distinct_typed(export: DataFrame) -> DataFrame:
+    """Typed rows are narrower, so they are what is shuffled.
+
+    A fingerprint of the text keeps rows apart that differ only in what typing discards.
+    """
+    fingerprint = F.xxhash64(*map(verbatim, export.columns))
+    typed = parse_fields(export.withColumn("_fingerprint", fingerprint))
+    return count_copies(typed, "_copies").drop("_fingerprint")
+
+
 def _typed(field: Column, held_type: str, wanted_type: str | None) -> Column:
     if wanted_type is None:
         return empty_as_null(field) if held_type == "string" else field

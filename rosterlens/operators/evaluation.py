@@ -43,12 +43,16 @@ def usable_scores(scores: DataFrame) -> DataFrame:
 
 def confusion_counts(scores: DataFrame, by: Sequence[ColumnOrName]) -> DataFrame:
     """The four cells as the columns ``tn``, ``fp``, ``fn`` and ``tp``. Works on streams too."""
-    counts = [
+    decided = usable_scores(scores).withColumn("predicted", prediction("probability"))
+    return decided.groupBy(*by).agg(*cell_counts())
+
+
+def cell_counts() -> list[Column]:
+    """The aggregates of ``confusion_counts``, for rows that have ``predicted`` already."""
+    return [
         F.expr(f"count_if(attrition = {actual} AND predicted = {predicted}) AS {cell}")
         for cell, (actual, predicted) in CELLS.items()
     ]
-    decided = usable_scores(scores).withColumn("predicted", prediction("probability"))
-    return decided.groupBy(*by).agg(*counts)
 
 
 def cell_ratios(*names: str, decimals: int | None = None) -> list[Column]:

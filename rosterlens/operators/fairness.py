@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlens.functions.significance import below_four_fifths
@@ -57,15 +57,11 @@ def with_impact_ratio(groups: DataFrame, among: str, events: str, size: str) ->
     Adds ``impact_ratio``, null if the highest rate is 0, and ``potential_adverse_impact``, which is
     true where that ratio is strictly below four fifths.
     """
-    rate = F.try_divide(events, size)
-    ranked = groups.withColumn(
-        "_top", F.max(F.struct(rate, events, size)).over(Window.partitionBy(among))
+    own = _rate(events, size)
+    top = F.max(own).over(Window.partitionBy(among))
+    return groups.withColumns(
+        {"impact_ratio": _rate_ratio(own, top), "potential_adverse_impact": _is_adverse(own, top)}
     )
-    top_events, top_size = F.col(f"_top.{events}"), F.col(f"_top.{size}")
-    adverse = below_four_fifths(F.col(events), F.col(size), top_events, top_size)
-    ratio = F.try_divide(rate, F.try_divide(top_events, top_size))
-    compared = ranked.withColumns({"impact_ratio": ratio, "potential_adverse_impact": adverse})
-    return compared.drop("_top")
 
 
 def bias_ratios(counts: DataFrame, dimensions: Sequence[str] = PROTECTED_DIMENSIONS) -> DataFrame:
@@ -75,13 +71,26 @@ def bias_ratios(counts: DataFrame, dimensions: Sequence[str] = PROTECTED_DIMENSI
     applied to the latter. ``counts`` are ``attrition_counts``.
     """
     groups = counts.where(F.col("dimension").isin(list(dimensions))).where("headcount > 0")
-    rate, dimension = F.expr("attritions / headcount"), Window.partitionBy("dimension")
-    spread = F.try_divide(F.max(rate).over(dimension), F.min(rate).over(dimension))
-    return with_impact_ratio(groups, "dimension", "attritions", "headcount").select(
+    own, dimension = _rate("attritions", "headcount"), Window.partitionBy("dimension")
+    lowest, highest = F.min(own).over(dimension), F.max(own).over(dimension)
+    return groups.select(
         F.col("dimension").alias("group_column"),
         "group_value",
-        F.bround(rate, 4).alias("rate"),
-        F.bround(spread, 3).alias("bias_ratio"),
-        F.bround(F.min("impact_ratio").over(dimension), 3).alias("impact_ratio"),
-        F.max("potential_adverse_impact").over(dimension).alias("potential_adverse_impact"),
+        F.bround(own["rate"], 4).alias("rate"),
+        F.bround(_rate_ratio(highest, lowest), 3).alias("bias_ratio"),
+        F.bround(_rate_ratio(lowest, highest), 3).alias("impact_ratio"),
+        _is_adverse(lowest, highest).alias("potential_adverse_impact"),
     )
+
+
+def _rate(events: str, size: str) -> Column:
+    """A rate that keeps its counts, so that comparing two needs no rounded quotient."""
+    return F.expr(f"struct({events} / {size} AS rate, {events} AS events, {size} AS size)")
+
+
+def _rate_ratio(rate: Column, other: Column) -> Column:
+    return F.try_divide(rate["events"] * 1.0 * other["size"], other["events"] * 1.0 * rate["size"])
+
+
+def _is_adverse(rate: Column, top: Column) -> Column:
+    return below_four_fifths(rate["events"], rate["size"], top["events"], top["size"])

@@ -54,8 +54,9 @@ PEER_PAY_FEATURES = (
     "salary_equity_ratio",
 )
 
-# The kinds of baseline that the risk scores need.
+# The kinds of baseline that the risk scores need, and those that any feature needs.
 RISK_BASELINES = ("department", "promotion")
+ALL_BASELINES = (*RISK_BASELINES, "level", "peers", "workload")
 
 # A rating under the first value is low; a deviation of ratings over the second is volatile.
 LOW_RATING = 3
@@ -83,7 +84,7 @@ def add_features(
     require_columns(rows, sorted(formulas.inputs_used))
     if baselines is None:
         baselines = Baselines.measure(rows, formulas.baselines_used, columns)
-    return baselines.evaluate(rows, features)
+    return baselines.only(formulas.baselines_used).evaluate(rows, features)
 
 
 def computable_features(

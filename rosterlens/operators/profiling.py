@@ -5,23 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlens.functions.names import verbatim
+from rosterlens.runtime.summaries import local_table
 from rosterlens.sources.schemas import require_columns
 
-_PROFILE = """named_struct(
-    'feature_name', '{name}',
-    'dtype', '{data_type}',
-    'null_count', count(*) - count(`{name}`),
-    'null_pct', bround(try_divide(100 * (count(*) - count(`{name}`)), count(*)), 2),
-    'mean', bround(avg(double(`{name}`)), 4),
-    'std', bround(stddev_samp(`{name}`), 4),
-    'min_value', double(min(`{name}`)),
-    'max_value', double(max(`{name}`))
-)"""
+_FIGURES = (
+    "count_if(value IS NULL) AS null_count",
+    "bround(100 * count_if(value IS NULL) / count(*), 2) AS null_pct",
+    "bround(avg(value), 4) AS mean",
+    "bround(stddev_samp(value), 4) AS std",
+    "double(min(value)) AS min_value",
+    "double(max(value)) AS max_value",
+)
 
 
 def profile_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per column: type, nulls, mean, sample deviation and range, all from one pass."""
     require_columns(rows, names)
-    types = dict(rows.dtypes)
-    profiles = [F.expr(_PROFILE.format(name=name, data_type=types[name])) for name in names]
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    columns = [verbatim(name) for name in names]
+    values = rows.unpivot([], columns, "feature_name", "value")
+    figures = values.groupBy("feature_name").agg(*map(F.expr, _FIGURES))
+    types = rows.select(columns).dtypes
+    profile = local_table(rows.sparkSession, types, "feature_name string, dtype string")
+    return profile.join(figures, "feature_name", "left").fillna({"null_count": 0})

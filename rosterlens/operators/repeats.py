@@ -23,6 +23,19 @@ def newest_per_key(rows: DataFrame, key: Sequence[str], stamp: str) -> DataFrame
     return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
 
+def newer_versions(
+    versions: DataFrame, stored: DataFrame, key: Sequence[str], stamp: str
+) -> DataFrame:
+    """The newest version of each key, unless ``stored`` has one that is at least as new.
+
+    The stored row that a version supersedes, or null, is added as the struct ``replaced``.
+    """
+    rest = [name for name in stored.columns if name not in key]
+    known = stored.select(*key, F.struct(*rest).alias("replaced"))
+    compared = newest_per_key(versions, key, stamp).join(known, list(key), "left")
+    return compared.where(f"({stamp} <= replaced.{stamp}) IS NOT TRUE")
+
+
 def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """The first row of each key in a stream, however much later its copies come.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rosterlens.config import Config, job_config
 from rosterlens.functions.numbers import finite
 from rosterlens.operators.cleaning import parse_fields
-from rosterlens.operators.repeats import newest_per_key
+from rosterlens.operators.repeats import newer_versions
 from rosterlens.operators.validation import (
     ACCEPTED,
     QUARANTINE,
@@ -18,7 +18,7 @@ from rosterlens.operators.validation import (
     list_problems,
 )
 from rosterlens.runtime.filesystem import child
-from rosterlens.sources.schemas import EMPLOYEE_EXPORT, require_columns
+from rosterlens.sources.schemas import EMPLOYEE_EXPORT, EXPORT_KEY, require_columns
 from rosterlens.sources.stored_table import StoredTable
 from rosterlens.sources.tables import read_input, require_apart, write_table
 
@@ -61,7 +61,7 @@ def screen_export(export: DataFrame, labels: AllowedLabels, output_dir: str) ->
     One job writes both tables, so the export is read, shuffled and checked once, and the two always
     stem from the same run. Problems are spelt out for the quarantined rows only.
     """
-    stored = write_table(add_verdict(export.distinct(), labels), output_dir, split_by="verdict")
+    stored = write_table(add_verdict(export, labels).distinct(), output_dir, split_by="verdict")
     accepted, quarantine = (
         stored.where(F.col("verdict") == verdict).drop("verdict")
         for verdict in (ACCEPTED, QUARANTINE)
@@ -87,10 +87,12 @@ def merge_export(table: StoredTable, export: DataFrame) -> DataFrame:
     """Replace each employee by a newer version in the export, add new hires, return the table.
 
     The latest ``exported_at`` wins whichever side it is on, so exports can be merged in any order
-    and any number of times. The old table stays current until the new one is complete.
+    and any number of times. Only the rows that change are written, and they count only once all of
+    them are.
     """
     stored = table.read()
     require_columns(export, stored.columns)
-    versions = stored.unionByName(parse_fields(export.select(*stored.columns)))
-    table.replace(newest_per_key(versions, table.key, "exported_at"), table.next_version())
+    versions = parse_fields(export.select(*stored.columns))
+    changes = newer_versions(versions, stored.select(*EXPORT_KEY), table.key, "exported_at")
+    table.upsert(changes.drop("replaced"), table.next_version())
     return table.read()

@@ -18,10 +18,15 @@ from rosterlens.functions.names import verbatim
 from rosterlens.model.assessment import Training, assess
 from rosterlens.operators import preparation
 from rosterlens.operators.attrition import LABELLED, attrition_counts, with_attrition_rate
-from rosterlens.operators.baselines import ProfileColumns
+from rosterlens.operators.baselines import Baselines, ProfileColumns
 from rosterlens.operators.cleaning import clean_export
 from rosterlens.operators.fairness import bias_ratios, independence_tests
-from rosterlens.operators.features import ATTRITION_FEATURES, add_features, computable_features
+from rosterlens.operators.features import (
+    ALL_BASELINES,
+    ATTRITION_FEATURES,
+    add_features,
+    computable_features,
+)
 from rosterlens.operators.synthetic import as_export, generate_employees
 from rosterlens.plans.reports import Document, analytics_summary, equity_analysis
 from rosterlens.runtime.filesystem import child
@@ -112,13 +117,8 @@ def run_full(
     folder = child(config.output.output_dir, ENRICHED_ROWS)
     require_apart(spark, config.data.input_path, folder)
     with _labelled_rows(spark, config, _FULL_RUN_NEEDS) as rows:
-        enriched, analysis, training = side_by_side(
-            spark,
-            [
-                lambda: _save_enriched(rows, config, folder) if config.output.save_csv else None,
-                lambda: _analyse(rows, config),
-                lambda: _train(rows, config),
-            ],
+        (enriched, training), analysis = side_by_side(
+            spark, [lambda: _enrich_and_train(rows, config, folder), lambda: _analyse(rows, config)]
         )
     return FullRun(enriched, analysis, training, config.output.output_dir)
 
@@ -181,20 +181,24 @@ def _labelled_rows(
         )
 
 
-def _save_enriched(rows: DataFrame, config: Config, folder: str) -> DataFrame:
-    spark, settings = rows.sparkSession, config.feature_engineering
-    featured, cut_points = side_by_side(
-        spark,
-        [
-            lambda: add_features(rows, ATTRITION_FEATURES, settings, PREPARED_COLUMNS),
-            lambda: preparation.salary_cut_points(rows),
-        ],
-    )
+def _enrich_and_train(
+    rows: DataFrame, config: Config, folder: str
+) -> tuple[DataFrame | None, Training]:
+    if not config.output.save_csv:
+        return None, _train(rows, config)
+    baselines = Baselines.measure(rows, ALL_BASELINES, PREPARED_COLUMNS)
+    settings = config.feature_engineering
+    featured = add_features(rows, ATTRITION_FEATURES, settings, PREPARED_COLUMNS, baselines)
+    jobs = [lambda: _save_enriched(featured, folder), lambda: _train(rows, config, baselines)]
+    return tuple(side_by_side(rows.sparkSession, jobs))
+
+
+def _save_enriched(featured: DataFrame, folder: str) -> DataFrame:
     added = ["salary_band", "attrition", *ATTRITION_FEATURES]
-    kept = [verbatim(name) for name in rows.columns if name not in added]
-    enriched = preparation.add_salary_band(featured, cut_points).select(*kept, *added)
+    kept = [verbatim(name) for name in featured.columns if name not in added]
+    enriched = preparation.add_salary_band(featured).select(*kept, *added)
     write_csv(enriched, folder)
-    return read_csv(spark, folder, dict(enriched.dtypes))
+    return read_csv(featured.sparkSession, folder, dict(enriched.dtypes))
 
 
 def _analyse(rows: DataFrame, config: Config) -> Analysis:
@@ -228,11 +232,11 @@ def _group_figures(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     return groups.join(tests, "dimension").join(ratios, ["dimension", "group_value"], "left")
 
 
-def _train(rows: DataFrame, config: Config) -> Training:
+def _train(rows: DataFrame, config: Config, baselines: Baselines | None = None) -> Training:
     spark, settings = rows.sparkSession, config.feature_engineering
     wanted = [name for name in EXPORT_FEATURES if name not in settings.switched_off()]
     engineered = computable_features(rows, wanted, PREPARED_COLUMNS)
-    cases = add_features(rows, engineered, settings, PREPARED_COLUMNS)
+    cases = add_features(rows, engineered, settings, PREPARED_COLUMNS, baselines)
     # Clean rows are distinct, so all their columns together can stand in for a missing key.
     key = EXPORT_KEY if set(EXPORT_KEY) <= set(rows.columns) else rows.columns
     training = assess(cases, wanted, config.model, [verbatim(name) for name in key])

@@ -9,7 +9,7 @@ SELECT *,
 FROM (
     SELECT employee_id, department, level, gender,
            CASE WHEN attrition IN (0, 1) THEN attrition END AS attrition,
-           CASE WHEN isfinite(COLUMNS(* EXCLUDE (employee_id, department, level, gender, attrition)))
-                THEN COLUMNS(* EXCLUDE (employee_id, department, level, gender, attrition)) END
+           if(isfinite(COLUMNS(* EXCLUDE (employee_id, department, level, gender, attrition))),
+              COLUMNS(* EXCLUDE (employee_id, department, level, gender, attrition)), NULL)
     FROM attrition_cases
 )

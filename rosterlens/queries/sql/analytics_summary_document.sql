@@ -1,7 +1,8 @@
 WITH salaries AS {{salary_statistics}},
 sections(prefix, names, figures) AS (
     SELECT 'overview',
-           ['total_employees', 'overall_attrition_rate', 'avg_satisfaction', 'avg_tenure', 'avg_salary'],
+           ['total_employees', 'overall_attrition_rate',
+            'avg_satisfaction', 'avg_tenure', 'avg_salary'],
            [total_employees, overall_attrition_rate, avg_satisfaction, avg_tenure, avg_salary]
     FROM {{workforce_overview}}
     UNION ALL

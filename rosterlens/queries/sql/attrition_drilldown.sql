@@ -1,6 +1,7 @@
 SELECT coalesce(nullif(concat_ws(',', if(grouping(department) = 0, 'department', NULL),
                                       if(grouping(level) = 0, 'level', NULL),
-                                      if(grouping(gender) = 0, 'gender', NULL)), ''), 'all') AS grouped_by,
+                                      if(grouping(gender) = 0, 'gender', NULL)), ''),
+                'all') AS grouped_by,
        department, level, gender, count(*) AS headcount, sum(attrition)::BIGINT AS attritions,
        round_even(10000 * attritions / headcount, 0) / 10000 AS attrition_rate
 FROM attrition_cases

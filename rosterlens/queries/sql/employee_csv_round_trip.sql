@@ -1,5 +1,5 @@
 SELECT employee_id,
-       nullif(COLUMNS('level|department|gender|hire_|is_active|term_|salary|rating_|last_prom'), ''),
+       nullif(COLUMNS('level|department|gender|hire|is_active|term|salary|rating|promotion'), ''),
        manager_id,
        nullif(COLUMNS('manager_changes|satisfaction_score|last_survey_date|notes'), ''),
        exported_at

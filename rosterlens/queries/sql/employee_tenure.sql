@@ -1,5 +1,6 @@
 WITH spans AS (
-    SELECT employee_id, epoch_us(last_promotion_date) AS promoted, epoch_us(DATE '2025-01-01') AS today,
+    SELECT employee_id, epoch_us(last_promotion_date) AS promoted,
+           epoch_us(DATE '2025-01-01') AS today,
            coalesce(CASE WHEN is_active IS NOT TRUE THEN epoch_us(term_date) END, today) AS ended,
            floor((ended - epoch_us(hire_date)) / 86400e6) AS days
     FROM employees

@@ -10,6 +10,7 @@ WITH rates AS (
     GROUP BY dimension, group_value
 )
 SELECT *,
-       high_risk_rate / nullif(max(high_risk_rate) OVER (PARTITION BY dimension), 0) AS impact_ratio,
+       high_risk_rate / nullif(max(high_risk_rate) OVER (PARTITION BY dimension), 0)
+           AS impact_ratio,
        (round(impact_ratio, 12) < 0.8) IS TRUE AS potential_adverse_impact
 FROM rates

@@ -8,7 +8,8 @@ modes AS (
 ), complete AS (
     SELECT employee_id,
            coalesce(level, (SELECT category FROM modes WHERE field = 'level')) AS level,
-           coalesce(department, (SELECT category FROM modes WHERE field = 'department')) AS department,
+           coalesce(department, (SELECT category FROM modes WHERE field = 'department'))
+               AS department,
            coalesce(gender, (SELECT category FROM modes WHERE field = 'gender')) AS gender,
            coalesce(salary, CASE WHEN given.level IS NOT NULL
                                  THEN median(salary) OVER (PARTITION BY given.level) END) AS salary,
@@ -17,6 +18,7 @@ modes AS (
     FROM given
 )
 SELECT * EXCLUDE (had),
-       (list_count([level, department, gender]) + list_count([salary, satisfaction_score]) - had)::INT
+       (list_count([level, department, gender])
+           + list_count([salary, satisfaction_score]) - had)::INT
            AS filled
 FROM complete

@@ -1,7 +1,8 @@
 WITH spells AS (
     SELECT department,
            date_trunc('month', make_timestamp(epoch_us(hire_date)))::DATE AS hired_in,
-           if(has_left, date_trunc('month', make_timestamp(epoch_us(ended_at)))::DATE, NULL) AS left_in
+           if(has_left, date_trunc('month', make_timestamp(epoch_us(ended_at)))::DATE, NULL)
+               AS left_in
     FROM {{_service}}
 ), months AS (
     SELECT department, hired_in AS month_start FROM spells
@@ -11,7 +12,8 @@ WITH spells AS (
 SELECT department, month_start,
        count(*) FILTER (hired_in = month_start) AS hires,
        count(*) FILTER (left_in = month_start) AS leavers,
-       count(*) FILTER (hired_in <= month_start AND (left_in <= month_start) IS NOT TRUE) AS headcount,
+       count(*) FILTER (hired_in <= month_start AND (left_in <= month_start) IS NOT TRUE)
+           AS headcount,
        2 * leavers / nullif(headcount + (headcount - hires + leavers), 0) AS turnover_rate
 FROM months JOIN spells USING (department)
 GROUP BY department, month_start

@@ -1,6 +1,7 @@
 WITH known AS (
     SELECT list(DISTINCT level ORDER BY level) FILTER (level IS NOT NULL) AS levels,
-           list(DISTINCT department ORDER BY department) FILTER (department IS NOT NULL) AS departments,
+           list(DISTINCT department ORDER BY department) FILTER (department IS NOT NULL)
+               AS departments,
            list(DISTINCT gender ORDER BY gender) FILTER (gender IS NOT NULL) AS genders
     FROM employees
 )

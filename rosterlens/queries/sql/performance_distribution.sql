@@ -1,4 +1,5 @@
-SELECT avg(rating) AS mean_rating, median(rating) AS median_rating, stddev_samp(rating) AS std_rating,
+SELECT avg(rating) AS mean_rating, median(rating) AS median_rating,
+       stddev_samp(rating) AS std_rating,
        count(*) FILTER (rating < 2) AS below_2,
        count(*) FILTER (floor(rating) = 2) AS from_2_to_3,
        count(*) FILTER (floor(rating) = 3) AS from_3_to_4,

@@ -1,6 +1,7 @@
 WITH spells AS (
     SELECT level, has_left,
-           floor(floor((epoch_us(ended_at) - epoch_us(hire_date)) / 86400e6) * 25 / 761)::INT AS served
+           floor(floor((epoch_us(ended_at) - epoch_us(hire_date)) / 86400e6) * 25 / 761)::INT
+               AS served
     FROM {{_service}}
 ), steps AS (
     SELECT level, tenure_months,
@@ -10,5 +11,6 @@ WITH spells AS (
     GROUP BY level, tenure_months
 )
 SELECT *,
-       product(1 - attritions / at_risk) OVER (PARTITION BY level ORDER BY tenure_months) AS retained
+       product(1 - attritions / at_risk) OVER (PARTITION BY level ORDER BY tenure_months)
+           AS retained
 FROM steps

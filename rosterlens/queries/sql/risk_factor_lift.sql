@@ -18,6 +18,7 @@ WITH flags AS (
 SELECT * EXCLUDE (rate_with, rate_without, variance),
        rate_with / nullif(rate_without, 0) AS lift,
        if(rate_with = rate_without, 0,
-          (rate_with - rate_without) / sqrt(variance / headcount_with + variance / headcount_without)
+          (rate_with - rate_without)
+              / sqrt(variance / headcount_with + variance / headcount_without)
        ) AS z_stat
 FROM counts

@@ -1,6 +1,7 @@
 WITH cases AS {{_cases}}
 SELECT 'overall' AS scope, 'all' AS department, count(salary) AS salary_count,
-       avg(salary) AS mean_salary, median(salary) AS median_salary, stddev_samp(salary) AS std_salary,
+       avg(salary) AS mean_salary, median(salary) AS median_salary,
+       stddev_samp(salary) AS std_salary,
        min(salary) AS min_salary, max(salary) AS max_salary
 FROM cases
 UNION ALL

@@ -1,7 +1,8 @@
 WITH fields AS (
     SELECT employee_id, exported_at, field_name, raw_value
     FROM (SELECT DISTINCT * EXCLUDE (notes, manager_id) FROM employee_export)
-    UNPIVOT INCLUDE NULLS (raw_value FOR field_name IN (COLUMNS(* EXCLUDE (employee_id, exported_at))))
+    UNPIVOT INCLUDE NULLS
+        (raw_value FOR field_name IN (COLUMNS(* EXCLUDE (employee_id, exported_at))))
 ), readable AS (
     UNPIVOT (
         SELECT employee_id, exported_at, COLUMNS(* EXCLUDE (employee_id, exported_at))::VARCHAR
@@ -19,7 +20,8 @@ WITH fields AS (
                 WHEN parsed IS NULL THEN 'unparseable'
                 WHEN (field_name LIKE 'rating%' AND amount NOT BETWEEN 1 AND 5)
                   OR (field_name = 'satisfaction_score' AND amount NOT BETWEEN 1 AND 10)
-                  OR (field_name IN ('salary', 'manager_changes') AND amount < 0) THEN 'out_of_range'
+                  OR (field_name IN ('salary', 'manager_changes') AND amount < 0)
+                THEN 'out_of_range'
            END AS problem
     FROM fields LEFT JOIN readable USING (employee_id, exported_at, field_name)
 )

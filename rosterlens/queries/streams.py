@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlens.model.classifier import AttritionModel
 from rosterlens.runtime.scratch import scratch_folder
-from rosterlens.sources.tables import read_table, table_path
+from rosterlens.sources.tables import table_path
 from rosterlens.streaming import employees, monitors, scoring
 from rosterlens.streaming.feed import Feed
 
@@ -42,10 +41,7 @@ def stream_high_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_attrition_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving employee's chance of leaving, by a classifier fitted and saved beforehand."""
-    feed = _feed(spark, data_dir, "attrition_cases")
-    model_path = feed.path("attrition_model.json")
-    AttritionModel.fit(read_table(spark, data_dir, "attrition_cases")).save(spark, model_path)
-    return scoring.start_attrition_scores(feed, model_path).finish()
+    return scoring.start_attrition_scores(_feed(spark, data_dir, "attrition_cases")).finish()
 
 
 def _feed(spark: SparkSession, data_dir: str, table: str) -> Feed:

@@ -4,13 +4,17 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rosterlens.functions.names import quoted
 from rosterlens.runtime.limits import has_small_input, max_group_rows
 from rosterlens.runtime.summaries import local_table
 
+# Spark searches a constant list from the start, which beats a hash join only while it is short.
+_MAX_INLINED_GROUPS = 32
+
 # A key that is not among the 1,000 most frequent holds under 0.1% of the rows.
 _MAX_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
@@ -21,15 +25,15 @@ _SALTS_PER_PARTITION = 4
 def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give each row the figures of its group from a pinned summary; null if it has no group.
 
-    Without keys, the summary is the one row of an overall aggregate and becomes constants.
+    Without keys, the summary is the one row of an overall aggregate. That, or a few groups of one
+    key, become constants of the plan: unlike a join, they cost nothing where they are not used.
     """
-    if by:
-        in_order = dict.fromkeys([*rows.columns, *summary.columns])
-        return join_lookup(rows, summary, by).selectExpr(*map(quoted, in_order))
-    figures = summary.first()
-    return rows.withColumns(
-        {field.name: F.lit(figures[field.name]).cast(field.dataType) for field in summary.schema}
-    )
+    if not by or (len(by) == 1 and summary.isLocal()):
+        groups = summary.take(_MAX_INLINED_GROUPS + 1)
+        if len(groups) <= _MAX_INLINED_GROUPS:
+            return rows.withColumns(_as_constants(groups, summary.schema, *by))
+    in_order = dict.fromkeys([*rows.columns, *summary.columns])
+    return join_lookup(rows, summary, by).selectExpr(*map(quoted, in_order))
 
 
 def join_lookup(
@@ -65,6 +69,17 @@ def join_skewed(
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
 
 
+def _as_constants(
+    groups: Sequence[Row], schema: StructType, key: str | None = None
+) -> dict[str, Column]:
+    def listing(name: str) -> Column:
+        values = [group[name] for group in groups]
+        return F.lit(values).cast(f"array<{schema[name].dataType.simpleString()}>")
+
+    place = (F.array_position(listing(key), F.col(key)) - 1).cast("int") if key else 0
+    return {name: F.get(listing(name), place) for name in schema.names if name != key}
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that seem to have more than ``max_group_rows`` rows, or None if there is none."""
     limit = max_group_rows(rows.sparkSession)

@@ -10,7 +10,7 @@ from rosterlens.operators.attrition import LABELLED, with_attrition_rate
 from rosterlens.operators.cleaning import parse_fields
 from rosterlens.operators.managers import change_columns, recent_assignments
 from rosterlens.operators.preparation import add_attrition
-from rosterlens.operators.repeats import first_arrivals, newest_per_key
+from rosterlens.operators.repeats import first_arrivals, newer_versions
 from rosterlens.sources.schemas import EMPLOYEE_EXPORT, EXPORT_KEY, MANAGER_HISTORY
 from rosterlens.sources.stored_table import StoredTable
 from rosterlens.streaming.feed import Feed, RunningJob
@@ -19,14 +19,14 @@ from rosterlens.vocabulary import REPORT_DATE
 # Each employee's newest version, with the batch that brought it and the version that it replaced.
 _STATUS_SCHEMA = """
     employee_id bigint, exported_at timestamp, department string, attrition int,
-    replaced struct<department string, attrition int>, batch bigint
+    replaced struct<exported_at timestamp, department string, attrition int>, batch bigint
 """
 _TOTALS_SCHEMA = "department string, headcount bigint, attritions bigint, attrition_rate double"
 
 
 def start_clean_export(feed: Feed) -> RunningJob:
     """Append each version of an employee once, typed, however late a resent copy comes."""
-    return feed.append(parse_fields(first_arrivals(feed.read(EMPLOYEE_EXPORT), EXPORT_KEY)))
+    return feed.append(first_arrivals(parse_fields(feed.read(EMPLOYEE_EXPORT)), EXPORT_KEY))
 
 
 def start_manager_changes(feed: Feed, report_date: date = REPORT_DATE) -> RunningJob:
@@ -69,19 +69,9 @@ def _apply_versions(
     The statuses are cut down to the batch's employees first. For a small batch, Spark does that
     while scanning them, so the stored table is not shuffled.
     """
-    known = (
-        statuses.read(before=number)
-        .join(batch.select("employee_id").distinct(), "employee_id", "semi")
-        .selectExpr(
-            "employee_id", "exported_at AS known_at", "struct(department, attrition) AS replaced"
-        )
-    )
-    newer = (
-        newest_per_key(batch, ["employee_id"], "exported_at")
-        .join(known, "employee_id", "left")
-        .where("known_at IS NULL OR exported_at > known_at")
-        .drop("known_at")
-    )
+    arrived = batch.select(*statuses.key).distinct()
+    known = statuses.read(before=number).join(arrived, list(statuses.key), "semi")
+    newer = newer_versions(batch, known.drop("replaced", "batch"), statuses.key, "exported_at")
     statuses.upsert(newer.withColumn("batch", F.lit(number).cast("bigint")), number)
 
     changed = statuses.written_in(number).where(F.col("batch") == number)

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rosterlens.runtime.filesystem import child, existing
+from rosterlens.runtime.filesystem import Location, child, existing
 from rosterlens.session import configured
 from rosterlens.sources.schemas import Schema, as_ddl
 from rosterlens.sources.stored_table import StoredTable
@@ -55,6 +55,10 @@ class Feed:
     def path(self, name: str) -> str:
         return child(self.folder, name)
 
+    def has_started(self) -> bool:
+        """Whether the job has run before, so that starting it means resuming it."""
+        return Location(self.spark, self.path("checkpoint")).exists()
+
     def read(self, schema: Schema) -> DataFrame:
         """The arriving rows."""
         source = str(self.source)

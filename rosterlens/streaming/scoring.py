@@ -20,8 +20,9 @@ def start_high_risk_alerts(
     depends on when its profile came.
     """
     folder = feed.path("baselines")
-    baselines = Baselines.load(feed.spark, folder, RISK_BASELINES)
-    if baselines is None:
+    if feed.has_started():
+        baselines = Baselines.load(feed.spark, folder, RISK_BASELINES)
+    else:
         population = feed.read_so_far(TALENT_PROFILES) if population is None else population
         baselines = Baselines.measure(population, RISK_BASELINES)
         baselines.save(folder)
@@ -31,9 +32,16 @@ def start_high_risk_alerts(
     return feed.append(alerts.select("employee_id", "department", "job_level", score))
 
 
-def start_attrition_scores(feed: Feed, model_path: str) -> RunningJob:
-    """Append the saved classifier's verdict on each arriving employee."""
-    model = AttritionModel.load(feed.spark, model_path)
+def start_attrition_scores(feed: Feed, model: AttritionModel | None = None) -> RunningJob:
+    """Append the classifier's verdict on each arriving employee.
+
+    On the first start, ``model`` is saved with the job; by default it is fitted on the cases that
+    have arrived so far. Every later start loads the saved one and fits nothing.
+    """
+    path = feed.path("attrition_model.json")
+    if not feed.has_started():
+        (model or AttritionModel.fit(feed.read_so_far(ATTRITION_CASES))).save(feed.spark, path)
+    model = AttritionModel.load(feed.spark, path)
     schema = {**ATTRITION_CASES, **dict.fromkeys(model.coefficients, "double")}
     scored = model.score(feed.read(schema))
     return feed.append(scored.select("employee_id", "probability", "predicted"))

@@ -65,15 +65,14 @@ def test_alerts_keep_their_first_baselines_after_a_restart(spark, feed, odd_dir)
     assert_same_table(alerts.toArrow(), run_sql(statement("stream_high_risk_alerts"), odd_dir))
 
 
-def test_scores_are_neither_lost_nor_doubled_by_a_restart(spark, feed, odd_dir):
-    cases, path = read_table(spark, odd_dir, "attrition_cases"), feed.path("model.json")
+def test_scores_keep_their_first_model_after_a_restart(spark, feed, odd_dir):
+    cases = read_table(spark, odd_dir, "attrition_cases")
     model = AttritionModel.fit(cases)
-    model.save(spark, path)
     _deliver(feed, odd_dir, "attrition_cases", 0, 1)
-    scoring.start_attrition_scores(feed, path).finish()
+    scoring.start_attrition_scores(feed, model).finish()
     _forget_last_commit(feed)
     _deliver(feed, odd_dir, "attrition_cases", 2)
-    scores = scoring.start_attrition_scores(feed, path).finish()
+    scores = scoring.start_attrition_scores(feed).finish()
     assert_same_table(scores.toArrow(), model.score(cases).select(scores.columns).toArrow())
 
 
