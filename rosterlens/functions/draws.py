@@ -12,11 +12,18 @@ from itertools import accumulate
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rosterlens.functions.names import quoted
 from rosterlens.functions.numbers import ColumnOrName
 
 _FRACTION_BITS = 53
 
 
+def fingerprint(names: Sequence[str]) -> Column:
+    """A 64-bit hash of these columns. Spark's hash skips nulls, so their places are hashed too."""
+    parts = [f"{name}, {name} IS NULL" for name in map(quoted, names)]
+    return F.expr(f"xxhash64({', '.join(parts)})")
+
+
 @dataclass(frozen=True)
 class Draws:
     """Draws for the rows told apart by ``key``. Different purposes are independent."""

@@ -1 +1 @@
-"""The attrition classifier: sampling, scaling, fitting with Spark ML, and assessing the fit."""
+"""The attrition classifier: sampling, scaling, fitting, and assessing the fit."""

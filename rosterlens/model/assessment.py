@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlens.config import ModelSettings
-from rosterlens.functions.draws import Draws
+from rosterlens.functions.draws import Draws, fingerprint
 from rosterlens.functions.numbers import ColumnOrName
 from rosterlens.model.classifier import AttritionModel, SingleClassError, fit_models
 from rosterlens.model.inputs import KNOWN_FEATURES, is_usable, select_features
@@ -125,14 +125,14 @@ def assess(
     cases: DataFrame,
     candidates: Sequence[str] = KNOWN_FEATURES,
     settings: ModelSettings = ModelSettings(),
-    key: Sequence[ColumnOrName] = ("employee_id",),
+    key: Sequence[str] = ("employee_id",),
 ) -> Training:
     """Train on one part of the usable rows, test on the other, and cross-validate on all.
 
     The usable rows are staged first, with only the columns that the fits read.
     """
     spark, features = cases.sparkSession, select_features(cases, candidates)
-    identity = F.xxhash64(*key).alias("case_id")
+    identity = fingerprint(key).alias("case_id")
     with scratch_scope():
         usable = stage(cases.select(identity, "attrition", *features)).rows
         parts = _with_test_rows_and_folds(usable.where(is_usable(features)), settings)

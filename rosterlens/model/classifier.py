@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlens.functions.names import quoted, verbatim
-from rosterlens.model import logistic
 from rosterlens.model.inputs import KNOWN_FEATURES, has_features, is_usable, select_features
 from rosterlens.model.sampling import balancing_weights
 from rosterlens.model.scaling import Scaling
 from rosterlens.operators.evaluation import prediction
 from rosterlens.runtime.summaries import listed, local_table
+from rosterlens.solvers import logistic
 from rosterlens.sources.documents import read_document, write_document
 
 _IMPORTANCE_SCHEMA = (

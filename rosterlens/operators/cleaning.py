@@ -1,6 +1,7 @@
 """From a raw employee export to typed, distinct rows with the usual gaps filled."""
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -8,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.dates import elapsed_days, in_years, midnight
+from rosterlens.functions.draws import fingerprint
 from rosterlens.functions.names import verbatim
 from rosterlens.functions.numbers import finite
 from rosterlens.functions.parsing import PARSERS, empty_as_null
@@ -59,14 +61,17 @@ def parse_fields(rows: DataFrame, types: Schema = FIELD_TYPES) -> DataFrame:
     )
 
 
-def clean_export(export: DataFrame, report_date: date = REPORT_DATE) -> Cleaned:
+def clean_export(
+    export: DataFrame, report_date: date = REPORT_DATE, unused: Collection[str] = ()
+) -> Cleaned:
     """Normalise names, drop exact repeats, type the fields and fill salary and satisfaction.
 
     Differing versions of an employee all stay. ``tenure_years`` is added, up to the report date,
     unless the export has it. Steps whose columns are absent are skipped. The typed rows are staged,
-    so the export is parsed and shuffled once, however many statistics follow.
+    so the export is parsed and shuffled once, however many statistics follow. Columns that a job
+    names as ``unused`` still tell rows apart, but are not parsed, shuffled or returned.
     """
-    typed = stage(_distinct_typed(normalise_names(export)), rows_read=F.sum("_copies"))
+    typed = stage(_distinct_typed(normalise_names(export), unused), rows_read=F.sum("_copies"))
     rows, rows_read = typed.rows.drop("_copies"), typed.metrics["rows_read"] or 0
 
     fills = {
@@ -85,13 +90,13 @@ def clean_export(export: DataFrame, report_date: date = REPORT_DATE) -> Cleaned:
     return Cleaned(rows, rows_read, removed, salaries_filled)
 
 
-def _distinct_typed(export: DataFrame) -> DataFrame:
+def _distinct_typed(export: DataFrame, unused: Collection[str]) -> DataFrame:
     """Typed rows are narrower, so they are what is shuffled.
 
-    A fingerprint of the text keeps rows apart that differ only in what typing discards.
+    A fingerprint of the text keeps rows apart that differ only in what is discarded here.
     """
-    fingerprint = F.xxhash64(*map(verbatim, export.columns))
-    typed = parse_fields(export.withColumn("_fingerprint", fingerprint))
+    marked = export.withColumn("_fingerprint", fingerprint(export.columns))
+    typed = parse_fields(marked.drop(*unused))
     return count_copies(typed, "_copies").drop("_fingerprint")
 
 

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from rosterlens.functions.bands import PAY_STATUS_EDGES, PAY_STATUSES, pay_status
 from rosterlens.functions.numbers import is_finite, round_scaled
-from rosterlens.model.additive import fit_cells
 from rosterlens.operators.payroll import tally
 from rosterlens.runtime.joins import join_lookup, join_skewed
 from rosterlens.runtime.summaries import pin
+from rosterlens.solvers.additive import fit_cells
 from rosterlens.sources.schemas import present, require_columns
 from rosterlens.vocabulary import FEMALE, MALE
 

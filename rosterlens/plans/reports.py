@@ -7,13 +7,13 @@ from collections import defaultdict
 from collections.abc import Collection
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rosterlens.operators.attrition import attrition_counts, ranked_rates
 from rosterlens.operators.descriptive import overview, rating_distribution, salary_statistics
 from rosterlens.operators.fairness import PROTECTED_DIMENSIONS, bias_ratios, independence_tests
 from rosterlens.runtime.parallel import side_by_side
-from rosterlens.runtime.summaries import listed
+from rosterlens.runtime.summaries import listed, local_table
 
 Document = dict[str, Any]
 
@@ -31,6 +31,11 @@ _BUCKET_KEYS = {
     "from_4": "4.0+",
 }
 
+_GROUPS_SCHEMA = """
+    dimension string, group_value string, headcount bigint, attritions bigint,
+    attrition_rate double, chi2 double, dof int, p_value double, bias_ratio double
+"""
+
 # The schema with which other jobs can read the descriptive report.
 ANALYTICS_LAYOUT = """
     overview struct<total_employees double, overall_attrition_rate double,
@@ -92,6 +97,20 @@ def equity_analysis(counts: DataFrame, columns: Collection[str]) -> Document:
     }
 
 
+def group_table(spark: SparkSession, summary: Document, fairness: Document) -> DataFrame:
+    """The two reports side by side: each non-empty group with the tests of its dimension."""
+    ratios = {entry["group_column"]: entry.get("bias_ratio") for entry in fairness["bias_ratios"]}
+    rows = []
+    for test in fairness["chi_square_tests"]:
+        dimension = test["feature"]
+        tested = [test.get(name) for name in ("chi2", "degrees_of_freedom", "p_value")]
+        for group, figures in summary[_BREAKDOWN_KEYS[dimension]].items():
+            if figures["headcount"]:
+                own = [figures[name] for name in ("headcount", "attritions", "attrition_rate")]
+                rows.append((dimension, group, *own, *tested, ratios.get(dimension)))
+    return local_table(spark, rows, _GROUPS_SCHEMA)
+
+
 def _breakdowns(counts: DataFrame) -> Document:
     groups = defaultdict(dict)
     rates = listed(ranked_rates(counts), "groups of the attrition report")

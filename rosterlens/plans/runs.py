@@ -17,10 +17,9 @@ from rosterlens.config import Config, job_config, load_config
 from rosterlens.functions.names import verbatim
 from rosterlens.model.assessment import Training, assess
 from rosterlens.operators import preparation
-from rosterlens.operators.attrition import LABELLED, attrition_counts, with_attrition_rate
+from rosterlens.operators.attrition import LABELLED, attrition_counts
 from rosterlens.operators.baselines import Baselines, ProfileColumns
 from rosterlens.operators.cleaning import clean_export
-from rosterlens.operators.fairness import bias_ratios, independence_tests
 from rosterlens.operators.features import (
     ALL_BASELINES,
     ATTRITION_FEATURES,
@@ -28,11 +27,11 @@ from rosterlens.operators.features import (
     computable_features,
 )
 from rosterlens.operators.synthetic import as_export, generate_employees
-from rosterlens.plans.reports import Document, analytics_summary, equity_analysis
+from rosterlens.plans.reports import Document, analytics_summary, equity_analysis, group_table
 from rosterlens.runtime.filesystem import child
 from rosterlens.runtime.parallel import side_by_side
 from rosterlens.runtime.scratch import scratch_scope
-from rosterlens.runtime.summaries import listed, local_table
+from rosterlens.runtime.summaries import pin
 from rosterlens.sources.documents import write_document
 from rosterlens.sources.schemas import EMPLOYEE_EXPORT, EXPORT_KEY, require_columns
 from rosterlens.sources.tables import read_csv, read_input, require_apart, write_csv
@@ -69,6 +68,7 @@ EXPORT_FEATURES = (
     "attrition_risk_score",
 )
 
+# The columns of an export that each job cannot do without, and those that it has no use for.
 _ANALYSIS_NEEDS = (
     "is_active",
     "department",
@@ -86,6 +86,10 @@ _FULL_RUN_NEEDS = (
     "last_promotion_date",
     "manager_changes",
 )
+_TRAINING_NEEDS = ("is_active",)
+_ONLY_PASSED_ON = ("notes", "manager_id", "last_survey_date")
+_ANALYSIS_IGNORES = (*_ONLY_PASSED_ON, *EXPORT_KEY, "rating_1", "rating_2", "manager_changes")
+_TRAINING_IGNORES = (*_ONLY_PASSED_ON, "gender")
 
 
 class Analysis(NamedTuple):
@@ -131,7 +135,7 @@ def run_analysis(
 ) -> Analysis:
     """Write the descriptive and the fairness report on the employees whose status is known."""
     config = job_config(spark, config, input_path, output_dir)
-    with _labelled_rows(spark, config, _ANALYSIS_NEEDS) as rows:
+    with _labelled_rows(spark, config, _ANALYSIS_NEEDS, _ANALYSIS_IGNORES) as rows:
         return _analyse(rows, config)
 
 
@@ -143,7 +147,7 @@ def run_training(
 ) -> Training:
     """Train and cross-validate the classifier on the features that the export has the inputs of."""
     config = job_config(spark, config, input_path, output_dir)
-    with _labelled_rows(spark, config, ["is_active"]) as rows:
+    with _labelled_rows(spark, config, _TRAINING_NEEDS, _TRAINING_IGNORES) as rows:
         return _train(rows, config)
 
 
@@ -166,14 +170,14 @@ def run_generation(
 
 @contextmanager
 def _labelled_rows(
-    spark: SparkSession, config: Config, needs: Sequence[str]
+    spark: SparkSession, config: Config, needs: Sequence[str], ignores: Sequence[str] = ()
 ) -> Iterator[DataFrame]:
     """The clean export with its date columns and label. Its scratch tables last for the block."""
     export = read_input(spark, config.data.input_path, EMPLOYEE_EXPORT)
     require_columns(export, needs)
     with scratch_scope():
         yield (
-            clean_export(export, config.report_date)
+            clean_export(export, config.report_date, ignores)
             .rows.transform(preparation.add_tenure, config.report_date)
             .transform(preparation.add_months_since_promotion, config.report_date)
             .transform(preparation.add_tenure_band)
@@ -210,26 +214,14 @@ def _analyse(rows: DataFrame, config: Config) -> Analysis:
             "last_performance_rating": F.col("rating_3"),
         }
     )
-    counts = attrition_counts(cases)
-    counts = local_table(spark, listed(counts, "groups of the reports"), counts.schema)
+    counts = pin(attrition_counts(cases))
     summary, fairness = side_by_side(
         spark,
         [lambda: analytics_summary(cases, counts), lambda: equity_analysis(counts, cases.columns)],
     )
     write_document(spark, summary, child(config.output.output_dir, ANALYTICS_SUMMARY))
     write_document(spark, fairness, child(config.output.output_dir, EQUITY_ANALYSIS))
-    return Analysis(summary, fairness, _group_figures(counts, cases.columns))
-
-
-def _group_figures(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
-    tests = independence_tests(counts, columns).selectExpr(
-        "feature AS dimension", "chi2", "degrees_of_freedom AS dof", "p_value"
-    )
-    ratios = bias_ratios(counts).selectExpr(
-        "group_column AS dimension", "group_value", "bias_ratio"
-    )
-    groups = with_attrition_rate(counts.where("headcount > 0"))
-    return groups.join(tests, "dimension").join(ratios, ["dimension", "group_value"], "left")
+    return Analysis(summary, fairness, group_table(spark, summary, fairness))
 
 
 def _train(rows: DataFrame, config: Config, baselines: Baselines | None = None) -> Training:
@@ -237,9 +229,9 @@ def _train(rows: DataFrame, config: Config, baselines: Baselines | None = None)
     wanted = [name for name in EXPORT_FEATURES if name not in settings.switched_off()]
     engineered = computable_features(rows, wanted, PREPARED_COLUMNS)
     cases = add_features(rows, engineered, settings, PREPARED_COLUMNS, baselines)
-    # Clean rows are distinct, so all their columns together can stand in for a missing key.
+    # Where an export has no key, all columns together stand in for it.
     key = EXPORT_KEY if set(EXPORT_KEY) <= set(rows.columns) else rows.columns
-    training = assess(cases, wanted, config.model, [verbatim(name) for name in key])
+    training = assess(cases, wanted, config.model, key)
     training.model.save(spark, child(config.output.output_dir, MODEL))
     write_document(spark, training.metrics, child(config.output.output_dir, MODEL_METRICS))
     return training

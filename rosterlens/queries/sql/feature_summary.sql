@@ -13,5 +13,5 @@ FROM (
     SELECT employee_id, COLUMNS(* EXCLUDE (employee_id, anchor))::DOUBLE
     FROM (SELECT 1 AS anchor) LEFT JOIN {{build_all_features}} ON true
 )
-UNPIVOT INCLUDE NULLS (value FOR feature_name IN (COLUMNS(*)))
+UNPIVOT INCLUDE NULLS (value FOR feature_name IN (COLUMNS(* EXCLUDE (employee_id))))
 GROUP BY feature_name

@@ -39,7 +39,10 @@ def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join ``rows`` to a pinned summary: by broadcast if it proved small, else by shuffle."""
+    """Join ``rows`` to a pinned summary: by broadcast if it proved small, else by shuffle.
+
+    A stream cannot be sampled for hot keys; there, the size of a batch limits the load of a task.
+    """
     if lookup.isLocal():
         return rows.join(F.broadcast(lookup), list(keys), how)
     if rows.isStreaming:

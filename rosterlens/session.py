@@ -14,6 +14,8 @@ _SETTINGS: Settings = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Joins hash instead of sorting where every partition proves to be small enough for it.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # By default, quantile sketches sort their input once a task has met 128 groups.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 512,
     # One full run generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": 1000,
     # Recording the Python call site of every expression triples the time to build a plan.

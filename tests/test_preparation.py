@@ -29,6 +29,12 @@ def test_cleaning_reports_what_it_did_and_skips_what_it_cannot_do(table, caplog)
     assert "no satisfaction_score" in caplog.text and "no hire_date" in caplog.text
 
 
+def test_rows_that_differ_only_in_discarded_text_both_stay(table):
+    rows = [("n/a", "a"), ("?", "a"), ("?", "b"), ("?", "b"), (None, "?"), ("?", None)]
+    cleaned = clean_export(table("salary string, notes string", rows), unused=["notes"])
+    assert records(cleaned.rows) == [{"salary": None}] * 5
+
+
 def test_preparation_warns_of_each_step_that_it_skips(table, caplog):
     rows = table("employee_id bigint", [(1,)])
     assert preparation.prepare(rows).columns == rows.columns
