@@ -114,7 +114,10 @@ def load_config(spark: SparkSession, source: Config | str | None = None) -> Conf
         return _overridden(Config(), json.loads(text), "config")
     if yaml is None:
         raise ValueError(f"Reading {source} needs PyYAML; install it or use a .json file")
-    return _overridden(Config(), yaml.safe_load(text), "config")
+    try:
+        return _overridden(Config(), yaml.safe_load(text), "config")
+    except yaml.YAMLError as problem:
+        raise ValueError(f"{source} is not valid YAML: {problem}") from problem
 
 
 def job_config(

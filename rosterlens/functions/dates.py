@@ -26,6 +26,12 @@ def utc_date(instant: ColumnOrName) -> Column:
     return F.date_from_unix_date(_whole_days(F.unix_micros(instant)).cast("int"))
 
 
+def utc_text(instant: ColumnOrName) -> Column:
+    """The instant as ``yyyy-MM-dd HH:mm:ss`` in UTC, with a fraction only if it has one."""
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch).cast("string")
+
+
 def add_days(instant: ColumnOrName, days: Column | int) -> Column:
     """The instant a number of 24-hour days later."""
     return F.timestamp_micros(F.unix_micros(instant) + days * MICROS_PER_DAY)

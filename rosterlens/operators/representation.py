@@ -16,13 +16,14 @@ def representation_by_level(records: DataFrame) -> DataFrame:
     Empty cells appear too. With a single gender or level there is no test. ``records`` may be a
     tally.
     """
-    seen = pin(tally(records.dropna(subset=_SIDES), _SIDES).select(*_SIDES, "records"))
+    counts = tally(records.dropna(subset=_SIDES), _SIDES)
+    seen = pin(counts.selectExpr("'all' AS scope", *_SIDES, "records"))
     genders = sorted({cell.gender for cell in listed(seen, "pairs of gender and level")})
     cells = (
-        seen.groupBy("job_level")
+        seen.groupBy("scope", "job_level")
         .agg(F.map_from_entries(F.collect_list(F.struct("gender", "records"))).alias("records"))
         .withColumn("gender", F.explode(F.lit(genders).cast("array<string>")))
-        .selectExpr("'all' AS scope", *_SIDES, "zeroifnull(records[gender]) AS observed")
+        .selectExpr("scope", *_SIDES, "zeroifnull(records[gender]) AS observed")
     )
     return with_independence_test(cells, "scope", *_SIDES).selectExpr(
         *_SIDES,

@@ -79,8 +79,8 @@ def backtest(scored: DataFrame, employees: DataFrame) -> DataFrame:
         .groupBy("attrition_risk_score")
         .agg(*outcome_counts())
     )
-    from_the_top = Window.orderBy(F.desc("attrition_risk_score"))
-    all_scores = from_the_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    all_scores = Window.partitionBy(F.isnull("attrition_risk_score"))
+    from_the_top = all_scores.orderBy(F.desc("attrition_risk_score"))
     flagged, caught = F.sum("headcount").over(from_the_top), F.sum("attritions").over(from_the_top)
     return per_score.withColumns(
         {

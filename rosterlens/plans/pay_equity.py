@@ -50,7 +50,7 @@ def run_pay_equity(spark: SparkSession, input_path: str, output_dir: str) -> Rep
         report = {**build_report(records), "insights": pay_equity_insights(records)}
         require_apart(spark, input_path, *[child(output_dir, name) for name in report])
         stored = write_report(report, output_dir)
-    for finding in listed(stored["insights"], "findings"):
+    for finding in sorted(listed(stored["insights"], "findings")):
         log.info("%s", finding.sentence)
     return stored
 

@@ -202,6 +202,7 @@ def _save_enriched(featured: DataFrame, folder: str) -> DataFrame:
     kept = [verbatim(name) for name in featured.columns if name not in added]
     enriched = preparation.add_salary_band(featured).select(*kept, *added)
     write_csv(enriched, folder)
+    log.info("Wrote %s", folder)
     return read_csv(featured.sparkSession, folder, dict(enriched.dtypes))
 
 

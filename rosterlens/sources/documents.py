@@ -1,6 +1,7 @@
 """Reports as single JSON documents. They hold figures per group, never rows per person."""
 
 import json
+import logging
 import math
 from typing import Any
 
@@ -10,11 +11,14 @@ from pyspark.sql.types import DataType, MapType, StructType
 
 from rosterlens.runtime.filesystem import Location, existing
 
+log = logging.getLogger(__name__)
+
 
 def write_document(spark: SparkSession, document: dict[str, Any], path: str) -> None:
     """Write standard JSON over any earlier file, with null in place of NaN and infinities."""
     text = json.dumps(_standard(document), indent=2, ensure_ascii=False, allow_nan=False)
     Location(spark, path).write_text(text + "\n")
+    log.info("Wrote %s", path)
 
 
 def read_document(spark: SparkSession, path: str) -> dict[str, Any]:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
+from rosterlens.functions.dates import utc_text
 from rosterlens.functions.names import verbatim
 from rosterlens.runtime.filesystem import Location, child, existing, is_hidden
 from rosterlens.sources.schemas import Schema, as_ddl, normal_names, normalise_names
@@ -18,7 +19,6 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",
 }
-_CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # A CSV file whose fields may hold line breaks is read by one task, so no file may grow large.
 _CSV_ROWS_PER_FILE = 1_000_000
 
@@ -60,10 +60,12 @@ def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files from which ``read_csv`` gets every value back unchanged.
 
-    Only empty text differs: it comes back as null.
+    Only empty text differs: it comes back as null. Instants are spelt as in an export, so that the
+    output of one job can be the input of another.
     """
-    writer = _replacing(rows, path).options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE)
-    writer.csv(str(path), timestampFormat=_CSV_TIMESTAMP)
+    instants = {name: utc_text(verbatim(name)) for name, held in rows.dtypes if held == "timestamp"}
+    writer = _replacing(rows.withColumns(instants), path)
+    writer.options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(str(path))
 
 
 def write_table(rows: DataFrame, path: str, split_by: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Column expressions at the edges of their rules."""
+"""Column expressions at the edges of their rules. The damaged texts are made up for the tests."""
 
 from datetime import timedelta
 

@@ -9,6 +9,7 @@ import pytest
 from rosterlens.cli import main
 from rosterlens.config import Config, load_config
 from rosterlens.model.classifier import AttritionModel, SingleClassError
+from rosterlens.operators.cleaning import parse_fields
 from rosterlens.operators.roc import roc_auc
 from rosterlens.plans import runs
 from rosterlens.plans.intake import create_employee_table, merge_export, screen_export
@@ -42,6 +43,12 @@ def test_bad_settings_are_refused(model):
         Config().override(model=model)
 
 
+def test_a_broken_settings_file_is_named(spark, tmp_path):
+    (tmp_path / "settings.yaml").write_text("model: [unclosed")
+    with pytest.raises(ValueError, match="settings.yaml is not valid YAML"):
+        load_config(spark, tmp_path / "settings.yaml")
+
+
 def test_analysis_of_a_csv_export_writes_both_reports(spark, odd_dir, tmp_path):
     write_csv(read_table(spark, odd_dir, "employee_export").repartition(3), tmp_path / "export")
     (tmp_path / runs.ANALYTICS_SUMMARY).write_text("{ left by a run that was stopped")
@@ -116,7 +123,8 @@ def test_full_command_on_invented_employees(spark, tmp_path):
     assert main(["full", "-n", "1500", *options]) == 0
 
     metrics = _document(tmp_path, runs.MODEL_METRICS)
-    assert read_csv(spark, tmp_path / runs.ENRICHED_ROWS, {}).count() == 1500
+    as_new_input = parse_fields(read_csv(spark, tmp_path / runs.ENRICHED_ROWS, {}))
+    assert as_new_input.dropna(subset=["hire_date", "salary", "is_active"]).count() == 1500
     assert _document(tmp_path, runs.ANALYTICS_SUMMARY)["overview"]["total_employees"] == 1500
     assert metrics["roc_auc"] > 0.9 and len(metrics["cross_validation"]["scores"]) == 3
     assert set(runs.EXPORT_FEATURES) - set(metrics["feature_importance"]) == {"avg_rating"}
