@@ -109,7 +109,7 @@ def fit_models(
             class_sizes[part.label] += part.size
         if len(class_sizes) == 2:
             scalings[mark] = Scaling.pooled(own, features)
-            problems[mark] = _problem(scalings[mark], balancing_weights(class_sizes))
+            problems[mark] = _problem(scalings[mark], class_sizes)
 
     models = {}
     for mark, solution in logistic.solve(examples, features, problems).items():
@@ -119,9 +119,11 @@ def fit_models(
     return [models.get(mark) for mark in marks]
 
 
-def _problem(scaling: Scaling, class_weights: Mapping[int, float]) -> logistic.Problem:
+def _problem(scaling: Scaling, class_sizes: Mapping[int, int]) -> logistic.Problem:
+    class_weights = balancing_weights(class_sizes)
     return logistic.Problem(
         means=np.array(list(scaling.means.values())),
         deviations=np.array(list(scaling.deviations.values())),
+        class_sizes=np.array([class_sizes[0], class_sizes[1]]),
         class_weights=np.array([class_weights[0], class_weights[1]]),
     )

@@ -1,7 +1,7 @@
 """Weighted, L2-penalised logistic regressions, any number of them from the same scans of a table.
 
 Spark ML fits one model at a time, in some thirty passes over a cached copy of its rows. With a few
-dozen features at most, Newton's method needs about five, and all it takes from the rows in a pass
+dozen features at most, Newton's method needs two to five, and all it takes from the rows in a pass
 is a small table of sums per model. A cross-validation then costs the scans of a single fit, and
 nothing is cached that a lost executor could take with it.
 """
@@ -17,34 +17,71 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlens.runtime.limits import max_group_rows
+from rosterlens.runtime.scratch import scratch_scope, stage
+
 # The task code travels with its tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The error left after a Newton step is about the square of that step.
-_LAST_STEP = 1e-4
+_LAST_STEP = 3e-4
 _MAX_PASSES = 100
 # Sums of the same losses differ by up to this share with the order in which they are added.
 _LOSS_NOISE = 1e-10
+# The shares of a table between which a sample is worth taking for a head start.
+_SMALLEST_SAMPLE, _LARGEST_SAMPLE = 0.01, 0.1
+
+Points = dict[str, np.ndarray]
 
 
 class Problem(NamedTuple):
-    """How one model scales the features, and the weights that it gives to the labels 0 and 1."""
+    """How one model scales the features, and the rows and the weight of the labels 0 and 1."""
 
     means: np.ndarray
     deviations: np.ndarray
+    class_sizes: np.ndarray
     class_weights: np.ndarray
 
 
-def solve(
-    examples: DataFrame, features: Sequence[str], problems: Mapping[str, Problem]
-) -> dict[str, np.ndarray]:
+def solve(examples: DataFrame, features: Sequence[str], problems: Mapping[str, Problem]) -> Points:
     """For each problem, the intercept followed by the coefficients of the scaled features.
 
     They minimise the sum of the weighted log losses plus half the sum of the squared coefficients.
     ``examples`` has finite features, a ``label``, and under the name of each problem a boolean
     that marks its training rows.
     """
-    descents = {name: _Descent(len(features) + 1) for name in problems}
+    return _descend(examples, features, problems, _starts(examples, features, problems))
+
+
+def _starts(
+    examples: DataFrame, features: Sequence[str], problems: Mapping[str, Problem]
+) -> Points:
+    """Zero, or for a large table the solutions for a sample of it, which saves half of the scans.
+
+    The sample decides only where the descent over all rows begins, not where it ends.
+    """
+    zeros = dict.fromkeys(problems, np.zeros(len(features) + 1))
+    if not problems:
+        return zeros
+    sizes = np.min([problem.class_sizes for problem in problems.values()], axis=0)
+    shares = np.clip(max_group_rows(examples.sparkSession) / sizes, _SMALLEST_SAMPLE, 1)
+    if np.average(shares, weights=sizes) > _LARGEST_SAMPLE:
+        return zeros
+    reweighted = {
+        name: problem._replace(
+            class_sizes=problem.class_sizes * shares, class_weights=problem.class_weights / shares
+        )
+        for name, problem in problems.items()
+    }
+    with scratch_scope():
+        sample = stage(examples.sampleBy("label", dict(enumerate(shares.tolist())), seed=0))
+        return _descend(sample.rows, features, reweighted, zeros)
+
+
+def _descend(
+    examples: DataFrame, features: Sequence[str], problems: Mapping[str, Problem], starts: Points
+) -> Points:
+    descents = {name: _Descent(problems[name], start) for name, start in starts.items()}
     for _ in range(_MAX_PASSES):
         trials = {name: descent.trial for name, descent in descents.items() if not descent.done}
         if not trials:
@@ -58,13 +95,15 @@ def solve(
 
 
 class _Descent:
-    """Newton's method from zero, which halves a step that turns out to raise the loss."""
+    """Newton's method, which goes halfway back from a trial that turns out to raise the loss."""
 
-    def __init__(self, size: int):
-        self.trial = np.zeros(size)
+    def __init__(self, problem: Problem, start: np.ndarray):
+        self.trial = start
         self.done = False
-        self._best, self._best_loss = self.trial, np.inf
-        self._penalty = np.diag([0.0] + [1.0] * (size - 1))
+        # At zero every row has a loss of ln 2, so a start has to beat that.
+        self._best = np.zeros_like(start)
+        self._best_loss = problem.class_sizes @ problem.class_weights * np.log(2)
+        self._penalty = np.diag([0.0] + [1.0] * (len(start) - 1))
 
     def advance(self, sums: np.ndarray) -> None:
         """Move ``trial`` on, given the ``_loss_and_derivatives`` there."""
@@ -72,7 +111,7 @@ class _Descent:
         (loss,), gradient, curvature = np.split(sums, [1, size + 1])
         pull = self._penalty @ self.trial
         loss += pull @ pull / 2
-        if not loss <= self._best_loss * (1 + _LOSS_NOISE):
+        if self.trial.any() and not loss <= self._best_loss * (1 + _LOSS_NOISE):
             self.trial = (self._best + self.trial) / 2
             return
         step = np.linalg.solve(curvature.reshape(size, size) + self._penalty, gradient + pull)
@@ -83,7 +122,7 @@ class _Descent:
 def _sum_partition(
     features: list[str],
     problems: Mapping[str, Problem],
-    trials: Mapping[str, np.ndarray],
+    trials: Points,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """The sums of one partition for all models, laid end to end in numbered slots."""

@@ -17,9 +17,6 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": 8,
         "spark.ui.showConsoleProgress": False,
-        # The tables are tiny, so the JVM's optimising compiler costs more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.driver.memory": "3g",
         # A zone with daylight saving time, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Denver",
     }

@@ -15,6 +15,8 @@ from rosterlens.model.sampling import add_class_weights, stratified_split
 from rosterlens.operators.engagement import add_engagement_score
 from rosterlens.queries import model as queries
 from rosterlens.queries import risk, streams
+from rosterlens.runtime.limits import MAX_GROUP_ROWS
+from rosterlens.session import configured
 from rosterlens.sources.schemas import MissingColumnsError
 from rosterlens.sources.tables import read_table
 from tests.support import INF, NAN, column, frame, load, records
@@ -83,6 +85,14 @@ def test_fit_agrees_with_spark_ml(spark, data_dir):
     assert model.intercept == pytest.approx(theirs.intercept, abs=1e-4)
 
 
+@pytest.mark.parametrize("sampled_rows", [5, 150])
+def test_a_head_start_from_any_sample_ends_at_the_same_optimum(spark, data_dir, sampled_rows):
+    with configured(spark, {MAX_GROUP_ROWS: sampled_rows}):
+        model = AttritionModel.fit(read_table(spark, data_dir, "attrition_cases"))
+    expected = BruteForceModel(_usable(data_dir)).solution
+    assert [model.intercept, *model.coefficients.values()] == pytest.approx(expected, abs=1e-6)
+
+
 def test_held_out_rows_do_not_influence_the_model(spark, any_dir):
     usable = _usable(any_dir)
     found = frame(queries.holdout_predictions(spark, any_dir), "employee_id")
