@@ -12,11 +12,23 @@ from rosterlens.queries.catalog import all_queries
 from rosterlens.runtime.filesystem import child
 from rosterlens.session import build_session
 from rosterlens.sources.tables import require_apart, write_table
+from rosterlens.streaming import employees, monitors, scoring
+from rosterlens.streaming.feed import Feed
 
 log = logging.getLogger(__name__)
 
 Command = Callable[[SparkSession, Config, argparse.Namespace], None]
 
+STREAMS = {
+    "clean-export": employees.start_clean_export,
+    "attrition-by-department": employees.start_attrition_by_department,
+    "manager-changes": employees.start_manager_changes,
+    "pay-gap": monitors.start_pay_gap,
+    "monthly-metrics": monitors.start_monthly_metrics,
+    "high-risk-alerts": scoring.start_high_risk_alerts,
+    "attrition-scores": scoring.start_attrition_scores,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job. Gives the exit code: 1 if its input or configuration is at fault, else 0."""
@@ -61,11 +73,25 @@ def _validate(spark: SparkSession, config: Config, arguments: argparse.Namespace
     intake.run_validation(spark, arguments.input, arguments.output, config)
 
 
+def _merge(spark: SparkSession, config: Config, arguments: argparse.Namespace) -> None:
+    """Merge an export into the employee table that is stored in the output folder."""
+    table = arguments.output or child(config.output.output_dir, "employees")
+    intake.run_merge(spark, arguments.input, table, arguments.master_data)
+
+
 def _pay_equity(spark: SparkSession, config: Config, arguments: argparse.Namespace) -> None:
     """Write the pay-equity report and its findings from payroll records."""
     pay_equity.run_pay_equity(spark, arguments.input, arguments.output or config.output.output_dir)
 
 
+def _stream(spark: SparkSession, config: Config, arguments: argparse.Namespace) -> None:
+    """Start a streaming job, or resume the one that ran in the output folder before."""
+    folder = arguments.output or child(config.output.output_dir, arguments.name)
+    feed = Feed(spark, arguments.source, folder, arguments.interval, config=config)
+    STREAMS[arguments.name](feed).finish()
+    log.info("%s is up to date", feed.path("result"))
+
+
 def _query(spark: SparkSession, config: Config, arguments: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of the standard tables, and write it as Parquet."""
     output = arguments.output or child(config.output.output_dir, arguments.name)
@@ -97,7 +123,19 @@ def _parser() -> argparse.ArgumentParser:
     for name, run in (("analyze", _analyze), ("train", _train), ("validate", _validate)):
         command(name, run).add_argument("input", nargs="?", help=export)
     command("pay-equity", _pay_equity).add_argument("input", help="payroll, as Parquet or CSV")
-    query = command("query", _query)
-    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
+
+    merge = command("merge", _merge)
+    merge.add_argument("input", help="the export, as Parquet or headed CSV")
+    merge.add_argument("--master-data", help="the typed employees that a new table starts from")
+
+    stream = command("stream", _stream)
+    stream.add_argument("name", choices=STREAMS, metavar="name", help="%(choices)s")
+    stream.add_argument("source", help="the folder into which Parquet files arrive")
+    stream.add_argument("--interval", help="keep running at a pace such as '5 minutes'")
+
+    query, queries = command("query", _query), all_queries()
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in queries.items())
+    query.add_argument("name", choices=queries, metavar="name", help="one of those listed below")
     query.add_argument("data_dir", help="the folder that holds the tables as <name>.parquet")
     return parser

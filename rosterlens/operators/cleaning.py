@@ -16,25 +16,15 @@ from rosterlens.functions.parsing import PARSERS, empty_as_null
 from rosterlens.operators.imputation import fill_missing
 from rosterlens.operators.repeats import count_copies
 from rosterlens.runtime.scratch import stage
-from rosterlens.sources.schemas import Schema, can_run, normalise_names
+from rosterlens.sources.schemas import EMPLOYEE_EXPORT, EMPLOYEES, Schema, can_run, normalise_names
 from rosterlens.vocabulary import REPORT_DATE
 
 log = logging.getLogger(__name__)
 
 # The fields of an export that arrive as text, and the type that each stands for.
 FIELD_TYPES: Schema = {
-    "hire_date": "timestamp",
-    "term_date": "timestamp",
-    "last_promotion_date": "timestamp",
-    "last_survey_date": "timestamp",
-    "salary": "double",
+    **{name: meant for name, meant in EMPLOYEES.items() if meant != EMPLOYEE_EXPORT[name]},
     "tenure_years": "double",
-    "rating_1": "double",
-    "rating_2": "double",
-    "rating_3": "double",
-    "manager_changes": "double",
-    "satisfaction_score": "double",
-    "is_active": "boolean",
 }
 
 # The columns whose gaps take a median, and the keys of the groups it is taken over.

@@ -18,7 +18,7 @@ from rosterlens.operators.validation import (
     list_problems,
 )
 from rosterlens.runtime.filesystem import child
-from rosterlens.sources.schemas import EMPLOYEE_EXPORT, EXPORT_KEY, require_columns
+from rosterlens.sources.schemas import EMPLOYEE_EXPORT, EMPLOYEES, EXPORT_KEY, require_columns
 from rosterlens.sources.stored_table import StoredTable
 from rosterlens.sources.tables import read_input, require_apart, write_table
 
@@ -69,6 +69,18 @@ def screen_export(export: DataFrame, labels: AllowedLabels, output_dir: str) ->
     return Screening(accepted, quarantine, list_problems(quarantine, labels))
 
 
+def run_merge(
+    spark: SparkSession, input_path: str, table_path: str, master_path: str | None = None
+) -> DataFrame:
+    """Merge an export into the stored employee table, which the first run makes of master data."""
+    export = read_input(spark, input_path, EMPLOYEE_EXPORT)
+    if master_path:
+        create_employee_table(read_input(spark, master_path, EMPLOYEES), table_path)
+    merged = merge_export(employee_table(spark, table_path), export)
+    log.info("Merged %s into %s", input_path, table_path)
+    return merged
+
+
 def employee_table(spark: SparkSession, path: str) -> StoredTable:
     """The table at ``path`` that holds the newest known version of every employee."""
     return StoredTable(spark, path, ["employee_id"])

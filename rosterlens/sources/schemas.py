@@ -35,6 +35,26 @@ EMPLOYEE_EXPORT: Schema = {
 }
 EXPORT_KEY = ("employee_id", "exported_at")
 
+# The typed master table: one row per present or former employee.
+EMPLOYEES: Schema = {
+    "employee_id": "bigint",
+    "level": "string",
+    "department": "string",
+    "gender": "string",
+    "hire_date": "timestamp",
+    "is_active": "boolean",
+    "term_date": "timestamp",
+    "salary": "double",
+    "rating_1": "double",
+    "rating_2": "double",
+    "rating_3": "double",
+    "last_promotion_date": "timestamp",
+    "manager_id": "bigint",
+    "manager_changes": "double",
+    "satisfaction_score": "double",
+    "last_survey_date": "timestamp",
+}
+
 # One row per employee, from their last talent review.
 TALENT_PROFILES: Schema = {
     "employee_id": "bigint",

@@ -10,6 +10,12 @@ from rosterlens.sources.schemas import Schema, as_ddl, normal_names, normalise_n
 _PARQUET_SIGNATURE = b"PAR1"
 _FILE_PREFIX = "part-"
 
+# Whatever the cluster's defaults, an output is replaced as a whole and marked when it is complete.
+_WHOLE_OUTPUT = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+}
+
 # RFC 4180: quotes are doubled, and backslashes and outer spaces are ordinary characters.
 _CSV_DIALECT = {
     "header": True,
@@ -87,7 +93,7 @@ def _replacing(rows: DataFrame, path: str, own_prefix: str = _FILE_PREFIX) -> Da
     for name in Location(rows.sparkSession, path).names():
         if not (is_hidden(name) or name.startswith(own_prefix)):
             raise FileExistsError(f"Not replacing {path}: {name} is not from an earlier output")
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return rows.write.mode("overwrite").options(**_WHOLE_OUTPUT)
 
 
 def _as_declared(rows: DataFrame, schema: Schema) -> DataFrame:

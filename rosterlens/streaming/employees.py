@@ -1,6 +1,5 @@
 """Streams over versions of employee records and over manager assignments."""
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,7 +13,6 @@ from rosterlens.operators.repeats import first_arrivals, newer_versions
 from rosterlens.sources.schemas import EMPLOYEE_EXPORT, EXPORT_KEY, MANAGER_HISTORY
 from rosterlens.sources.stored_table import StoredTable
 from rosterlens.streaming.feed import Feed, RunningJob
-from rosterlens.vocabulary import REPORT_DATE
 
 # Each employee's newest version, with the batch that brought it and the version that it replaced.
 _STATUS_SCHEMA = """
@@ -29,13 +27,13 @@ def start_clean_export(feed: Feed) -> RunningJob:
     return feed.append(first_arrivals(parse_fields(feed.read(EMPLOYEE_EXPORT)), EXPORT_KEY))
 
 
-def start_manager_changes(feed: Feed, report_date: date = REPORT_DATE) -> RunningJob:
+def start_manager_changes(feed: Feed) -> RunningJob:
     """Keep each employee's number of recent manager changes, and the date of the last, current.
 
     The state is one key per pair of employee and manager and two values per employee, so no entry
     grows with the number of assignments.
     """
-    recent = recent_assignments(feed.read(MANAGER_HISTORY), report_date)
+    recent = recent_assignments(feed.read(MANAGER_HISTORY), feed.config.report_date)
     pair = ["employee_id", "manager_id"]
     new_managers = first_arrivals(recent.select(*pair), pair)
     dates = recent.select("employee_id", "change_date")

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rosterlens.config import Config
 from rosterlens.runtime.filesystem import Location, child, existing
 from rosterlens.session import configured
 from rosterlens.sources.schemas import Schema, as_ddl
@@ -38,7 +39,7 @@ class RunningJob:
 
 @dataclass(frozen=True)
 class Feed:
-    """Where one streaming job reads and writes, and at what pace.
+    """Where one streaming job reads and writes, at what pace, and under which settings.
 
     ``source`` is the folder into which Parquet files arrive, or a single file. ``folder`` holds the
     job's checkpoint and tables; started again on it, the job resumes where it stopped. With an
@@ -51,6 +52,7 @@ class Feed:
     folder: str
     interval: str | None = None
     batch_bytes: int = 64 * 1024**3
+    config: Config = Config()
 
     def path(self, name: str) -> str:
         return child(self.folder, name)

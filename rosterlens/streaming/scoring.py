@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from rosterlens.config import FeatureSettings
 from rosterlens.model.classifier import AttritionModel
 from rosterlens.operators.baselines import Baselines
 from rosterlens.operators.features import HIGH_RISK_SCORE, RISK_BASELINES, add_features
@@ -10,9 +9,7 @@ from rosterlens.sources.schemas import ATTRITION_CASES, TALENT_PROFILES
 from rosterlens.streaming.feed import Feed, RunningJob
 
 
-def start_high_risk_alerts(
-    feed: Feed, population: DataFrame | None = None, settings: FeatureSettings = FeatureSettings()
-) -> RunningJob:
+def start_high_risk_alerts(feed: Feed, population: DataFrame | None = None) -> RunningJob:
     """Append one alert for each arriving talent profile with a high risk score.
 
     On the first start, baselines are measured on ``population``, by default the profiles that have
@@ -26,7 +23,7 @@ def start_high_risk_alerts(
         population = feed.read_so_far(TALENT_PROFILES) if population is None else population
         baselines = Baselines.measure(population, RISK_BASELINES)
         baselines.save(folder)
-    score = "attrition_risk_score"
+    score, settings = "attrition_risk_score", feed.config.feature_engineering
     scored = add_features(feed.read(TALENT_PROFILES), [score], settings, baselines=baselines)
     alerts = scored.where(f"{score} >= {HIGH_RISK_SCORE}")
     return feed.append(alerts.select("employee_id", "department", "job_level", score))

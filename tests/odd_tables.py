@@ -22,11 +22,6 @@ ARROW_TYPES = {
     "boolean": pa.bool_(),
     "timestamp": pa.timestamp("us", "UTC"),
 }
-EMPLOYEES = {
-    name: FIELD_TYPES.get(name, held)
-    for name, held in schemas.EMPLOYEE_EXPORT.items()
-    if name not in ("notes", "exported_at")
-}
 
 # The first label of each field holds over a third of the rows.
 LABELS = {
@@ -68,7 +63,7 @@ def write_rows(path: Path, schema: schemas.Schema, rows: list[dict]) -> None:
 def write_odd_tables(folder: Path, size: int = 400, seed: int = 1) -> None:
     maker = _RowMaker(size, seed)
     unique = {
-        "employees": EMPLOYEES,
+        "employees": schemas.EMPLOYEES,
         "talent_profiles": schemas.TALENT_PROFILES,
         "pay_records": schemas.PAY_RECORDS,
         "attrition_cases": schemas.ATTRITION_CASES,

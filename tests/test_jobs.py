@@ -12,9 +12,15 @@ from rosterlens.model.classifier import AttritionModel, SingleClassError
 from rosterlens.operators.cleaning import parse_fields
 from rosterlens.operators.roc import roc_auc
 from rosterlens.plans import runs
-from rosterlens.plans.intake import create_employee_table, merge_export, screen_export
+from rosterlens.plans.intake import (
+    create_employee_table,
+    employee_table,
+    merge_export,
+    screen_export,
+)
 from rosterlens.queries.runs import train_run
 from rosterlens.queries.sql import statement
+from rosterlens.session import configured
 from rosterlens.sources.schemas import MissingColumnsError
 from rosterlens.sources.tables import read_csv, read_table, table_path, write_csv
 from tests.support import assert_same_table, records, run_sql
@@ -146,6 +152,24 @@ def test_pay_equity_command_reads_other_headers(spark, tmp_path, caplog):
     assert spark.read.parquet(str(tmp_path / "promotion_rate_by_gender")).count() == 2
 
 
+def test_merge_command_needs_master_data_only_at_first(spark, odd_dir, tmp_path):
+    merge = ["merge", table_path(odd_dir, "employee_export"), "-o", str(tmp_path)]
+    assert main(merge) == 1
+    with configured(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}):
+        assert main([*merge, "--master-data", table_path(odd_dir, "employees")]) == 0
+    assert main(merge) == 0
+    stored = employee_table(spark, tmp_path).read()
+    assert_same_table(stored.toArrow(), run_sql(statement("upsert_employees"), odd_dir))
+
+
+def test_stream_command_resumes_in_its_folder(spark, odd_dir, tmp_path):
+    source = table_path(odd_dir, "talent_profiles")
+    for _ in range(2):
+        assert main(["stream", "high-risk-alerts", source, "-o", str(tmp_path)]) == 0
+    alerts = spark.read.parquet(str(tmp_path / "result"))
+    assert_same_table(alerts.toArrow(), run_sql(statement("stream_high_risk_alerts"), odd_dir))
+
+
 def test_query_command_writes_the_result(spark, odd_dir, tmp_path):
     assert main(["query", "binary_metrics", odd_dir, "-o", table_path(tmp_path, "result")]) == 0
     result = read_table(spark, tmp_path, "result")
