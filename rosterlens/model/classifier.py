@@ -1,11 +1,10 @@
 """The attrition classifier: class-balanced, L2-penalised logistic regression on scaled features."""
 
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlens.functions.names import quoted, verbatim
@@ -104,12 +103,10 @@ def fit_models(
 
     scalings, problems = {}, {}
     for mark in marks:
-        own, class_sizes = [part for part in parts if part[mark]], Counter()
-        for part in own:
-            class_sizes[part.label] += part.size
-        if len(class_sizes) == 2:
+        own = [part for part in parts if part[mark]]
+        if {part.label for part in own} == {0, 1}:
             scalings[mark] = Scaling.pooled(own, features)
-            problems[mark] = _problem(scalings[mark], class_sizes)
+            problems[mark] = _problem(scalings[mark], own)
 
     models = {}
     for mark, solution in logistic.solve(examples, features, problems).items():
@@ -119,11 +116,15 @@ def fit_models(
     return [models.get(mark) for mark in marks]
 
 
-def _problem(scaling: Scaling, class_sizes: Mapping[int, int]) -> logistic.Problem:
-    class_weights = balancing_weights(class_sizes)
+def _problem(scaling: Scaling, parts: Sequence[Row]) -> logistic.Problem:
+    sizes = {label: sum(part.size for part in parts if part.label == label) for label in (0, 1)}
+    means = np.array(list(scaling.means.values()))
+    deviations = np.array(list(scaling.deviations.values()))
+    extremes = np.array([ends for part in parts for ends in (part.lows, part.highs)])
     return logistic.Problem(
-        means=np.array(list(scaling.means.values())),
-        deviations=np.array(list(scaling.deviations.values())),
-        class_sizes=np.array([class_sizes[0], class_sizes[1]]),
-        class_weights=np.array([class_weights[0], class_weights[1]]),
+        means=means,
+        deviations=deviations,
+        reaches=np.abs(extremes - means).max(axis=0) / deviations,
+        class_sizes=np.array(list(sizes.values())),
+        class_weights=np.array(list(balancing_weights(sizes).values())),
     )

@@ -29,14 +29,18 @@ class Scaling:
 
         The mean of a constant feature is taken from its value, which a sum may miss by a digit.
         """
-        names = [quoted(name) for name in features]
-        means = [f"IF(var_pop({name}) = 0, max({name}), avg(double({name})))" for name in names]
-        variances = [f"var_pop({name})" for name in names]
-        return [
-            F.count("*").alias("size"),
-            F.expr(f"array({', '.join(means)}) AS means"),
-            F.expr(f"array({', '.join(variances)}) AS variances"),
+        figures = {
+            "means": "IF(min({0}) = max({0}), max({0}), avg({0}))",
+            "variances": "var_pop({0})",
+            "lows": "min({0})",
+            "highs": "max({0})",
+        }
+        values = [f"double({quoted(name)})" for name in features]
+        arrays = [
+            F.expr(f"array({', '.join(map(figure.format, values))}) AS {name}")
+            for name, figure in figures.items()
         ]
+        return [F.count("*").alias("size"), *arrays]
 
     @classmethod
     def pooled(cls, parts: Sequence[Row], features: Sequence[str]) -> "Scaling":

@@ -6,7 +6,7 @@ in a bin of a single value. Scores and counts take one scan, and salaries two. O
 are shuffled, so the size of a group does not matter.
 
 A bin covers the ``size`` values from ``low`` to ``high``. Its group has ``count`` values, of which
-``before`` lie under it.
+``before`` lie under it, and ``start`` under the coarser bin that it was cut from.
 """
 
 from collections.abc import Mapping, Sequence

@@ -23,8 +23,10 @@ from rosterlens.runtime.scratch import scratch_scope, stage
 # The task code travels with its tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The error left after a Newton step is about the square of that step.
+# The error left after a Newton step is about the square of that step, provided that it hardly
+# moved the log-odds of any row, outliers included.
 _LAST_STEP = 3e-4
+_LAST_MOVE = 0.02
 _MAX_PASSES = 100
 # Sums of the same losses differ by up to this share with the order in which they are added.
 _LOSS_NOISE = 1e-10
@@ -35,10 +37,15 @@ Points = dict[str, np.ndarray]
 
 
 class Problem(NamedTuple):
-    """How one model scales the features, and the rows and the weight of the labels 0 and 1."""
+    """What is known beforehand about the training rows of one model.
+
+    Per feature, that is its scaling and how many deviations its furthest value ``reaches`` from
+    the mean. For the labels 0 and 1, it is their number of rows and their weight.
+    """
 
     means: np.ndarray
     deviations: np.ndarray
+    reaches: np.ndarray
     class_sizes: np.ndarray
     class_weights: np.ndarray
 
@@ -103,6 +110,7 @@ class _Descent:
         # At zero every row has a loss of ln 2, so a start has to beat that.
         self._best = np.zeros_like(start)
         self._best_loss = problem.class_sizes @ problem.class_weights * np.log(2)
+        self._reaches = np.array([1.0, *problem.reaches])
         self._penalty = np.diag([0.0] + [1.0] * (len(start) - 1))
 
     def advance(self, sums: np.ndarray) -> None:
@@ -116,7 +124,8 @@ class _Descent:
             return
         step = np.linalg.solve(curvature.reshape(size, size) + self._penalty, gradient + pull)
         self._best, self._best_loss = self.trial, loss
-        self.trial, self.done = self.trial - step, np.abs(step).max() < _LAST_STEP
+        self.trial = self.trial - step
+        self.done = np.abs(step).max() < _LAST_STEP and np.abs(step) @ self._reaches < _LAST_MOVE
 
 
 def _sum_partition(

@@ -22,6 +22,8 @@ _STATE_ON_DISK = {
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Every shuffle partition commits a state file in every batch, even if it holds no key.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 
 @dataclass(frozen=True)
@@ -81,16 +83,21 @@ class Feed:
         query = self.start(rows.writeStream.format("parquet").option("path", path))
         return RunningJob(query, lambda: self.spark.read.schema(rows.schema).parquet(path))
 
-    def upsert(self, aggregate: DataFrame, key: Sequence[str]) -> RunningJob:
-        """Keep the stored table ``result`` equal to an aggregate, writing the rows that change."""
+    def upsert(
+        self, aggregate: DataFrame, key: Sequence[str], few_keys: bool = False
+    ) -> RunningJob:
+        """Keep the stored table ``result`` equal to an aggregate, writing the rows that change.
+
+        ``few_keys`` is for a report whose groups do not multiply with the data.
+        """
         table = StoredTable(self.spark, self.path("result"), key, aggregate.schema)
         writer = aggregate.writeStream.outputMode("update").foreachBatch(partial(_store, table))
-        return RunningJob(self.start(writer), table.read)
+        return RunningJob(self.start(writer, few_keys), table.read)
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start the stream on the job's checkpoint."""
+    def start(self, writer: DataStreamWriter, few_keys: bool = False) -> StreamingQuery:
+        """Start the stream on the job's checkpoint, with a state store that suits its size."""
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with configured(self.spark, self._state_settings()):
+        with configured(self.spark, _SMALL_STATE if few_keys else self._state_settings()):
             return writer.trigger(**pace).start(checkpointLocation=self.path("checkpoint"))
 
     def _state_settings(self) -> dict[str, str]:

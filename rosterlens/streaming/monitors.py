@@ -26,7 +26,7 @@ def start_pay_gap(feed: Feed) -> RunningJob:
         )
         .withColumn("gap_vs_male_percent", F.bround(percent_below("mean_female", "mean_male"), 2))
     )
-    return feed.upsert(levels, ["job_level"])
+    return feed.upsert(levels, ["job_level"], few_keys=True)
 
 
 def start_monthly_metrics(feed: Feed) -> RunningJob:
@@ -36,4 +36,4 @@ def start_monthly_metrics(feed: Feed) -> RunningJob:
     months = confusion_counts(feed.read(SCORE_LOG), ["tool", month]).select(
         *key, "tp", "fp", "fn", "tn", *cell_ratios("precision", "recall", decimals=4)
     )
-    return feed.upsert(months, key)
+    return feed.upsert(months, key, few_keys=True)

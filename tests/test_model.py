@@ -17,6 +17,7 @@ from rosterlens.queries import model as queries
 from rosterlens.queries import risk, streams
 from rosterlens.runtime.limits import MAX_GROUP_ROWS
 from rosterlens.session import configured
+from rosterlens.solvers import logistic
 from rosterlens.sources.schemas import MissingColumnsError
 from rosterlens.sources.tables import read_table
 from tests.support import INF, NAN, column, frame, load, records
@@ -173,6 +174,19 @@ def test_separable_classes_with_an_outlier_reach_the_optimum(table):
     assert [errors.sum(), gradient] == pytest.approx([0, 0], abs=1e-5)
 
 
+def test_tiny_steps_do_not_end_the_fit_while_they_still_move_an_outlier(table):
+    values = np.r_[np.linspace(-0.01, 0.01, 200), 1e5]
+    labels = (values > 0).astype(int)
+    rows = [(float(value), int(value > 0), True) for value in values]
+    examples = table("x double, label int, every boolean", rows).coalesce(1)
+    unscaled = logistic.Problem(
+        np.zeros(1), np.ones(1), values[-1:], np.bincount(labels), np.ones(2)
+    )
+    intercept, slope = logistic.solve(examples, ["x"], {"every": unscaled})["every"]
+    errors = 1 / (1 + np.exp(-intercept - slope * values)) - labels
+    assert [errors.sum(), errors @ values + slope] == pytest.approx([0, 0], abs=1e-6)
+
+
 def test_a_saved_model_comes_back_equal(spark, table, tmp_path):
     model = AttritionModel.fit(table(CASES, [(n, n / 7, n * 1e-9, n % 2) for n in range(20)]))
     model.save(spark, tmp_path / "model.json")
