@@ -18,7 +18,7 @@ def representation_by_level(records: DataFrame) -> DataFrame:
     """
     counts = tally(records.dropna(subset=_SIDES), _SIDES)
     seen = pin(counts.selectExpr("'all' AS scope", *_SIDES, "records"))
-    genders = sorted({cell.gender for cell in listed(seen, "pairs of gender and level")})
+    genders = [gender for (gender,) in listed(seen.select("gender").distinct(), "genders")]
     cells = (
         seen.groupBy("scope", "job_level")
         .agg(F.map_from_entries(F.collect_list(F.struct("gender", "records"))).alias("records"))

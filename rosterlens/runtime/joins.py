@@ -20,6 +20,7 @@ _MAX_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 # Salts fall on partitions at random, so it takes several for each to load them evenly.
 _SALTS_PER_PARTITION = 4
+_SALTS_IN_A_STREAM = 32
 
 
 def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -41,12 +42,14 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows`` to a pinned summary: by broadcast if it proved small, else by shuffle.
 
-    A stream cannot be sampled for hot keys; there, the size of a batch limits the load of a task.
+    A stream cannot be sampled for hot keys, so there every key is spread, over fewer tasks.
     """
     if lookup.isLocal():
         return rows.join(F.broadcast(lookup), list(keys), how)
     if rows.isStreaming:
-        return rows.join(lookup, list(keys), how)
+        rows, lookup = (side.withColumn("_hot", F.lit(True)) for side in (rows, lookup))
+        # Spark would broadcast the lookup by its stored size, which leaves out the copies.
+        return _join_salted(rows, lookup.hint("merge"), keys, how, _SALTS_IN_A_STREAM)
     return join_skewed(rows, lookup, keys, how)
 
 
@@ -64,11 +67,20 @@ def join_skewed(
         return rows.join(lookup, list(keys), how)
 
     ways = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The input partition spreads even identical rows, and is the same when a task is run again.
+    return _join_salted(_mark_hot(rows, hot, keys), _mark_hot(lookup, hot, keys), keys, how, ways)
+
+
+def _join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, ways: int
+) -> DataFrame:
+    """Spread the rows marked ``_hot`` by their input partition.
+
+    That parts even identical rows, and gives the same salt when a task is run again.
+    """
     spread = F.when(F.col("_hot"), F.spark_partition_id() % ways).otherwise(0)
     copies = F.sequence(F.lit(0), F.when(F.col("_hot"), ways - 1).otherwise(0))
-    salted = _mark_hot(rows, hot, keys).withColumn("_salt", spread).drop("_hot")
-    replicated = _mark_hot(lookup, hot, keys).withColumn("_salt", F.explode(copies)).drop("_hot")
+    salted = rows.withColumn("_salt", spread).drop("_hot")
+    replicated = lookup.withColumn("_salt", F.explode(copies)).drop("_hot")
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
 
 

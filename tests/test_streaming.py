@@ -1,6 +1,7 @@
 """Streams give the batch answer whatever the arrival order, batch boundaries and restarts."""
 
 import random
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,6 +9,8 @@ import pytest
 
 from rosterlens.model.classifier import AttritionModel
 from rosterlens.queries.sql import statement
+from rosterlens.runtime.limits import MAX_LOOKUP_ROWS
+from rosterlens.session import configured
 from rosterlens.sources.schemas import EMPLOYEE_EXPORT
 from rosterlens.sources.tables import read_table
 from rosterlens.streaming import employees, monitors, scoring
@@ -65,6 +68,15 @@ def test_alerts_keep_their_first_baselines_after_a_restart(spark, feed, odd_dir)
     assert_same_table(alerts.toArrow(), run_sql(statement("stream_high_risk_alerts"), odd_dir))
 
 
+def test_baselines_too_large_to_broadcast_are_joined_with_a_salt(spark, feed, odd_dir, capsys):
+    _deliver(feed, odd_dir, "talent_profiles", 0)
+    with configured(spark, {MAX_LOOKUP_ROWS: 2}):
+        job = scoring.start_high_risk_alerts(feed)
+    job.finish()
+    job.query.explain()
+    assert re.search(r"SortMergeJoin \[department#\d+, _salt", capsys.readouterr().out)
+
+
 def test_scores_keep_their_first_model_after_a_restart(spark, feed, odd_dir):
     cases = read_table(spark, odd_dir, "attrition_cases")
     model = AttritionModel.fit(cases)
