@@ -102,7 +102,8 @@ def merge_export(table: StoredTable, export: DataFrame) -> DataFrame:
     and any number of times. Only the rows that change are written, and they count only once all of
     them are.
     """
-    stored = table.read()
+    require_columns(export, EXPORT_KEY)
+    stored = table.read(among=export)
     require_columns(export, stored.columns)
     versions = parse_fields(export.select(*stored.columns))
     changes = newer_versions(versions, stored.select(*EXPORT_KEY), table.key, "exported_at")

@@ -38,19 +38,25 @@ class StoredTable:
     schema: StructType | str | None = None
     changes_per_snapshot: int = 16
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before the version ``before``."""
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they stood before the version ``before``.
+
+        ``among`` keeps only the keys that it holds. They are picked before the versions are merged,
+        so looking up a few keys scans the table, but does not shuffle it.
+        """
         versions = self._live_versions(before)
         if not versions:
             if self.schema is None:
                 raise FileNotFoundError(f"No table is stored at {self.path}")
             return local_table(self.spark, [], self.schema)
         snapshot, *later = [self._load(version) for version in versions]
+        snapshot = self._picked(snapshot, among)
         if not later:
             return snapshot
         numbered = [rows.withColumn("_version", F.lit(order)) for order, rows in enumerate(later)]
-        changes = newest_per_key(reduce(DataFrame.unionByName, numbered), self.key, "_version")
-        return self._merged(snapshot, changes.drop("_version"))
+        changes = self._picked(reduce(DataFrame.unionByName, numbered), among)
+        newest = newest_per_key(changes, self.key, "_version")
+        return self._merged(snapshot, newest.drop("_version"))
 
     def written_in(self, version: int) -> DataFrame:
         """The rows stored under one finished version: its changes, or all rows for a snapshot."""
@@ -104,6 +110,10 @@ class StoredTable:
     def _load(self, version: _Version) -> DataFrame:
         return self.spark.read.load(version.path, "parquet", self.schema)
 
+    def _picked(self, rows: DataFrame, among: DataFrame | None) -> DataFrame:
+        key = list(self.key)
+        return rows if among is None else rows.join(among.select(key).distinct(), key, "semi")
+
     def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         same_key = F.expr(" AND ".join(f"old.{name} <=> new.{name}" for name in self.key))
         return changes.unionByName(stored.alias("old").join(changes.alias("new"), same_key, "anti"))

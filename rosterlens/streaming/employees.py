@@ -62,14 +62,9 @@ def start_attrition_by_department(feed: Feed) -> RunningJob:
 def _apply_versions(
     statuses: StoredTable, totals: StoredTable, batch: DataFrame, number: int
 ) -> None:
-    """Both tables are read as they stood before this batch, so repeating it changes nothing.
-
-    The statuses are cut down to the batch's employees first. For a small batch, Spark does that
-    while scanning them, so the stored table is not shuffled.
-    """
-    arrived = batch.select(*statuses.key).distinct()
-    known = statuses.read(before=number).join(arrived, list(statuses.key), "semi")
-    newer = newer_versions(batch, known.drop("replaced", "batch"), statuses.key, "exported_at")
+    """Both tables are read as they stood before this batch, so repeating it changes nothing."""
+    known = statuses.read(before=number, among=batch).drop("replaced", "batch")
+    newer = newer_versions(batch, known, statuses.key, "exported_at")
     statuses.upsert(newer.withColumn("batch", F.lit(number).cast("bigint")), number)
 
     changed = statuses.written_in(number).where(F.col("batch") == number)

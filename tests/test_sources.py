@@ -90,6 +90,13 @@ def test_upserts_add_up_across_snapshots_and_repeating_one_does_nothing(table, s
     assert len(stored.superseded()) == 3
 
 
+def test_a_lookup_gives_the_current_rows_of_its_keys_once(table, stored):
+    stored.upsert(table(stored.schema, [(1, 1), (2, 1), (3, 1)]), 0)
+    stored.upsert(table(stored.schema, [(2, 2), (4, 2)]), 1)
+    wanted = table("key int", [(1,), (2,), (2,), (9,)])
+    assert sorted(stored.read(among=wanted).collect()) == [(1, 1), (2, 2)]
+
+
 def test_a_write_that_stops_midway_leaves_the_table_as_it_was(table, stored):
     stored.upsert(table(stored.schema, [(1, 1)]), 0)
     rows = table(stored.schema, [(1, 2), (2, 0)]).repartition(2)
