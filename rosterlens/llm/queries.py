@@ -1,22 +1,71 @@
 """Ready-made corpus queries: each applies one operator, with its defaults, to a whole table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlens.llm import quality
+from rosterlens.llm.common.columns import text_of, words
+from rosterlens.llm.common.steps import write_step
 from rosterlens.llm.dedup.documents import near_duplicate_groups
+from rosterlens.llm.dedup.lines import drop_repeated_lines
+from rosterlens.llm.extraction.differencing import extract_main_text
+from rosterlens.llm.licenses.scan import scan_licenses
+from rosterlens.llm.mixing.selection import Recipe, in_turn, plan_mix
+from rosterlens.llm.pii.detection import PiiModel, find_pii
+from rosterlens.llm.pii.examples import starter_examples
+from rosterlens.llm.tokens.encoding import Vocabulary
+from rosterlens.llm.tokens.packing import cut_pieces, place_pieces
 from rosterlens.sources.tables import read_table
 
+TOKENIZER_FILE = "byte_bpe_50k.json"
+RECIPE = Recipe(weights=in_turn(5, 2, 1), budget=1.5, max_epochs=2)
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, and how far they restrict its use."""
+    return scan_licenses(_documents(spark, data_dir))
+
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, and whether it is the one to keep."""
-    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return near_duplicate_groups(_documents(spark, data_dir))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the certain ones."""
+    found = find_pii(_documents(spark, data_dir), PiiModel.fit(starter_examples(spark)))
+    certain = F.filter("pii", lambda span: span.certain)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
+
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")],
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("pii")).alias("spans"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "n_shared_lines")
+
+
+def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that repeat earlier ones, and those lines' numbers."""
+    return drop_repeated_lines(_documents(spark, data_dir).select("doc_id", "text"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's main measurements, failed rules, and verdicts under two policies."""
+    """Each document's main measurements, failure bits, and verdicts under two policies."""
     failures = F.col("failures")
-    return quality.quality_ledger(read_table(spark, data_dir, "documents")).select(
+    return quality.quality_ledger(_documents(spark, data_dir)).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -27,3 +76,30 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         quality.STANDARD.keeps(failures).alias("kept"),
         failures,
     )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document the mix takes, beside its source's size and target."""
+    size, sources = F.size(words(text_of())).cast("long").alias("size"), F.array("source")
+    sizes = write_step(_documents(spark, data_dir).select("doc_id", "source", size)).rows
+    mix = plan_mix(sizes, RECIPE, sources, F.col("size"))
+    assigned = mix.assign(sizes, sources, F.col("size") > 0)
+    taken = (F.col("size") * F.size("taken_for")).alias("taken")
+    return assigned.join(mix.sources, assigned.source.eqNullSafe(mix.sources.source)).select(
+        "doc_id", "size", "source_size", "target", taken, assigned.source
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document goes in the training sequences."""
+    return packing_manifest(_documents(spark, data_dir))
+
+
+def packing_manifest(docs: DataFrame) -> DataFrame:
+    """The placed pieces of these documents, each with a checksum in place of its ids."""
+    pieces = cut_pieces(docs, Vocabulary.load(TOKENIZER_FILE))
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "documents")
