@@ -46,11 +46,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _full(spark: SparkSession, config: Config, arguments: argparse.Namespace) -> None:
     """Clean and enrich an export, write both reports and train the classifier."""
-    export = arguments.input
-    if arguments.synthetic is not None:
-        folder = child(arguments.output or config.output.output_dir, "synthetic_export")
-        export = runs.run_generation(spark, folder, arguments.synthetic, arguments.seed, config)
-    runs.run_full(spark, export, arguments.output, config)
+    runs.run_full(spark, arguments.input, arguments.output, config)
 
 
 def _analyze(spark: SparkSession, config: Config, arguments: argparse.Namespace) -> None:
@@ -63,11 +59,6 @@ def _train(spark: SparkSession, config: Config, arguments: argparse.Namespace) -
     runs.run_training(spark, arguments.input, arguments.output, config)
 
 
-def _generate(spark: SparkSession, config: Config, arguments: argparse.Namespace) -> None:
-    """Write a synthetic export as CSV."""
-    runs.run_generation(spark, arguments.output, arguments.employees, arguments.seed, config)
-
-
 def _validate(spark: SparkSession, config: Config, arguments: argparse.Namespace) -> None:
     """Divide an export into accepted and quarantined rows, and list the problems."""
     intake.run_validation(spark, arguments.input, arguments.output, config)
@@ -113,14 +104,8 @@ def _parser() -> argparse.ArgumentParser:
         return own
 
     export = "the export, as Parquet or headed CSV (default: data.input_path of the settings)"
-    full, generate = command("full", _full), command("generate", _generate)
-    source = full.add_mutually_exclusive_group()
-    source.add_argument("input", nargs="?", help=export)
-    source.add_argument("-n", "--synthetic", type=int, metavar="N", help="invent N employees")
-    generate.add_argument("-n", "--employees", type=int, help="how many employees to invent")
-    for inventing in (full, generate):
-        inventing.add_argument("-s", "--seed", type=int, help="the seed of the invented values")
-    for name, run in (("analyze", _analyze), ("train", _train), ("validate", _validate)):
+    jobs = {"full": _full, "analyze": _analyze, "train": _train, "validate": _validate}
+    for name, run in jobs.items():
         command(name, run).add_argument("input", nargs="?", help=export)
     command("pay-equity", _pay_equity).add_argument("input", help="payroll, as Parquet or CSV")
 

@@ -71,12 +71,9 @@ class ModelSettings:
 
 @dataclass(frozen=True)
 class DataSettings:
-    """The export to read, and the size, seed and place of synthetic data."""
+    """The export to read."""
 
     input_path: str = ""
-    n_employees: int = 10_000
-    seed: int = 42
-    output_path: str = "data/employees"
 
 
 @dataclass(frozen=True)

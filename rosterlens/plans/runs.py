@@ -1,4 +1,4 @@
-"""The jobs that start from a raw employee export: full, analyze and train, and the generator.
+"""The jobs that start from a raw employee export: full, analyze and train.
 
 Each takes its paths as arguments, which override the configuration. Every output is replaced as a
 whole, so a job can simply be run again, also after it was stopped.
@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlens.config import Config, job_config, load_config
+from rosterlens.config import Config, job_config
 from rosterlens.functions.names import verbatim
 from rosterlens.model.assessment import Training, assess
 from rosterlens.operators import preparation
@@ -26,7 +26,6 @@ from rosterlens.operators.features import (
     add_features,
     computable_features,
 )
-from rosterlens.operators.synthetic import as_export, generate_employees
 from rosterlens.plans.reports import Document, analytics_summary, equity_analysis, group_table
 from rosterlens.runtime.filesystem import child
 from rosterlens.runtime.parallel import side_by_side
@@ -151,23 +150,6 @@ def run_training(
         return _train(rows, config)
 
 
-def run_generation(
-    spark: SparkSession,
-    output_path: str | None = None,
-    n_employees: int | None = None,
-    seed: int | None = None,
-    config: Config | str | None = None,
-) -> str:
-    """Write a synthetic export as CSV, for trying the jobs without real data. Returns its path."""
-    changes = {"output_path": output_path, "n_employees": n_employees, "seed": seed}
-    config = load_config(spark, config).override(data=changes)
-    count, path = config.data.n_employees, config.data.output_path
-    staff = generate_employees(spark, count, config.data.seed, config.report_date)
-    write_csv(as_export(staff, config.report_date), path)
-    log.info("Wrote %d synthetic employees to %s", count, path)
-    return path
-
-
 @contextmanager
 def _labelled_rows(
     spark: SparkSession, config: Config, needs: Sequence[str], ignores: Sequence[str] = ()

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlens.operators.cleaning import clean_export, parse_fields
 from rosterlens.operators.repeats import count_copies
-from rosterlens.operators.synthetic import invent_staff
 from rosterlens.operators.validation import allowed_labels
 from rosterlens.plans.intake import create_employee_table, merge_export, screen_export
 from rosterlens.runtime.filesystem import child
@@ -47,8 +46,3 @@ def upsert_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "employees").path
     table = create_employee_table(read_table(spark, data_dir, "employees"), folder)
     return merge_export(table, normalise_names(read_table(spark, data_dir, "employee_export")))
-
-
-def synthetic_employees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The real organisation chart filled with invented people, for use outside production."""
-    return invent_staff(read_table(spark, data_dir, "employees"))

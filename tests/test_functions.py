@@ -111,15 +111,9 @@ def test_exactly_four_fifths_is_not_adverse(check):
     check(significance.below_four_fifths, "bigint", expected)
 
 
-def test_draws_have_their_distributions_and_are_independent(spark):
-    draws = Draws(["id"], seed=3)
-    columns = {
-        "uniform": draws.uniform("a"),
-        "normal": draws.normal("b", 10.0, 2.0),
-        "poisson": draws.poisson("c", 2.5),
-        "choice": draws.choice("d", {0: 3, 1: 1}),
-    }
-    sample = spark.range(40_000).withColumns(columns).drop("id").toPandas()
-    assert list(sample.mean()) == pytest.approx([0.5, 10, 2.5, 0.25], rel=0.03)
-    assert list(sample.var()) == pytest.approx([1 / 12, 4, 2.5, 0.1875], rel=0.04)
-    assert np.abs(sample.corr().to_numpy() - np.eye(4)).max() < 0.02
+def test_draws_are_uniform_and_independent_between_purposes_and_seeds(spark):
+    columns = [Draws(["id"], seed).bits(use) for seed, use in [(3, "a"), (3, "b"), (4, "a")]]
+    sample = spark.range(40_000).select(*columns).toPandas() / 2.0**64
+    assert list(sample.mean()) == pytest.approx([0] * 3, abs=0.01)
+    assert list(sample.var()) == pytest.approx([1 / 12] * 3, rel=0.04)
+    assert np.abs(sample.corr().to_numpy() - np.eye(3)).max() < 0.02

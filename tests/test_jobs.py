@@ -1,13 +1,14 @@
 """The end-to-end jobs, their settings and the command line."""
 
 import json
+import re
 from datetime import date
 from pathlib import Path
 
 import pytest
 
 from rosterlens.cli import main
-from rosterlens.config import Config, load_config
+from rosterlens.config import Config, ModelSettings, load_config
 from rosterlens.model.classifier import AttritionModel, SingleClassError
 from rosterlens.operators.cleaning import parse_fields
 from rosterlens.operators.roc import roc_auc
@@ -36,11 +37,12 @@ def test_the_shipped_configuration_states_the_defaults(spark):
 
 def test_arguments_override_the_file_and_the_file_the_defaults(spark, tmp_path, caplog):
     path = tmp_path / "settings.json"
-    path.write_text('{"report_date": "2024-07-01", "data": {"seed": 7, "n_employees": 5, "x": 1}}')
-    config = load_config(spark, path).override(data={"seed": 0, "n_employees": None})
-    assert (config.data.seed, config.data.n_employees, config.model.cv_folds) == (0, 5, 5)
+    model = {"random_state": 7, "cv_folds": 4, "x": 1}
+    path.write_text(json.dumps({"report_date": "2024-07-01", "model": model}))
+    config = load_config(spark, path).override(model={"random_state": 0, "cv_folds": None})
+    assert config.model == ModelSettings(random_state=0, cv_folds=4)
     assert config.report_date == date(2024, 7, 1)
-    assert "config.data.x" in caplog.text
+    assert "config.model.x" in caplog.text
 
 
 @pytest.mark.parametrize("model", [{"cv_folds": 1}, {"test_size": 1}, {"cv_folds": "5"}, 5])
@@ -120,28 +122,31 @@ def test_exports_can_be_merged_in_any_order_and_twice(spark, odd_dir, tmp_path):
     assert_same_table(merged.toArrow(), run_sql(statement("upsert_employees"), odd_dir))
 
 
-def test_full_command_on_invented_employees(spark, tmp_path):
+def test_full_command_follows_its_settings(spark, data_dir, tmp_path):
     (tmp_path / "settings.yaml").write_text(
         "model: {cv_folds: 3}\nfeature_engineering: {avg_rating: false}\noutput: {output_dir: x}"
     )
     scratch = set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir())
     options = ["-o", str(tmp_path), "-c", str(tmp_path / "settings.yaml")]
-    assert main(["full", "-n", "1500", *options]) == 0
+    assert main(["full", table_path(data_dir, "employee_export"), *options]) == 0
 
+    expected = run_sql(statement("full_run"), data_dir).select(["hire_date", "salary", "is_active"])
     metrics = _document(tmp_path, runs.MODEL_METRICS)
     as_new_input = parse_fields(read_csv(spark, tmp_path / runs.ENRICHED_ROWS, {}))
-    assert as_new_input.dropna(subset=["hire_date", "salary", "is_active"]).count() == 1500
-    assert _document(tmp_path, runs.ANALYTICS_SUMMARY)["overview"]["total_employees"] == 1500
-    assert metrics["roc_auc"] > 0.9 and len(metrics["cross_validation"]["scores"]) == 3
+    assert_same_table(as_new_input.select(expected.column_names).toArrow(), expected)
+    overview = _document(tmp_path, runs.ANALYTICS_SUMMARY)["overview"]
+    assert overview["total_employees"] == len(expected["is_active"].drop_null())
+    assert metrics["roc_auc"] > 0.6 and len(metrics["cross_validation"]["scores"]) == 3
     assert set(runs.EXPORT_FEATURES) - set(metrics["feature_importance"]) == {"avg_rating"}
     assert list(metrics["classification_report"]) == ["0", "1", "macro avg", "weighted avg"]
     assert set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir()) == scratch
 
 
-def test_generated_exports_pass_validation(spark, tmp_path, caplog):
-    assert main(["generate", "-n", "300", "-s", "0", "-o", str(tmp_path / "export")]) == 0
-    assert main(["validate", str(tmp_path / "export"), "-o", str(tmp_path)]) == 0
-    assert "Accepted 300 rows; quarantined 0" in caplog.text
+def test_validate_command_accounts_for_every_distinct_row(spark, odd_dir, tmp_path, caplog):
+    assert main(["validate", table_path(odd_dir, "employee_export"), "-o", str(tmp_path)]) == 0
+    counts = re.search(r"Accepted (\d+) rows; quarantined (\d+)", caplog.text).groups()
+    distinct = read_table(spark, odd_dir, "employee_export").distinct()
+    assert sum(map(int, counts)) == distinct.count()
 
 
 def test_pay_equity_command_reads_other_headers(spark, tmp_path, caplog):

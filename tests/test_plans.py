@@ -13,7 +13,6 @@ LARGEST_COMPILED_METHOD = 8000
 
 MAP_ONLY = (
     "parse_export_fields",
-    "synthetic_employees",
     "salary_bands",
     "build_all_features",
     "equity_scores",

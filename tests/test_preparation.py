@@ -2,22 +2,20 @@
 
 import logging
 
-import pandas as pd
 import pytest
 
 from rosterlens.config import FeatureSettings, RiskWeights
-from rosterlens.operators import preparation, synthetic
+from rosterlens.operators import preparation
 from rosterlens.operators.attrition import attrition_counts
 from rosterlens.operators.cleaning import clean_export
 from rosterlens.operators.encoding import OneHotEncoding
 from rosterlens.operators.fairness import independence_tests
 from rosterlens.operators.features import ATTRITION_FEATURES, add_features
 from rosterlens.operators.imputation import fill_missing
-from rosterlens.queries.intake import synthetic_employees
 from rosterlens.queries.sql import statement
 from rosterlens.sources.schemas import MissingColumnsError
 from rosterlens.sources.tables import read_table
-from tests.support import NAN, assert_same_table, column, frame, keyed, records, run_sql
+from tests.support import NAN, assert_same_table, column, keyed, records, run_sql
 
 
 def test_cleaning_reports_what_it_did_and_skips_what_it_cannot_do(table, caplog):
@@ -111,30 +109,3 @@ def test_an_absent_feature_becomes_an_error_entry(table):
     tests = keyed(independence_tests(attrition_counts(cases), cases.columns), "feature")
     assert list(tests["gender"].values()) == ["gender", 2, 0, 0, 1, False, None]
     assert (tests["level"]["error"], tests["level"]["chi2"]) == ("column not found", None)
-
-
-def test_invented_employees_follow_their_profile(spark):
-    staff = frame(synthetic.generate_employees(spark, 30_000), "employee_id")
-    leavers, profiles = staff[~staff["is_active"]], synthetic.LEVEL_PROFILES
-    shares = {level: profile.share for level, profile in profiles.items()}
-    assert dict(staff["level"].value_counts(normalize=True)) == pytest.approx(shares, abs=0.01)
-    assert len(leavers) / len(staff) == pytest.approx(synthetic.LEAVER_SHARE, abs=0.01)
-
-    level_pay = staff["salary"] / staff["department"].map(synthetic.DEPARTMENT_PAY_FACTORS)
-    for level, pay in level_pay.groupby(staff["level"]):
-        assert pay.between(profiles[level].lowest_pay - 1, profiles[level].highest_pay + 1).all()
-        assert pay.mean() == pytest.approx(profiles[level].mean_pay, rel=0.02)
-
-    last_day = staff["term_date"].fillna(pd.Timestamp("2025-01-01", tz="UTC"))
-    assert staff["term_date"].isna().equals(staff["is_active"])
-    assert staff["last_promotion_date"].between(staff["hire_date"], last_day).all()
-    assert staff["manager_id"].isin(staff.index).all()
-    assert (staff["manager_id"] != staff.index).all()
-
-
-def test_invented_staff_depend_on_the_seed_but_not_on_the_partitioning(spark, odd_dir):
-    chart = read_table(spark, odd_dir, "employees")
-    staff, kept = synthetic_employees(spark, odd_dir), ["employee_id", "level", "manager_id"]
-    assert_same_table(staff.select(kept).toArrow(), chart.select(kept).toArrow())
-    assert_same_table(synthetic.invent_staff(chart.repartition(5)).toArrow(), staff.toArrow())
-    assert column(synthetic.invent_staff(chart, seed=0), "salary") != column(staff, "salary")
