@@ -10,6 +10,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from rosterlens.functions.bands import TENURE_BANDS, tenure_edges
 from rosterlens.runtime.filesystem import existing
 from rosterlens.vocabulary import DEPARTMENTS, GENDERS, LEVELS, REPORT_DATE
 
@@ -71,17 +72,19 @@ class ModelSettings:
 
 @dataclass(frozen=True)
 class DataSettings:
-    """The export to read."""
+    """The input to read, and whether its CSV fields may hold line breaks."""
 
     input_path: str = ""
+    line_breaks: bool = True
 
 
 @dataclass(frozen=True)
 class OutputSettings:
-    """Where the reports go, and whether the enriched rows are written beside them."""
+    """Where the reports go, whether the enriched rows go with them, and what streams keep."""
 
     output_dir: str = "outputs"
     save_csv: bool = True
+    snapshots_kept: int = 3
 
 
 @dataclass(frozen=True)
@@ -92,11 +95,15 @@ class Config:
     departments: tuple[str, ...] = DEPARTMENTS
     levels: tuple[str, ...] = LEVELS
     genders: tuple[str, ...] = GENDERS
+    tenure_bands: tuple[str, ...] = TENURE_BANDS
     data: DataSettings = DataSettings()
     feature_engineering: FeatureSettings = FeatureSettings()
     model: ModelSettings = ModelSettings()
     output: OutputSettings = OutputSettings()
 
+    def __post_init__(self) -> None:
+        tenure_edges(self.tenure_bands)
+
     def override(self, **changes: Any) -> "Config":
         """A copy with changes such as ``model={"cv_folds": 3}``. None changes nothing."""
         return _overridden(self, changes, "config")

@@ -1,15 +1,16 @@
 """Ordered bands of a number. Each band includes its upper edge."""
 
+import re
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rosterlens.functions.numbers import ColumnOrName, as_column, finite
 
-# Years of service, and the edges between the bands.
+# Years of service. The labels state the edges.
 TENURE_BANDS = ("0-1", "1-3", "3-5", "5-10", "10+")
-TENURE_EDGES = (1, 3, 5, 10)
 
 # Fifths of the salary distribution, and the quantiles between them.
 SALARY_BANDS = ("P0-20", "P20-40", "P40-60", "P60-80", "P80-100")
@@ -29,10 +30,31 @@ def band(value: ColumnOrName, edges: Sequence[float], labels: Sequence[str]) ->
     return chosen
 
 
-def tenure_band(years: ColumnOrName) -> Column:
-    """The band of a tenure; null if it is negative or not finite."""
-    years = as_column(years)
-    return F.when(finite(years) >= 0, band(years, TENURE_EDGES, TENURE_BANDS))
+def place_among(ascending: Column, size: int, value: Column) -> Column:
+    """Binary search in ``size`` entries: the index of the last that is at most ``value``, or 0."""
+    steps = [1 << level for level in reversed(range(max(size, 1).bit_length()))]
+    return F.aggregate(
+        F.lit(steps),
+        F.lit(0),
+        lambda at, step: F.when(F.get(ascending, at + step) <= value, at + step).otherwise(at),
+    )
+
+
+def tenure_edges(labels: Sequence[str]) -> list[float]:
+    """The years at which bands such as '0-1', '1-3' and '3+' begin."""
+    edges = [re.split("[-+]", str(label))[0] for label in labels]
+    rebuilt = [*map("-".join, pairwise(edges)), *(f"{last}+" for last in edges[-1:])]
+    if len(edges) > 1 and list(labels) == rebuilt:
+        years = [float(edge) for edge in edges]
+        if all(low < high for low, high in pairwise(years)):
+            return years
+    raise ValueError(f"tenure_bands must follow on like '0-1', '1-3', '3+', not {list(labels)}")
+
+
+def tenure_band(years: ColumnOrName, labels: Sequence[str] = TENURE_BANDS) -> Column:
+    """The band of a tenure; null if it lies below the first band or is not finite."""
+    years, (lowest, *edges) = as_column(years), tenure_edges(labels)
+    return F.when(finite(years) >= lowest, band(years, edges, labels))
 
 
 def pay_status(equity_score: ColumnOrName) -> Column:

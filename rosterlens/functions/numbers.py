@@ -74,12 +74,3 @@ def leading_bits(name: str, bits: int) -> Column:
     value = f"least(greatest(double({quoted(name)}), -1e290), 1e290)"
     stretched = f"{value} * {2 ** (53 - bits) + 1}D"
     return F.expr(f"{stretched} - ({stretched} - {value})")
-
-
-def bounded_mean(value: ColumnOrName) -> Column:
-    """The mean of a group, kept between its lowest and highest value.
-
-    Summing equal values can miss their mean in the last digit, which would put everyone in the
-    group below (or above) the average, depending on the order of the rows.
-    """
-    return clip(F.avg(value), F.min(value), F.max(value))

@@ -11,16 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlens.config import ModelSettings
-from rosterlens.functions.draws import Draws, fingerprint
+from rosterlens.functions.draws import fingerprint
 from rosterlens.functions.numbers import ColumnOrName
 from rosterlens.model.classifier import AttritionModel, SingleClassError, fit_models
 from rosterlens.model.inputs import KNOWN_FEATURES, is_usable, select_features
-from rosterlens.model.sampling import fold_number, held_out, stratified_split
+from rosterlens.model.sampling import fold_number, stratified_split, with_test_rows_and_folds
 from rosterlens.operators.evaluation import binary_metrics, cell_counts, classification_report
 from rosterlens.operators.roc import ranking_auc
 from rosterlens.runtime.parallel import side_by_side
 from rosterlens.runtime.scratch import scratch_scope, stage
-from rosterlens.runtime.summaries import listed, local_table, pin
+from rosterlens.runtime.summaries import compact, local_table, pin
 
 log = logging.getLogger(__name__)
 
@@ -110,7 +110,7 @@ def cross_validate(
     """Score each stratified fold of the usable rows by a model fitted on the other folds.
 
     Each model takes its scaling and class weights from its own training rows. All are fitted in the
-    same scans, and one more scores and ranks all folds.
+    same scans, and all folds are scored and ranked together.
     """
     features = select_features(cases, candidates)
     usable = cases.where(is_usable(features))
@@ -118,7 +118,8 @@ def cross_validate(
     models = fit_models(folded, features, _all_but_one_fold(folds))
     if not any(models):
         raise SingleClassError
-    return _score_folds(folded, models)
+    _, *scored = _rank_unseen(folded, models)
+    return CrossValidation(scored)
 
 
 def assess(
@@ -134,23 +135,26 @@ def assess(
     spark, features = cases.sparkSession, select_features(cases, candidates)
     identity = fingerprint(key).alias("case_id")
     with scratch_scope():
-        usable = stage(cases.select(identity, "attrition", *features)).rows
-        parts = _with_test_rows_and_folds(usable.where(is_usable(features)), settings)
+        selected = cases.select(identity, "attrition", *features)
+        usable = stage(_evaluated_once(selected).where(is_usable(features))).rows
+        parts = with_test_rows_and_folds(usable, settings, ["case_id"])
         training_sets = [~F.col("is_test"), *_all_but_one_fold(settings.cv_folds)]
         model, *fold_models = fit_models(parts, features, training_sets)
         if model is None:
             raise SingleClassError
-        on_test_rows, validation = side_by_side(
+        decisions, (test, *folds) = side_by_side(
             spark,
             [
-                partial(_test, model, parts.where("is_test")),
-                partial(_score_folds, parts, fold_models),
+                partial(_decisions, model, parts.where("is_test")),
+                partial(_rank_unseen, parts, fold_models, model),
             ],
         )
+    validation = CrossValidation(folds)
     metrics = {
         "rows_used": sum(fold.rows for fold in validation.folds),
         "leavers": sum(fold.leavers for fold in validation.folds),
-        **on_test_rows,
+        "roc_auc": _rounded(test.roc_auc),
+        **decisions,
         "cross_validation": validation.summary(),
         "feature_importance": model.importances(),
     }
@@ -158,49 +162,50 @@ def assess(
     return Training(model, metrics)
 
 
-def _with_test_rows_and_folds(cases: DataFrame, settings: ModelSettings) -> DataFrame:
-    key, seed = ["case_id"], settings.random_state
-    is_test, fold = side_by_side(
-        cases.sparkSession,
-        [
-            partial(held_out, cases, settings.test_size, seed, key),
-            partial(fold_number, cases, settings.cv_folds, Draws(key, seed).bits("fold")),
-        ],
-    )
-    return cases.withColumns({"is_test": is_test, "fold": fold})
+def _evaluated_once(rows: DataFrame) -> DataFrame:
+    """Keep the optimizer from copying the formula of every column into a filter that follows."""
+    return rows.select(F.inline(F.array(F.struct("*"))))
 
 
 def _all_but_one_fold(folds: int) -> list[Column]:
     return [F.col("fold") != number for number in range(1, folds + 1)]
 
 
-def _score_folds(folded: DataFrame, models: Sequence[AttritionModel | None]) -> CrossValidation:
-    """Rank each fold by its own model. A fold without one is counted, but gets no score."""
+def _rank_unseen(
+    parts: DataFrame,
+    fold_models: Sequence[AttritionModel | None],
+    test_model: AttritionModel | None = None,
+) -> list[Fold]:
+    """The result of the test rows and then of each fold, ranked by the model that has not seen them.
+
+    A fold without a model is counted, but gets no score.
+    """
     score = F.lit(0.0)
-    for number, model in enumerate(models, start=1):
+    for number, model in enumerate(fold_models, start=1):
         if model:
             score = F.when(F.col("fold") == number, model.log_odds()).otherwise(score)
-    folds = [Fold(0, 0, None)] * len(models)
-    for row in listed(ranking_auc(folded, score, ["fold"]), "folds"):
-        area = row.roc_auc if models[row.fold - 1] else None
-        folds[row.fold - 1] = Fold(row.leavers + row.stayers, row.leavers, area)
-    return CrossValidation(folds)
-
-
-def _test(model: AttritionModel, unseen: DataFrame) -> dict[str, Any]:
-    def decisions() -> list[Any]:
-        counts = pin(model.score(unseen).agg(*cell_counts()))
-        report = classification_report(counts, []).drop("accuracy")
-        return [counts.first(), binary_metrics(counts, []).drop("cases").first(), report.collect()]
-
-    area = ranking_auc(unseen, model.log_odds(), ["is_test"])
-    ranking, (cells, ratios, entries) = side_by_side(unseen.sparkSession, [area.first, decisions])
-    report = {entry.pop("entry"): entry for entry in (row.asDict() for row in sorted(entries))}
+    entries = [F.struct(F.col("fold").alias("part"), score.alias("score"))]
+    if test_model:
+        as_test_row = F.struct(F.lit(0).alias("part"), test_model.log_odds().alias("score"))
+        entries.append(F.when(F.col("is_test"), as_test_row))
+    scored = parts.select("attrition", F.inline(F.array(*entries))).where("part IS NOT NULL")
+
+    models = [test_model, *fold_models]
+    results = [Fold(0, 0, None)] * len(models)
+    for row in ranking_auc(scored, F.col("score"), ["part"]).collect():
+        area = row.roc_auc if models[row.part] else None
+        results[row.part] = Fold(row.leavers + row.stayers, row.leavers, area)
+    return results
+
+
+def _decisions(model: AttritionModel, unseen: DataFrame) -> dict[str, Any]:
+    counts = pin(model.score(unseen).agg(*cell_counts()))
+    cells, report = counts.first(), classification_report(compact(counts), []).drop("accuracy")
+    entries = [row.asDict() for row in sorted(report.collect())]
     return {
-        **ratios.asDict(),
-        "roc_auc": _rounded(ranking.roc_auc if ranking else None),
+        **binary_metrics(counts, []).drop("cases").first().asDict(),
         "confusion_matrix": [[cells.tn, cells.fp], [cells.fn, cells.tp]],
-        "classification_report": report,
+        "classification_report": {entry.pop("entry"): entry for entry in entries},
     }
 
 

@@ -12,7 +12,7 @@ from rosterlens.model.inputs import KNOWN_FEATURES, has_features, is_usable, sel
 from rosterlens.model.sampling import balancing_weights
 from rosterlens.model.scaling import Scaling
 from rosterlens.operators.evaluation import prediction
-from rosterlens.runtime.summaries import listed, local_table
+from rosterlens.runtime.summaries import local_table
 from rosterlens.solvers import logistic
 from rosterlens.sources.documents import read_document, write_document
 
@@ -98,8 +98,7 @@ def fit_models(
         *[verbatim(name).cast("double") for name in features],
         *[condition.alias(mark) for mark, condition in marks.items()],
     )
-    parts = examples.groupBy("label", *marks).agg(*Scaling.moments(features))
-    parts = listed(parts, "parts of the training sets")
+    parts = examples.groupBy("label", *marks).agg(*Scaling.moments(features)).collect()
 
     scalings, problems = {}, {}
     for mark in marks:

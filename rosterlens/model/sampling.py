@@ -5,15 +5,23 @@ values at which a class has to be cut instead, and then label every row where it
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlens.config import ModelSettings
 from rosterlens.functions.draws import Draws
 from rosterlens.functions.numbers import ColumnOrName, as_column, flag, total
 from rosterlens.operators.attrition import LABELLED
 from rosterlens.operators.ranks import values_at_ranks
-from rosterlens.runtime.summaries import listed
+
+
+class _Division(NamedTuple):
+    """A way to cut a class: along ``order``, a new part begins at each of the ranks ``starts``."""
+
+    order: Column
+    starts: Sequence[str]
 
 
 def stratified_split(
@@ -30,24 +38,30 @@ def held_out(cases: DataFrame, test_size: float, seed: int, key: Sequence[str])
     The share is met to the nearest row. Membership is pseudo-random and depends only on the seed
     and on the rows' keys, which must be unique.
     """
-    if not 0 < test_size < 1:
-        raise ValueError(f"test_size must lie between 0 and 1, not {test_size}")
-    order = Draws(key, seed).bits("split")
-    return _part_of_class(cases, order, [f"rint(count * {test_size}D)"]) == 1
+    (part,) = _parts_of_classes(cases, [_split(test_size, seed, key)])
+    return part == 1
 
 
 def fold_number(cases: DataFrame, folds: int, order: ColumnOrName = "employee_id") -> Column:
     """A labelled row's fold, from 1: each class is cut into equal runs along a unique number."""
-    if folds < 2:
-        raise ValueError(f"There must be at least 2 folds, not {folds}")
-    starts = [f"(count * {fold} + {folds - 1}) div {folds}" for fold in range(1, folds)]
-    return _part_of_class(cases, as_column(order), starts)
+    (fold,) = _parts_of_classes(cases, [_folds(folds, as_column(order))])
+    return fold
+
+
+def with_test_rows_and_folds(
+    cases: DataFrame, settings: ModelSettings, key: Sequence[str]
+) -> DataFrame:
+    """Add ``is_test`` and an independent, pseudo-random ``fold``, both from the same scans."""
+    seed = settings.random_state
+    folds = _folds(settings.cv_folds, Draws(key, seed).bits("fold"))
+    part, fold = _parts_of_classes(cases, [_split(settings.test_size, seed, key), folds])
+    return cases.withColumns({"is_test": part == 1, "fold": fold})
 
 
 def add_class_weights(cases: DataFrame) -> DataFrame:
     """Add a ``weight`` to the labelled rows under which every class has the same total."""
     labelled = cases.where(LABELLED)
-    weights = balancing_weights(dict(listed(labelled.groupBy("attrition").count(), "classes")))
+    weights = balancing_weights(dict(labelled.groupBy("attrition").count().collect()))
     weight = F.when(F.col("attrition") == 1, weights.get(1)).otherwise(weights.get(0))
     return labelled.withColumn("weight", weight.cast("double"))
 
@@ -58,12 +72,31 @@ def balancing_weights(class_sizes: Mapping[int, int]) -> dict[int, float]:
     return {label: rows / (len(class_sizes) * size) for label, size in class_sizes.items()}
 
 
-def _part_of_class(cases: DataFrame, order: Column, starts: Sequence[str]) -> Column:
-    """Number the parts of each class from 1; a new part begins at each of the ranks ``starts``."""
-    ranks = {f"start_{index}": rank for index, rank in enumerate(starts)}
-    cut_points = values_at_ranks(cases.where(LABELLED), order, ["attrition"], ranks)
-    part = F.lit(1)
-    for label, *cuts in listed(cut_points, "classes"):
-        passed = total(flag(order >= cut) for cut in cuts)
-        part = F.when(F.col("attrition") == label, passed + 1).otherwise(part)
-    return part
+def _split(test_size: float, seed: int, key: Sequence[str]) -> _Division:
+    if not 0 < test_size < 1:
+        raise ValueError(f"test_size must lie between 0 and 1, not {test_size}")
+    return _Division(Draws(key, seed).bits("split"), [f"rint(count * {test_size}D)"])
+
+
+def _folds(folds: int, order: Column) -> _Division:
+    if folds < 2:
+        raise ValueError(f"There must be at least 2 folds, not {folds}")
+    return _Division(order, [f"(count * {n} + {folds - 1}) div {folds}" for n in range(1, folds)])
+
+
+def _parts_of_classes(cases: DataFrame, divisions: Sequence[_Division]) -> list[Column]:
+    """For each division, the number from 1 of the part of its class that a row is in."""
+    orders = F.posexplode(F.array(*[division.order for division in divisions]))
+    rows = cases.where(LABELLED).select("attrition", orders.alias("division", "order"))
+    ranks = {
+        f"start_{number}_{index}": f"IF(division = {number}, {rank}, NULL)"
+        for number, division in enumerate(divisions)
+        for index, rank in enumerate(division.starts)
+    }
+    parts = [F.lit(1)] * len(divisions)
+    for cuts in values_at_ranks(rows, F.col("order"), ["division", "attrition"], ranks).collect():
+        number, (order, starts) = cuts.division, divisions[cuts.division]
+        passed = total(flag(order >= cuts[f"start_{number}_{at}"]) for at in range(len(starts)))
+        is_own = F.col("attrition") == cuts.attrition
+        parts[number] = F.when(is_own, passed + 1).otherwise(parts[number])
+    return parts

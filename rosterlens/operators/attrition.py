@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.bands import TENURE_BANDS
 from rosterlens.functions.names import verbatim
-from rosterlens.runtime.summaries import local_table
-from rosterlens.sources.schemas import present
+from rosterlens.runtime.summaries import local_table, numbered, pin
 
 DIMENSIONS = ("department", "level", "gender", "tenure_band")
 
@@ -18,14 +17,23 @@ LABELLED = "attrition IN (0, 1)"
 COUNTS_SCHEMA = "dimension string, group_value string, headcount bigint, attritions bigint"
 
 
-def outcome_counts() -> list[Column]:
-    """The aggregates ``headcount``, of rows with a known outcome, and ``attritions``."""
+def outcome_counts(outcome: str = "attrition") -> list[Column]:
+    """The aggregates ``headcount``, of rows with a known outcome, and ``attritions``.
+
+    The outcome may be any column of 0 and 1, or of booleans, such as one that marks promotions.
+    """
+    label = verbatim(outcome).try_cast("double")
     return [
-        F.expr(f"count_if({LABELLED}) AS headcount"),
-        F.expr("count_if(attrition = 1) AS attritions"),
+        F.count_if(label.isin(0, 1)).alias("headcount"),
+        F.count_if(label == 1).alias("attritions"),
     ]
 
 
+def summed_counts() -> list[Column]:
+    """The aggregates that add up ``outcome_counts`` of finer groups."""
+    return [F.sum(name).alias(name) for name in ("headcount", "attritions")]
+
+
 def with_attrition_rate(counts: DataFrame) -> DataFrame:
     """Add ``attrition_rate`` to outcome counts, to 4 decimals; null for a headcount of 0."""
     return counts.withColumn("attrition_rate", F.bround(F.try_divide("attritions", "headcount"), 4))
@@ -55,26 +63,26 @@ def by_dimension(rows: DataFrame, dimensions: Sequence[str], *aggregates: Column
     )
 
 
-def attrition_counts(cases: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
+def attrition_counts(
+    cases: DataFrame, dimensions: Sequence[str] = DIMENSIONS, outcome: str = "attrition"
+) -> DataFrame:
     """The outcome counts of every group: the small table that breakdowns and tests start from."""
-    counts = by_dimension(cases, dimensions, *outcome_counts())
-    if "tenure_band" not in present(cases, dimensions):
-        return counts
-    empty_bands = [("tenure_band", label, 0, 0) for label in TENURE_BANDS]
-    return (
-        counts.unionByName(local_table(cases.sparkSession, empty_bands, COUNTS_SCHEMA))
-        .repartition("dimension")
-        .groupBy("dimension", "group_value")
-        .agg(F.sum("headcount").alias("headcount"), F.sum("attritions").alias("attritions"))
-    )
+    return by_dimension(cases, dimensions, *outcome_counts(outcome))
+
 
+def ranked_rates(counts: DataFrame, tenure_bands: Sequence[str] = TENURE_BANDS) -> DataFrame:
+    """Add the rate to ``attrition_counts``, and its rank within the dimension, highest first.
 
-def ranked_rates(counts: DataFrame) -> DataFrame:
-    """Add the rate to ``attrition_counts``, and its rank within the dimension, highest first."""
-    highest_first = Window.partitionBy("dimension").orderBy(
-        F.try_divide("attritions", "headcount").desc_nulls_last(), "group_value"
+    Tenure bands that hold nobody are listed too, and come last.
+    """
+    empty_bands = [("tenure_band", label, 0, 0) for label in tenure_bands]
+    complete = (
+        counts.unionByName(local_table(counts.sparkSession, empty_bands, COUNTS_SCHEMA))
+        .groupBy("dimension", "group_value")
+        .agg(*summed_counts())
     )
-    return with_attrition_rate(counts).withColumn("rate_rank", F.row_number().over(highest_first))
+    order = [F.try_divide("attritions", "headcount").desc_nulls_last(), F.col("group_value")]
+    return numbered(pin(with_attrition_rate(complete)), "dimension", order, "rate_rank")
 
 
 def attrition_cube(cases: DataFrame, dimensions: Sequence[str]) -> DataFrame:
@@ -85,11 +93,7 @@ def attrition_cube(cases: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """
     cells = cases.where(LABELLED).groupBy(*dimensions).agg(*outcome_counts())
     subset = F.array(*[F.when(F.grouping(name) == 0, name) for name in dimensions])
-    cube = cells.cube(*dimensions).agg(
-        F.array_compact(subset).alias("subset"),
-        F.sum("headcount").alias("headcount"),
-        F.sum("attritions").alias("attritions"),
-    )
+    cube = cells.cube(*dimensions).agg(F.array_compact(subset).alias("subset"), *summed_counts())
     complete = cube.where(F.size("subset") == F.size(F.array_compact(F.array(*dimensions))))
     grouped_by = F.expr("IF(size(subset) = 0, 'all', array_join(subset, ',')) AS grouped_by")
     return with_attrition_rate(complete.select(grouped_by, *dimensions, "headcount", "attritions"))

@@ -7,17 +7,20 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlens.functions.numbers import ColumnOrName, bounded_mean, finite
-from rosterlens.operators.quantiles import group_medians
+from rosterlens.functions.numbers import clip, finite
+from rosterlens.operators.quantiles import Figures, Measure, describe, describe_together
 from rosterlens.runtime.filesystem import child
 from rosterlens.runtime.joins import attach
 from rosterlens.runtime.parallel import side_by_side
-from rosterlens.runtime.summaries import pin
+from rosterlens.runtime.summaries import compact, pin
 from rosterlens.sources.tables import write_table
 
 # The figures of a baseline table carry this prefix; its other columns are its keys.
 FIGURE_PREFIX = "baseline_"
 
+# The kinds of baseline that are means, and their figures.
+_MEAN_KINDS = {"department": ("salary", "satisfaction"), "level": ("salary",)}
+
 
 @dataclass(frozen=True)
 class ProfileColumns:
@@ -68,11 +71,19 @@ class Baselines:
         kinds: Collection[str],
         columns: ProfileColumns = ProfileColumns(),
         exact: bool = True,
+        figures: Figures | None = None,
     ) -> "Baselines":
-        """Take the given kinds from ``rows``; with ``exact`` off, medians are estimated."""
-        kinds = sorted(kinds)
-        jobs = [partial(_measure, kind, rows, columns, exact) for kind in kinds]
-        return cls(dict(zip(kinds, side_by_side(rows.sparkSession, jobs), strict=True)))
+        """Take the given kinds from ``rows``; with ``exact`` off, medians are estimated.
+
+        All means come from one scan, and all medians from one search. A caller that has measured
+        the ``median_measures`` along with others passes the ``figures``.
+        """
+        jobs = [
+            partial(_means, rows, [kind for kind in _MEAN_KINDS if kind in kinds], columns),
+            partial(_medians, rows, median_measures(kinds, columns), exact, figures),
+        ]
+        means, medians = side_by_side(rows.sparkSession, jobs)
+        return cls(means | medians).only(kinds)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, kinds: Collection[str]) -> "Baselines":
@@ -95,29 +106,54 @@ class Baselines:
         return rows.withColumns(dict(formulas)).drop(*figures)
 
 
-def _measure(kind: str, rows: DataFrame, columns: ProfileColumns, exact: bool) -> DataFrame:
-    keys = columns.keys_of(kind)
+def median_measures(kinds: Collection[str], columns: ProfileColumns) -> dict[str, Measure]:
+    """What those of the kinds that are medians are taken of."""
+    sources = {
+        "peers": columns.salary,
+        "promotion": columns.months_since_promotion,
+        "workload": columns.workload(),
+    }
+    if unknown := set(kinds) - {*sources, *_MEAN_KINDS}:
+        raise ValueError(f"Unknown kinds of baseline: {', '.join(sorted(unknown))}")
+    return {kind: Measure(sources[kind], columns.keys_of(kind)) for kind in sources if kind in kinds}
 
-    def means(**sources: str) -> DataFrame:
-        figures = [
-            bounded_mean(finite(source)).alias(f"{FIGURE_PREFIX}{kind}_{figure}")
-            for figure, source in sources.items()
-            if source in rows.columns
-        ]
-        return pin(rows.dropna(subset=keys).groupBy(*keys).agg(*figures))
-
-    def median(source: ColumnOrName) -> DataFrame:
-        return group_medians(rows, source, keys, f"{FIGURE_PREFIX}{kind}_median", exact)
-
-    match kind:
-        case "department":
-            return means(salary=columns.salary, satisfaction=columns.satisfaction)
-        case "level":
-            return means(salary=columns.salary)
-        case "peers":
-            return median(columns.salary)
-        case "promotion":
-            return median(columns.months_since_promotion)
-        case "workload":
-            return median(columns.workload())
-    raise ValueError(f"Unknown kind of baseline: {kind}")
+
+def _medians(
+    rows: DataFrame, measures: Mapping[str, Measure], exact: bool, figures: Figures | None
+) -> dict[str, DataFrame]:
+    if not exact:
+        figures = {kind: describe(rows, m.value, m.by, exact=False) for kind, m in measures.items()}
+    figures = figures or describe_together(rows, measures)
+    return {
+        kind: pin(figures[kind].selectExpr(*measure.by, f"median AS {FIGURE_PREFIX}{kind}_median"))
+        for kind, measure in measures.items()
+    }
+
+
+def _means(rows: DataFrame, kinds: Collection[str], columns: ProfileColumns) -> dict[str, DataFrame]:
+    """A mean is kept between its group's lowest and highest value.
+
+    Summing equal values can miss their mean in the last digit, which would put everyone in the
+    group below (or above) the average, depending on the order of the rows.
+    """
+    if not kinds:
+        return {}
+    sources = {"salary": columns.salary, "satisfaction": columns.satisfaction}
+    wanted = {kind: [it for it in _MEAN_KINDS[kind] if sources[it] in rows.columns] for kind in kinds}
+    sums = [
+        F.call_function(part, finite(sources[figure])).alias(f"{figure}_{part}")
+        for figure in sorted(set().union(*wanted.values()))
+        for part in ("sum", "count", "min", "max")
+    ]
+    cells = pin(rows.groupBy([key for kind in kinds for key in columns.keys_of(kind)]).agg(*sums))
+
+    def mean(kind: str, figure: str) -> Column:
+        quotient = F.try_divide(F.sum(f"{figure}_sum"), F.sum(f"{figure}_count"))
+        bounded = clip(quotient, F.min(f"{figure}_min"), F.max(f"{figure}_max"))
+        return bounded.alias(f"{FIGURE_PREFIX}{kind}_{figure}")
+
+    def table(kind: str) -> DataFrame:
+        groups = compact(cells).dropna(subset=columns.keys_of(kind)).groupBy(columns.keys_of(kind))
+        return pin(groups.agg(*[mean(kind, figure) for figure in wanted[kind]]))
+
+    return {kind: table(kind) for kind in kinds}

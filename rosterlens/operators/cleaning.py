@@ -13,7 +13,7 @@ from rosterlens.functions.draws import fingerprint
 from rosterlens.functions.names import verbatim
 from rosterlens.functions.numbers import finite
 from rosterlens.functions.parsing import PARSERS, empty_as_null
-from rosterlens.operators.imputation import fill_missing
+from rosterlens.operators.imputation import fill_missing, fillable_gaps, measure_medians
 from rosterlens.operators.repeats import count_copies
 from rosterlens.runtime.scratch import stage
 from rosterlens.sources.schemas import EMPLOYEE_EXPORT, EMPLOYEES, Schema, can_run, normalise_names
@@ -67,9 +67,9 @@ def clean_export(
     fills = {
         name: by for name, by in MEDIAN_FILLS.items() if can_run(f"filling {name}", rows, name, *by)
     }
-    rows = fill_missing(rows, medians=fills)
-    salaries_filled = rows.where("salary_filled").count() if "salary" in fills else 0
-    rows = rows.drop(*[f"{name}_filled" for name in fills])
+    medians = measure_medians(rows, fills)
+    salaries_filled = fillable_gaps(medians["salary"]) if "salary" in fills else 0
+    rows = fill_missing(rows, fills, measured=medians).drop(*[f"{name}_filled" for name in fills])
 
     if "tenure_years" not in rows.columns and can_run("tenure_years", rows, "hire_date"):
         days = elapsed_days("hire_date", midnight(report_date))

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.significance import SIGNIFICANCE_LEVEL, chi_square_tail
+from rosterlens.runtime.summaries import compact, pin
 from rosterlens.sources.schemas import normal_names
 
 
@@ -24,40 +25,43 @@ def crosstab(rows: DataFrame, down: str, across: str, values: Sequence[str]) ->
     return usable.groupBy(down).agg(*listed, other, F.count("*").alias("total"))
 
 
-def with_independence_test(cells: DataFrame, table: str, down: str, across: str) -> DataFrame:
-    """Add Pearson's test to the cells of contingency tables, told apart by the column ``table``.
+def with_independence_test(counts: DataFrame, down: str, across: str) -> DataFrame:
+    """Every cell of a two-way table, empty ones included, with Pearson's test of the table.
 
-    ``cells`` holds the count ``observed`` for each pair of ``down`` and ``across``, zeros included.
-    Each cell gets ``expected``, and its table's ``rows_used``, ``chi2``, ``degrees_of_freedom``,
-    ``p_value`` and ``significant``. Values that were never observed do not count. A table with one
-    degree of freedom takes Yates' correction; one with none has a null ``chi2`` and ``p_value``.
+    ``counts`` holds ``observed`` for the pairs of ``down`` and ``across`` that occur. Each cell gets
+    ``expected``, and the table's ``chi2``, ``degrees_of_freedom``, ``p_value`` and ``significant``.
+    One degree of freedom takes Yates' correction; none gives a null ``chi2`` and ``p_value``.
     """
-    whole = Window.partitionBy(table)
-    observed, expected = F.col("observed"), F.col("expected")
-    down_total = F.sum(observed).over(Window.partitionBy(table, down))
-    across_total = F.sum(observed).over(Window.partitionBy(table, across))
-    # One shuffle by table serves all the windows below.
-    margins = cells.repartition(table).withColumns(
-        {"_down": down_total, "_across": across_total, "rows_used": F.sum(observed).over(whole)}
-    )
-
-    # A cell's shares of its margin add up to 1 for each observed value, which counts those values.
-    downs, acrosses = (
-        F.rint(F.sum(F.try_divide(observed, margin)).over(whole)) for margin in ("_down", "_across")
-    )
-    shaped = margins.withColumns(
-        {
-            "expected": F.expr("try_divide(double(_down) * _across, rows_used)"),
-            "degrees_of_freedom": F.zeroifnull((downs - 1) * (acrosses - 1)).cast("int"),
-        }
-    )
+    seen = pin(counts)
+    cells, observed, expected = _all_cells(seen, down, across), F.col("observed"), F.col("expected")
+    degrees = (F.count_distinct(down) - 1) * (F.count_distinct(across) - 1)
+    shape = compact(seen).agg(F.sum(observed).alias("total"), degrees.alias("degrees")).first()
+    cells = cells.withColumn("expected", F.col("margins") / F.lit(shape.total)).drop("margins")
 
-    correction = F.expr("IF(degrees_of_freedom = 1, 0.5D, 0)")
+    correction = 0.5 if shape.degrees == 1 else 0.0
     deviation = F.greatest(F.abs(observed - expected) - correction, F.lit(0.0))
-    statistic = F.sum(F.try_divide(deviation * deviation, expected)).over(whole)
+    chi2 = cells.agg(F.sum(deviation * deviation / expected)).first()[0] if shape.degrees else None
     return (
-        shaped.withColumn("chi2", F.when(F.col("degrees_of_freedom") > 0, statistic))
+        cells.withColumn("chi2", F.lit(chi2).cast("double"))
+        .withColumn("degrees_of_freedom", F.lit(shape.degrees).cast("int"))
         .withColumn("p_value", chi_square_tail("chi2", "degrees_of_freedom"))
         .withColumn("significant", F.expr(f"(p_value < {SIGNIFICANCE_LEVEL}) IS TRUE"))
-        .drop("_down", "_across")
+    )
+
+
+def _all_cells(seen: DataFrame, down: str, across: str) -> DataFrame:
+    """The full grid, with the product of each cell's ``margins``. Its rows are dealt into strips."""
+    strips = 1 if seen.isLocal() else int(seen.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    downs, acrosses = (
+        compact(seen).groupBy(side).agg(F.sum("observed").cast("double").alias(f"_{side}_total"))
+        for side in (down, across)
+    )
+    grid = downs.withColumn("_strip", F.pmod(F.hash(down), F.lit(strips))).join(
+        acrosses.withColumn("_strip", F.explode(F.sequence(F.lit(0), F.lit(strips - 1)))), "_strip"
+    )
+    return grid.join(F.broadcast(seen) if seen.isLocal() else seen, [down, across], "left").select(
+        down,
+        across,
+        F.zeroifnull("observed").alias("observed"),
+        (F.col(f"_{down}_total") * F.col(f"_{across}_total")).alias("margins"),
     )

@@ -1,12 +1,11 @@
 """Headline figures and the distributions of pay and performance."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.numbers import finite
-from rosterlens.operators.attrition import LABELLED
-from rosterlens.operators.quantiles import describe
-from rosterlens.runtime.parallel import side_by_side
+from rosterlens.operators.attrition import outcome_counts
+from rosterlens.operators.quantiles import Figures, Measure, describe_together
 
 # The buckets of the rating distribution, as conditions on a rating.
 RATING_BUCKETS = {
@@ -16,32 +15,64 @@ RATING_BUCKETS = {
     "from_4": "value >= 4",
 }
 
+# The means of the overview: the column that each is taken of, and its decimals.
+_MEANS = {
+    "avg_satisfaction": ("employee_satisfaction", 2),
+    "avg_tenure": ("years_at_company", 2),
+    "avg_salary": ("salary", 0),
+}
+
 
 def overview(cases: DataFrame) -> DataFrame:
     """One row: employees, attrition rate, and mean satisfaction, tenure and salary."""
-    return cases.agg(
-        F.count("*").alias("total_employees"),
-        F.expr(f"bround(avg(attrition) FILTER (WHERE {LABELLED}), 4) AS overall_attrition_rate"),
-        F.bround(F.avg(finite("employee_satisfaction")), 2).alias("avg_satisfaction"),
-        F.bround(F.avg(finite("years_at_company")), 2).alias("avg_tenure"),
-        F.bround(F.avg(finite("salary"))).alias("avg_salary"),
-    )
+    return overview_from_sums(cases.agg(*overview_sums()))
+
 
+def overview_sums() -> list[Column]:
+    """The aggregates behind the overview. They add up, so they may be taken per group."""
+    sums = [
+        aggregate(finite(column)).alias(f"{column}_{part}")
+        for column, _ in _MEANS.values()
+        for part, aggregate in (("sum", F.sum), ("count", F.count))
+    ]
+    return [F.count("*").alias("employees"), *outcome_counts(), *sums]
 
-def salary_statistics(cases: DataFrame) -> DataFrame:
-    """Salaries overall and per department; a department's mean, median and deviation are whole."""
-    overall, departments = side_by_side(
-        cases.sparkSession,
-        [lambda: describe(cases, "salary"), lambda: describe(cases, "salary", ["department"])],
+
+def overview_from_sums(sums: DataFrame) -> DataFrame:
+    def quotient(numerator: str, denominator: str, decimals: int) -> Column:
+        return F.bround(F.try_divide(F.sum(numerator), F.sum(denominator)), decimals)
+
+    return sums.agg(
+        F.zeroifnull(F.sum("employees")).alias("total_employees"),
+        quotient("attritions", "headcount", 4).alias("overall_attrition_rate"),
+        *[
+            quotient(f"{column}_sum", f"{column}_count", decimals).alias(name)
+            for name, (column, decimals) in _MEANS.items()
+        ],
     )
+
+
+def salary_measures(where: str = "true") -> dict[str, Measure]:
+    return {
+        "salaries": Measure("salary", where=where),
+        "department_salaries": Measure("salary", ["department"], where=where),
+    }
+
+
+def salary_statistics(cases: DataFrame, figures: Figures | None = None) -> DataFrame:
+    """Salaries overall and per department; a department's mean, median and deviation are whole.
+
+    A caller that has measured the ``salary_measures`` along with others passes the ``figures``.
+    """
+    figures = figures or describe_together(cases, salary_measures())
     central, extremes = ("mean", "median", "std"), ("min", "max")
-    overall = overall.selectExpr(
+    overall = figures["salaries"].selectExpr(
         "'overall' AS scope",
         "'all' AS department",
         "count AS salary_count",
         *[f"{name} AS {name}_salary" for name in (*central, *extremes)],
     )
-    departments = departments.selectExpr(
+    departments = figures["department_salaries"].selectExpr(
         "'department' AS scope",
         "department",
         "count AS salary_count",
@@ -51,8 +82,18 @@ def salary_statistics(cases: DataFrame) -> DataFrame:
     return overall.unionByName(departments)
 
 
-def rating_distribution(cases: DataFrame, rating: str = "last_performance_rating") -> DataFrame:
-    """One row: the mean, median and sample deviation of a rating, and the counts of its buckets."""
-    return describe(cases, rating, buckets=RATING_BUCKETS).selectExpr(
+def rating_measures(
+    rating: str = "last_performance_rating", where: str = "true"
+) -> dict[str, Measure]:
+    return {"ratings": Measure(rating, buckets=RATING_BUCKETS, where=where)}
+
+
+def rating_distribution(cases: DataFrame, figures: Figures | None = None) -> DataFrame:
+    """One row: the latest rating's mean, median and sample deviation, and its buckets' counts.
+
+    ``figures`` are those of ``rating_measures``, for another rating or from shared scans.
+    """
+    figures = figures or describe_together(cases, rating_measures())
+    return figures["ratings"].selectExpr(
         *[f"{name} AS {name}_rating" for name in ("mean", "median", "std")], *RATING_BUCKETS
     )

@@ -6,40 +6,48 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlens.runtime.summaries import listed
+from rosterlens.runtime.joins import attach
+from rosterlens.runtime.summaries import compact, numbered, pin
 
 
 @dataclass(frozen=True)
 class OneHotEncoding:
-    """For each encoded column, the category that each of its indicators stands for, in order."""
+    """``indicators`` names the ``category`` at each ``position``, from 1, of each encoded ``field``.
 
-    categories: Mapping[str, Sequence[str]]
+    It is a table like any other, so a column may have any number of categories.
+    """
+
+    indicators: DataFrame
+    widths: Mapping[str, int]
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "OneHotEncoding":
         """Take each text column's values in code-point order; the first is the baseline."""
-        pairs = rows.unpivot([], list(columns), "field", "category").dropna().distinct()
-        seen: dict[str, list[str]] = {column: [] for column in columns}
-        for column, category in sorted(listed(pairs, "categories to encode")):
-            seen[column].append(category)
-        return cls({column: values[1:] for column, values in seen.items()})
+        pairs = pin(rows.unpivot([], list(columns), "field", "category").dropna().distinct())
+        ranked = numbered(pairs, "field", [F.col("category")], "rank").where("rank > 1")
+        indicators = pin(ranked.selectExpr("field", "category", "rank - 1 AS position"))
+        widths = dict(compact(indicators).groupBy("field").count().collect())
+        return cls(indicators, {column: widths.get(column, 0) for column in columns})
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add an array ``<column>_flags`` per column: all zeros for null, baseline or new values.
 
-        The column's metadata lists the ``categories``, so they travel with a table that is saved.
+        If the ``categories`` are few enough to broadcast, the column's metadata lists them too, so
+        that they travel with a table that is saved.
         """
-        arrays = [
-            _flags(column, values).alias(f"{column}_flags", metadata={"categories": list(values)})
-            for column, values in self.categories.items()
-        ]
-        return rows.select("*", *arrays)
-
-
-def _flags(column: str, categories: Sequence[str]) -> Column:
+        for column, width in self.widths.items():
+            own = self.indicators.where(F.col("field") == column)
+            positions = pin(own.select("position", "category").toDF("_position", column))
+            metadata = {}
+            if positions.isLocal():
+                metadata["categories"] = [category for _, category in sorted(positions.collect())]
+            flags = _flags(F.col("_position"), width).alias(f"{column}_flags", metadata=metadata)
+            rows = attach(rows, positions, [column]).select("*", flags).drop("_position")
+        return rows
+
+
+def _flags(position: Column, width: int) -> Column:
     """Each row's indicators are a slice of one constant array that has a single 1 in the middle."""
-    width = len(categories)
     zeros = F.array_repeat(F.lit(0), width)
-    known = F.lit(list(categories)).cast("array<string>")
-    position = F.zeroifnull(F.array_position(known, F.col(column))).cast("int")
-    return F.slice(F.concat(zeros, F.array(F.lit(1)), zeros), width + 2 - position, width)
+    start = width + 2 - F.zeroifnull(position)
+    return F.slice(F.concat(zeros, F.array(F.lit(1)), zeros), start, width)

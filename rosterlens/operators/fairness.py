@@ -1,54 +1,129 @@
-"""Whether an outcome falls evenly on groups: independence tests and the four-fifths rule."""
+"""Whether an outcome falls evenly on groups: independence tests and the four-fifths rule.
 
-from collections.abc import Collection, Sequence
+The functions start from ``attrition_counts``, which may count any yes/no outcome. What holds for a
+whole dimension comes from one aggregate over its groups, so these are never gathered or sorted.
+"""
+
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlens.functions.significance import below_four_fifths
+from rosterlens.functions.significance import (
+    SIGNIFICANCE_LEVEL,
+    below_four_fifths,
+    chi_square_tail,
+    two_proportion_z,
+    two_sided_normal_tail,
+)
 from rosterlens.operators.attrition import COUNTS_SCHEMA, DIMENSIONS
-from rosterlens.operators.contingency import with_independence_test
-from rosterlens.runtime.summaries import local_table
+from rosterlens.runtime.summaries import compact, local_table, pin
 
 # The dimensions to which the four-fifths rule is applied.
 PROTECTED_DIMENSIONS = ("gender", "department", "level")
 
+RATIOS = ("bias_ratio", "impact_ratio", "potential_adverse_impact")
+TEST = ("chi2", "degrees_of_freedom", "p_value")
+COLUMN_NOT_FOUND = "column not found"
 
-def independence_tests(
-    counts: DataFrame, columns: Collection[str], features: Sequence[str] = DIMENSIONS
-) -> DataFrame:
-    """One row per feature: is leaving independent of it? ``counts`` are ``attrition_counts``.
 
-    With a single group or outcome there is nothing to test, which gives a statistic of 0 and a
-    p-value of 1. If a feature is not among the input's ``columns``, its figures are null and an
-    added column ``error`` says why.
+def dimension_figures(counts: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """One row per dimension: Pearson's test of its groups against the outcome, and their ratios.
+
+    One degree of freedom takes Yates' correction. With a single group or outcome there is nothing
+    to test, which gives a statistic of 0 and a p-value of 1. ``bias_ratio`` is the highest rate
+    over the lowest and ``impact_ratio`` its inverse; the four-fifths rule applies to the latter.
     """
-    # An empty placeholder group gives every feature a row to report on, even without any data.
-    placeholders = [(feature, None, 0, 0) for feature in features]
-    cells = (
-        counts.where(F.col("dimension").isin(list(features)))
+    # An empty placeholder group gives every dimension a row to report on, even without any data.
+    placeholders = [(name, None, 0, 0) for name in dimensions]
+    own = F.when(F.col("headcount") > 0, _rate("attritions", "headcount"))
+    sums = (
+        counts.where(F.col("dimension").isin(list(dimensions)))
         .unionByName(local_table(counts.sparkSession, placeholders, COUNTS_SCHEMA))
-        .selectExpr(
-            "dimension AS feature",
-            "group_value",
-            "stack(2, 1, attritions, 0, headcount - attritions) AS (attrition, observed)",
+        .groupBy("dimension")
+        .agg(
+            F.sum("headcount").alias("rows_used"),
+            F.expr("try_divide(sum(attritions), sum(headcount)) AS share"),
+            F.sum(own["events"] * own["rate"]).alias("squares"),
+            F.count(own).alias("groups"),
+            F.min(own).alias("lowest"),
+            F.max(own).alias("highest"),
         )
     )
-    tested = with_independence_test(cells, "feature", "group_value", "attrition")
-    exists = F.col("feature").isin(list(columns))
-    figures = {
-        "rows_used": "rows_used",
-        "chi2": "bround(coalesce(chi2, 0), 4)",
-        "degrees_of_freedom": "degrees_of_freedom",
-        "p_value": "bround(coalesce(p_value, 1), 6)",
-        "significant_at_005": "significant",
-    }
-    tests = tested.where("group_value IS NULL AND attrition = 1").select(
-        "feature", *[F.when(exists, F.expr(figure)).alias(name) for name, figure in figures.items()]
+    # With two outcomes, the statistic is the rates' sum of squares over the variance of one row.
+    weight = "(double(lowest.size) * highest.size / rows_used)"
+    corrected = f"pow(greatest((highest.rate - lowest.rate) * {weight} - 0.5, 0), 2) / {weight}"
+    spread = f"IF(groups = 2, {corrected}, greatest(squares - rows_used * share * share, 0))"
+    tested = sums.selectExpr(
+        "*",
+        "int(IF(share > 0 AND share < 1, groups - 1, 0)) AS degrees_of_freedom",
+        f"IF(degrees_of_freedom > 0, {spread} / (share * (1 - share)), 0) AS chi2",
+    )
+    p_value = F.coalesce(chi_square_tail("chi2", "degrees_of_freedom"), F.lit(1.0))
+    lowest, highest = F.col("lowest"), F.col("highest")
+    return tested.select(
+        "dimension",
+        "rows_used",
+        F.bround("chi2", 4).alias("chi2"),
+        "degrees_of_freedom",
+        F.bround(p_value, 6).alias("p_value"),
+        (p_value < SIGNIFICANCE_LEVEL).alias("significant_at_005"),
+        F.bround(_rate_ratio(highest, lowest), 3).alias("bias_ratio"),
+        F.bround(_rate_ratio(lowest, highest), 3).alias("impact_ratio"),
+        _is_adverse(lowest, highest).alias("potential_adverse_impact"),
+    )
+
+
+def independence_tests(
+    counts: DataFrame, columns: Collection[str], features: Sequence[str] = DIMENSIONS
+) -> DataFrame:
+    """One row per feature: is the outcome independent of it?
+
+    If a feature is not among the input's ``columns``, its figures are null and an added column
+    ``error`` says why.
+    """
+    exists = F.col("dimension").isin(list(columns))
+    figures = {name: F.when(exists, F.col(name)) for name in ("rows_used", *TEST)}
+    figures["significant_at_005"] = F.when(exists, F.col("significant_at_005"))
+    if not set(features) <= set(columns):
+        figures["error"] = F.when(~exists, COLUMN_NOT_FOUND)
+    tests = dimension_figures(counts, features).withColumns(figures)
+    return tests.select(F.col("dimension").alias("feature"), *figures)
+
+
+def bias_ratios(counts: DataFrame, dimensions: Sequence[str] = PROTECTED_DIMENSIONS) -> DataFrame:
+    """Each group's rate, with the ratios between the highest and lowest rate of its dimension."""
+    groups = _with_dimension_figures(pin(counts), dimensions)
+    return groups.select(F.col("dimension").alias("group_column"), "group_value", "rate", *RATIOS)
+
+
+def compare_groups(
+    counts: DataFrame, dimensions: Sequence[str], compared_with: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Each group's rate and its dimension's figures, and a pooled z-test against one other group.
+
+    That is the group which ``compared_with`` names for the dimension, or else the largest, and of
+    equally large ones the first by name. Against itself or an absent group there is no test.
+    """
+    counts, named = pin(counts), F.lit(None).cast("string")
+    for dimension, group in (compared_with or {}).items():
+        named = F.when(F.col("dimension") == dimension, group).otherwise(named)
+
+    size, events, name = F.col("headcount"), F.col("attritions"), F.col("group_value")
+    largest = F.min_by(F.struct(name, size, events), F.struct(-size, name))
+    eligible = compact(counts).where(name == F.coalesce(named, name))
+    others = pin(eligible.groupBy("dimension").agg(largest.alias("other")))
+
+    other = F.col("other")
+    z = two_proportion_z(events, size, other["attritions"], other["headcount"])
+    tested = (
+        _with_dimension_figures(counts, dimensions)
+        .join(F.broadcast(others), "dimension", "left")
+        .withColumn("compared_with", F.coalesce(named, other["group_value"]))
+        .withColumn("z", F.when(name != other["group_value"], z))
     )
-    if set(features) <= set(columns):
-        return tests
-    return tests.withColumn("error", F.when(~exists, "column not found"))
+    rounded = {"z_stat": F.bround("z", 4), "z_p_value": F.bround(two_sided_normal_tail("z"), 4)}
+    return tested.withColumns(rounded).drop("z", "other")
 
 
 def with_impact_ratio(groups: DataFrame, among: str, events: str, size: str) -> DataFrame:
@@ -64,23 +139,10 @@ def with_impact_ratio(groups: DataFrame, among: str, events: str, size: str) ->
     )
 
 
-def bias_ratios(counts: DataFrame, dimensions: Sequence[str] = PROTECTED_DIMENSIONS) -> DataFrame:
-    """Each group's rate, with the ratios between the highest and lowest rate of its dimension.
-
-    ``bias_ratio`` is highest over lowest and ``impact_ratio`` its inverse; the four-fifths rule is
-    applied to the latter. ``counts`` are ``attrition_counts``.
-    """
-    groups = counts.where(F.col("dimension").isin(list(dimensions))).where("headcount > 0")
-    own, dimension = _rate("attritions", "headcount"), Window.partitionBy("dimension")
-    lowest, highest = F.min(own).over(dimension), F.max(own).over(dimension)
-    return groups.select(
-        F.col("dimension").alias("group_column"),
-        "group_value",
-        F.bround(own["rate"], 4).alias("rate"),
-        F.bround(_rate_ratio(highest, lowest), 3).alias("bias_ratio"),
-        F.bround(_rate_ratio(lowest, highest), 3).alias("impact_ratio"),
-        _is_adverse(lowest, highest).alias("potential_adverse_impact"),
-    )
+def _with_dimension_figures(counts: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    figures = pin(dimension_figures(counts, dimensions))
+    groups = counts.where("headcount > 0").join(F.broadcast(figures), "dimension")
+    return groups.withColumn("rate", F.expr("bround(attritions / headcount, 4)"))
 
 
 def _rate(events: str, size: str) -> Column:

@@ -7,42 +7,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.numbers import finite
-from rosterlens.operators.quantiles import group_medians
+from rosterlens.operators.quantiles import Figures, Measure, describe_together
 from rosterlens.runtime.joins import attach
 from rosterlens.runtime.parallel import side_by_side
-from rosterlens.runtime.summaries import pin
+from rosterlens.runtime.summaries import compact, pin
 
 FillRules = Mapping[str, Sequence[str]]
 
 
+def measure_medians(rows: DataFrame, medians: FillRules) -> Figures:
+    """For each column, the ``median`` and the number of ``gaps`` of its groups."""
+    gaps = {"gaps": "value IS NULL"}
+    measures = {name: Measure(name, by, buckets=gaps) for name, by in medians.items()}
+    return describe_together(rows, measures)
+
+
+def fillable_gaps(figures: DataFrame) -> int:
+    """How many values of one column its ``measure_medians`` can fill."""
+    return compact(figures).where("median IS NOT NULL").agg(F.sum("gaps")).first()[0] or 0
+
+
 def fill_missing(
-    rows: DataFrame, medians: FillRules | None = None, modes: FillRules | None = None
+    rows: DataFrame,
+    medians: FillRules | None = None,
+    modes: FillRules | None = None,
+    measured: Figures | None = None,
 ) -> DataFrame:
     """Fill numbers with their exact median and categories with their most frequent value.
 
     Both arguments map a column to the keys of its groups; no keys mean the whole table. All fill
     values come from the table as given, so one fill never feeds another. Non-finite numbers are
     gaps. A gap stays if its row has a null key or its group no value. For each column, a boolean
-    ``<column>_filled`` marks the rows that received a value.
+    ``<column>_filled`` marks the rows that received a value. A caller that already has the
+    ``measure_medians`` passes them as ``measured``.
     """
     medians, modes = medians or {}, modes or {}
-    rules = {**medians, **modes}
-    jobs = [
-        partial(group_medians if name in medians else _group_modes, rows, name, by, f"_fill_{name}")
-        for name, by in rules.items()
-    ]
-    typical_values = side_by_side(rows.sparkSession, jobs)
+    rules, measured = {**medians, **modes}, measured or measure_medians(rows, medians)
+
+    def typical_values(name: str, by: Sequence[str]) -> DataFrame:
+        table = measured[name].select(*by, "median") if name in medians else _modes(rows, name, by)
+        return pin(table.toDF(*by, f"_fill_{name}"))
+
+    jobs = [partial(typical_values, name, by) for name, by in rules.items()]
     filled, changes = rows, {}
-    for (name, by), typical in zip(rules.items(), typical_values, strict=True):
-        filled = attach(filled, typical, by)
+    for name, typical in zip(rules, side_by_side(rows.sparkSession, jobs), strict=True):
+        filled = attach(filled, typical, rules[name])
         own, fill = finite(name) if name in medians else F.col(name), F.col(f"_fill_{name}")
         changes[name] = F.coalesce(own, fill)
         changes[f"{name}_filled"] = own.isNull() & fill.isNotNull()
     return filled.withColumns(changes).drop(*[f"_fill_{name}" for name in rules])
 
 
-def _group_modes(rows: DataFrame, column: str, by: Sequence[str], name: str) -> DataFrame:
+def _modes(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     """Each group's most frequent value; of equally frequent ones, the first in sort order."""
     counts = rows.select(*by, column).dropna().groupBy(*by, column).agg(F.count("*").alias("_uses"))
-    most_used = F.min_by(column, F.struct(-F.col("_uses"), column))
-    return pin(counts.groupBy(*by).agg(most_used.alias(name)))
+    return counts.groupBy(*by).agg(F.min_by(column, F.struct(-F.col("_uses"), column)))

@@ -1,15 +1,12 @@
 """Values that lie far outside the middle half of their column."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.numbers import finite
-from rosterlens.operators.quantiles import group_quantiles
-from rosterlens.runtime.joins import attach
-from rosterlens.runtime.parallel import side_by_side
+from rosterlens.operators.quantiles import Measure, describe_together
 
 
 def iqr_outliers(
@@ -19,19 +16,20 @@ def iqr_outliers(
 
     The fences stand ``reach`` interquartile ranges below the first and above the third quartile.
     """
-    jobs = [partial(_outliers_of, rows, measure, key, reach) for measure in measures]
-    return reduce(DataFrame.unionByName, side_by_side(rows.sparkSession, jobs))
+    quartiles = {name: Measure(name, quantiles={"q1": 0.25, "q3": 0.75}) for name in measures}
+    figures = describe_together(rows, quartiles)
+
+    def fenced(name: str) -> Column:
+        q1, q3 = (F.lit(value).cast("double") for value in figures[name].select("q1", "q3").first())
+        return F.struct(
+            F.lit(name).alias("measure"),
+            finite(name).alias("value"),
+            (q1 - (q3 - q1) * reach).alias("lower_fence"),
+            (q3 + (q3 - q1) * reach).alias("upper_fence"),
+        )
 
-
-def _outliers_of(rows: DataFrame, measure: str, key: str, reach: float) -> DataFrame:
-    q1, q3 = F.col("q1"), F.col("q3")
-    margin = (q3 - q1) * reach
-    fences = group_quantiles(rows, measure, (), {"q1": 0.25, "q3": 0.75}).select(
-        (q1 - margin).alias("lower_fence"), (q3 + margin).alias("upper_fence")
-    )
-    values = rows.select(key, F.lit(measure).alias("measure"), finite(measure).alias("value"))
     return (
-        attach(values, fences, by=())
+        rows.select(key, F.inline(F.array(*map(fenced, measures))))
         .where("value NOT BETWEEN lower_fence AND upper_fence")
         .withColumn("side", F.expr("IF(value < lower_fence, 'low', 'high')"))
     )

@@ -4,11 +4,10 @@ Each step can be called alone or chained with ``DataFrame.transform``. A step wh
 are absent warns and returns the rows unchanged.
 """
 
-import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rosterlens.functions.bands import (
@@ -21,13 +20,12 @@ from rosterlens.functions.bands import (
 from rosterlens.functions.dates import elapsed_days, in_months, in_years, midnight
 from rosterlens.functions.numbers import finite, round_scaled
 from rosterlens.functions.ratings import row_deviation, row_mean
-from rosterlens.operators.quantiles import group_quantiles
+from rosterlens.operators.quantiles import Measure, group_quantiles
 from rosterlens.sources.schemas import can_run, present
 from rosterlens.vocabulary import REPORT_DATE
 
-log = logging.getLogger(__name__)
-
 RATING_COLUMNS = ("rating_1", "rating_2", "rating_3")
+SALARY_CUTS = Measure("salary", quantiles={f"cut_{n}": q for n, q in enumerate(SALARY_QUANTILES)})
 
 _BANDS_BY_KIND = {"tenure": TENURE_BANDS, "salary": SALARY_BANDS}
 
@@ -71,17 +69,23 @@ def add_months_since_promotion(
     return rows.withColumn(name, in_months(elapsed_days("last_promotion_date", end)))
 
 
-def add_tenure_band(rows: DataFrame, years: str = "tenure_years") -> DataFrame:
+def add_tenure_band(
+    rows: DataFrame, years: str = "tenure_years", labels: Sequence[str] = TENURE_BANDS
+) -> DataFrame:
     """Add ``tenure_band`` from a column of years."""
     if not can_run("tenure_band", rows, years):
         return rows
-    return rows.withColumn("tenure_band", tenure_band(years))
+    return rows.withColumn("tenure_band", tenure_band(years, labels))
 
 
 def salary_cut_points(rows: DataFrame, exact: bool = True) -> list[float]:
     """The four salaries that cut the staff into fifths; none if nobody has a salary."""
-    quantiles = {f"cut_{index}": share for index, share in enumerate(SALARY_QUANTILES)}
-    return list(group_quantiles(rows, "salary", (), quantiles, exact).dropna().first() or ())
+    return cut_points_in(group_quantiles(rows, "salary", (), SALARY_CUTS.quantiles, exact))
+
+
+def cut_points_in(figures: DataFrame) -> list[float]:
+    """The ``salary_cut_points`` in the figures of ``SALARY_CUTS``."""
+    return list(figures.select(*SALARY_CUTS.quantiles).dropna().first() or ())
 
 
 def add_salary_band(rows: DataFrame, cut_points: Sequence[float] | None = None) -> DataFrame:
@@ -129,9 +133,15 @@ def band_headcounts(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(f"{stacked} AS (band_kind, band, band_order, headcount)")
 
 
-def log_band_headcounts(rows: DataFrame) -> None:
-    for kind, label, _, headcount in band_headcounts(rows).collect():
-        log.info("Rows in %s band %s: %d", kind, label, headcount)
+def observe_band_headcounts(rows: DataFrame, report: Observation) -> DataFrame:
+    """Count the rows of each band into ``report``, in whatever job first consumes the result."""
+    counts = [
+        F.count_if(F.col(f"{kind}_band") == label).alias(f"{kind} band {label}")
+        for kind, labels in _BANDS_BY_KIND.items()
+        for label in labels
+        if f"{kind}_band" in rows.columns
+    ]
+    return rows.observe(report, F.count("*").alias("rows"), *counts)
 
 
 def end_of_service(rows: DataFrame, report_date: date) -> Column:

@@ -2,29 +2,30 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.names import verbatim
-from rosterlens.runtime.summaries import local_table
 from rosterlens.sources.schemas import require_columns
 
-_FIGURES = (
-    "count_if(value IS NULL) AS null_count",
-    "bround(100 * count_if(value IS NULL) / count(*), 2) AS null_pct",
-    "bround(avg(value), 4) AS mean",
-    "bround(stddev_samp(value), 4) AS std",
-    "double(min(value)) AS min_value",
-    "double(max(value)) AS max_value",
-)
-
 
 def profile_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per column: type, nulls, mean, sample deviation and range, all from one pass."""
     require_columns(rows, names)
-    columns = [verbatim(name) for name in names]
-    values = rows.unpivot([], columns, "feature_name", "value")
-    figures = values.groupBy("feature_name").agg(*map(F.expr, _FIGURES))
-    types = rows.select(columns).dtypes
-    profile = local_table(rows.sparkSession, types, "feature_name string, dtype string")
-    return profile.join(figures, "feature_name", "left").fillna({"null_count": 0})
+    types = dict(rows.dtypes)
+
+    def profile(name: str) -> Column:
+        value = verbatim(name).cast("double")
+        nulls = F.count("*") - F.count(value)
+        return F.struct(
+            F.lit(name).alias("feature_name"),
+            F.lit(types[name]).alias("dtype"),
+            nulls.alias("null_count"),
+            F.bround(F.try_divide(100 * nulls, F.count("*")), 2).alias("null_pct"),
+            F.bround(F.try_divide(F.sum(value), F.count(value)), 4).alias("mean"),
+            F.bround(F.stddev_samp(value), 4).alias("std"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+        )
+
+    return rows.agg(F.array(*map(profile, names)).alias("profiles")).select(F.inline("profiles"))

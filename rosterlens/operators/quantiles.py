@@ -1,11 +1,13 @@
-"""Statistics of a measure per group, with exact quantiles for groups of any size.
+"""Statistics of measures per group, with exact quantiles for groups of any size.
 
-Spark's ``percentile`` gathers a whole group in one task, so it is only given groups that are known
-to be small. All others go through the search in ``rosterlens.operators.ranks``.
+Spark's ``percentile`` gathers a whole group in one task, so it is only given groups that have been
+counted to be small. All others go through the search in ``rosterlens.operators.ranks``.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from types import MappingProxyType
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +15,13 @@ from pyspark.sql import functions as F
 from rosterlens.functions.numbers import ColumnOrName, finite
 from rosterlens.operators.ranks import histogram, search, whole_group
 from rosterlens.runtime.joins import join_lookup
-from rosterlens.runtime.limits import has_small_input, max_group_rows
-from rosterlens.runtime.summaries import pin
+from rosterlens.runtime.limits import max_group_rows
+from rosterlens.runtime.parallel import side_by_side
+from rosterlens.runtime.summaries import local_table, pin
 
 Quantiles = Mapping[str, float]
 Buckets = Mapping[str, str]
+Figures = Mapping[str, DataFrame]
 
 MEDIAN: Quantiles = MappingProxyType({"median": 0.5})
 _NO_BUCKETS: Buckets = MappingProxyType({})
@@ -25,13 +29,17 @@ _NO_BUCKETS: Buckets = MappingProxyType({})
 # An estimate is off by at most one part in this many of its group's ranks.
 _SKETCH_ACCURACY = 2_000
 
-_FIGURES = (
-    "count(value) AS count",
-    "min(value) AS min",
-    "max(value) AS max",
-    "avg(value) AS mean",
-    "stddev_samp(value) AS std",
-)
+_FIGURES = {"count": F.count, "min": F.min, "max": F.max, "mean": F.avg, "std": F.stddev_samp}
+
+
+class Measure(NamedTuple):
+    """The arguments of one ``describe``, for the rows that meet the SQL condition ``where``."""
+
+    value: ColumnOrName
+    by: Sequence[str] = ()
+    quantiles: Quantiles = MEDIAN
+    buckets: Buckets = _NO_BUCKETS
+    where: str = "true"
 
 
 def group_quantiles(
@@ -47,18 +55,11 @@ def group_quantiles(
     linearly at position ``q * (n - 1)``; estimated ones are values within 0.05% of that rank.
     """
     values = _values(rows, measure, by)
-    if exact and not has_small_input(rows):
-        return _searched(values, histogram(values, by), by, quantiles)
+    if exact:
+        return _searched(values, histogram(values, by), by, _as_sql(quantiles))
     return values.groupBy(*by).agg(*_percentiles(quantiles, exact))
 
 
-def group_medians(
-    rows: DataFrame, measure: ColumnOrName, by: Sequence[str], name: str, exact: bool = True
-) -> DataFrame:
-    """A pinned table of the keys ``by`` and the measure's median, as the column ``name``."""
-    return pin(group_quantiles(rows, measure, by, {name: 0.5}, exact))
-
-
 def describe(
     rows: DataFrame,
     measure: ColumnOrName,
@@ -73,11 +74,52 @@ def describe(
     comes from the scans that the quantiles need anyway.
     """
     values = _values(rows, measure, by)
-    if exact and not has_small_input(rows):
-        return _describe_by_search(values, by, quantiles, buckets)
+    if exact:
+        return _describe_by_search(values, by, _as_sql(quantiles), buckets)
     return _describe_in_one_pass(values, by, quantiles, buckets, exact)
 
 
+def describe_together(rows: DataFrame, measures: Mapping[str, Measure]) -> Figures:
+    """The pinned, exact ``describe`` of each measure, all from the scans that one of them takes.
+
+    Each row gives one value per measure, and a single search is keyed by measure and group. A name
+    must stand for the same quantile or bucket in all measures.
+    """
+    if not measures:
+        return {}
+    listed = list(measures.values())
+    keys = list(dict.fromkeys(key for measure in listed for key in measure.by))
+
+    def entry(number: int, measure: Measure) -> Column:
+        own = [F.when(F.lit(key in measure.by), F.col(key)).alias(key) for key in keys]
+        counts = " AND ".join([f"({measure.where})", *(f"{key} IS NOT NULL" for key in measure.by)])
+        group = F.when(F.expr(counts), F.struct(F.lit(number).alias("_measure"), *own))
+        return F.struct(group.alias("_group"), finite(measure.value).alias("value"))
+
+    def where_wanted(name: str, share: str) -> str:
+        numbers = [str(number) for number, one in enumerate(listed) if name in one.quantiles]
+        return f"IF(_group._measure IN ({', '.join(numbers)}), {share}, NULL)"
+
+    entries = F.array(*[entry(number, measure) for number, measure in enumerate(listed)])
+    values = rows.select(F.inline(entries)).where("_group IS NOT NULL")
+    quantiles = _as_sql({name: share for one in listed for name, share in one.quantiles.items()})
+    shares = {name: where_wanted(name, share) for name, share in quantiles.items()}
+    buckets = {name: condition for one in listed for name, condition in one.buckets.items()}
+    found = pin(_describe_by_search(values, ["_group"], shares, buckets))
+
+    def part(number: int, measure: Measure) -> DataFrame:
+        names = [*_FIGURES, *measure.buckets, *measure.quantiles]
+        own = found.where(f"_group._measure = {number}")
+        table = own.select(*[f"_group.{key}" for key in measure.by], *names)
+        if measure.by or not table.isEmpty():
+            return pin(table)
+        nothing = [0 if name in ("count", *measure.buckets) else None for name in names]
+        return local_table(rows.sparkSession, [nothing], table.schema)
+
+    jobs = [partial(part, number, measure) for number, measure in enumerate(listed)]
+    return dict(zip(measures, side_by_side(rows.sparkSession, jobs), strict=True))
+
+
 def describe_many(
     rows: DataFrame, measure: ColumnOrName, by: Sequence[str], quantiles: Quantiles = MEDIAN
 ) -> DataFrame:
@@ -86,14 +128,13 @@ def describe_many(
     The groups are counted first, and only the large ones are searched.
     """
     values = _values(rows, measure, by)
-    if not has_small_input(rows):
-        too_large = F.col("count") > max_group_rows(rows.sparkSession)
-        large = pin(values.groupBy(*by).count().where(too_large).select(*by))
-        if not large.isEmpty():
-            searched = _describe_by_search(join_lookup(values, large, by, "semi"), by, quantiles)
-            others = _describe_in_one_pass(join_lookup(values, large, by, "anti"), by, quantiles)
-            return others.unionByName(searched)
-    return _describe_in_one_pass(values, by, quantiles)
+    too_large = F.col("count") > max_group_rows(rows.sparkSession)
+    large = pin(values.groupBy(*by).count().where(too_large).select(*by))
+    if large.isEmpty():
+        return _describe_in_one_pass(values, by, quantiles)
+    searched = _describe_by_search(join_lookup(values, large, by, "semi"), by, _as_sql(quantiles))
+    others = _describe_in_one_pass(join_lookup(values, large, by, "anti"), by, quantiles)
+    return others.unionByName(searched)
 
 
 def _values(rows: DataFrame, measure: ColumnOrName, by: Sequence[str]) -> DataFrame:
@@ -101,6 +142,10 @@ def _values(rows: DataFrame, measure: ColumnOrName, by: Sequence[str]) -> DataFr
     return grouped.select(*by, finite(measure).alias("value"))
 
 
+def _as_sql(quantiles: Quantiles) -> dict[str, str]:
+    return {name: f"{share!r}D" for name, share in quantiles.items()}
+
+
 def _percentiles(quantiles: Quantiles, exact: bool) -> list[Column]:
     shares = list(quantiles.values())
     if exact:
@@ -121,12 +166,13 @@ def _describe_in_one_pass(
     buckets: Buckets = _NO_BUCKETS,
     exact: bool = True,
 ) -> DataFrame:
-    figures = [*map(F.expr, _FIGURES), *_bucket_counts(buckets), *_percentiles(quantiles, exact)]
-    return values.groupBy(*by).agg(*figures)
+    figures = [figure("value").alias(name) for name, figure in _FIGURES.items()]
+    extras = [*_bucket_counts(buckets), *_percentiles(quantiles, exact)]
+    return values.groupBy(*by).agg(*figures, *extras)
 
 
 def _describe_by_search(
-    values: DataFrame, by: Sequence[str], quantiles: Quantiles, buckets: Buckets = _NO_BUCKETS
+    values: DataFrame, by: Sequence[str], shares: Mapping[str, str], buckets: Buckets = _NO_BUCKETS
 ) -> DataFrame:
     """Pool the group's figures from those of its bins, which saves a scan of the rows."""
     moments = (F.sum("value").alias("total"), F.var_pop("value").alias("variance"))
@@ -140,7 +186,7 @@ def _describe_by_search(
     squares = F.sum(F.expr("size * (variance + pow(try_divide(total, size) - mean, 2))"))
     deviation = F.sqrt(F.try_divide(squares.over(group), F.col("count") - 1))
     bins = bins.withColumns(figures).withColumn("std", deviation)
-    described = _searched(values, bins, by, quantiles, carried=["count", *figures, "std"])
+    described = _searched(values, bins, by, shares, carried=["count", *figures, "std"])
     return described.fillna(0, ["count", *buckets])
 
 
@@ -148,17 +194,17 @@ def _searched(
     values: DataFrame,
     bins: DataFrame,
     by: Sequence[str],
-    quantiles: Quantiles,
+    shares: Mapping[str, str],
     carried: Sequence[str] = (),
 ) -> DataFrame:
     """Find the two values around each quantile, and interpolate as Spark's ``percentile`` does."""
     ranks, interpolated = {}, {}
-    for name, share in quantiles.items():
-        position, below, above = f"(count - 1) * {share!r}D", f"{name}_below", f"{name}_above"
+    for name, share in shares.items():
+        position, below, above = f"(count - 1) * {share}", f"{name}_below", f"{name}_above"
         ranks |= {below: f"floor({position})", above: f"ceil({position})"}
         weighted = (
             f"({ranks[above]} - {position}) * {below} + ({position} - {ranks[below]}) * {above}"
         )
         interpolated[name] = F.expr(f"IF({below} = {above}, {below}, {weighted})")
     found = search(values, bins, by, ranks, [name for name in carried if name != "count"])
-    return found.withColumns(interpolated).select(*by, *carried, *quantiles)
+    return found.withColumns(interpolated).select(*by, *carried, *shares)

@@ -1,11 +1,9 @@
 """Whether the genders are spread evenly over the job levels."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rosterlens.operators.contingency import with_independence_test
 from rosterlens.operators.payroll import tally
-from rosterlens.runtime.summaries import listed, pin
 
 _SIDES = ["gender", "job_level"]
 
@@ -16,16 +14,8 @@ def representation_by_level(records: DataFrame) -> DataFrame:
     Empty cells appear too. With a single gender or level there is no test. ``records`` may be a
     tally.
     """
-    counts = tally(records.dropna(subset=_SIDES), _SIDES)
-    seen = pin(counts.selectExpr("'all' AS scope", *_SIDES, "records"))
-    genders = [gender for (gender,) in listed(seen.select("gender").distinct(), "genders")]
-    cells = (
-        seen.groupBy("scope", "job_level")
-        .agg(F.map_from_entries(F.collect_list(F.struct("gender", "records"))).alias("records"))
-        .withColumn("gender", F.explode(F.lit(genders).cast("array<string>")))
-        .selectExpr("scope", *_SIDES, "zeroifnull(records[gender]) AS observed")
-    )
-    return with_independence_test(cells, "scope", *_SIDES).selectExpr(
+    counts = tally(records.dropna(subset=_SIDES), _SIDES).selectExpr(*_SIDES, "records AS observed")
+    return with_independence_test(counts, *_SIDES).selectExpr(
         *_SIDES,
         "observed",
         "expected",

@@ -1,8 +1,6 @@
 """Reports on the rule-based attrition risk score. ``scored`` rows have ``attrition_risk_score``."""
 
-import logging
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from rosterlens.functions.numbers import ratio_or
@@ -11,27 +9,33 @@ from rosterlens.operators.attrition import LABELLED, by_dimension, outcome_count
 from rosterlens.operators.fairness import PROTECTED_DIMENSIONS, with_impact_ratio
 from rosterlens.operators.features import HIGH_RISK_SCORE, RISK_FACTORS
 from rosterlens.operators.preparation import add_attrition
-
-log = logging.getLogger(__name__)
+from rosterlens.runtime.summaries import local_table
 
 _HIGH_RISK_COUNT = f"count_if(attrition_risk_score >= {HIGH_RISK_SCORE}) AS high_risk"
 
 
 def risk_figures() -> list[Column]:
     """The aggregates ``employees``, ``mean_risk_score`` and ``high_risk``."""
-    figures = ("count(*) AS employees", "avg(attrition_risk_score) AS mean_risk_score")
-    return [F.expr(figure) for figure in (*figures, _HIGH_RISK_COUNT)]
+    return [
+        F.count("attrition_risk_score").alias("employees"),
+        F.avg("attrition_risk_score").alias("mean_risk_score"),
+        F.expr(_HIGH_RISK_COUNT),
+    ]
 
 
-def log_risk_figures(scored: DataFrame) -> None:
-    employees, mean, high_risk = scored.agg(*risk_figures()).first()
-    log.info("Mean risk score %.1f; %d of %d are a high risk", mean or 0, high_risk, employees)
+def observe_risk_figures(scored: DataFrame, report: Observation) -> DataFrame:
+    """Take the ``risk_figures`` into ``report``, in whatever job first consumes the result."""
+    return scored.observe(report, *risk_figures())
 
 
 def risk_summary(scored: DataFrame) -> DataFrame:
     """The mean score and the high-risk share, over everyone and for each named department."""
+    scores = scored.select("department", "attrition_risk_score")
+    # A rollup of no rows has no total. A row without a score brings one, and counts nowhere.
+    placeholder = local_table(scored.sparkSession, [(None, None)], scores.schema.toNullable())
     return (
-        scored.rollup("department")
+        scores.union(placeholder)
+        .rollup("department")
         .agg(F.expr("grouping(department) = 1 AS overall"), *risk_figures())
         .where("overall OR department IS NOT NULL")
         .selectExpr(
@@ -40,7 +44,7 @@ def risk_summary(scored: DataFrame) -> DataFrame:
             "employees",
             "mean_risk_score",
             "high_risk",
-            "high_risk / employees AS high_risk_share",
+            "try_divide(high_risk, employees) AS high_risk_share",
         )
     )
 

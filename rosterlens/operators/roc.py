@@ -10,13 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterlens.functions.bands import place_among
 from rosterlens.functions.numbers import clip
 from rosterlens.operators.evaluation import usable_scores
 from rosterlens.runtime.joins import join_lookup
-from rosterlens.runtime.limits import has_small_input
 from rosterlens.runtime.summaries import pin
 
 _BINS = 2_000
+_RANGES_PER_TASK = 4
 
 
 def roc_auc(scores: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -27,15 +28,17 @@ def roc_auc(scores: DataFrame, by: Sequence[str]) -> DataFrame:
 def ranking_auc(labelled: DataFrame, score: Column, by: Sequence[str]) -> DataFrame:
     """The exact, unrounded ``roc_auc`` of a score per group, with its ``leavers`` and ``stayers``.
 
-    It is null unless both classes occur. Distinct scores are range-partitioned and merged within
-    each range first, so a group is never sorted in one task, and ties collapse before the shuffle.
+    It is null unless both classes occur. Sketched cut points divide the scores into ranges of about
+    equal size, which are merged on their own first. So a group is never sorted in one task, and
+    ties collapse before the shuffle. The cut points have no effect on the result.
     """
-    blocks = _blocks(labelled, by, score)
-    if not has_small_input(labelled):
-        ranged = blocks.repartitionByRange(*by, "position")
-        ranges = _merge(ranged.withColumn("range", F.spark_partition_id()), [*by, "range"])
-        blocks = ranges.withColumnRenamed("range", "position")
-    return _as_share(_merge(blocks, by), by)
+    scored = labelled.select(*by, "attrition", score.cast("double").alias("score"))
+    count = _RANGES_PER_TASK * int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = scored.approxQuantile("score", [at / count for at in range(count)], 0.25 / count)
+    listed = F.split(F.lit(" ".join(map(repr, cuts or [0]))), " ").cast("array<double>")
+    place = place_among(listed, len(cuts), F.col("position"))
+    ranges = _merge(_blocks(scored, by, F.col("score")).withColumn("range", place), [*by, "range"])
+    return _as_share(_merge(ranges.withColumnRenamed("range", "position"), by), by)
 
 
 def estimate_roc_auc(scores: DataFrame, by: Sequence[str], tolerance: float = 0.002) -> DataFrame:

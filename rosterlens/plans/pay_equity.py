@@ -15,7 +15,7 @@ from rosterlens.operators.representation import representation_by_level
 from rosterlens.runtime.filesystem import child
 from rosterlens.runtime.parallel import side_by_side
 from rosterlens.runtime.scratch import scratch_scope
-from rosterlens.runtime.summaries import listed, pin
+from rosterlens.runtime.summaries import in_order, pin
 from rosterlens.sources.schemas import PAY_RECORDS, present, require_columns
 from rosterlens.sources.tables import read_input, require_apart, write_table
 
@@ -43,22 +43,24 @@ _OTHER_NAMES = {
 }
 
 
-def run_pay_equity(spark: SparkSession, input_path: str, output_dir: str) -> Report:
+def run_pay_equity(
+    spark: SparkSession, input_path: str, output_dir: str, line_breaks: bool = True
+) -> Report:
     """Write every section of the report on a payroll extract, and its findings as ``insights``."""
-    records = read_payroll(spark, input_path)
+    records = read_payroll(spark, input_path, line_breaks)
     with scratch_scope():
         report = {**build_report(records), "insights": pay_equity_insights(records)}
         require_apart(spark, input_path, *[child(output_dir, name) for name in report])
         stored = write_report(report, output_dir)
-    for finding in sorted(listed(stored["insights"], "findings")):
+    for finding in in_order(stored["insights"], "sentence"):
         log.info("%s", finding.sentence)
     return stored
 
 
-def read_payroll(spark: SparkSession, path: str) -> DataFrame:
+def read_payroll(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Read payroll records from Parquet or CSV, also under headers such as ``JobLevel``."""
     other_types = {other: PAY_RECORDS[name] for other, name in _OTHER_NAMES.items()}
-    records = read_input(spark, path, {**PAY_RECORDS, **other_types})
+    records = read_input(spark, path, {**PAY_RECORDS, **other_types}, line_breaks)
     for other in present(records, _OTHER_NAMES):
         if _OTHER_NAMES[other] not in records.columns:
             records = records.withColumnRenamed(other, _OTHER_NAMES[other])

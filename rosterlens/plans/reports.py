@@ -1,21 +1,29 @@
 """The descriptive report and the fairness report, as nested documents.
 
-Spark computes every section. Only its finished rows, one per group, are arranged here.
+Spark computes every section. Those with a member per group stay tables, whose rows are streamed
+into the file when the document is written.
 """
 
-from collections import defaultdict
-from collections.abc import Collection
-from typing import Any
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from rosterlens.operators.attrition import attrition_counts, ranked_rates
-from rosterlens.operators.descriptive import overview, rating_distribution, salary_statistics
-from rosterlens.operators.fairness import PROTECTED_DIMENSIONS, bias_ratios, independence_tests
+from rosterlens.functions.bands import TENURE_BANDS
+from rosterlens.operators import descriptive
+from rosterlens.operators.attrition import (
+    DIMENSIONS,
+    by_dimension,
+    ranked_rates,
+    summed_counts,
+    with_attrition_rate,
+)
+from rosterlens.operators.fairness import COLUMN_NOT_FOUND, PROTECTED_DIMENSIONS, RATIOS, TEST
+from rosterlens.operators.quantiles import Figures, Measure, describe_together
 from rosterlens.runtime.parallel import side_by_side
-from rosterlens.runtime.summaries import listed, local_table
-
-Document = dict[str, Any]
+from rosterlens.runtime.summaries import compact, pin
+from rosterlens.sources.documents import Document, Entries
+from rosterlens.sources.schemas import present
 
 # The report's keys for the attrition dimensions and for the rating buckets.
 _BREAKDOWN_KEYS = {
@@ -31,11 +39,6 @@ _BUCKET_KEYS = {
     "from_4": "4.0+",
 }
 
-_GROUPS_SCHEMA = """
-    dimension string, group_value string, headcount bigint, attritions bigint,
-    attrition_rate double, chi2 double, dof int, p_value double, bias_ratio double
-"""
-
 # The schema with which other jobs can read the descriptive report.
 ANALYTICS_LAYOUT = """
     overview struct<total_employees double, overall_attrition_rate double,
@@ -54,86 +57,113 @@ ANALYTICS_LAYOUT = """
 )
 
 
-def analytics_summary(cases: DataFrame, counts: DataFrame | None = None) -> Document:
+def report_measures(
+    rating: str = "last_performance_rating", where: str = "true"
+) -> dict[str, Measure]:
+    """The measures of which the descriptive report needs exact medians."""
+    return descriptive.salary_measures(where) | descriptive.rating_measures(rating, where)
+
+
+def tally_cases(cases: DataFrame) -> DataFrame:
+    """A pinned table of sums per combination of the dimensions: all else that the reports need."""
+    return pin(cases.groupBy(*present(cases, DIMENSIONS)).agg(*descriptive.overview_sums()))
+
+
+def group_counts(tally: DataFrame) -> DataFrame:
+    """The ``attrition_counts`` of the cases behind a ``tally_cases``."""
+    return by_dimension(compact(tally), DIMENSIONS, *summed_counts())
+
+
+def analytics_summary(cases: DataFrame) -> Document:
     """Overview, attrition breakdowns, salary statistics and performance distribution.
 
-    ``cases`` are laid out like attrition cases and have a ``tenure_band``. A caller that already
-    has their ``attrition_counts`` can pass them.
+    ``cases`` are laid out like attrition cases and have a ``tenure_band``.
     """
-    counts = attrition_counts(cases) if counts is None else counts
-    sections = side_by_side(
-        cases.sparkSession,
-        [
-            lambda: {"overview": overview(cases).first().asDict()},
-            lambda: _breakdowns(counts),
-            lambda: {"salary_statistics": _salaries(cases)},
-            lambda: {"performance_distribution": _performance(cases)},
-        ],
-    )
-    return {name: content for section in sections for name, content in section.items()}
+    jobs = [lambda: tally_cases(cases), lambda: describe_together(cases, report_measures())]
+    return summary_of(cases, *side_by_side(cases.sparkSession, jobs))
 
 
-def equity_analysis(counts: DataFrame, columns: Collection[str]) -> Document:
-    """Chi-square tests and bias ratios from the ``attrition_counts`` of a table's ``columns``."""
-    tests, groups = side_by_side(
-        counts.sparkSession,
+def summary_of(
+    cases: DataFrame, tally: DataFrame, figures: Figures, tenure_bands: Sequence[str] = TENURE_BANDS
+) -> Document:
+    """The ``analytics_summary`` from a tally and the figures of the ``report_measures``."""
+    overview, rates, salaries, ratings = side_by_side(
+        cases.sparkSession,
         [
-            lambda: listed(independence_tests(counts, columns), "tests"),
-            lambda: listed(bias_ratios(counts), "groups of the fairness report"),
+            lambda: descriptive.overview_from_sums(compact(tally)).first(),
+            lambda: pin(ranked_rates(group_counts(tally), tenure_bands)),
+            lambda: pin(descriptive.salary_statistics(cases, figures)),
+            lambda: descriptive.rating_distribution(cases, figures).first(),
         ],
     )
-    ratios = {name: {"group_column": name, "rates_by_group": {}} for name in PROTECTED_DIMENSIONS}
-    for group in (row.asDict() for row in sorted(groups)):
-        entry = ratios[group["group_column"]]
-        entry["rates_by_group"][group.pop("group_value")] = group.pop("rate")
-        entry.update(group)
-    entries = {
-        test.feature: {name: value for name, value in test.asDict().items() if value is not None}
-        for test in tests
+    return {
+        "overview": overview.asDict(),
+        **{key: _breakdown(rates, dimension) for dimension, key in _BREAKDOWN_KEYS.items()},
+        "salary_statistics": _salaries(salaries),
+        "performance_distribution": {
+            **{name: ratings[f"{name}_rating"] for name in ("mean", "median", "std")},
+            "distribution": {key: ratings[bucket] for bucket, key in _BUCKET_KEYS.items()},
+        },
     }
+
+
+def equity_analysis(counts: DataFrame, dimensions: DataFrame, columns: Collection[str]) -> Document:
+    """Chi-square tests and bias ratios of a table with these ``columns``.
+
+    ``counts`` are its pinned ``attrition_counts``, and ``dimensions`` their ``dimension_figures``.
+    """
+    figures = {row.dimension: row for row in dimensions.collect()}
+    rates = pin(with_attrition_rate(counts.where("headcount > 0")))
+
+    def test(name: str) -> Document:
+        if name not in columns:
+            return {"feature": name, "error": COLUMN_NOT_FOUND}
+        return {"feature": name, **pick(figures[name], "rows_used", *TEST, "significant_at_005")}
+
+    def ratios(name: str) -> Document:
+        is_own = F.col("dimension") == name
+        groups = Entries(rates, "group_value", lambda row: row.attrition_rate, is_own)
+        return {"group_column": name, "rates_by_group": groups, **pick(figures[name], *RATIOS)}
+
     return {
-        "chi_square_tests": [entries[feature] for feature in _BREAKDOWN_KEYS],
-        "bias_ratios": list(ratios.values()),
+        "chi_square_tests": [test(name) for name in DIMENSIONS],
+        "bias_ratios": [ratios(name) for name in PROTECTED_DIMENSIONS],
     }
 
 
-def group_table(spark: SparkSession, summary: Document, fairness: Document) -> DataFrame:
+def group_table(counts: DataFrame, dimensions: DataFrame) -> DataFrame:
     """The two reports side by side: each non-empty group with the tests of its dimension."""
-    ratios = {entry["group_column"]: entry.get("bias_ratio") for entry in fairness["bias_ratios"]}
-    rows = []
-    for test in fairness["chi_square_tests"]:
-        dimension = test["feature"]
-        tested = [test.get(name) for name in ("chi2", "degrees_of_freedom", "p_value")]
-        for group, figures in summary[_BREAKDOWN_KEYS[dimension]].items():
-            if figures["headcount"]:
-                own = [figures[name] for name in ("headcount", "attritions", "attrition_rate")]
-                rows.append((dimension, group, *own, *tested, ratios.get(dimension)))
-    return local_table(spark, rows, _GROUPS_SCHEMA)
-
-
-def _breakdowns(counts: DataFrame) -> Document:
-    groups = defaultdict(dict)
-    rates = listed(ranked_rates(counts), "groups of the attrition report")
-    for row in sorted(rates, key=lambda row: row.rate_rank):
-        figures = {name: row[name] for name in ("attrition_rate", "attritions", "headcount")}
-        groups[row.dimension][row.group_value] = figures
-    return {key: groups[dimension] for dimension, key in _BREAKDOWN_KEYS.items()}
-
-
-def _salaries(cases: DataFrame) -> Document:
-    section: Document = {"overall": {}, "by_department": {}}
-    for row in sorted(listed(salary_statistics(cases), "departments")):
-        central = {"mean": row.mean_salary, "median": row.median_salary, "std": row.std_salary}
-        if row.scope == "overall":
-            section["overall"] = {**central, "min": row.min_salary, "max": row.max_salary}
-        else:
-            section["by_department"][row.department] = {**central, "count": row.salary_count}
-    return section
-
-
-def _performance(cases: DataFrame) -> Document:
-    row = rating_distribution(cases).first()
+    groups = with_attrition_rate(counts.where("headcount > 0"))
+    is_protected = F.col("dimension").isin(*PROTECTED_DIMENSIONS)
+    return groups.join(F.broadcast(dimensions), "dimension").select(
+        *groups.columns,
+        "chi2",
+        F.col("degrees_of_freedom").alias("dof"),
+        "p_value",
+        F.when(is_protected, F.col("bias_ratio")).alias("bias_ratio"),
+    )
+
+
+def pick(row: Row, *names: str) -> Document:
+    return {name: row[name] for name in names}
+
+
+def _breakdown(rates: DataFrame, dimension: str) -> Entries:
+    def figures(row: Row) -> Document:
+        return pick(row, "attrition_rate", "attritions", "headcount")
+
+    return Entries(rates, "group_value", figures, F.col("dimension") == dimension, "rate_rank")
+
+
+def _salaries(statistics: DataFrame) -> Document:
+    def figures(row: Row, *more: str) -> Document:
+        return {name: row[f"{name}_salary"] for name in ("mean", "median", "std", *more)}
+
+    def department(row: Row) -> Document:
+        return {**figures(row), "count": row.salary_count}
+
+    is_overall = F.col("scope") == "overall"
     return {
-        **{name: row[f"{name}_rating"] for name in ("mean", "median", "std")},
-        "distribution": {key: row[bucket] for bucket, key in _BUCKET_KEYS.items()},
+        "overall": figures(statistics.where(is_overall).first(), "min", "max"),
+        "by_department": Entries(statistics, "department", department, ~is_overall),
     }

@@ -8,6 +8,7 @@ import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,21 +18,23 @@ from rosterlens.config import Config, job_config
 from rosterlens.functions.names import verbatim
 from rosterlens.model.assessment import Training, assess
 from rosterlens.operators import preparation
-from rosterlens.operators.attrition import LABELLED, attrition_counts
-from rosterlens.operators.baselines import Baselines, ProfileColumns
+from rosterlens.operators.attrition import DIMENSIONS, LABELLED
+from rosterlens.operators.baselines import Baselines, ProfileColumns, median_measures
 from rosterlens.operators.cleaning import clean_export
+from rosterlens.operators.fairness import dimension_figures
 from rosterlens.operators.features import (
     ALL_BASELINES,
     ATTRITION_FEATURES,
     add_features,
     computable_features,
 )
-from rosterlens.plans.reports import Document, analytics_summary, equity_analysis, group_table
+from rosterlens.operators.quantiles import Figures, describe_together
+from rosterlens.plans import reports
 from rosterlens.runtime.filesystem import child
 from rosterlens.runtime.parallel import side_by_side
-from rosterlens.runtime.scratch import scratch_scope
+from rosterlens.runtime.scratch import lasting_scratch, scratch_scope
 from rosterlens.runtime.summaries import pin
-from rosterlens.sources.documents import write_document
+from rosterlens.sources.documents import Document, write_document
 from rosterlens.sources.schemas import EMPLOYEE_EXPORT, EXPORT_KEY, require_columns
 from rosterlens.sources.tables import read_csv, read_input, require_apart, write_csv
 
@@ -90,6 +93,8 @@ _ONLY_PASSED_ON = ("notes", "manager_id", "last_survey_date")
 _ANALYSIS_IGNORES = (*_ONLY_PASSED_ON, *EXPORT_KEY, "rating_1", "rating_2", "manager_changes")
 _TRAINING_IGNORES = (*_ONLY_PASSED_ON, "gender")
 
+_REPORT_MEASURES = reports.report_measures(rating="rating_3", where=LABELLED)
+
 
 class Analysis(NamedTuple):
     """The two reports, and their group figures and tests side by side in one table."""
@@ -119,10 +124,14 @@ def run_full(
     config = job_config(spark, config, input_path, output_dir)
     folder = child(config.output.output_dir, ENRICHED_ROWS)
     require_apart(spark, config.data.input_path, folder)
+    measures = _REPORT_MEASURES | median_measures(ALL_BASELINES, PREPARED_COLUMNS)
     with _labelled_rows(spark, config, _FULL_RUN_NEEDS) as rows:
-        (enriched, training), analysis = side_by_side(
-            spark, [lambda: _enrich_and_train(rows, config, folder), lambda: _analyse(rows, config)]
-        )
+        figures = describe_together(rows, measures | {"salary_cuts": preparation.SALARY_CUTS})
+        jobs = [
+            partial(_enrich_and_train, rows, config, folder, figures),
+            partial(_analyse, rows, config, figures),
+        ]
+        (enriched, training), analysis = side_by_side(spark, jobs)
     return FullRun(enriched, analysis, training, config.output.output_dir)
 
 
@@ -155,26 +164,27 @@ def _labelled_rows(
     spark: SparkSession, config: Config, needs: Sequence[str], ignores: Sequence[str] = ()
 ) -> Iterator[DataFrame]:
     """The clean export with its date columns and label. Its scratch tables last for the block."""
-    export = read_input(spark, config.data.input_path, EMPLOYEE_EXPORT)
+    export = read_input(spark, config.data.input_path, EMPLOYEE_EXPORT, config.data.line_breaks)
     require_columns(export, needs)
     with scratch_scope():
         yield (
             clean_export(export, config.report_date, ignores)
             .rows.transform(preparation.add_tenure, config.report_date)
             .transform(preparation.add_months_since_promotion, config.report_date)
-            .transform(preparation.add_tenure_band)
+            .transform(preparation.add_tenure_band, labels=config.tenure_bands)
             .transform(preparation.add_attrition)
         )
 
 
 def _enrich_and_train(
-    rows: DataFrame, config: Config, folder: str
+    rows: DataFrame, config: Config, folder: str, figures: Figures
 ) -> tuple[DataFrame | None, Training]:
+    baselines = Baselines.measure(rows, ALL_BASELINES, PREPARED_COLUMNS, figures=figures)
     if not config.output.save_csv:
-        return None, _train(rows, config)
-    baselines = Baselines.measure(rows, ALL_BASELINES, PREPARED_COLUMNS)
+        return None, _train(rows, config, baselines)
     settings = config.feature_engineering
-    featured = add_features(rows, ATTRITION_FEATURES, settings, PREPARED_COLUMNS, baselines)
+    banded = preparation.add_salary_band(rows, preparation.cut_points_in(figures["salary_cuts"]))
+    featured = add_features(banded, ATTRITION_FEATURES, settings, PREPARED_COLUMNS, baselines)
     jobs = [lambda: _save_enriched(featured, folder), lambda: _train(rows, config, baselines)]
     return tuple(side_by_side(rows.sparkSession, jobs))
 
@@ -182,29 +192,39 @@ def _enrich_and_train(
 def _save_enriched(featured: DataFrame, folder: str) -> DataFrame:
     added = ["salary_band", "attrition", *ATTRITION_FEATURES]
     kept = [verbatim(name) for name in featured.columns if name not in added]
-    enriched = preparation.add_salary_band(featured).select(*kept, *added)
+    enriched = featured.select(*kept, *added)
     write_csv(enriched, folder)
     log.info("Wrote %s", folder)
     return read_csv(featured.sparkSession, folder, dict(enriched.dtypes))
 
 
-def _analyse(rows: DataFrame, config: Config) -> Analysis:
-    spark = rows.sparkSession
+def _analyse(rows: DataFrame, config: Config, figures: Figures | None = None) -> Analysis:
+    spark, folder = rows.sparkSession, config.output.output_dir
     cases = rows.where(LABELLED).withColumns(
         {
             "employee_satisfaction": F.col("satisfaction_score"),
             "years_at_company": F.col("tenure_years"),
-            "last_performance_rating": F.col("rating_3"),
         }
     )
-    counts = pin(attrition_counts(cases))
-    summary, fairness = side_by_side(
-        spark,
-        [lambda: analytics_summary(cases, counts), lambda: equity_analysis(counts, cases.columns)],
-    )
-    write_document(spark, summary, child(config.output.output_dir, ANALYTICS_SUMMARY))
-    write_document(spark, fairness, child(config.output.output_dir, EQUITY_ANALYSIS))
-    return Analysis(summary, fairness, group_table(spark, summary, fairness))
+    tally = reports.tally_cases(cases)
+
+    def describe() -> Document:
+        measured = figures or describe_together(rows, _REPORT_MEASURES)
+        summary = reports.summary_of(cases, tally, measured, config.tenure_bands)
+        write_document(spark, summary, child(folder, ANALYTICS_SUMMARY))
+        return summary
+
+    def test_fairness() -> tuple[Document, DataFrame]:
+        counts = pin(reports.group_counts(tally))
+        dimensions = pin(dimension_figures(counts, DIMENSIONS))
+        fairness = reports.equity_analysis(counts, dimensions, cases.columns)
+        write_document(spark, fairness, child(folder, EQUITY_ANALYSIS))
+        return fairness, reports.group_table(counts, dimensions)
+
+    # Tables of very many groups are scratch tables, which the caller still reads after the job.
+    with lasting_scratch():
+        summary, (fairness, groups) = side_by_side(spark, [describe, test_fairness])
+    return Analysis(summary, fairness, groups)
 
 
 def _train(rows: DataFrame, config: Config, baselines: Baselines | None = None) -> Training:

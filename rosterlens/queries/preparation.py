@@ -1,6 +1,6 @@
 """Preparing typed rows for analysis: gaps, outliers, encodings, tenure and bands."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlens.functions.numbers import finite, flag, total
@@ -12,12 +12,12 @@ from rosterlens.operators.validation import CATEGORY_FIELDS
 from rosterlens.sources.tables import read_table
 
 
-def preprocess_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+def preprocess_employees(
+    spark: SparkSession, data_dir: str, report: Observation | None = None
+) -> DataFrame:
     """The clean export with tenure, promotion wait, bands and rating summaries added."""
-    cleaned = clean_export(read_table(spark, data_dir, "employee_export"))
-    prepared = preparation.prepare(cleaned.rows)
-    preparation.log_band_headcounts(prepared)
-    return prepared
+    prepared = preparation.prepare(clean_export(read_table(spark, data_dir, "employee_export")).rows)
+    return preparation.observe_band_headcounts(prepared, report or Observation())
 
 
 def impute_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from rosterlens.config import Config, load_config
 from rosterlens.functions.numbers import finite
@@ -20,11 +20,12 @@ from rosterlens.operators.profiling import profile_columns
 from rosterlens.sources.tables import read_table
 
 
-def build_all_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_all_features(
+    spark: SparkSession, data_dir: str, report: Observation | None = None
+) -> DataFrame:
     """The fourteen attrition features of every talent profile."""
     features = _features(spark, data_dir, ATTRITION_FEATURES)
-    risk.log_risk_figures(features)
-    return features
+    return risk.observe_risk_figures(features, report or Observation())
 
 
 def attrition_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:

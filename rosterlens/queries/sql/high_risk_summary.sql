@@ -1,9 +1,8 @@
-WITH scored AS {{_profile_features}}
-SELECT scope, department, count(*) AS employees, avg(score) AS mean_risk_score,
-       count(*) FILTER (score >= 50) AS high_risk, high_risk / count(*) AS high_risk_share
-FROM (
-    SELECT 'all' AS scope, 'all' AS department, attrition_risk_score AS score FROM scored
-    UNION ALL
-    SELECT 'department', department, attrition_risk_score FROM scored WHERE department IS NOT NULL
-)
-GROUP BY scope, department
+SELECT if(grouping(department) = 1, 'all', 'department') AS scope,
+       if(grouping(department) = 1, 'all', department) AS department,
+       count(*) AS employees, avg(attrition_risk_score) AS mean_risk_score,
+       count(*) FILTER (attrition_risk_score >= 50) AS high_risk,
+       count(*) FILTER (attrition_risk_score >= 50) / nullif(count(*), 0) AS high_risk_share
+FROM {{_profile_features}} AS scored
+GROUP BY ROLLUP (scored.department)
+HAVING grouping(scored.department) = 1 OR scored.department IS NOT NULL

@@ -1,9 +1,13 @@
 """Small-file and folder access on any file system that Spark can reach (HDFS, S3, local, ...)."""
 
+from collections.abc import Iterable
 from contextlib import closing
+from itertools import islice
 
 from pyspark.sql import SparkSession
 
+_PIECES_PER_WRITE = 20_000
+
 
 def child(folder: str, *names: str) -> str:
     """Join path parts with slashes, leaving a scheme such as ``s3a://`` intact."""
@@ -63,27 +67,33 @@ class Location:
         with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8")
 
-    def write_text(self, text: str) -> None:
-        """Create the file and its folders, or replace the content it has."""
+    def write_text(self, pieces: Iterable[str]) -> None:
+        """Create the file and its folders, or replace the content it has, piece by piece."""
+        pieces = iter(pieces)
         with closing(self._fs.create(self._path, True)) as stream:
-            stream.write(bytearray(text, "utf-8"))
+            while batch := list(islice(pieces, _PIECES_PER_WRITE)):
+                stream.write(bytearray("".join(batch), "utf-8"))
 
 
 class OwnFolder(Location):
     """A folder that this run creates, and therefore the only kind that it may remove.
 
-    It is removed when the application ends, unless that has been done earlier.
+    Unless it is ``lasting``, it is removed when the application ends at the latest.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, lasting: bool = False):
         super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(path)
         self._fs.mkdirs(self._path)
-        self._fs.deleteOnExit(self._path)
+        self._removed = False
+        if not lasting:
+            self._fs.deleteOnExit(self._path)
 
     def remove(self) -> None:
-        if self._fs.cancelDeleteOnExit(self._path):
+        if not self._removed:
+            self._removed = True
+            self._fs.cancelDeleteOnExit(self._path)
             self._fs.delete(self._path, True)
 
 

@@ -1,22 +1,19 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterlens.functions.names import quoted
-from rosterlens.runtime.limits import has_small_input, max_group_rows
-from rosterlens.runtime.summaries import local_table
+from rosterlens.runtime.limits import max_group_rows
 
 # Spark searches a constant list from the start, which beats a hash join only while it is short.
 _MAX_INLINED_GROUPS = 32
 
-# A key that is not among the 1,000 most frequent holds under 0.1% of the rows.
-_MAX_HOT_KEYS = 1_000
+# Hot keys are known by their hash slot, which bounds the list however many of them there are.
+_HASH_SLOTS = 2**20
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 # Salts fall on partitions at random, so it takes several for each to load them evenly.
 _SALTS_PER_PARTITION = 4
@@ -47,9 +44,9 @@ def join_lookup(
     if lookup.isLocal():
         return rows.join(F.broadcast(lookup), list(keys), how)
     if rows.isStreaming:
-        rows, lookup = (side.withColumn("_hot", F.lit(True)) for side in (rows, lookup))
+        rows, lookup = (it.withColumn("_salts", F.lit(_SALTS_IN_A_STREAM)) for it in (rows, lookup))
         # Spark would broadcast the lookup by its stored size, which leaves out the copies.
-        return _join_salted(rows, lookup.hint("merge"), keys, how, _SALTS_IN_A_STREAM)
+        return _join_salted(rows, lookup.hint("merge"), keys, how)
     return join_skewed(rows, lookup, keys, how)
 
 
@@ -58,30 +55,32 @@ def join_skewed(
 ) -> DataFrame:
     """Join ``rows`` to a table of any size that has few rows per key (inner, left, semi or anti).
 
-    Rows of a hot key, the null key included, are spread over all shuffle partitions, and only the
-    lookup rows of those keys are replicated to meet them. The hot keys are estimated from a sample;
-    that decides where rows are joined, never which rows are.
+    Rows of every hot key, the null key included, are spread over as many tasks as they need, and
+    only the lookup rows in those keys' hash slots are replicated to meet them. The hot keys are
+    estimated from a sample; that decides where rows are joined, never which rows are.
     """
-    hot = None if has_small_input(rows) else _hot_keys(rows, keys)
+    # Equal keys hash alike only if they have the same type on both sides.
+    typed = [F.col(key).try_cast(rows.schema.toNullable()[key].dataType) for key in keys]
+    slot = F.pmod(F.xxhash64(*typed), F.lit(_HASH_SLOTS))
+    hot = _hot_slots(rows, keys, slot)
     if hot is None:
         return rows.join(lookup, list(keys), how)
 
-    ways = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return _join_salted(_mark_hot(rows, hot, keys), _mark_hot(lookup, hot, keys), keys, how, ways)
+    def marked(side: DataFrame) -> DataFrame:
+        return side.join(F.broadcast(hot), slot == F.col("_slot"), "left").drop("_slot")
 
+    return _join_salted(marked(rows), marked(lookup), keys, how)
 
-def _join_salted(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, ways: int
-) -> DataFrame:
-    """Spread the rows marked ``_hot`` by their input partition.
+
+def _join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Spread rows by their input partition over their number of ``_salts``, if they have one.
 
     That parts even identical rows, and gives the same salt when a task is run again.
     """
-    spread = F.when(F.col("_hot"), F.spark_partition_id() % ways).otherwise(0)
-    copies = F.sequence(F.lit(0), F.when(F.col("_hot"), ways - 1).otherwise(0))
-    salted = rows.withColumn("_salt", spread).drop("_hot")
-    replicated = lookup.withColumn("_salt", F.explode(copies)).drop("_hot")
-    return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts).drop("_salts")
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def _as_constants(
@@ -95,24 +94,21 @@ def _as_constants(
     return {name: F.get(listing(name), place) for name in schema.names if name != key}
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys that seem to have more than ``max_group_rows`` rows, or None if there is none."""
-    limit = max_group_rows(rows.sparkSession)
+def _hot_slots(rows: DataFrame, keys: Sequence[str], slot: Column) -> DataFrame | None:
+    """The slots of the keys that seem to have over ``max_group_rows`` rows; None if none has."""
+    spark = rows.sparkSession
+    limit = max_group_rows(spark)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-    frequent = (
+    most_salts = _SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.least(F.ceil(F.sum("_rows") / (limit * fraction)), F.lit(most_salts))
+    slots = (
         rows.select(*keys)
         .sample(fraction=fraction, seed=0)
         .groupBy(*keys)
         .agg(F.count("*").alias("_rows"))
         .where(F.col("_rows") > limit * fraction)
-        .orderBy(F.desc("_rows"))
-        .limit(_MAX_HOT_KEYS)
-        .select(*[F.col(key).alias(f"_hot_{key}") for key in keys], F.lit(True).alias("_hot"))
+        .groupBy(slot.alias("_slot"))
+        .agg(salts.cast("int").alias("_salts"))
     )
-    found = frequent.collect()
-    return local_table(rows.sparkSession, found, frequent.schema) if found else None
-
-
-def _mark_hot(df: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    same_key = reduce(and_, [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys])
-    return df.join(F.broadcast(hot), same_key, "left").select(*df.columns, "_hot")
+    found = slots.toArrow()
+    return spark.createDataFrame(found, slots.schema) if found.num_rows else None

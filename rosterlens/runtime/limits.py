@@ -1,13 +1,12 @@
-"""The sizes at which a step changes from its simple plan to its scale-out plan.
+"""The row counts above which a group is split, and a summary is no longer broadcast.
 
 They are Spark settings, so a cluster can tune them with ``--conf``. They never change a result.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.rosterlens.maxGroupRows"
 MAX_LOOKUP_ROWS = "spark.rosterlens.maxLookupRows"
-SMALL_INPUT_BYTES = "spark.rosterlens.smallInputBytes"
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -18,14 +17,3 @@ def max_group_rows(spark: SparkSession) -> int:
 def max_lookup_rows(spark: SparkSession) -> int:
     """The most rows of a summary table that may be held in memory and broadcast."""
     return int(spark.conf.get(MAX_LOOKUP_ROWS, "100000"))
-
-
-def has_small_input(rows: DataFrame) -> bool:
-    """Whether the sources behind ``rows`` add up to a few megabytes, by their file sizes.
-
-    That is a fraction of what one task normally reads, so no key of such a table can overload a
-    task, and the pass that looks for large groups can be saved. A source of unknown size is large.
-    """
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
-    return size <= int(rows.sparkSession.conf.get(SMALL_INPUT_BYTES, str(4 * 1024**2)))

@@ -55,6 +55,16 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def lasting_scratch() -> Iterator[None]:
+    """Let the scratch folders made in the block outlive any ``scratch_scope`` around it."""
+    token = _folders_in_scope.set(None)
+    try:
+        yield
+    finally:
+        _folders_in_scope.reset(token)
+
+
 @dataclass(frozen=True)
 class Staged:
     """A written intermediate table, and the figures measured while writing it."""

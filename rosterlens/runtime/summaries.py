@@ -1,18 +1,17 @@
 """Size-checked handling of tables that are normally small: one row per group, not per person."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rosterlens.runtime.limits import max_lookup_rows
 from rosterlens.runtime.scratch import stage
 
-MAX_LISTED_ROWS = 100_000
-
 
 def local_table(
     spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str
@@ -39,12 +38,30 @@ def pin(summary: DataFrame) -> DataFrame:
     return summary.sparkSession.createDataFrame(head, summary.schema)
 
 
-def listed(summary: DataFrame, what: str) -> list[Row]:
-    """All rows of a table that has to fit into one value, such as a JSON report or a label list.
+def compact(summary: DataFrame) -> DataFrame:
+    """A pinned summary as one partition if it proved small, so that work on it needs no shuffle."""
+    return summary.coalesce(1) if summary.isLocal() else summary
+
 
-    Fails, rather than cutting the list short, if a supposed category has too many values for that.
+def numbered(summary: DataFrame, within: str, order: Sequence[Column], name: str) -> DataFrame:
+    """Number a pinned summary's rows from 1, in a unique order, within each of a few groups.
+
+    A large summary is cut into ranges, and each range goes on where those before it end.
     """
-    rows = summary.take(MAX_LISTED_ROWS + 1)
-    if len(rows) > MAX_LISTED_ROWS:
-        raise ValueError(f"Cannot list the {what}: there are more than {MAX_LISTED_ROWS:,}")
-    return rows
+    if summary.isLocal():
+        in_group = Window.partitionBy(within).orderBy(*order)
+        return compact(summary).withColumn(name, F.row_number().over(in_group))
+    ranged = summary.repartitionByRange(within, *order).withColumn("_range", F.spark_partition_id())
+    ranges, keys = stage(ranged).rows, [within, "_range"]
+    before = F.sum("count").over(Window.partitionBy(within).orderBy("_range")) - F.col("count")
+    starts = ranges.groupBy(keys).count().select(*keys, before.cast("int").alias("_before"))
+    number = F.col("_before") + F.row_number().over(Window.partitionBy(keys).orderBy(*order))
+    return ranges.join(starts, keys).select(*summary.columns, number.alias(name))
+
+
+def in_order(summary: DataFrame, order: str, where: Column | None = None) -> Iterator[Row]:
+    """A pinned summary's rows by a column without nulls. A large one comes a partition at a time."""
+    rows = summary if where is None else summary.where(where)
+    if summary.isLocal():
+        return iter(sorted(rows.collect(), key=lambda row: row[order]))
+    return rows.orderBy(order).toLocalIterator()

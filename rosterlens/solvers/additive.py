@@ -1,11 +1,10 @@
 """Least-squares fits of a constant plus the effects of two categorical factors.
 
 Such a fit depends only on the count and the sum of the target in each cell of the two factors.
-Spark reduces the records to those cells, and each model is then solved in a task from its own
-cells: no more than there are pairs of categories, however many records stand behind them.
+A Spark aggregate eliminates the factor with many categories from the normal equations. What is
+left for NumPy is one equation per category of the factor with few, whatever the size of the other.
 """
 
-import sys
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from itertools import pairwise
@@ -13,12 +12,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# The task code travels with its tasks, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from rosterlens.runtime.joins import attach, join_lookup
+from rosterlens.runtime.summaries import compact, pin
+from rosterlens.runtime.workers import share_package_with_workers
 
 
 def fit_cells(
@@ -31,59 +30,81 @@ def fit_cells(
     as the model's first in code-point order. ``varies`` tells whether any factor of the model has
     two categories.
     """
-    added = [*[f"{name} double" for name in sums], "varies boolean"]
-    schema = ", ".join([cells.schema.toNullable().toDDL(), *added])
-    models = cells.groupBy(*per).agg(F.collect_list(F.struct("*")).alias("cells")).select("cells")
-    return models.mapInArrow(partial(_fit_models, factors, size, dict(sums)), schema)
-
-
-def _fit_models(
-    factors: Sequence[str], size: str, sums: Mapping[str, str], batches: Iterator[pa.RecordBatch]
+    coded = _with_roles(compact(pin(cells)), per, factors)
+    effects = pin(_effects_of_few(coded, per, size, sums))
+
+    strip, fitted = Window.partitionBy(*per, "_many"), {}
+    for name, target in sums.items():
+        effect = F.zeroifnull(name)
+        unexplained = F.sum(F.col(target) - F.col(size) * effect).over(strip)
+        fitted[name] = effect + unexplained / F.sum(size).over(strip)
+    joined = join_lookup(coded, effects, [*per, "_few"])
+    return joined.withColumns(fitted).select(*cells.columns, *sums, "varies")
+
+
+def _with_roles(cells: DataFrame, per: Sequence[str], factors: Sequence[str]) -> DataFrame:
+    """Add each cell's category of the factor of which its model has ``_few``, and ``_many``."""
+    one, other, *_ = [*(F.col(name).cast("string") for name in factors), F.lit("")]
+    models = cells.groupBy(*per).agg(
+        F.min(one).alias("_first"),
+        F.min(other).alias("_other_first"),
+        (F.approx_count_distinct(one) > F.approx_count_distinct(other)).alias("_swap"),
+        ((F.min(one) < F.max(one)) | (F.min(other) < F.max(other))).eqNullSafe(True).alias("varies"),
+    )
+    one, other = F.coalesce(one, "_first", F.lit("")), F.coalesce(other, "_other_first", F.lit(""))
+    roles = {
+        "_few": F.when(F.col("_swap"), other).otherwise(one),
+        "_many": F.when(F.col("_swap"), one).otherwise(other),
+    }
+    return attach(cells, pin(models), per).withColumns(roles)
+
+
+def _effects_of_few(
+    coded: DataFrame, per: Sequence[str], size: str, sums: Mapping[str, str]
+) -> DataFrame:
+    """Two of the few categories are compared wherever they meet within one of the many."""
+    cell = F.struct("_few", F.col(size).cast("double").alias("n"), *sums.values())
+    strips = coded.groupBy(*per, "_many").agg(
+        F.collect_list(cell).alias("cells"), F.sum(size).alias("n")
+    )
+    differences = [
+        F.expr(f"sum((a.{target} * b.n - b.{target} * a.n) / n) AS {name}")
+        for name, target in sums.items()
+    ]
+    comparisons = (
+        strips.withColumn("a", F.explode("cells"))
+        .withColumn("b", F.explode("cells"))
+        .where("a._few != b._few")
+        .groupBy(*per, F.col("a._few"), F.col("b._few").alias("other"))
+        .agg(F.expr("sum(a.n * b.n / n) AS weight"), *differences)
+    )
+    systems = comparisons.groupBy(*per).agg(F.collect_list(F.struct("*")).alias("comparisons"))
+    schema = comparisons.select(*per, "_few", *sums).schema.toNullable()
+    share_package_with_workers()
+    return systems.mapInArrow(partial(_solve_systems, [*per, "_few"], list(sums)), schema)
+
+
+def _solve_systems(
+    keys: list[str], targets: list[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """A batch holds many models, which costs far less than a call from Spark for each of them."""
+    """A batch holds many models. Each system is singular, but all its solutions fit alike."""
     for batch in batches:
-        cells = pa.RecordBatch.from_struct_array(batch["cells"].flatten())
-        ranks = [_code_point_ranks(cells[factor]) for factor in factors]
-        sizes = cells[size].to_numpy()
-        targets = np.array([cells[name].to_numpy() for name in sums.values()], dtype=float).T
-        fitted, varies = np.empty_like(targets), np.empty(len(cells), dtype=bool)
-        for start, end in pairwise(np.unique([0, *np.cumsum(batch["cells"].value_lengths())])):
+        rows = pa.RecordBatch.from_struct_array(batch["comparisons"].flatten())
+        labels = rows["_few"].unique()
+        ones, others = (pc.index_in(rows[side], labels).to_numpy() for side in ("_few", "other"))
+        weights, *columns = (rows[name].to_numpy() for name in ("weight", *targets))
+        differences = np.column_stack(columns)
+        effects, is_reported = np.zeros_like(differences), np.zeros(len(rows), bool)
+
+        for start, end in pairwise(np.unique([0, *np.cumsum(batch["comparisons"].value_lengths())])):
             own = slice(start, end)
-            codes = [_category_codes(rank[own]) for rank in ranks]
-            fitted[own] = _least_squares(codes, sizes[own], targets[own])
-            varies[own] = any(code.any() for code in codes)
-        names = [*cells.column_names, *sums, "varies"]
-        yield pa.record_batch([*cells.columns, *fitted.T, varies], names)
-
-
-def _code_point_ranks(categories: pa.Array) -> np.ndarray:
-    """A number for each category that sorts as its text does; NaN for null."""
-    encoded = categories.dictionary_encode()
-    ranks = pc.rank(encoded.dictionary).cast("float64").take(encoded.indices)
-    return ranks.to_numpy(zero_copy_only=False)
-
-
-def _category_codes(ranks: np.ndarray) -> np.ndarray:
-    """Number the categories of one model from 0, with null as the first."""
-    filled = np.where(np.isnan(ranks), np.fmin.reduce(ranks), ranks)
-    return np.unique(filled, return_inverse=True)[1]
-
-
-def _least_squares(codes: list[np.ndarray], sizes: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """The fitted value of each target in each cell.
-
-    The factor with more categories is eliminated from the normal equations first, which leaves a
-    system as small as the other factor. It is singular, but every solution fits alike.
-    """
-    *_, few, many = sorted([np.zeros_like(codes[0]), *codes], key=np.max)
-    table = np.zeros((few.max() + 1, many.max() + 1, 1 + targets.shape[1]))
-    np.add.at(table, (few, many), np.column_stack([sizes, targets]))
-    counts, sums = table[..., 0], table[..., 1:]
-
-    shares = counts / counts.sum(axis=0)
-    means = sums.sum(axis=0) / counts.sum(axis=0)[:, None]
-    overlap = shares @ counts.T
-    np.fill_diagonal(overlap, 0)
-    system = np.diag(overlap.sum(axis=1)) - overlap
-    effects = np.linalg.lstsq(system, sums.sum(axis=1) - counts @ means, rcond=1e-13)[0]
-    return effects[few] + (means - shares.T @ effects)[many]
+            codes, firsts, one = np.unique(ones[own], return_index=True, return_inverse=True)
+            overlap, wanted = np.zeros((len(codes),) * 2), np.zeros((len(codes), len(targets)))
+            overlap[one, np.searchsorted(codes, others[own])] = weights[own]
+            np.add.at(wanted, one, differences[own])
+            system = np.diag(overlap.sum(axis=1)) - overlap
+            effects[start + firsts] = np.linalg.lstsq(system, wanted, rcond=1e-13)[0]
+            is_reported[start + firsts] = True
+
+        solved = pa.record_batch([*rows.select(keys).columns, *effects.T], [*keys, *targets])
+        yield solved.filter(is_reported)

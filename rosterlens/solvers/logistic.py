@@ -6,22 +6,18 @@ is a small table of sums per model. A cross-validation then costs the scans of a
 nothing is cached that a lost executor could take with it.
 """
 
-import sys
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.runtime.limits import max_group_rows
 from rosterlens.runtime.scratch import scratch_scope, stage
-
-# The task code travels with its tasks, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from rosterlens.runtime.workers import share_package_with_workers
 
 # The error left after a Newton step is about the square of that step, provided that it hardly
 # moved the log-odds of any row, outliers included.
@@ -57,6 +53,7 @@ def solve(examples: DataFrame, features: Sequence[str], problems: Mapping[str, P
     ``examples`` has finite features, a ``label``, and under the name of each problem a boolean
     that marks its training rows.
     """
+    share_package_with_workers()
     return _descend(examples, features, problems, _starts(examples, features, problems))
 
 

@@ -3,25 +3,48 @@
 import json
 import logging
 import math
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
+from itertools import chain
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StructType
 
 from rosterlens.runtime.filesystem import Location, existing
+from rosterlens.runtime.summaries import in_order
 
 log = logging.getLogger(__name__)
 
+Document = dict[str, Any]
 
-def write_document(spark: SparkSession, document: dict[str, Any], path: str) -> None:
+
+@dataclass(frozen=True)
+class Entries:
+    """A JSON object with a member per row of a pinned table, named by the column ``key``.
+
+    Rows are fetched while the document is written, so there may be any number of them.
+    """
+
+    table: DataFrame
+    key: str
+    value: Callable[[Row], Any]
+    where: Column | None = None
+    order: str | None = None
+
+    def items(self) -> Iterator[tuple[str, Any]]:
+        rows = in_order(self.table, self.order or self.key, self.where)
+        return ((row[self.key], self.value(row)) for row in rows)
+
+
+def write_document(spark: SparkSession, document: Document, path: str) -> None:
     """Write standard JSON over any earlier file, with null in place of NaN and infinities."""
-    text = json.dumps(_standard(document), indent=2, ensure_ascii=False, allow_nan=False)
-    Location(spark, path).write_text(text + "\n")
+    Location(spark, path).write_text(chain(_pieces(document, "\n"), "\n"))
     log.info("Wrote %s", path)
 
 
-def read_document(spark: SparkSession, path: str) -> dict[str, Any]:
+def read_document(spark: SparkSession, path: str) -> Document:
     return json.loads(existing(spark, path, "Document").read_text())
 
 
@@ -49,9 +72,24 @@ def _figures(node: Column, layout: DataType, keys: list[Column]) -> Column:
     return F.array(F.struct(F.concat_ws("/", *keys).alias("path"), node.alias("value")))
 
 
-def _standard(value: Any) -> Any:
-    if isinstance(value, dict):
-        return {key: _standard(item) for key, item in value.items()}
-    if isinstance(value, list | tuple):
-        return [_standard(item) for item in value]
-    return None if isinstance(value, float) and not math.isfinite(value) else value
+def _pieces(value: Any, new_line: str) -> Iterator[str]:
+    """Indented JSON text. The standard encoder would need every object in memory as a whole."""
+    if isinstance(value, Mapping | Entries):
+        members, brackets = ((f"{_scalar(str(key))}: ", item) for key, item in value.items()), "{}"
+    elif isinstance(value, list | tuple):
+        members, brackets = (("", item) for item in value), "[]"
+    else:
+        yield _scalar(value)
+        return
+    opening = brackets[0]
+    for name, item in members:
+        yield f"{opening}{new_line}  {name}"
+        yield from _pieces(item, f"{new_line}  ")
+        opening = ","
+    yield new_line + brackets[1] if opening == "," else brackets
+
+
+def _scalar(value: Any) -> str:
+    if isinstance(value, float) and not math.isfinite(value):
+        return "null"
+    return json.dumps(value, ensure_ascii=False)

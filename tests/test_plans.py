@@ -40,6 +40,13 @@ def test_large_groups_are_not_gathered_for_a_median(scale_out, query, name):
     assert "percentile" not in plan_of(query(name))
 
 
+def test_distinct_scores_are_shuffled_once_after_they_are_counted(query):
+    keys = re.findall(r"Exchange (\w+)\(([^)]*), \d+\)", plan_of(query("roc_auc"), "simple"))
+    assert [(how, re.sub(r"#\d+", "", key)) for how, key in keys] == [
+        ("hashpartitioning", key) for key in ("tool", "tool, range", "tool, score")
+    ]
+
+
 def test_a_scan_reads_only_what_the_query_needs(query):
     plan = plan_of(query("manager_changes_from_history"))
     assert "ReadSchema: struct<employee_id:bigint,manager_id:bigint,change_date:timestamp>" in plan

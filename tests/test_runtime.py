@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 
 from rosterlens.runtime.filesystem import OwnFolder
 from rosterlens.runtime.joins import join_lookup, join_skewed
-from rosterlens.runtime.limits import has_small_input
 from rosterlens.runtime.parallel import side_by_side
 from rosterlens.runtime.scratch import scratch_folder, scratch_scope, shared_folder, stage
-from rosterlens.runtime.summaries import MAX_LISTED_ROWS, listed, pin
+from rosterlens.runtime.summaries import in_order, numbered, pin
 from rosterlens.session import configured
-from rosterlens.sources.tables import read_table
 from tests.support import assert_same_table, plan_of
 
 
@@ -48,15 +46,21 @@ def test_only_a_summary_that_proves_small_is_broadcast(spark, scale_out, skewed)
     assert "SortMergeJoin" in plan_of(join_lookup(skewed, large, ["key"]))
 
 
-def test_only_sources_of_a_known_small_size_count_as_small(spark, data_dir):
-    assert has_small_input(read_table(spark, data_dir, "employees"))
-    assert not has_small_input(spark.range(10**9).where("id < 5"))
-    assert not has_small_input(spark.createDataFrame([(1,)], "id int"))
-
-
-def test_a_list_that_is_too_long_fails_instead_of_being_cut(spark):
-    with pytest.raises(ValueError, match="Cannot list the labels"):
-        listed(spark.range(MAX_LISTED_ROWS + 1), "labels")
+def test_every_hot_key_is_split_however_many_there_are(spark, scale_out):
+    rows = spark.range(0, 90_000, 1, 6).selectExpr("int(id % 1500) AS key")
+    with configured(spark, {"spark.sql.adaptive.enabled": False}):
+        joined = join_skewed(rows, spark.range(1500).toDF("key"), ["key"])
+        places = joined.select("key", F.spark_partition_id()).collect()
+    tasks_per_key = Counter(key for key, _ in set(places))
+    assert len(places) == 90_000
+    assert sum(tasks > 1 for tasks in tasks_per_key.values()) > 1400
+
+
+def test_summaries_of_any_size_are_numbered_and_read_in_order(spark, either_plan):
+    summary = pin(spark.range(200).selectExpr("id % 2 AS side", "id"))
+    ranked = numbered(summary, "side", [F.desc("id")], "rank").collect()
+    assert sorted(ranked) == sorted((n % 2, n, 100 - n // 2) for n in range(200))
+    assert [row.id for row in in_order(summary, "id", F.col("side") == 1)] == [*range(1, 200, 2)]
 
 
 def test_staging_survives_failing_tasks_without_counting_rows_twice(spark):
