@@ -7,6 +7,7 @@ from rosterlens.functions.numbers import ColumnOrName, finite
 
 # Spark's casts alone are too generous: they read '44197' as a year and '5d' as a number.
 _TIMESTAMP = r"^ *(?!0000)\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2})? *\z"
+_INSTANT = r"^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d+)?(Z|[+-]\d{2}(?::?\d{2})?)?)?\z"
 _NUMBER = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 
 # The accepted spellings of a flag, in lower case.
@@ -24,6 +25,14 @@ def parse_timestamp(text: Column) -> Column:
     return F.when(text.rlike(_TIMESTAMP), F.timestamp_seconds(seconds))
 
 
+def parse_instant(text: Column) -> Column:
+    """As ``parse_timestamp``, but the time may have a fraction of a second and a UTC offset."""
+    text = F.trim(text)
+    has_zone = F.regexp_extract(text, _INSTANT, 1) != ""
+    ending = F.when(F.length(text) == len("yyyy-MM-dd"), " 00:00:00Z").when(~has_zone, "Z")
+    return F.when(text.rlike(_INSTANT), F.concat_ws("", text, ending).try_cast("timestamp"))
+
+
 def parse_number(text: Column) -> Column:
     """A finite decimal number with an optional sign, point and exponent.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rosterlens.functions.names import verbatim
 from rosterlens.functions.parsing import PARSERS, is_blank
 from rosterlens.operators.cleaning import FIELD_TYPES
-from rosterlens.runtime.summaries import listed
+from rosterlens.sources.declared import UNREADABLE
 from rosterlens.sources.schemas import EXPORT_KEY, present, require_columns
 
 AllowedLabels = Mapping[str, Collection[str]]
@@ -34,7 +34,7 @@ VALID_RANGES = {
 def allowed_labels(category_lists: DataFrame) -> AllowedLabels:
     """The labels of each field, from a configuration table of ``field_name`` and ``label``."""
     labels = defaultdict(set)
-    for field, label in listed(category_lists.select("field_name", "label"), "allowed labels"):
+    for field, label in category_lists.select("field_name", "label").collect():
         labels[field].add(label)
     return dict(labels)
 
@@ -42,7 +42,10 @@ def allowed_labels(category_lists: DataFrame) -> AllowedLabels:
 def add_verdict(export: DataFrame, labels: AllowedLabels) -> DataFrame:
     """Add ``verdict``: 'accepted' for a row without a problem, else 'quarantine'."""
     problems = [f"_{field}_problem" for field in _checked_fields(export)]
-    verdict = F.when(F.coalesce(*problems).isNull(), ACCEPTED).otherwise(QUARANTINE)
+    is_sound = F.coalesce(*problems).isNull()
+    if UNREADABLE in export.columns:
+        is_sound &= F.size(UNREADABLE) == 0
+    verdict = F.when(is_sound, ACCEPTED).otherwise(QUARANTINE)
     checked = _with_problems(export, labels)
     return checked.select(*map(verbatim, export.columns), verdict.alias("verdict"))
 
@@ -51,25 +54,21 @@ def list_problems(export: DataFrame, labels: AllowedLabels) -> DataFrame:
     """One row for each failing field of each row, with the field's text as it was received.
 
     A field has at most one problem: it is ``missing``, ``unparseable``, an ``unknown_label`` or
-    ``out_of_range``.
+    ``out_of_range``. A CSV line with too few or too many fields is a ``malformed`` field 'line'.
     """
-    fields = _checked_fields(export)
     findings = [
-        f"named_struct('problem', _{field}_problem, 'raw_value', string({field})) AS {field}"
-        for field in fields
+        f"named_struct('field_name', '{field}', 'problem', _{field}_problem,"
+        f" 'raw_value', string({field}))"
+        for field in _checked_fields(export)
     ]
-    return (
-        _with_problems(export, labels)
-        .selectExpr(*EXPORT_KEY, *findings)
-        .unpivot(list(EXPORT_KEY), fields, "field_name", "finding")
-        .select(*EXPORT_KEY, "field_name", "finding.*")
-        .where("problem IS NOT NULL")
-    )
+    found = F.concat(F.array(*map(F.expr, findings)), *present(export, [UNREADABLE]))
+    listed = _with_problems(export, labels).select(*EXPORT_KEY, F.inline(found))
+    return listed.where("problem IS NOT NULL")
 
 
 def _checked_fields(export: DataFrame) -> list[str]:
     require_columns(export, (*EXPORT_KEY, *MANDATORY_FIELDS))
-    return present(export, (*CATEGORY_FIELDS, *FIELD_TYPES))
+    return present(export, (*EXPORT_KEY, *CATEGORY_FIELDS, *FIELD_TYPES))
 
 
 def _with_problems(export: DataFrame, labels: AllowedLabels) -> DataFrame:
@@ -78,10 +77,20 @@ def _with_problems(export: DataFrame, labels: AllowedLabels) -> DataFrame:
         f"_{field}_value": PARSERS[FIELD_TYPES[field]](F.col(field).cast("string"))
         for field in present(export, FIELD_TYPES)
     }
-    problems = {f"_{field}_problem": _problem(field, labels) for field in _checked_fields(export)}
+    problems = {f"_{key}_problem": _absent(export, key) for key in EXPORT_KEY}
+    for field in present(export, (*CATEGORY_FIELDS, *FIELD_TYPES)):
+        problems[f"_{field}_problem"] = _problem(field, labels)
     return export.withColumns(values).withColumns(problems)
 
 
+def _absent(export: DataFrame, key: str) -> Column:
+    """A null key is missing, unless the reader has reported it as unreadable."""
+    is_missing = F.col(key).isNull()
+    if UNREADABLE in export.columns:
+        is_missing &= ~F.array_contains(F.col(UNREADABLE)["field_name"], key)
+    return F.when(is_missing, "missing")
+
+
 def _problem(field: str, labels: AllowedLabels) -> Column:
     text, value = F.col(field).cast("string"), F.col(f"_{field}_value")
     problem = F.when(is_blank(text), "missing" if field in MANDATORY_FIELDS else None)

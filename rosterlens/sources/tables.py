@@ -1,10 +1,11 @@
 """Tables as Parquet or as folders of headed UTF-8 CSV files."""
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from rosterlens.functions.dates import utc_text
 from rosterlens.functions.names import verbatim
 from rosterlens.runtime.filesystem import Location, child, existing, is_hidden
+from rosterlens.sources.declared import MALFORMED_LINE, require_readable, with_declared_types
 from rosterlens.sources.schemas import Schema, as_ddl, normal_names, normalise_names
 
 _PARQUET_SIGNATURE = b"PAR1"
@@ -38,29 +39,34 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_input(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+def read_input(
+    spark: SparkSession,
+    path: str,
+    schema: Schema,
+    line_breaks: bool = True,
+    keep_unreadable: bool = False,
+) -> DataFrame:
     """Read a file or folder of Parquet or headed CSV, whichever it holds, under normal names.
 
-    Columns take their declared types. A Parquet column declared as text may also come typed.
+    Columns take their declared types. A Parquet column declared as text may also come typed. A
+    value that does not fit its type fails the job, and so does a CSV line with too few or too many
+    fields. With ``keep_unreadable``, such a row comes with its raw text in ``unreadable`` instead.
     """
-    if not Location(spark, _first_file(spark, path)).starts_with(_PARQUET_SIGNATURE):
-        return read_csv(spark, path, schema)
-    return _as_declared(normalise_names(spark.read.parquet(str(path))), schema)
+    if Location(spark, _first_file(spark, path)).starts_with(_PARQUET_SIGNATURE):
+        loaded = normalise_names(spark.read.parquet(str(path)))
+    else:
+        loaded = _read_csv_text(spark, path, line_breaks)
+    typed = with_declared_types(loaded, schema)
+    return typed if keep_unreadable else require_readable(typed)
 
 
-def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Read headed CSV without inferring types: declared columns by name, any others as text.
+def read_csv(spark: SparkSession, path: str, schema: Schema, line_breaks: bool = True) -> DataFrame:
+    """Read headed CSV as ``read_input`` does: declared columns by name, any others as text.
 
-    The header of one file gives the order of the columns. A file with another header fails the
-    job, instead of filling columns with the values of their neighbours.
+    If fields may hold ``line_breaks``, each file is read by one task. Without them, files are read
+    in splits, and a line break that does occur shows as a malformed line.
     """
-    header = _csv_reader(spark).csv(_first_file(spark, path)).columns
-    names = normal_names(header)
-    # The CSV reader knows a flag only as true or false; a cast also knows 1, 0, yes and no.
-    types = {name: held for name, held in schema.items() if held != "boolean"}
-    declared = {raw: types.get(name, "string") for raw, name in zip(header, names, strict=True)}
-    rows = _csv_reader(spark).csv(str(path), as_ddl(declared), enforceSchema=False)
-    return _as_declared(rows.toDF(*names), schema)
+    return require_readable(with_declared_types(_read_csv_text(spark, path, line_breaks), schema))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -96,17 +102,17 @@ def _replacing(rows: DataFrame, path: str, own_prefix: str = _FILE_PREFIX) -> Da
     return rows.write.mode("overwrite").options(**_WHOLE_OUTPUT)
 
 
-def _as_declared(rows: DataFrame, schema: Schema) -> DataFrame:
-    casts = {
-        name: verbatim(name).try_cast(schema[name])
-        for name, stored_type in rows.dtypes
-        if schema.get(name, "string") not in ("string", stored_type)
-    }
-    return rows.withColumns(casts) if casts else rows
+def _read_csv_text(spark: SparkSession, path: str, line_breaks: bool) -> DataFrame:
+    """The header of one file gives the order of the columns.
 
-
-def _csv_reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(**_CSV_DIALECT, multiLine=True)
+    A file with another header fails the job, instead of filling columns with the values of their
+    neighbours. All fields of a line are parsed even if few are used, so that they can be counted.
+    """
+    reader = spark.read.options(**_CSV_DIALECT, multiLine=line_breaks, columnPruning=False)
+    header = reader.csv(_first_file(spark, path)).columns
+    names, as_text = normal_names(header), dict.fromkeys([*header, MALFORMED_LINE], "string")
+    options = {"enforceSchema": False, "columnNameOfCorruptRecord": MALFORMED_LINE}
+    return reader.csv(str(path), as_ddl(as_text), **options).toDF(*names, MALFORMED_LINE)
 
 
 def _first_file(spark: SparkSession, path: str) -> str:
