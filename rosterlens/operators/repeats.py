@@ -1,13 +1,14 @@
-"""Repeated rows and keys. Copies are folded before the shuffle, so none can swamp a task."""
+"""Repeated rows and keys. Copies are folded before they meet, so none can swamp a task."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlens.functions.names import verbatim
 
+_SALTS = 256
+
 
 def count_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
     """Each distinct row once, null equal to null, with how often it occurs."""
@@ -26,28 +27,17 @@ def newest_per_key(rows: DataFrame, key: Sequence[str], stamp: str) -> DataFrame
 def newer_versions(
     versions: DataFrame, stored: DataFrame, key: Sequence[str], stamp: str
 ) -> DataFrame:
-    """The newest version of each key, unless ``stored`` has one that is at least as new.
-
-    The stored row that a version supersedes, or null, is added as the struct ``replaced``.
-    """
-    rest = [name for name in stored.columns if name not in key]
-    known = stored.select(*key, F.struct(*rest).alias("replaced"))
+    """The newest version of each key, unless ``stored`` has one that is at least as new."""
+    known = stored.select(*key, F.col(stamp).alias("_stored_stamp"))
     compared = newest_per_key(versions, key, stamp).join(known, list(key), "left")
-    return compared.where(f"({stamp} <= replaced.{stamp}) IS NOT TRUE")
+    return compared.where(f"({stamp} <= _stored_stamp) IS NOT TRUE").drop("_stored_stamp")
 
 
 def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """The first row of each key in a stream, however much later its copies come.
 
-    Spark's streaming deduplication shuffles every copy to the task that holds the key, so the
-    copies within each Arrow batch are dropped first.
+    Spark's streaming deduplication shuffles every copy to the task that holds the key. So copies
+    are first dropped per key and salt, which spreads them, and lets at most one per salt through.
     """
-    key = list(key)
-
-    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = pa.table(batch.select(key)).append_column("_row", pa.arange(0, batch.num_rows))
-            firsts = keys.group_by(key, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
-
-    return stream.mapInArrow(drop_copies, stream.schema).dropDuplicates(key)
+    salted = stream.withColumn("_salt", F.spark_partition_id() % _SALTS)
+    return salted.dropDuplicates([*key, "_salt"]).drop("_salt").dropDuplicates(list(key))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rosterlens.config import Config, job_config
 from rosterlens.functions.numbers import finite
 from rosterlens.operators.cleaning import parse_fields
-from rosterlens.operators.repeats import newer_versions
+from rosterlens.operators.repeats import newer_versions, newest_per_key
 from rosterlens.operators.validation import (
     ACCEPTED,
     QUARANTINE,
@@ -48,7 +48,8 @@ def run_validation(
     screened, problems = (child(config.output.output_dir, name) for name in (SCREENED, PROBLEMS))
     require_apart(spark, config.data.input_path, screened, problems)
     labels = {"department": config.departments, "level": config.levels, "gender": config.genders}
-    export = read_input(spark, config.data.input_path, EMPLOYEE_EXPORT)
+    path, line_breaks = config.data.input_path, config.data.line_breaks
+    export = read_input(spark, path, EMPLOYEE_EXPORT, line_breaks, keep_unreadable=True)
     screening = screen_export(export, labels, screened)
     screening = screening._replace(problems=write_table(screening.problems, problems))
     log.info("Accepted %d rows; quarantined %d for %d problems", *(t.count() for t in screening))
@@ -59,7 +60,8 @@ def screen_export(export: DataFrame, labels: AllowedLabels, output_dir: str) ->
     """Write each distinct row, unchanged, to ``verdict=accepted`` or ``verdict=quarantine``.
 
     One job writes both tables, so the export is read, shuffled and checked once, and the two always
-    stem from the same run. Problems are spelt out for the quarantined rows only.
+    stem from the same run. Problems are spelt out for the quarantined rows only. What the reader
+    found ``unreadable`` counts as a problem too, and stays with its row as raw text.
     """
     stored = write_table(add_verdict(export, labels).distinct(), output_dir, split_by="verdict")
     accepted, quarantine = (
@@ -70,12 +72,16 @@ def screen_export(export: DataFrame, labels: AllowedLabels, output_dir: str) ->
 
 
 def run_merge(
-    spark: SparkSession, input_path: str, table_path: str, master_path: str | None = None
+    spark: SparkSession,
+    input_path: str,
+    table_path: str,
+    master_path: str | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Merge an export into the stored employee table, which the first run makes of master data."""
-    export = read_input(spark, input_path, EMPLOYEE_EXPORT)
+    export = read_input(spark, input_path, EMPLOYEE_EXPORT, line_breaks)
     if master_path:
-        create_employee_table(read_input(spark, master_path, EMPLOYEES), table_path)
+        create_employee_table(read_input(spark, master_path, EMPLOYEES, line_breaks), table_path)
     merged = merge_export(employee_table(spark, table_path), export)
     log.info("Merged %s into %s", input_path, table_path)
     return merged
@@ -99,13 +105,17 @@ def merge_export(table: StoredTable, export: DataFrame) -> DataFrame:
     """Replace each employee by a newer version in the export, add new hires, return the table.
 
     The latest ``exported_at`` wins whichever side it is on, so exports can be merged in any order
-    and any number of times. Only the rows that change are written, and they count only once all of
-    them are.
+    and any number of times. A small export writes only the rows that change; one with at least half
+    as many rows as the table writes a new snapshot. Either counts only once it is complete.
     """
-    require_columns(export, EXPORT_KEY)
-    stored = table.read(among=export)
-    require_columns(export, stored.columns)
-    versions = parse_fields(export.select(*stored.columns))
-    changes = newer_versions(versions, stored.select(*EXPORT_KEY), table.key, "exported_at")
-    table.upsert(changes.drop("replaced"), table.next_version())
+    columns = table.read().columns
+    require_columns(export, columns)
+    versions = parse_fields(export.select(*columns))
+    if 2 * export.count() >= table.snapshot_size():
+        everything = table.read().unionByName(versions)
+        table.replace(newest_per_key(everything, table.key, "exported_at"), table.next_version())
+    else:
+        stamps = table.read(among=export).select(*EXPORT_KEY)
+        changes = newer_versions(versions, stamps, table.key, "exported_at")
+        table.upsert(changes, table.next_version())
     return table.read()

@@ -33,6 +33,14 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def copy_session(spark: SparkSession) -> SparkSession:
+    """A new session with the same settings, which can then be changed on their own."""
+    copy = spark.newSession()
+    for name, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+        copy.conf.set(name, value)
+    return copy
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Settings) -> Iterator[None]:
     """Change settings of the session for the length of a block."""

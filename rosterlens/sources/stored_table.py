@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 from typing import NamedTuple
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterlens.operators.repeats import newest_per_key
-from rosterlens.runtime.filesystem import Location, child
+from rosterlens.runtime.filesystem import Location, OwnFolder, child
 from rosterlens.runtime.summaries import local_table
 from rosterlens.sources.tables import write_table
 
@@ -29,7 +29,10 @@ class StoredTable:
 
     A version counts once Spark has marked it ``_SUCCESS``, and writing it again then does nothing.
     A job that repeats a step after a stop therefore neither loses nor doubles rows. One job may
-    write at a time. Old versions are never removed here; ``superseded`` names those that can go.
+    write at a time.
+
+    Versions older than the newest ``snapshots_kept`` snapshots are removed if this object wrote
+    them; 0 keeps all. What earlier runs wrote is never removed here; ``superseded`` names it.
     """
 
     spark: SparkSession
@@ -37,6 +40,8 @@ class StoredTable:
     key: Sequence[str]
     schema: StructType | str | None = None
     changes_per_snapshot: int = 16
+    snapshots_kept: int = 0
+    _written: list[OwnFolder] = field(default_factory=list, init=False, repr=False, compare=False)
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before the version ``before``.
@@ -55,12 +60,12 @@ class StoredTable:
             return snapshot
         numbered = [rows.withColumn("_version", F.lit(order)) for order, rows in enumerate(later)]
         changes = self._picked(reduce(DataFrame.unionByName, numbered), among)
-        newest = newest_per_key(changes, self.key, "_version")
-        return self._merged(snapshot, newest.drop("_version"))
+        newest = changes if len(later) == 1 else newest_per_key(changes, self.key, "_version")
+        return newest.drop("_version").unionByName(self._without(snapshot, changes))
 
-    def written_in(self, version: int) -> DataFrame:
-        """The rows stored under one finished version: its changes, or all rows for a snapshot."""
-        return self._load(self._live_versions(before=version + 1)[-1])
+    def snapshot_size(self) -> int:
+        """The number of rows in the newest snapshot, which its files' footers tell."""
+        return sum(self._load(version).count() for version in self._live_versions()[:1])
 
     def next_version(self) -> int:
         """The number after the newest version; 0 for a table that is not stored yet."""
@@ -70,7 +75,7 @@ class StoredTable:
     def replace(self, rows: DataFrame, version: int) -> None:
         """Store ``rows`` as the whole table."""
         if version >= self.next_version():
-            write_table(rows, child(self.path, f"{version:010d}.snapshot"))
+            self._write(rows, f"{version:010d}.snapshot")
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Store ``rows``, one per key, in place of the rows that have those keys.
@@ -82,15 +87,27 @@ class StoredTable:
         if not versions:
             self.replace(rows, version)
         elif len(versions) > self.changes_per_snapshot:
-            self.replace(self._merged(self.read(), rows), version)
+            self.replace(rows.unionByName(self._without(self.read(), rows)), version)
         elif version > versions[-1].number:
-            write_table(rows, child(self.path, f"{version:010d}.changes"))
+            self._write(rows, f"{version:010d}.changes")
 
     def superseded(self) -> list[str]:
         """The version folders older than the newest snapshot, for a retention job to clear."""
         live = self._live_versions()
         return [old.path for old in self._versions() if live and old.number < live[0].number]
 
+    def _write(self, rows: DataFrame, name: str) -> None:
+        path = child(self.path, name)
+        is_new = self.snapshots_kept and not Location(self.spark, path).exists()
+        own = [OwnFolder(self.spark, path, lasting=True)] if is_new else []
+        write_table(rows, path)
+        self._written.extend(own)
+
+        snapshots = [at for at, it in enumerate(self._written) if it.path.endswith(".snapshot")]
+        if 0 < self.snapshots_kept <= len(snapshots):
+            for _ in range(snapshots[-self.snapshots_kept]):
+                self._written.pop(0).remove()
+
     def _versions(self) -> list[_Version]:
         matches = map(_VERSION_FOLDER.fullmatch, Location(self.spark, self.path).names())
         return sorted(_Version(int(m[1]), child(self.path, m[0])) for m in matches if m)
@@ -114,6 +131,6 @@ class StoredTable:
         key = list(self.key)
         return rows if among is None else rows.join(among.select(key).distinct(), key, "semi")
 
-    def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+    def _without(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         same_key = F.expr(" AND ".join(f"old.{name} <=> new.{name}" for name in self.key))
-        return changes.unionByName(stored.alias("old").join(changes.alias("new"), same_key, "anti"))
+        return stored.alias("old").join(changes.alias("new"), same_key, "anti")

@@ -5,20 +5,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlens.operators.attrition import LABELLED, with_attrition_rate
+from rosterlens.operators.attrition import summed_counts, with_attrition_rate
 from rosterlens.operators.cleaning import parse_fields
 from rosterlens.operators.managers import change_columns, recent_assignments
 from rosterlens.operators.preparation import add_attrition
-from rosterlens.operators.repeats import first_arrivals, newer_versions
+from rosterlens.operators.repeats import first_arrivals
 from rosterlens.sources.schemas import EMPLOYEE_EXPORT, EXPORT_KEY, MANAGER_HISTORY
 from rosterlens.sources.stored_table import StoredTable
 from rosterlens.streaming.feed import Feed, RunningJob
+from rosterlens.streaming.statuses import status_movements
 
-# Each employee's newest version, with the batch that brought it and the version that it replaced.
-_STATUS_SCHEMA = """
-    employee_id bigint, exported_at timestamp, department string, attrition int,
-    replaced struct<exported_at timestamp, department string, attrition int>, batch bigint
-"""
 _TOTALS_SCHEMA = "department string, headcount bigint, attritions bigint, attrition_rate double"
 
 
@@ -48,37 +44,16 @@ def start_manager_changes(feed: Feed) -> RunningJob:
 def start_attrition_by_department(feed: Feed) -> RunningJob:
     """Keep attrition per department current, counting each employee by their newest version.
 
-    A streaming aggregate cannot take back what an older version added, so the job stores each
-    employee's status and moves the totals by the difference that a batch makes.
+    A streaming aggregate cannot take back what an older version added, so the job keeps each
+    employee's status as state, and moves the totals by the difference that a batch makes.
     """
-    statuses = StoredTable(feed.spark, feed.path("statuses"), ["employee_id"], _STATUS_SCHEMA)
-    totals = StoredTable(feed.spark, feed.path("result"), ["department"], _TOTALS_SCHEMA)
+    totals = feed.result_table(["department"], _TOTALS_SCHEMA)
     fields = feed.read(EMPLOYEE_EXPORT).select(*EXPORT_KEY, "department", "is_active")
-    versions = add_attrition(parse_fields(fields)).drop("is_active")
-    writer = versions.writeStream.foreachBatch(partial(_apply_versions, statuses, totals))
-    return RunningJob(feed.start(writer), totals.read)
+    movements = status_movements(add_attrition(parse_fields(fields)))
+    return feed.maintain(totals, movements.writeStream, partial(_move_totals, totals))
 
 
-def _apply_versions(
-    statuses: StoredTable, totals: StoredTable, batch: DataFrame, number: int
-) -> None:
-    """Both tables are read as they stood before this batch, so repeating it changes nothing."""
-    known = statuses.read(before=number, among=batch).drop("replaced", "batch")
-    newer = newer_versions(batch, known, statuses.key, "exported_at")
-    statuses.upsert(newer.withColumn("batch", F.lit(number).cast("bigint")), number)
-
-    changed = statuses.written_in(number).where(F.col("batch") == number)
-    movements = (
-        changed.selectExpr(
-            "stack(2, department, attrition, 1, replaced.department, replaced.attrition, -1)"
-            " AS (department, attrition, step)"
-        )
-        .where(f"department IS NOT NULL AND {LABELLED}")
-        .selectExpr("department", "step AS headcount", "step * attrition AS attritions")
-    )
-    moved = (
-        movements.unionByName(totals.read(before=number).drop("attrition_rate"))
-        .groupBy("department")
-        .agg(F.sum("headcount").alias("headcount"), F.sum("attritions").alias("attritions"))
-    )
-    totals.replace(with_attrition_rate(moved.where("headcount > 0")), number)
+def _move_totals(totals: StoredTable, movements: DataFrame, batch: int) -> None:
+    parts = movements.unionByName(totals.read().drop("attrition_rate"))
+    moved = parts.groupBy("department").agg(*summed_counts())
+    totals.replace(with_attrition_rate(moved.where("headcount > 0")), batch)

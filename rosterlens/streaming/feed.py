@@ -3,14 +3,15 @@
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from rosterlens.config import Config
 from rosterlens.runtime.filesystem import Location, child, existing
-from rosterlens.session import configured
+from rosterlens.session import configured, copy_session
 from rosterlens.sources.schemas import Schema, as_ddl
 from rosterlens.sources.stored_table import StoredTable
 
@@ -46,7 +47,8 @@ class Feed:
     ``source`` is the folder into which Parquet files arrive, or a single file. ``folder`` holds the
     job's checkpoint and tables; started again on it, the job resumes where it stopped. With an
     ``interval`` such as '5 minutes' the job keeps running; without one, it works off the files that
-    are there and stops. A backlog is cut into batches of about ``batch_bytes``.
+    are there and stops. A backlog is cut into batches of about ``batch_bytes``. The stream runs in
+    a session of its own, so the settings that it needs reach no other query.
     """
 
     spark: SparkSession
@@ -69,7 +71,7 @@ class Feed:
         if existing(self.spark, source).is_file():
             # The file source takes a folder or a pattern, so a file is named as a pattern.
             source = re.sub(r"[^/]+$", r"{\g<0>}", source)
-        reader = self.spark.readStream.schema(as_ddl(schema))
+        reader = self._own_session.readStream.schema(as_ddl(schema))
         return reader.option("maxBytesPerTrigger", self.batch_bytes).parquet(source)
 
     def read_so_far(self, schema: Schema) -> DataFrame:
@@ -80,7 +82,7 @@ class Feed:
     def append(self, rows: DataFrame) -> RunningJob:
         """Append each row, exactly once, to the Parquet table ``result``."""
         path = self.path("result")
-        query = self.start(rows.writeStream.format("parquet").option("path", path))
+        query = self._start(rows.writeStream.format("parquet").option("path", path))
         return RunningJob(query, lambda: self.spark.read.schema(rows.schema).parquet(path))
 
     def upsert(
@@ -90,28 +92,43 @@ class Feed:
 
         ``few_keys`` is for a report whose groups do not multiply with the data.
         """
-        table = StoredTable(self.spark, self.path("result"), key, aggregate.schema)
-        writer = aggregate.writeStream.outputMode("update").foreachBatch(partial(_store, table))
-        return RunningJob(self.start(writer, few_keys), table.read)
+        table = self.result_table(key, aggregate.schema)
+        writer = aggregate.writeStream.outputMode("update")
+        return self.maintain(table, writer, table.upsert, few_keys)
+
+    def result_table(self, key: Sequence[str], schema: StructType | str) -> StoredTable:
+        kept = self.config.output.snapshots_kept
+        return StoredTable(self.spark, self.path("result"), key, schema, snapshots_kept=kept)
+
+    def maintain(
+        self,
+        table: StoredTable,
+        writer: DataStreamWriter,
+        store: Callable[[DataFrame, int], None],
+        few_keys: bool = False,
+    ) -> RunningJob:
+        """Have ``store`` write each batch to the table, once, as the version of that number."""
+        sink = writer.foreachBatch(partial(_store_once, table, store))
+        return RunningJob(self._start(sink, few_keys), table.read)
 
-    def start(self, writer: DataStreamWriter, few_keys: bool = False) -> StreamingQuery:
-        """Start the stream on the job's checkpoint, with a state store that suits its size."""
+    def _start(self, writer: DataStreamWriter, few_keys: bool = False) -> StreamingQuery:
+        """State that grows with the data goes to disk, unless the session names a store itself."""
+        chosen = self.spark.conf.get(f"{_STATE_STORE}.providerClass", None)
+        settings = _SMALL_STATE if few_keys else {} if chosen else _STATE_ON_DISK
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with configured(self.spark, _SMALL_STATE if few_keys else self._state_settings()):
+        with configured(self._own_session, settings):
             return writer.trigger(**pace).start(checkpointLocation=self.path("checkpoint"))
 
-    def _state_settings(self) -> dict[str, str]:
-        """A folder can grow without end, and so can its state, which must then not fill the heap.
-
-        A state store that the session has chosen is left alone.
-        """
-        chosen = self.spark.conf.get(f"{_STATE_STORE}.providerClass", None)
-        return {} if chosen or existing(self.spark, self.source).is_file() else _STATE_ON_DISK
+    @cached_property
+    def _own_session(self) -> SparkSession:
+        return copy_session(self.spark)
 
 
-def _store(table: StoredTable, changes: DataFrame, batch: int) -> None:
+def _store_once(
+    table: StoredTable, store: Callable[[DataFrame, int], None], rows: DataFrame, batch: int
+) -> None:
     """A batch that is repeated after a stop may be stored already, but its state has to advance."""
     if batch < table.next_version():
-        changes.write.format("noop").mode("append").save()
+        rows.write.format("noop").mode("append").save()
     else:
-        table.upsert(changes, batch)
+        store(rows, batch)

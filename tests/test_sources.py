@@ -1,6 +1,7 @@
 """CSV and Parquet input and output, JSON documents, and the table that jobs keep up to date."""
 
 import json
+from dataclasses import replace
 
 import pytest
 
@@ -90,6 +91,15 @@ def test_upserts_add_up_across_snapshots_and_repeating_one_does_nothing(table, s
     assert len(stored.superseded()) == 3
 
 
+def test_retention_removes_only_what_this_run_wrote(spark, table, stored, tmp_path):
+    stored.upsert(table(stored.schema, [(0, 0)]), 0)
+    later_run = replace(stored, snapshots_kept=2)
+    for version in range(1, 11):
+        later_run.upsert(table(stored.schema, [(version, version)]), version)
+    assert sorted(int(path.stem) for path in tmp_path.iterdir()) == [0, 6, 7, 8, 9, 10]
+    assert dict(later_run.read().collect()) == {n: n for n in range(11)}
+
+
 def test_a_lookup_gives_the_current_rows_of_its_keys_once(table, stored):
     stored.upsert(table(stored.schema, [(1, 1), (2, 1), (3, 1)]), 0)
     stored.upsert(table(stored.schema, [(2, 2), (4, 2)]), 1)

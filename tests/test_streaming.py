@@ -111,12 +111,30 @@ def test_a_running_stream_withdraws_what_a_newer_version_replaces(spark, feed):
         job.query.stop()
 
 
-def test_the_state_of_a_growing_folder_is_kept_on_disk(spark, feed, odd_dir):
+@pytest.mark.parametrize("within", ["", "0.parquet"], ids=["folder", "file"])
+def test_cleaning_keeps_its_state_on_disk_and_its_rows_in_the_jvm(spark, feed, odd_dir, capsys, within):
     _deliver(feed, odd_dir, "employee_export", 0)
-    job = employees.start_clean_export(feed)
+    job = employees.start_clean_export(Feed(spark, str(Path(feed.source, within)), feed.folder))
+    assert spark.streams.active == []
     job.finish()
     assert "rocksdbGetCount" in job.query.lastProgress["stateOperators"][0]["customMetrics"]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    job.query.explain()
+    assert not re.search("Arrow|Python|Pandas", capsys.readouterr().out)
+
+
+def test_a_batch_of_one_version_touches_one_entry_of_the_state(feed):
+    version = {"exported_at": utc(2024, 10, 1), "department": "HR", "is_active": "yes"}
+    everyone = [{"employee_id": n, **version} for n in range(5000)]
+    write_rows(Path(feed.source, "all.parquet"), EMPLOYEE_EXPORT, everyone)
+    employees.start_attrition_by_department(feed).finish()
+
+    leaver = {**everyone[7], "exported_at": utc(2024, 10, 2), "is_active": "no"}
+    write_rows(Path(feed.source, "one.parquet"), EMPLOYEE_EXPORT, [leaver])
+    job = employees.start_attrition_by_department(feed)
+    assert job.finish().collect() == [("HR", 5000, 1, 0.0002)]
+    (state,) = job.query.lastProgress["stateOperators"]
+    assert (state["numRowsUpdated"], state["customMetrics"]["rocksdbGetCount"]) == (1, 1)
 
 
 @pytest.mark.parametrize("name", STATEFUL_JOBS)
