@@ -1,10 +1,12 @@
 """The command line: one sub-command per job, for ``python -m rosterlens`` or ``spark-submit``."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import Observation, SparkSession
 
 from rosterlens.config import Config, load_config
 from rosterlens.plans import intake, pay_equity, runs
@@ -41,6 +43,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (FileNotFoundError, FileExistsError, ValueError) as problem:
         log.error("%s", problem, exc_info=arguments.verbose)
         return 1
+    except PySparkException as failure:
+        if failure.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        log.error("%s", failure.getMessageParameters()["errorMessage"], exc_info=arguments.verbose)
+        return 1
     return 0
 
 
@@ -67,12 +74,13 @@ def _validate(spark: SparkSession, config: Config, arguments: argparse.Namespace
 def _merge(spark: SparkSession, config: Config, arguments: argparse.Namespace) -> None:
     """Merge an export into the employee table that is stored in the output folder."""
     table = arguments.output or child(config.output.output_dir, "employees")
-    intake.run_merge(spark, arguments.input, table, arguments.master_data)
+    intake.run_merge(spark, arguments.input, table, arguments.master_data, config.data.line_breaks)
 
 
 def _pay_equity(spark: SparkSession, config: Config, arguments: argparse.Namespace) -> None:
     """Write the pay-equity report and its findings from payroll records."""
-    pay_equity.run_pay_equity(spark, arguments.input, arguments.output or config.output.output_dir)
+    output = arguments.output or config.output.output_dir
+    pay_equity.run_pay_equity(spark, arguments.input, output, config.data.line_breaks)
 
 
 def _stream(spark: SparkSession, config: Config, arguments: argparse.Namespace) -> None:
@@ -87,8 +95,14 @@ def _query(spark: SparkSession, config: Config, arguments: argparse.Namespace) -
     """Run a ready-made query over a folder of the standard tables, and write it as Parquet."""
     output = arguments.output or child(config.output.output_dir, arguments.name)
     require_apart(spark, arguments.data_dir, output)
-    write_table(all_queries()[arguments.name](spark, arguments.data_dir), output)
+    query, offered = all_queries()[arguments.name], {"config": config, "report": Observation()}
+    options = {name: offered[name] for name in offered.keys() & inspect.signature(query).parameters}
+    if "config" not in options and config != Config(data=config.data, output=config.output):
+        raise ValueError(f"{arguments.name} runs on the defaults, and would ignore these settings")
+    write_table(query(spark, arguments.data_dir, **options), output)
     log.info("Wrote %s to %s", arguments.name, output)
+    for figure, value in (options["report"].get if "report" in options else {}).items():
+        log.info("%s: %s", figure, value)
 
 
 def _parser() -> argparse.ArgumentParser:

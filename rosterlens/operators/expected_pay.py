@@ -25,6 +25,8 @@ _NEGLIGIBLE_SALARY = 0.01
 # Less variation of gender than this within the categories is only a rounding error.
 _NEGLIGIBLE_VARIATION = 1e-3
 
+_UNDERPAID = "status = 'underpaid' AND expected_salary > 0"
+
 
 def equity_scores(
     records: DataFrame, per: Sequence[str] = (), fit_on: DataFrame | None = None
@@ -71,22 +73,31 @@ def status_counts(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     return scores.dropna(subset=list(by)).groupBy(*by).agg(*map(F.expr, figures))
 
 
+def with_fair_salary(scores: DataFrame) -> DataFrame:
+    """Add ``fair_salary`` to ``equity_scores``: the salary, or for the underpaid the lowest fair one.
+
+    The edge itself counts as underpaid, so that is the salary which scores one step above it.
+    """
+    lowest_fair = F.col("expected_salary") * round(PAY_STATUS_EDGES[0] + 0.0001, 4)
+    raised = F.when(F.expr(_UNDERPAID), lowest_fair).otherwise(F.col("salary"))
+    return scores.withColumn("fair_salary", raised)
+
+
 def remediation_cost(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """What it would cost each group per year to raise its underpaid ``equity_scores``.
 
-    ``cost_to_fair`` lifts them to the lower edge of the fair range, and ``cost_to_expected`` to
-    their expected salary. Salaries of zero or less are errors rather than low pay, and are ignored.
+    ``cost_to_fair`` lifts them just into the fair range, and ``cost_to_expected`` to their
+    expected salary. Salaries of zero or less are errors rather than low pay, and are ignored.
     """
-    underpaid = "FILTER (WHERE status = 'underpaid' AND expected_salary > 0)"
-    shortfall = f"greatest({PAY_STATUS_EDGES[0]}D * expected_salary - salary, 0)"
+    underpaid = f"FILTER (WHERE {_UNDERPAID})"
     figures = (
         "count(*) AS records",
         f"count(*) {underpaid} AS underpaid",
         "sum(salary) AS payroll",
-        f"zeroifnull(sum({shortfall}) {underpaid}) AS cost_to_fair",
+        f"zeroifnull(sum(fair_salary - salary) {underpaid}) AS cost_to_fair",
         f"zeroifnull(sum(expected_salary - salary) {underpaid}) AS cost_to_expected",
     )
-    groups = scores.where("salary > 0").dropna(subset=list(by)).groupBy(*by)
+    groups = with_fair_salary(scores).where("salary > 0").dropna(subset=list(by)).groupBy(*by)
     return groups.agg(*map(F.expr, figures))
 
 

@@ -29,9 +29,12 @@ def promotion_rates(records: DataFrame) -> DataFrame:
     )
 
 
-def promotion_tests(records: DataFrame) -> DataFrame:
+def promotion_tests(
+    records: DataFrame, pair: tuple[str, str] = (MALE, FEMALE), group: str = "gender"
+) -> DataFrame:
     """The pooled two-proportion z-test of men against women, on each basis that the table has.
 
+    ``pair`` names any two labels of the column ``group`` to take their places, such as 'M' and 'F'.
     The basis ``promoted`` uses the records whose flag is known; ``within_2_years`` uses all.
     """
     bases = {}
@@ -43,7 +46,7 @@ def promotion_tests(records: DataFrame) -> DataFrame:
     if bases:
         per_basis = []
         for basis, promoted in bases.items():
-            men, women = (F.when(F.col("gender") == gender, promoted) for gender in (MALE, FEMALE))
+            men, women = (F.when(F.col(group) == label, promoted) for label in pair)
             figures = (F.count_if(men), F.count(men), F.count_if(women), F.count(women))
             per_basis.append(F.struct(F.lit(basis), *figures))
         counts = records.agg(F.array(*per_basis).alias("bases")).select(F.inline("bases"))

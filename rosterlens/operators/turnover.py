@@ -1,37 +1,59 @@
 """Attrition over time: by calendar month, and by length of service.
 
 Both start from counts per group and month, so their running totals never touch employee rows.
+
+A spell of service cannot be placed in time if its status or hire date is unknown, if it is a
+leaver's without a last day, or if it would end before it begins. Every row of a group tells their
+number as ``spells_left_out``. A group with no other spells has a single row, without a month.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlens.functions.dates import elapsed_days, in_months, midnight, utc_date
+from rosterlens.functions.dates import as_date, elapsed_days, in_months, midnight, utc_date
 from rosterlens.operators.attrition import outcome_counts
 from rosterlens.sources.schemas import require_columns
 from rosterlens.vocabulary import REPORT_DATE
 
 
 def monthly_turnover(employees: DataFrame, by: str, report_date: date = REPORT_DATE) -> DataFrame:
-    """Hires, leavers and closing headcount for each UTC month in which a group had a movement.
+    """Hires, leavers and closing headcount in every UTC month from a group's first hire on.
 
+    The last month is that of the day before the report date, or of a movement right on that date.
     ``turnover_rate`` is the leavers over the mean of the opening and the closing headcount.
     """
     movements = _service(employees, by, report_date).selectExpr(
-        by, "stack(2, hire_date, 1, 0, ended_at, 0, attrition) AS (moved_at, hires, leavers)"
+        by,
+        "stack(2, hire_date, 1 - left_out, 0, left_out, ended_at, 0, zeroifnull(attrition), 0)"
+        " AS (moved_at, hires, leavers, left_out)",
     )
-    months = (
-        movements.where("hires + leavers > 0")
-        .groupBy(by, F.trunc(utc_date("moved_at"), "month").alias("month_start"))
-        .agg(F.sum("hires").alias("hires"), F.sum("leavers").alias("leavers"))
+    busy_months = (
+        movements.where("hires + leavers + left_out > 0")
+        .groupBy(by, F.trunc(utc_date("moved_at"), "month").alias("busy"))
+        .agg(*[F.sum(name).alias(name) for name in ("hires", "leavers", "left_out")])
+    )
+    group = Window.partitionBy(by)
+    in_time, last_month = group.orderBy("busy"), (report_date - timedelta(days=1)).replace(day=1)
+    before_next = F.add_months(F.lead("busy").over(in_time), -1)
+    stretches = _with_spells_left_out(busy_months, by, "busy").withColumns(
+        {
+            "headcount": F.sum(F.col("hires") - F.col("leavers")).over(in_time),
+            "quiet_until": F.coalesce(before_next, F.greatest("busy", as_date(last_month))),
+        }
     )
-    growth = F.col("hires") - F.col("leavers")
-    headcount = F.sum(growth).over(Window.partitionBy(by).orderBy("month_start"))
-    return months.withColumn("headcount", headcount).withColumn(
-        "turnover_rate", F.try_divide("leavers", F.col("headcount") - growth / 2)
+    quiet = "(year(quiet_until) - year(busy)) * 12 + month(quiet_until) - month(busy)"
+    months = stretches.selectExpr("*", f"explode_outer(sequence(0, {quiet})) AS step").selectExpr(
+        by,
+        "add_months(busy, step) AS month_start",
+        "IF(step = 0, hires, 0) AS hires",
+        "IF(step = 0, leavers, 0) AS leavers",
+        "headcount",
+        "spells_left_out",
     )
+    rate = F.expr("try_divide(leavers, headcount - (hires - leavers) / 2) AS turnover_rate")
+    return months.select(*months.columns[:-1], rate, "spells_left_out")
 
 
 def retention_curve(employees: DataFrame, by: str, report_date: date = REPORT_DATE) -> DataFrame:
@@ -41,27 +63,38 @@ def retention_curve(employees: DataFrame, by: str, report_date: date = REPORT_DA
     they are ``at_risk`` only in the months that they have been observed for.
     """
     served = in_months(elapsed_days("hire_date", "ended_at")).alias("tenure_months")
-    months = _service(employees, by, report_date).groupBy(by, served).agg(*outcome_counts())
+    counts = [*outcome_counts(), F.sum("left_out").alias("left_out")]
+    months = _service(employees, by, report_date).groupBy(by, served).agg(*counts)
     group = Window.partitionBy(by)
     at_risk = F.sum("headcount").over(group.orderBy(F.desc("tenure_months")))
-    retained = F.product(F.expr("1 - attritions / at_risk")).over(group.orderBy("tenure_months"))
-    return months.withColumn("at_risk", at_risk).select(
-        by, "tenure_months", "at_risk", "attritions", retained.alias("retained")
+    staying = F.product(1 - F.try_divide("attritions", "at_risk"))
+    return (
+        _with_spells_left_out(months, by, "tenure_months")
+        .withColumn("at_risk", at_risk)
+        .withColumn("retained", staying.over(group.orderBy("tenure_months")))
+        .select(by, "tenure_months", "at_risk", "attritions", "retained", "spells_left_out")
     )
 
 
 def _service(employees: DataFrame, by: str, report_date: date) -> DataFrame:
     """Each spell of service as seen on the report date; a departure after it has not happened yet.
 
-    Left out are unknown statuses, leavers without a last day, and spells of negative length.
+    A spell that is ``left_out`` has no dates and no outcome.
     """
     require_columns(employees, (by, "hire_date", "is_active", "term_date"))
     today, last_day = midnight(report_date), F.expr("IF(is_active, NULL, term_date)")
-    dated = employees.where("is_active OR (NOT is_active AND term_date IS NOT NULL)")
-    spells = dated.dropna(subset=[by]).select(
+    dated = F.expr("is_active OR (NOT is_active AND term_date IS NOT NULL)")
+    sound = (dated & (F.col("hire_date") <= F.least(last_day, today))).eqNullSafe(True)
+    return employees.dropna(subset=[by]).select(
         by,
-        "hire_date",
-        F.least(last_day, today).alias("ended_at"),
-        (last_day <= today).eqNullSafe(True).cast("int").alias("attrition"),
+        F.when(sound, F.col("hire_date")).alias("hire_date"),
+        F.when(sound, F.least(last_day, today)).alias("ended_at"),
+        F.when(sound, (last_day <= today).eqNullSafe(True).cast("int")).alias("attrition"),
+        (~sound).cast("int").alias("left_out"),
     )
-    return spells.where("hire_date <= ended_at")
+
+
+def _with_spells_left_out(months: DataFrame, by: str, month: str) -> DataFrame:
+    group = Window.partitionBy(by)
+    totals = {"spells_left_out": F.sum("left_out").over(group), "dated": F.count(month).over(group)}
+    return months.withColumns(totals).where(f"{month} IS NOT NULL OR dated = 0")

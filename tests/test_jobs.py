@@ -6,6 +6,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import Observation
 
 from rosterlens.cli import main
 from rosterlens.config import Config, ModelSettings, load_config
@@ -19,12 +20,13 @@ from rosterlens.plans.intake import (
     merge_export,
     screen_export,
 )
+from rosterlens.queries.preparation import preprocess_employees
 from rosterlens.queries.runs import train_run
 from rosterlens.queries.sql import statement
 from rosterlens.session import configured
 from rosterlens.sources.schemas import MissingColumnsError
 from rosterlens.sources.tables import read_csv, read_table, table_path, write_csv
-from tests.support import assert_same_table, records, run_sql
+from tests.support import assert_same_table, plan_of, records, run_sql
 
 
 def _document(folder: Path, name: str) -> dict:
@@ -122,6 +124,15 @@ def test_exports_can_be_merged_in_any_order_and_twice(spark, odd_dir, tmp_path):
     assert_same_table(merged.toArrow(), run_sql(statement("upsert_employees"), odd_dir))
 
 
+def test_a_small_export_writes_only_its_changes(spark, odd_dir, tmp_path):
+    export = read_table(spark, odd_dir, "employee_export")
+    stored = create_employee_table(read_table(spark, odd_dir, "employees"), tmp_path)
+    assert "Window" not in plan_of(merge_export(stored, export.where("employee_id % 20 = 0")))
+    merged = merge_export(stored, export.where("employee_id % 20 != 0"))
+    assert [path.suffix for path in sorted(tmp_path.iterdir())[1:]] == [".changes", ".snapshot"]
+    assert_same_table(merged.toArrow(), run_sql(statement("upsert_employees"), odd_dir))
+
+
 def test_full_command_follows_its_settings(spark, data_dir, tmp_path):
     (tmp_path / "settings.yaml").write_text(
         "model: {cv_folds: 3}\nfeature_engineering: {avg_rating: false}\noutput: {output_dir: x}"
@@ -181,6 +192,30 @@ def test_query_command_writes_the_result(spark, odd_dir, tmp_path):
     assert_same_table(result.toArrow(), run_sql(statement("binary_metrics"), odd_dir))
 
 
+def test_query_command_applies_its_settings_or_refuses_them(spark, odd_dir, tmp_path, caplog):
+    (tmp_path / "settings.yaml").write_text("feature_engineering: {promotion_gap_threshold: 1.0e+9}")
+    options = [odd_dir, "-o", table_path(tmp_path, "result"), "-c", str(tmp_path / "settings.yaml")]
+    assert main(["query", "configured_risk_score", *options]) == 0
+    flags = read_table(spark, tmp_path, "result").select("promotion_gap_flag").distinct()
+    assert flags.collect() == [(0,)]
+    assert main(["query", "binary_metrics", *options]) == 1
+    assert "would ignore these settings" in caplog.text
+
+
+def test_features_and_preparation_report_their_figures(spark, odd_dir, tmp_path, caplog):
+    assert main(["query", "build_all_features", odd_dir, "-o", str(tmp_path / "features")]) == 0
+    scores = run_sql(statement("build_all_features"), odd_dir).to_pandas().attrition_risk_score
+    logged = dict(message.split(": ") for message in caplog.messages[-3:])
+    assert int(logged["high_risk"]) == (scores >= 50).sum()
+    assert float(logged["mean_risk_score"]) == pytest.approx(scores.mean())
+
+    report = Observation()
+    prepared = preprocess_employees(spark, odd_dir, report).toArrow()
+    assert (len(report.get), report.get["rows"]) == (11, prepared.num_rows)
+    assert report.get["tenure band 3-5"] == prepared["tenure_band"].to_pylist().count("3-5")
+    assert report.get["salary band P0-20"] == prepared["salary_band"].to_pylist().count("P0-20")
+
+
 def test_a_command_without_input_gives_exit_code_one(spark, caplog):
     assert main(["train"]) == 1
     assert "No input" in caplog.text

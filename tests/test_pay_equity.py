@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from rosterlens.operators import pay_gaps
-from rosterlens.operators.expected_pay import adjusted_pay_gap, equity_scores
+from rosterlens.operators.expected_pay import adjusted_pay_gap, equity_scores, with_fair_salary
 from rosterlens.operators.insights import pay_equity_insights
 from rosterlens.operators.promotion import promotion_rates, promotion_tests
 from rosterlens.operators.representation import representation_by_level
@@ -76,12 +76,19 @@ def test_cost_of_raising_the_underpaid(spark, any_dir):
         records=1,
         underpaid=underpaid,
         payroll=salary,
-        cost_to_fair=underpaid * (0.95 * target - salary).clip(lower=0),
+        cost_to_fair=underpaid * (0.9501 * target - salary),
         cost_to_expected=underpaid * (target - salary),
     )
     _assert_close(frame(pay.pay_remediation_cost(spark, any_dir), *keys), costs.groupby(keys).sum())
 
 
+def test_raised_salaries_score_as_fair(spark, data_dir):
+    payroll = read_table(spark, data_dir, "pay_records")
+    raised = with_fair_salary(equity_scores(payroll)).where("status = 'underpaid'")
+    again = equity_scores(raised.selectExpr(*FACTORS, "fair_salary AS salary"), fit_on=payroll)
+    assert again.select("status", "equity_score").distinct().collect() == [("fair", 0.9501)]
+
+
 def test_adjusted_gap_is_the_gender_effect_of_the_full_model(spark, any_dir):
     rows = _paid(any_dir).query("gender in ('Male', 'Female')")
     is_man = rows["gender"] == "Male"
