@@ -2,15 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterlens.config import Config, load_config
 from rosterlens.model import sampling
 from rosterlens.model.assessment import assess, cross_validate, hold_out
 from rosterlens.model.classifier import AttritionModel
+from rosterlens.model.feature_table import feature_table
 from rosterlens.model.inputs import is_usable, select_features
 from rosterlens.model.scaling import Scaling
 from rosterlens.operators.engagement import add_engagement_score
 from rosterlens.runtime.filesystem import child
 from rosterlens.runtime.scratch import scratch_folder
-from rosterlens.sources.tables import read_table
+from rosterlens.sources.tables import read_table, write_table
+
+
+def model_feature_table(
+    spark: SparkSession, data_dir: str, config: Config | str | None = None
+) -> DataFrame:
+    """Store all 21 features of the classifier for every case, ready for training and scoring."""
+    profiles = read_table(spark, data_dir, "talent_profiles")
+    settings = load_config(spark, config).feature_engineering
+    features = feature_table(_cases(spark, data_dir), profiles, settings)
+    return write_table(features, scratch_folder(spark, "features").path)
 
 
 def stratified_split(

@@ -2,13 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlens.operators import expected_pay, insights, pay_gaps, promotion, representation
+from rosterlens.config import Config, load_config
+from rosterlens.operators import expected_pay, insights, pay_gaps, promotion, raises, representation
 from rosterlens.operators.quantiles import describe
+from rosterlens.plans import audit
 from rosterlens.plans.pay_equity import SCORE_COLUMNS, build_report, digest, write_report
+from rosterlens.runtime.filesystem import child
 from rosterlens.runtime.scratch import scratch_folder
-from rosterlens.sources.tables import read_table
+from rosterlens.sources.tables import read_table, write_table
 
 _PERCENTILES = {"p10": 0.1, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9}
+_AUDITED = ("gender", "department", "job_level", "tenure_band")
 
 
 def pay_equity_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,5 +107,30 @@ def promotion_z_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return promotion.promotion_tests(_records(spark, data_dir))
 
 
+def outcome_fairness_audit(
+    spark: SparkSession, data_dir: str, config: Config | str | None = None
+) -> DataFrame:
+    """Audit promotions for fairness by gender, department, level and tenure; also writes JSON."""
+    employees, config = read_table(spark, data_dir, "employees"), load_config(spark, config)
+    records = audit.with_tenure_band(_records(spark, data_dir), employees, config)
+    path = child(scratch_folder(spark, "audit").path, "promotion_audit.json")
+    return audit.audit_outcome(records, "promoted", _AUDITED, path)
+
+
+def salary_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every employee's salaries as dated periods, from the master table and the export."""
+    periods = raises.salary_periods(*_master_and_export(spark, data_dir))
+    return write_table(periods, scratch_folder(spark, "salary-history").path)
+
+
+def pay_raises_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raises of each gender up to the newest export, overall and at each level."""
+    return raises.raises_by_gender(*_master_and_export(spark, data_dir))
+
+
+def _master_and_export(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in ("employees", "employee_export")]
+
+
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "pay_records")
