@@ -22,7 +22,7 @@ def write_step(rows: DataFrame, **metrics: Column) -> Staged:
 
 
 def lookup(step: Staged, extra_bytes: int = 0) -> DataFrame:
-    """A written table as the narrow side of a join; ``extra_bytes`` counts its strings or arrays."""
+    """A written table as the narrow side of a join; ``extra_bytes`` counts strings and arrays."""
     return sized(step.rows, step.row_count, extra_bytes)
 
 

@@ -17,5 +17,6 @@ BITMAP_WORDS = 16
 def may_reach(sketch: Column, other_sketch: Column, percent: int) -> Column:
     """False only if the Jaccard index of the two sets is below ``percent``."""
     flipped = [sketch[at].bitwiseXOR(other_sketch[at]) for at in range(1, BITMAP_WORDS + 1)]
-    unshared = F.greatest(reduce(add, map(F.bit_count, flipped)), F.abs(sketch[0] - other_sketch[0]))
-    return (100 + percent) * unshared <= (100 - percent) * (sketch[0] + other_sketch[0])
+    size, other_size = sketch[0], other_sketch[0]
+    unshared = F.greatest(reduce(add, map(F.bit_count, flipped)), F.abs(size - other_size))
+    return (100 + percent) * unshared <= (100 - percent) * (size + other_size)

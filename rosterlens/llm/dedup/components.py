@@ -48,10 +48,10 @@ def _move_edges(edges: DataFrame, parents: Staged) -> DataFrame:
     ends = with_component(edges, ancestors, "id", "one")
     ends = with_component(ends, ancestors, "component", "other")
 
-    def link(one: str, other: str, crossing: bool) -> Column:
+    def link(one: str, other: str, crossing: bool = False) -> Column:
         return F.struct(*edge(F.col(one), F.col(other)), F.lit(crossing).alias("crossing"))
 
-    links = [link("id", "one", False), link("component", "other", False), link("one", "other", True)]
+    links = [link("id", "one"), link("component", "other"), link("one", "other", crossing=True)]
     return (
         ends.select(F.inline(F.array(*links)))
         .where(F.col("id") != F.col("component"))

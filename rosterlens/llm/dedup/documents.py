@@ -61,7 +61,8 @@ class DocumentSimilarity:
                 }
                 yield pa.record_batch(columns)
 
-        return texts.mapInArrow(sign, "id long, n_shingles long, digest binary, buckets array<long>")
+        schema = "id long, n_shingles long, digest binary, buckets array<long>"
+        return texts.mapInArrow(sign, schema)
 
     def links(self, text: Column, other_text: Column) -> Column:
         @F.arrow_udf("boolean")

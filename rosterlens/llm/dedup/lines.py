@@ -68,7 +68,7 @@ class LineSimilarity:
         minima = [f"min_{number}" for number in range(bins)]
         signed = shingles.groupBy(*keys).agg(
             F.min("ceiling").alias("ceiling"),
-            *[F.expr(f"min(if(bin = {n}, value, null)) AS {name}") for n, name in enumerate(minima)],
+            *[F.expr(f"min(if(bin = {n}, value, null))").alias(minima[n]) for n in range(bins)],
         )
         bands = [minima[first :: self.bands] for first in range(self.bands)]
         buckets = [F.when(F.coalesce(*band).isNotNull(), F.xxhash64(*band)) for band in bands]

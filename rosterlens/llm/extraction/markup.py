@@ -11,11 +11,12 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _HIDDEN = set("script style title noscript template svg iframe select textarea button".split())
 _CONTAINERS = set("html body main article section div td".split())
 _FURNITURE = set("nav aside header footer form menu dialog".split())
-_BLOCKS = _CONTAINERS | _FURNITURE | set(
-    """address blockquote br caption center dd details dl dt fieldset figcaption figure
-    h1 h2 h3 h4 h5 h6 hgroup hr legend li ol p pre summary table tbody tfoot th thead tr ul""".split()
-)
-# Elements whose end tag may be left out before a sibling, and the lists and tables that they are in.
+_TEXT_BLOCKS = """
+    address blockquote br caption center dd details dl dt fieldset figcaption figure h1 h2 h3 h4
+    h5 h6 hgroup hr legend li ol p pre summary table tbody tfoot th thead tr ul
+""".split()
+_BLOCKS = {*_CONTAINERS, *_FURNITURE, *_TEXT_BLOCKS}
+# Elements whose end tag may be left out before a sibling, and the lists and tables around them.
 _ENDED_BY_SIBLING = {"li": {"ul", "ol", "menu"}, "td": {"table"}, "th": {"table"}, "tr": {"table"}}
 
 # Words in a class, id or role that say an element is not the article.

@@ -56,7 +56,8 @@ def fingerprint(text: Column) -> Column:
 
     @F.arrow_udf("string")
     def digest(texts: pa.Array) -> pa.Array:
-        return pa.array([one for part in slices(texts) for one in digests(texts[part])], pa.string())
+        chains = [chain for part in slices(texts) for chain in digests(texts[part])]
+        return pa.array(chains, pa.string())
 
     share_package_with_workers()
     return digest(F.coalesce(text, F.lit("")))
@@ -121,7 +122,7 @@ def window_entropies(data: np.ndarray) -> np.ndarray:
 
 
 def overlap(one: str, other: str) -> float:
-    """Each filter of the smaller chain finds its best match; the scores are weighted by its bits."""
+    """Each filter of the smaller chain finds its best match, and counts by its bits."""
     if one == other or not (one and other):
         return float(one == other)
     chains = sorted(map(_filters, sorted([one, other])), key=lambda chain: chain[1].sum())

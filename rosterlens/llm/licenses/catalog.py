@@ -67,7 +67,8 @@ def _creative_commons_notices() -> dict[str, tuple[str, str]]:
         terms = "".join(f" (?:{term.lower()}|{_CC_TERMS[term]})" for term in variant.split("-")[1:])
         name = f"(?:cc|creative ?commons(?: org licenses)?) ?(?:by|attribution){terms}"
         for version in ("4.0", "3.0", "2.5", "2.0"):
-            notices[f"CC-{variant}-{version}"] = (category, f"{name} (?:license )?{_version(version)}")
+            stated = f"{name} (?:license )?{_version(version)}"
+            notices[f"CC-{variant}-{version}"] = (category, stated)
         notices[f"LicenseRef-CC-{variant}"] = (category, name)
     return notices
 
@@ -80,7 +81,7 @@ _NOTICES: list[dict[str, tuple[str, str]]] = [
         "Apache-2.0": ("permissive", f"apache (?:software )?(?:license )?{_version('2.0')}"),
         "LicenseRef-Apache": ("permissive", "under the apache (?:software )?license"),
     },
-    {"MIT": ("permissive", "mit licensed?|(?:licensed?|license identifier|under|under the|or) mit")},
+    {"MIT": ("permissive", "mit licensed?|(?:licensed?|license identifier|under( the)?|or) mit")},
     {"ISC": ("permissive", "isc licensed?|license (?:identifier )?isc")},
     {
         "BSD-3-Clause": ("permissive", "bsd 3 clause|(?:3 clause|new|modified) bsd"),
@@ -110,7 +111,7 @@ _NOTICES: list[dict[str, tuple[str, str]]] = [
 _CLAUSES = {
     "MitGrant": "permission is hereby granted free of charge to any person obtaining a copy",
     "MitNotice": "the above copyright notice and this permission notice (?:.* )?shall be included",
-    "IscGrant": "permission to use copy modify and (?:or )?distribute this software for any purpose",
+    "IscGrant": "permission to use copy modify and (?:or )?distribute this software for any",
     "ZlibGrant": "permission is granted to anyone to use this software for any purpose including",
     "BsdGrant": "redistribution and use in source and binary forms with or without modification",
     "BsdSource": "redistributions of source code must retain the above copyright notice",
@@ -129,11 +130,13 @@ SENTENCES: list[dict[str, str]] = [
     *({name: pattern} for name, pattern in _CLAUSES.items()),
 ]
 
+_BSD = "BsdGrant BsdSource BsdBinary"
+
 # A rule uses up the sentences that it matches, so longer texts come before those they contain.
 RULES: list[Rule] = [
-    Rule("BSD-4-Clause", "permissive", "BsdGrant BsdSource BsdBinary BsdAdvertising BsdEndorsement"),
-    Rule("BSD-3-Clause", "permissive", "BsdGrant BsdSource BsdBinary BsdEndorsement"),
-    Rule("BSD-2-Clause", "permissive", "BsdGrant BsdSource BsdBinary"),
+    Rule("BSD-4-Clause", "permissive", f"{_BSD} BsdAdvertising BsdEndorsement"),
+    Rule("BSD-3-Clause", "permissive", f"{_BSD} BsdEndorsement"),
+    Rule("BSD-2-Clause", "permissive", _BSD),
     Rule("MIT", "permissive", "MitGrant MitNotice"),
     Rule("MIT-0", "permissive", "MitGrant NoWarranty"),
     Rule("ISC", "permissive", "IscGrant"),

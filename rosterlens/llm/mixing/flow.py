@@ -3,6 +3,7 @@
 from collections import defaultdict, deque
 from collections.abc import Hashable, Mapping
 from fractions import Fraction
+from itertools import pairwise
 
 Source = Hashable
 Pattern = tuple[Source, ...]
@@ -60,7 +61,7 @@ def _augment(
         source = waiting.popleft()
         path = reached[source]
         if missing.get(source, 0) > 0:
-            moved = [(pattern, left) for (_, left), (pattern, _) in zip(path, path[1:], strict=False)]
+            moved = [(pattern, left) for (_, left), (pattern, _) in pairwise(path)]
             amount = min(spare, missing[source], *(drawn[left][pattern] for pattern, left in moved))
             for pattern, receiver in path:
                 drawn[receiver][pattern] += amount

@@ -26,6 +26,11 @@ from rosterlens.runtime.summaries import local_table
 Name = str | None
 Weights = Mapping[Name, float] | Callable[[Sequence[Name]], Mapping[Name, float]]
 
+_SOURCES_SCHEMA = "source string, source_size long, target double, routed long"
+_STRETCHES_SCHEMA = (
+    "pattern string, lanes long, stretches array<struct<source: string, start: long, end: long>>"
+)
+
 
 def in_turn(*weights: float) -> Weights:
     """Give the sources these weights in the order of their names, starting over as needed."""
@@ -120,7 +125,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe, sources: Column, size: Column) ->
     for flow in flows.values():
         routed.update(flow)
     summary = [(name, sizes[name], targets[name], routed[name]) for name in sizes]
-    table = local_table(spark, summary, "source string, source_size long, target double, routed long")
+    table = local_table(spark, summary, _SOURCES_SCHEMA)
     return Mix(recipe, sized(table, len(summary), len(json.dumps(list(sizes)))), ranges)
 
 
@@ -151,8 +156,7 @@ def _stretches(flow: Mapping[Name, int], capacity: int) -> Iterator[dict]:
 
 def _ranges_of_draws(units: DataFrame, stretches: list[tuple]) -> Staged:
     """Per pattern, the first and last draw of the documents whose middle lies in each stretch."""
-    schema = "pattern string, lanes long, stretches array<struct<source:string,start:long,end:long>>"
-    table = local_table(units.sparkSession, stretches, schema)
+    table = local_table(units.sparkSession, stretches, _STRETCHES_SCHEMA)
     placed = with_offset(
         units.where("size > 0").join(sized(table, 0, 2 * len(json.dumps(stretches))), "pattern"),
         "offset",

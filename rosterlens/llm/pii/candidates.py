@@ -5,6 +5,7 @@ beginning of a run.
 """
 
 from collections.abc import Callable
+from operator import add
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -100,7 +101,8 @@ GENERATORS = {
     "spelt_email": Generator(
         "email",
         r"[\[({](?:at|AT)[\])}]",
-        r"(?i)(?<![\w.+-])[\w.+-]++ ?[\[({]at[\])}] ?[\w-]++(?:(?:\.| ?[\[({]dot[\])}] ?)[\w-]++)++",
+        r"(?i)(?<![\w.+-])[\w.+-]++ ?[\[({]at[\])}] ?"
+        r"[\w-]++(?:(?:\.| ?[\[({]dot[\])}] ?)[\w-]++)++",
         _matches("(?i)[a-z]{2}$"),
     ),
     "ipv6": Generator(
@@ -176,8 +178,8 @@ def candidates(text: Column) -> Column:
 
     def describe(match: Column) -> Column:
         origin = [match.generator == name for name in GENERATORS]
-        measured = [*origin, match.valid, *_features(match.span, match.before, match.after).values()]
-        features = F.array(*[value.cast("int") for value in measured])
+        measured = _features(match.span, match.before, match.after).values()
+        features = F.array(*[value.cast("int") for value in (*origin, match.valid, *measured)])
         fields = [match[name].alias(name) for name in ("kind", "start", "end", "certain")]
         return F.struct(*fields, features.alias("features"))
 
@@ -203,8 +205,10 @@ def _propose(text: Column, name: str) -> Column:
                 F.left(F.get(parts.gaps, at + 1), F.lit(_CONTEXT_AFTER)).alias("after"),
             )
 
-        steps = F.transform(parts.spans, lambda it, at: F.length(F.get(parts.gaps, at)) + F.length(it))
-        return F.transform(running(steps, lambda total, earlier: total + earlier), match)
+        def advance(span: Column, at: Column) -> Column:
+            return F.length(F.get(parts.gaps, at)) + F.length(span)
 
-    spans = F.regexp_extract_all(text, F.lit(generator.pattern), 0)
-    return bind(F.struct(spans.alias("spans"), F.split(text, generator.pattern).alias("gaps")), locate)
+        return F.transform(running(F.transform(parts.spans, advance), add), match)
+
+    spans = F.regexp_extract_all(text, F.lit(generator.pattern), 0).alias("spans")
+    return bind(F.struct(spans, F.split(text, generator.pattern).alias("gaps")), locate)

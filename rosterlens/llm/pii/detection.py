@@ -4,6 +4,7 @@ Only the fit leaves Spark, with a bounded sample of labelled candidates. The fit
 column expressions, so that scanning a corpus is one map over its rows.
 """
 
+import codecs
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -24,7 +25,7 @@ _BYTES_PER_CHAR = 4
 
 @dataclass(frozen=True)
 class PiiModel:
-    """Boosted trees, the calibration of their scores, and the chance from which a kind is redacted."""
+    """Boosted trees, their calibration, and the chance from which each kind is redacted."""
 
     trees: Sequence[Tree]
     slope: float
@@ -35,7 +36,7 @@ class PiiModel:
     def fit(
         cls, labelled: DataFrame, max_candidates: int = 100_000, miss_cost: float = 3.0
     ) -> "PiiModel":
-        """Learn from rows with a ``text`` and the ``spans`` (kind, start, end) of its personal data.
+        """Learn from rows of a ``text`` and the ``spans`` (kind, start, end) of its personal data.
 
         A candidate is right if it overlaps a labelled span of its kind. At most ``max_candidates``
         are used, chosen by a hash of their text. A quarter of the texts is held out, to calibrate
@@ -64,7 +65,8 @@ class PiiModel:
         held = draws % _HELD_OUT_EVERY == 0
 
         trees = boosting.fit_trees(features[~held], labels[~held])
-        margins, labels, kinds = boosting.margins_of(trees, features[held]), labels[held], kinds[held]
+        margins = boosting.margins_of(trees, features[held])
+        labels, kinds = labels[held], kinds[held]
         slope, intercept = boosting.fit_calibration(margins, labels)
         chances = boosting.sigmoid(slope * margins + intercept)
         thresholds = {
@@ -150,8 +152,8 @@ def _spans(text: Column, model: PiiModel) -> Column:
         order = F.array_position(F.lit(list(KINDS)), span.kind)
         return F.struct(span.start.alias("start"), order.alias("order"), public.alias("span"))
 
-    chosen = bind(F.sort_array(F.filter(F.transform(candidates(text), scored), accepted)), uncovered)
-    return F.sort_array(F.transform(chosen, ranked)).span
+    likely = F.sort_array(F.filter(F.transform(candidates(text), scored), accepted))
+    return F.sort_array(F.transform(bind(likely, uncovered), ranked)).span
 
 
 def _redacted(chars: Column) -> Column:
@@ -161,7 +163,7 @@ def _redacted(chars: Column) -> Column:
     def between(start: Column, end: Column) -> Column:
         piece = chars.substr(start * _BYTES_PER_CHAR + 1, (end - start) * _BYTES_PER_CHAR)
         # The decoder takes a leading U+FEFF for a byte order mark, so it is given one to take.
-        return F.decode(F.concat(F.lit("﻿".encode("utf-32-be")), piece), "UTF-32")
+        return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
 
     def rewrite(reach: Column) -> Column:
         def up_to_mark(span: Column, at: Column) -> Column:

@@ -28,7 +28,9 @@ _FILLERS = "the and of we then with also here der und que les para it was on a i
 _CARDS = ["#" * 16, "#### #### #### ####", "####-####-####-####", "3### ###### #####"]
 _PHONES = ["(!##) ###-####", "!##-###-####", "!##.###.####", "0# ## ## ## ##", "0### #######"]
 _TOKENS = ["%" * 32, "%" * 40, "%" * 64, "*" * 24, "*" * 40]
-_REFERENCES = ["order {}", "invoice no. {}", "tracking number: {}", "serial {}", "part {}", "SKU {}"]
+_NAMES = ["~~~~~~_~~~~~~~_v#_~~~~~", "~~~/~~~~~~~/20##/~~~~~~~-~~~~"]
+_FIGURES = ["!#.######", "!# !# !#", "!##-!##", "!#/!#", "!##-####"]
+_REFERENCES = ["order {}", "invoice no. {}", "tracking id: {}", "serial {}", "part {}", "SKU {}"]
 
 # The kind, or None for a harmless value; its formats; the phrases that it stands in.
 _CASES = [
@@ -46,11 +48,11 @@ _CASES = [
     (None, ["~~~~~~~", "~~~~~."], ["password: {}", "Password: {}"]),
     (None, _CARDS + _PHONES + ["!##-##-####", "!########", "AB##" + "^" * 8], _REFERENCES),
     (None, _TOKENS[:3], ["{}", "commit {}", "sha256: {}", 'checksum = "{}"', "md5 {}"]),
-    (None, ["~~~~~~_~~~~~~~_v#_~~~~~", "~~~/~~~~~~~/20##/~~~~~~~-~~~~"], ["{}", "file {}", "x = {}"]),
+    (None, _NAMES, ["{}", "file {}", "x = {}"]),
     (None, ["978-#-###-#####-#", "978##########"], ["{}", "ISBN {}", "barcode {}"]),
     (None, ["1" + "#" * 12, "#" * 12, "#" * 22, "!########", "# # # # # # # # # # # #"], ["{}"]),
     (None, ["20##-0!-1#", "1#.0!.19##", "19##-20##", "20##-0!-2# 1#", "!#.##", "!#-!#"], ["{}"]),
-    (None, ["!#.######", "!# !# !#", "!##-!##", "!#/!#", "!##-####"], ["{}", "pages {}", "score {}"]),
+    (None, _FIGURES, ["{}", "pages {}", "score {}"]),
     (None, ["!## ### ###", "!#.###.###", "#" * 16], ["{} people", "{} bytes", "a total of {}"]),
     (None, ["0." + "#" * 16, "1#:!#:!#", "!.!.!###.#", "+!.##", "+!##"], ["{}", "version {}"]),
 ]

@@ -61,7 +61,7 @@ def mask_of(rules: Iterable[str]) -> int:
 
 @dataclass(frozen=True)
 class Policy:
-    """Keeps a document that fails no ``fatal`` rule and at most ``max_warnings`` of ``warnings``."""
+    """Keeps what fails no ``fatal`` rule and at most ``max_warnings`` of ``warnings``."""
 
     version: str
     fatal: int
@@ -189,7 +189,7 @@ def _failures(measured: Column) -> Column:
 
 
 def _words_in_repeated_windows(tokens: Column, width: int = 3) -> Column:
-    """Sorting brings equal windows together: first cheaply by hash, then those few by their text."""
+    """Sorting brings equal windows together: first cheaply by hash, then those few by text."""
 
     def window(start: Column) -> list[Column]:
         return [F.get(tokens, start + shift if shift else start) for shift in range(width)]

@@ -34,7 +34,7 @@ _LOWER_CASING = [
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer's definition. It travels with the tasks, so executors need no copy of the file."""
+    """A tokenizer's definition. It travels with the tasks, so executors need no file."""
 
     version: str
     definition: str = field(repr=False)
@@ -46,7 +46,7 @@ class Vocabulary:
         return cls(path.stem, path.read_text(encoding="utf-8"))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, without added special tokens, and where each text starts."""
+        """The ids of all texts in a row, with no special tokens added, and where each starts."""
         return _encoder(self.definition).encode(texts)
 
 

@@ -105,17 +105,14 @@ def place_pieces(pieces: DataFrame, max_length: int = SEQUENCE_LENGTH) -> DataFr
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids``, and the documents in it with the offsets where they start."""
+    """One row per sequence: its ``ids``, and its documents with the offsets where they start."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    return (
-        placed.groupBy("sequence_id")
-        .agg(in_order.alias("pieces"))
-        .select(
-            "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
-            F.col("pieces.doc_id").alias("doc_ids"),
-            F.col("pieces.offset").alias("offsets"),
-        )
+    sequences = placed.groupBy("sequence_id").agg(in_order.alias("pieces"))
+    return sequences.select(
+        "sequence_id",
+        F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.offset").alias("offsets"),
     )
 
 

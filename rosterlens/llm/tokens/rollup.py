@@ -74,7 +74,7 @@ class TokenRollup:
     path: str
 
     def totals(self, after_batch: int | None = None) -> DataFrame:
-        """The current totals, or those of an earlier batch. Null is a source or language as well."""
+        """The totals now, or after an earlier batch. Null counts as a source and a language."""
         return self._table.read(before=None if after_batch is None else after_batch + 1)
 
     def commit(self, batch: int, *changes: DataFrame) -> bool:
@@ -104,5 +104,5 @@ class TokenRollup:
 
 
 def _signed(counts: DataFrame, sign: int) -> DataFrame:
-    counts = counts.withColumn("n_documents", F.lit(1))
-    return counts.select(*KEY, *[(sign * F.col(name)).cast("long").alias(name) for name in MEASURES])
+    amounts = [(sign * F.col(name)).cast("long").alias(name) for name in MEASURES]
+    return counts.withColumn("n_documents", F.lit(1)).select(*KEY, *amounts)

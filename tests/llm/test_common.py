@@ -16,7 +16,7 @@ from tests.support import plan_of, records
 
 
 def test_words_end_only_at_ascii_white_space(corpus):
-    texts = ["", " \n", "a\tb\x0bc\x0cd\re\nf  g ", "no break here \x1f"]
+    texts = ["", " \n", "a\tb\x0bc\x0cd\re\nf  g ", "no\u00a0break\u2003here \x1f"]
     found = corpus(texts).select(words(F.col("text"))).collect()
     assert [row[0] for row in found] == [WORD.findall(text) for text in texts]
 

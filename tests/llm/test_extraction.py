@@ -43,7 +43,9 @@ def test_alignment_is_a_longest_common_subsequence(seed):
     def longest(a: int, b: int) -> int:
         if a == len(own) or b == len(other):
             return 0
-        return max(longest(a + 1, b), longest(a, b + 1), (own[a] == other[b]) + longest(a + 1, b + 1))
+        if own[a] == other[b]:
+            return 1 + longest(a + 1, b + 1)
+        return max(longest(a + 1, b), longest(a, b + 1))
 
     places, rest = aligned(own, other), iter(other)
     assert places == sorted(set(places))
@@ -55,11 +57,11 @@ def test_alignment_is_a_longest_common_subsequence(seed):
     ("markup", "expected"),
     [
         ("<p> a\n\t b&nbsp;&amp;lt; &#x1F600;<b>c</b>d<p>e<br>f", "a b &lt; 😀cd\ne\nf"),
-        ('<title>t</title><script>var s="</p>";</script><style>p{}</style><!-- x -->1 < 2', "1 < 2"),
-        ("<article><header><h1>Title</h1><p>By us</p></header><p>Text</article>rest", "Title\nText"),
+        ('<title>t</title><script>s="</p>"</script><style>p{}</style><!-- x -->1 < 2', "1 < 2"),
+        ("<article><header><h1>Title</h1><p>By us</header><p>Text</article>x", "Title\nText"),
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table></article>", "a\nb\nc\nd"),
-        ('<article><p>See <a href="/">this page</a></p><p class="x">More</p>', "See this page\nMore"),
-        ('<main><p>Text<span class="ad">Buy</span></p><div id="comments"><p>Hi</div></main>', "Text"),
+        ('<article><p>See <a href="/">this</a></p><p class="x">More</p>', "See this\nMore"),
+        ('<main><p>Text<span class="ad">Buy</span></p><div id="comments"><p>Hi</div>', "Text"),
         ('<body class="has-sidebar nav"><div hidden>x</div><p>Text</p><form>Find</form>', "Text"),
         ("<nav>Menu</nav><footer>Imprint</footer>", ""),
         ("<article><p>Cut off in mid-sent", "Cut off in mid-sent"),
@@ -73,7 +75,8 @@ def test_markup_alone(markup, expected):
 
 def test_shared_lines_go_unless_they_are_the_running_text():
     quote = "A saying that both articles happen to quote."
-    page, other = _unmarked("news", [STORY[0], quote, STORY[1]]), _unmarked("news", [quote, STORY[2]])
+    page = _unmarked("news", [STORY[0], quote, STORY[1]])
+    other = _unmarked("news", [quote, STORY[2]])
     assert _main_text(page, other) == "\n".join([STORY[0], quote, STORY[1]])
 
     def article(text: str) -> str:
@@ -84,30 +87,31 @@ def test_shared_lines_go_unless_they_are_the_running_text():
 
 def test_changing_furniture_outside_the_main_container_goes():
     def page(advert: str, texts) -> str:
-        return f'<div class="a">Site</div><div class="b">{advert}</div><div>{_paragraphs(texts)}</div>'
+        return f'<div>Site</div><div class="b">{advert}</div><div>{_paragraphs(texts)}</div>'
 
     assert _main_text(page("Buy hats", STORY), page("Buy shoes", ["other"])) == "\n".join(STORY)
 
 
 def test_pages_are_compared_with_the_nearest_path_on_their_host(table):
-    sections = ["arts", "news", "sport"]
     rows = [
-        (n, f"https://www.big.example/{sections[n % 3]}/{n}", _unmarked(sections[n % 3], [prose(n, 9)]))
-        for n in range(900)
+        (n, f"https://www.big.example/{section}/{n}", _unmarked(section, [prose(n, 9)]))
+        for n, section in enumerate(["arts", "news", "sport"] * 300)
     ]
     rows.append((900, "HTTP://Big.Example:80/news/x?y#z", _unmarked("news", [prose(900, 9)])))
     rows.append((901, "https://small.example/news/1", _unmarked("news", ["Alone"])))
     result = extract_main_text(table(SCHEMA, rows).repartition(5))
     *found, alone = sorted(records(result), key=lambda row: row["page_id"])
-    assert [(r["text"], r["n_shared_lines"]) for r in found] == [(prose(n, 9), 2) for n in range(901)]
-    assert alone["text"].split("\n") == ["Welcome to the news desk", "Alone", "news is edited by staff"]
+    assert [row["text"] for row in found] == [prose(n, 9) for n in range(901)]
+    assert {row["n_shared_lines"] for row in found} == {2}
+    assert alone["text"] == "Welcome to the news desk\nAlone\nnews is edited by staff"
 
 
 def test_odd_rows(table):
     long = [prose(n, 5) for n in range(20_000)]
     rows = [(1, None, "<p>one"), (2, None, "<p>one<p>two"), (3, "http://a.example/", None)]
     rows += [(4, "not a url", ""), *[(5, "http://b.example/x", _paragraphs(STORY))] * 3]
-    rows += [(6, "http://c.example/1", _unmarked("a", long)), (7, "//c.example/2", _unmarked("a", "z"))]
+    rows += [(6, "http://c.example/1", _unmarked("a", long))]
+    rows += [(7, "//c.example/2", _unmarked("a", "z"))]
     found = column(extract_main_text(with_clashing_columns(table(SCHEMA, rows))), "text", "page_id")
     assert found == ["one", "one\ntwo", "", "", *["\n".join(STORY)] * 3, "\n".join(long), "z"]
     assert extract_main_text(table(SCHEMA, [(None, None, None)])).collect() == [(None, None, "", 0)]
@@ -121,5 +125,5 @@ def test_the_query_returns_each_article_by_one_shuffle(spark, data_dir):
     assert len(found) == len(pages)
     for page_id, url, markup in pages.itertuples(index=False):
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", markup, re.DOTALL)[1])
-        text = "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
-        assert [found[page_id][name] for name in ("url", "text", "n_chars")] == [url, text, len(text)]
+        text = "\n".join(" ".join(html.unescape(one).split()) for one in blocks if one.strip())
+        assert tuple(found[page_id].values())[:4] == (page_id, url, text, len(text))

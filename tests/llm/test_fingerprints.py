@@ -25,8 +25,9 @@ def _features(data: bytes) -> list[int]:
         if entropy >= fp.MIN_ENTROPY:
             rarities[at] = abs(entropy - fp.TYPICAL_ENTROPY)
     runs = (range(first, first + fp.WINDOW) for first in range(-fp.WINDOW, len(data)))
-    wins = Counter(max(filter(rarities.__contains__, r), key=rarities.get, default=-1) for r in runs)
-    return sorted(at for at, count in wins.items() if count >= fp.MIN_POPULARITY and at >= 0)
+    usable = ([at for at in run if at in rarities] for run in runs)
+    wins = Counter(max(run, key=rarities.get) for run in usable if run)
+    return sorted(at for at, count in wins.items() if count >= fp.MIN_POPULARITY)
 
 
 def test_running_entropies_are_shannon_entropies():
@@ -43,7 +44,7 @@ def test_features_equal_brute_force_whatever_the_blocks_and_neighbours(monkeypat
     texts = ["short", prose(1, 150), "", prose(2, 9)[:32], "x", " " * 99 + prose(3, 70), "ab" * 60]
     for batch in (texts, texts[1:]):
         data, starts = utf8(pa.array(batch))
-        places = [start + at for start, t in zip(starts, batch) for at in _features(t.encode())]
+        places = [starts[n] + at for n, text in enumerate(batch) for at in _features(text.encode())]
         assert fp.feature_positions(data, starts).tolist() == places
 
 

@@ -13,14 +13,14 @@ BSD = """/* Copyright (c) 2020 A. Person. All rights reserved.
  * 2. Redistributions in binary form must reproduce the above copyright
  *    notice in the documentation.
 """
-ADVERTISING = " * 3. All advertising materials mentioning features or use of this software say so.\n"
+ADVERTISING = " 3. All advertising materials mentioning features or use of this software say so.\n"
 ENDORSEMENT = " * 4. No name may be used to endorse or promote products derived from this software."
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
 of this software, subject to the following conditions:
 
 The above copyright notice and this permission notice shall be included in all copies.
 THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND."""
-GPL = """# This program is free software: you can redistribute it under the terms of the GNU {}General
+GPL = """# This is free software: you can redistribute it under the terms of the GNU {}General
 # Public License as published by the Free Software Foundation, either version {} of the
 # License, or (at your option) any later version."""
 
@@ -62,7 +62,7 @@ CASES = {
 def test_notices_are_recognised_by_their_sentences_in_order(corpus):
     found = records(scan_licenses(with_clashing_columns(corpus(CASES))))
     assert dict(zip(CASES, [(r["licenses"], r["category"]) for r in found], strict=True)) == CASES
-    assert found[0]["sentence_ids"] == ["Copyright", "Reserved", "BsdGrant", "BsdSource", "BsdBinary"]
+    assert " ".join(found[0]["sentence_ids"]) == "Copyright Reserved BsdGrant BsdSource BsdBinary"
 
 
 def test_very_long_texts_are_read_to_their_end(corpus):

@@ -42,7 +42,8 @@ def test_rounds_find_what_all_pairs_of_each_bucket_would(table, monkeypatch):
     values = {node: draws.randrange(500) for node in range(200)}
     buckets = [draws.sample(range(200), size) for size in (130, 60, 9, 2, 1)]
     pairs = (pair for members in buckets for pair in combinations(members, 2))
-    expected = smallest_reachable(values, (p for p in pairs if abs(values[p[0]] - values[p[1]]) <= 1))
+    links = [(one, other) for one, other in pairs if abs(values[one] - values[other]) <= 1]
+    expected = smallest_reachable(values, links)
 
     rows = [(node, bucket) for bucket, members in enumerate(buckets) for node in members]
     texts = table("id long, text string", [(node, str(value)) for node, value in values.items()])

@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import product
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ def test_the_flow_is_the_cheapest_of_all_maximum_flows(seed):
     flows = route(dict.fromkeys(patterns, STEPS_PER_EPOCH), quotas, max_epochs=2)
 
     def is_possible(supplies) -> bool:
-        groups = ([p for p, used in zip(patterns, uses) if used] for uses in product((0, 1), repeat=3))
+        groups = (group for size in (1, 2, 3) for group in combinations(patterns, size))
         given = dict(zip(patterns, supplies, strict=True))
         return all(sum(map(given.get, g)) <= sum(map(quotas.get, {*sum(g, ())})) for g in groups)
 
@@ -53,7 +53,8 @@ def test_shared_documents_go_to_the_source_that_would_have_to_repeat(table, no_b
     taken = Counter((len(row[TAGS]), source) for row in rows for source in row["taken_for"])
     assert taken == {(1, "web"): 400, (3, "science"): 200, (1, "science"): 200}
     assert max(len(row["taken_for"]) for row in rows) == 1
-    assert sorted(mix.sources.collect()) == [("science", 4000, 4000, 4000), ("web", 8000, 4000, 4000)]
+    sources = sorted(mix.sources.collect())
+    assert sources == [("science", 4000, 4000, 4000), ("web", 8000, 4000, 4000)]
 
 
 def test_the_choice_depends_on_the_seed_and_not_on_the_layout(table):

@@ -38,7 +38,7 @@ def _assert_brute_force_agrees(result, texts: dict) -> None:
 
 
 def test_shingles_are_counted_as_defined():
-    texts = ["", " \t", "one", "A b", "a b c d e", "a b c d e a b c d e", "É é x\x0by z w v"]
+    texts = ["", " \t", "one", "A b", "a b c d e", "a b c d e a b c d e", "É é\u00a0x\x0by z w v"]
     assert [*map(len, shingle_sets(pa.array(texts), 5))] == [len(_shingles(t)) for t in texts]
     assert [*map(len, shingle_sets(pa.array([""]), 5))] == [0]
 

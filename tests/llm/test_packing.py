@@ -75,7 +75,8 @@ def test_the_plan_stays_small_for_a_trillion_pieces():
 
 
 def test_the_query_cuts_and_places_every_token(spark, small_dir, vocabulary):
-    documents, placed = load(small_dir, "documents"), records(queries.packed_pieces(spark, small_dir))
+    documents = load(small_dir, "documents")
+    placed = records(queries.packed_pieces(spark, small_dir))
     expected = _pieces(vocabulary, zip(documents.doc_id, documents.text, strict=True), 1024)
     found = sorted(tuple(row.values())[:5] for row in placed)
     assert found == sorted((*piece[:4], zlib.crc32(piece[4])) for piece in expected)
@@ -83,8 +84,8 @@ def test_the_query_cuts_and_places_every_token(spark, small_dir, vocabulary):
 
 
 def test_odd_rows_come_back_from_their_sequences(table, vocabulary, no_broadcasts):
-    rows = [(1, None), (2, ""), (None, "no id"), (3, " a" * 15), (4, " a" * 16), (5, prose(1, 3000))]
-    rows += [(6, "the same row")] * 200
+    rows = [(1, None), (2, ""), (None, "no id"), (3, " a" * 15), (4, " a" * 16)]
+    rows += [(5, prose(1, 3000)), *[(6, "the same row")] * 200]
     docs = with_clashing_columns(table("doc_id long, text string", rows))
     placed = place_pieces(with_clashing_columns(cut_pieces(docs, vocabulary, 16)), 16)
     found, expected = records(placed), _pieces(vocabulary, rows, 16)
@@ -93,9 +94,9 @@ def test_odd_rows_come_back_from_their_sequences(table, vocabulary, no_broadcast
     assert_clashing_columns_kept(found)
 
     unpacked = [
-        (doc_id, row["ids"][4 * start : 4 * end])
+        (row["doc_ids"][at], row["ids"][4 * start : 4 * end])
         for row in records(assemble_sequences(placed))
-        for doc_id, (start, end) in zip(row["doc_ids"], pairwise([*row["offsets"], 16]), strict=True)
+        for at, (start, end) in enumerate(pairwise([*row["offsets"], 16]))
     ]
     assert Counter(unpacked) == Counter((piece[0], piece[4]) for piece in expected)
 

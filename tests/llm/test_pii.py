@@ -38,8 +38,13 @@ def _passes(kind: str, span: str) -> bool:
 
 
 def _certain_spans(text: str | None) -> list[tuple]:
-    matches = [(kind, m) for kind, pattern in PATTERNS.items() for m in re.finditer(pattern, text or "")]
-    return sorted(((k, *m.span()) for k, m in matches if _passes(k, m[0])), key=lambda span: span[1])
+    spans = [
+        (kind, *match.span())
+        for kind, pattern in PATTERNS.items()
+        for match in re.finditer(pattern, text or "")
+        if _passes(kind, match[0])
+    ]
+    return sorted(spans, key=lambda span: span[1])
 
 
 def _as_tuples(spans: list[dict]) -> list[tuple]:
@@ -48,7 +53,8 @@ def _as_tuples(spans: list[dict]) -> list[tuple]:
 
 def test_certain_spans_equal_plain_regular_expressions(corpus, model):
     draws = np.random.default_rng(0)
-    pieces = [*"0129...  --+@@_ab(é😀\n", "4111111111111111", "255", "256", "1.2", "a.b", "+49 ", "0000"]
+    pieces = [*"0129...  --+@@_ab(é😀\n"]
+    pieces += ["4111111111111111", "255", "256", "1.2", "a.b", "+49 ", "0000"]
     texts = ["".join(draws.choice(pieces, 60)) for _ in range(1500)]
     texts += [None, "", "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.1.1.1", "0000255.0.0.01"]
     texts += ["4111 1111 1111 1111 1", "+4111111111111111@a.bc", "+1 (017) 555-7713."]
@@ -68,7 +74,7 @@ def test_context_decides_between_look_alikes(corpus, model):
         "password: hunter22": "password: [SECRET]",
         "ask jo.doe [at] example [dot] org": "ask [EMAIL]",
         "seen at 2001:db8::8a2e:370:7334 today": "seen at [IP] today",
-        "﻿😀 jo@example.org﻿, 10.0.0.1": "﻿😀 [EMAIL]﻿, [IP]",
+        "\ufeff😀 jo@example.org\ufeff, 10.0.0.1": "\ufeff😀 [EMAIL]\ufeff, [IP]",
         "+4111111111111111@example.org!": "[EMAIL]!",
     }
     harmless = [
@@ -113,15 +119,16 @@ def test_a_model_survives_json_and_needs_both_kinds_of_example(spark, model):
 
 
 def test_long_runs_need_neither_stack_nor_quadratic_time(corpus, model):
-    texts = ["1" * 300_000, "a" * 300_000 + " 1@", "a@" + "b." * 100_000 + "c", "é a@b.cd " * 20_000]
-    texts += ["+1" + " " * 300_000, "1 " * 100_000]
-    found = find_pii(corpus(texts), model).selectExpr("doc_id", "filter(pii, s -> s.certain) AS pii")
+    texts = ["1" * 300_000, "a" * 300_000 + " 1@", "a@" + "b." * 100_000 + "c"]
+    texts += ["é a@b.cd " * 20_000, "+1" + " " * 300_000, "1 " * 100_000]
+    found = find_pii(corpus(texts), model).withColumn("pii", F.filter("pii", lambda it: it.certain))
     assert [*map(len, column(found, "pii", "doc_id"))] == [0, 0, 1, 20_000, 0, 0]
 
 
 def test_odd_rows_and_other_columns_pass(table, corpus, model):
     rows = [(1, "a@b.cd"), (1, "a@b.cd"), (None, None), (2, "")]
-    found = records(redact_pii(with_clashing_columns(table("doc_id long, text string", rows)), model))
+    docs = with_clashing_columns(table("doc_id long, text string", rows))
+    found = records(redact_pii(docs, model))
     assert [row["text"] for row in found] == ["[EMAIL]", "[EMAIL]", None, ""]
     assert_clashing_columns_kept(found)
     assert find_pii(corpus([]), model).collect() == []

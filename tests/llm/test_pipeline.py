@@ -11,7 +11,7 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def _article(seed: int) -> list[str]:
-    return [f"The {prose(10 * seed + n, 20)} and the {prose(-seed - 1000 * n, 1)}." for n in range(4)]
+    return [f"Of the {prose(10 * seed + n, 20)} and so on." for n in range(4)]
 
 
 def _stage_results(spark, docs, folder) -> dict[str, list[dict]]:
@@ -35,7 +35,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, table, tmp_path):
         9: "buy now " * 100,
         10: f"The long one and the {prose(500, 30_000)}.",
     }
-    rows = [(n, text, None, {1: None, 10: "books"}.get(n, "web"), None) for n, text in texts.items()]
+    sources = {1: None, 10: "books"}
+    rows = [(n, text, None, sources.get(n, "web"), None) for n, text in texts.items()]
     found = _stage_results(spark, with_clashing_columns(table(SCHEMA, [*rows, rows[1]])), tmp_path)
 
     def ids(stage: str) -> list[int]:
@@ -45,7 +46,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, table, tmp_path):
     assert ids("line_dedup") == [1, 2, 2, 3, 4, 6, 10]
     assert ids("near_dedup") == [1, 2, 3, 4, 10]
     assert ids("mix_sources") == [1, 1, 2, 2, 3, 3, 4, 4, 10]
-    assert sorted(r["doc_id"] for r in found["pack_sequences"] if r["piece"] == 0) == ids("mix_sources")
+    packed = [row["doc_id"] for row in found["pack_sequences"] if row["piece"] == 0]
+    assert sorted(packed) == ids("mix_sources")
 
     shortened = next(row for row in found["mix_sources"] if row["doc_id"] == 4)
     assert shortened["text"] == "\n".join(_article(4))

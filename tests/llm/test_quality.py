@@ -41,13 +41,14 @@ def _measure(text: str | None) -> list[int]:
     windows = [tuple(words[at : at + 3]) for at in range(len(words) - 2)]
     uses = Counter(windows)
     covered = {at + n for at, window in enumerate(windows) if uses[window] > 1 for n in range(3)}
-    symbols = re.findall(r"[#*$%&|<>]", text or "")
-    return [len(words), sum(map(len, words)), len(symbols), len(lines) - len({*lines}), len(covered)]
+    symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
+    return [len(words), sum(map(len, words)), symbols, len(lines) - len({*lines}), len(covered)]
 
 
 def test_measurements_of_odd_texts_equal_brute_force(corpus):
-    texts = [None, "", " \n\t", "a", "a a a", "a a a a", "a b c\na b c", "x\n\nx\nx \n \n ", "😀 <é>"]
-    texts += ["ab c d a bc d", "no break", "ha " * 100_000, prose(1, 150_000) + " a b c a b c"]
+    texts = [None, "", " \n\t", "a", "a a a", "a a a a", "a b c\na b c", "x\n\nx\nx \n \n "]
+    texts += ["😀 <é>", "ab c d a bc d", "no\N{NO-BREAK SPACE}break"]
+    texts += ["ha " * 100_000, prose(1, 150_000) + " a b c a b c"]
     ledger = keyed(quality.quality_ledger(with_clashing_columns(corpus(texts))), "doc_id")
     assert [[ledger[at][name] for name in MEASURES] for at in ledger] == [*map(_measure, texts)]
     assert ledger[0]["failures"] == ledger[1]["failures"] != 0
@@ -80,8 +81,8 @@ def test_the_limits_of_the_base_rules_themselves_pass(corpus):
 
 
 def test_policies_and_ablations_need_only_the_bits(table):
-    patterns = [[], ["too_short"], ["too_short", "many_symbols"], ["many_symbols"], ["trailing_off"]]
-    patterns += [["trailing_off", "few_stop_words"]]
+    patterns = [[], ["too_short"], ["too_short", "many_symbols"], ["many_symbols"]]
+    patterns += [["trailing_off"], ["trailing_off", "few_stop_words"]]
     ledger = table("failures long, n_words long", [(quality.mask_of(p), 10) for p in patterns])
     found = keyed(quality.ablations(ledger), "policy", "rule")
 
@@ -101,7 +102,8 @@ def test_policies_and_ablations_need_only_the_bits(table):
 
 def test_filtering_passes_on_repeated_rows_and_all_columns(table, corpus):
     rows = [(1, CLEAN), (1, CLEAN), (None, CLEAN), (2, None), (3, SPOILT["many_symbols"])]
-    kept = records(quality.keep_quality(with_clashing_columns(table("doc_id long, text string", rows))))
+    docs = with_clashing_columns(table("doc_id long, text string", rows))
+    kept = records(quality.keep_quality(docs))
     assert [row["doc_id"] for row in kept] == [1, 1, None]
     assert_clashing_columns_kept(kept)
     assert quality.keep_quality(corpus([])).collect() == []

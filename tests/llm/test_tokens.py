@@ -41,23 +41,25 @@ def _stored(totals) -> dict:
 
 
 def test_cached_parts_give_the_ids_of_whole_texts(vocabularies):
-    spaced = vocabularies[0].definition.replace('"add_prefix_space":false', '"add_prefix_space":true')
+    spaced = vocabularies[0].definition.replace('prefix_space":false', 'prefix_space":true')
     assert spaced != vocabularies[0].definition
-    pieces = [*"  \n\n\t\r\x0b\x1c\x00aZs'.,1é́Σß😀漢\u0085    　"]
+    pieces = [*"  \n\n\t\r\x0b\x1c\x00aZs'.,1é\u0301Σß😀漢\u0085\u00a0\u1680\u2003\u2028\u3000"]
     pieces += ["'s", "'ll", " the", "Ab", "12", " \n ", "!?", "<|", "—"]
     draws = random.Random(1)
     texts = ["".join(draws.choices(pieces, k=draws.randrange(30))) for _ in range(6000)]
     texts += ["", "a", "some <|endoftext|> here", prose(1, 20_000)]
     for vocabulary in [*vocabularies, Vocabulary("with a prefix space", spaced)]:
         ids, starts = vocabulary.encode(pa.array(texts))
-        whole = Tokenizer.from_str(vocabulary.definition).encode_batch(texts, add_special_tokens=False)
+        tokenizer = Tokenizer.from_str(vocabulary.definition)
+        whole = tokenizer.encode_batch(texts, add_special_tokens=False)
         assert [own.tolist() for own in np.split(ids, starts[1:-1])] == [one.ids for one in whole]
         assert vocabulary.encode(pa.array([""]))[1].tolist() == [0, 0]
 
 
 def test_totals_after_changes_equal_a_recount(spark, counts, vocabularies, tmp_path):
     rollup = TokenRollup(spark, str(tmp_path))
-    staying = [(1, "web", "en", prose(1, 50_000)), (2, None, None, None), *[(3, "web", "en", "")] * 2]
+    staying = [(1, "web", "en", prose(1, 50_000)), (2, None, None, None)]
+    staying += [(3, "web", "en", "")] * 2
     gone, before = (4, "forum", "de", "Guten Tag"), (5, "web", None, "a draft")
     after, late = (5, "web", "fr", "le texte final"), (None, "books", "en", "Chapter one")
 
