@@ -176,7 +176,7 @@ def _rank_unseen(
     fold_models: Sequence[AttritionModel | None],
     test_model: AttritionModel | None = None,
 ) -> list[Fold]:
-    """The result of the test rows and then of each fold, ranked by the model that has not seen them.
+    """The test rows and then each fold, as ranked by the model that has not seen them.
 
     A fold without a model is counted, but gets no score.
     """

@@ -115,7 +115,8 @@ def median_measures(kinds: Collection[str], columns: ProfileColumns) -> dict[str
     }
     if unknown := set(kinds) - {*sources, *_MEAN_KINDS}:
         raise ValueError(f"Unknown kinds of baseline: {', '.join(sorted(unknown))}")
-    return {kind: Measure(sources[kind], columns.keys_of(kind)) for kind in sources if kind in kinds}
+    wanted = [kind for kind in sources if kind in kinds]
+    return {kind: Measure(sources[kind], columns.keys_of(kind)) for kind in wanted}
 
 
 def _medians(
@@ -130,7 +131,7 @@ def _medians(
     }
 
 
-def _means(rows: DataFrame, kinds: Collection[str], columns: ProfileColumns) -> dict[str, DataFrame]:
+def _means(rows: DataFrame, kinds: list[str], columns: ProfileColumns) -> dict[str, DataFrame]:
     """A mean is kept between its group's lowest and highest value.
 
     Summing equal values can miss their mean in the last digit, which would put everyone in the
@@ -139,7 +140,8 @@ def _means(rows: DataFrame, kinds: Collection[str], columns: ProfileColumns) ->
     if not kinds:
         return {}
     sources = {"salary": columns.salary, "satisfaction": columns.satisfaction}
-    wanted = {kind: [it for it in _MEAN_KINDS[kind] if sources[it] in rows.columns] for kind in kinds}
+    known = {figure for figure, source in sources.items() if source in rows.columns}
+    wanted = {kind: sorted(known.intersection(_MEAN_KINDS[kind])) for kind in kinds}
     sums = [
         F.call_function(part, finite(sources[figure])).alias(f"{figure}_{part}")
         for figure in sorted(set().union(*wanted.values()))

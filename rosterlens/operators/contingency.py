@@ -28,7 +28,7 @@ def crosstab(rows: DataFrame, down: str, across: str, values: Sequence[str]) ->
 def with_independence_test(counts: DataFrame, down: str, across: str) -> DataFrame:
     """Every cell of a two-way table, empty ones included, with Pearson's test of the table.
 
-    ``counts`` holds ``observed`` for the pairs of ``down`` and ``across`` that occur. Each cell gets
+    ``counts`` holds ``observed`` for the pairs of ``down`` and ``across`` that occur. A cell gets
     ``expected``, and the table's ``chi2``, ``degrees_of_freedom``, ``p_value`` and ``significant``.
     One degree of freedom takes Yates' correction; none gives a null ``chi2`` and ``p_value``.
     """
@@ -50,8 +50,9 @@ def with_independence_test(counts: DataFrame, down: str, across: str) -> DataFra
 
 
 def _all_cells(seen: DataFrame, down: str, across: str) -> DataFrame:
-    """The full grid, with the product of each cell's ``margins``. Its rows are dealt into strips."""
-    strips = 1 if seen.isLocal() else int(seen.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The full grid, with the product of each cell's ``margins``. A large one is cut in strips."""
+    partitions = int(seen.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    strips = 1 if seen.isLocal() else partitions
     downs, acrosses = (
         compact(seen).groupBy(side).agg(F.sum("observed").cast("double").alias(f"_{side}_total"))
         for side in (down, across)

@@ -12,7 +12,7 @@ from rosterlens.runtime.summaries import compact, numbered, pin
 
 @dataclass(frozen=True)
 class OneHotEncoding:
-    """``indicators`` names the ``category`` at each ``position``, from 1, of each encoded ``field``.
+    """``indicators`` names the ``category`` at each ``position``, from 1, of each ``field``.
 
     It is a table like any other, so a column may have any number of categories.
     """

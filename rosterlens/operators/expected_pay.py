@@ -74,7 +74,7 @@ def status_counts(scores: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def with_fair_salary(scores: DataFrame) -> DataFrame:
-    """Add ``fair_salary`` to ``equity_scores``: the salary, or for the underpaid the lowest fair one.
+    """Add ``fair_salary`` to ``equity_scores``: the salary, or if underpaid the lowest fair one.
 
     The edge itself counts as underpaid, so that is the salary which scores one step above it.
     """

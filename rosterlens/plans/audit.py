@@ -36,7 +36,8 @@ def audit_outcome(
     require_columns(rows, [outcome])
     groups = compare_groups(attrition_counts(rows, dimensions, outcome), dimensions, compared_with)
     named = groups.withColumnsRenamed({"headcount": "records", "attritions": "positives"})
-    audit = pin(named.select("dimension", "group_value", *_OF_GROUP, *_OF_DIMENSION, *_OF_COMPARISON))
+    figures = (*_OF_GROUP, *_OF_DIMENSION, *_OF_COMPARISON)
+    audit = pin(named.select("dimension", "group_value", *figures))
 
     def group_figures(row: Row) -> Document:
         return pick(row, *_OF_GROUP, *_OF_COMPARISON)

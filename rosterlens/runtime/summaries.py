@@ -60,7 +60,7 @@ def numbered(summary: DataFrame, within: str, order: Sequence[Column], name: str
 
 
 def in_order(summary: DataFrame, order: str, where: Column | None = None) -> Iterator[Row]:
-    """A pinned summary's rows by a column without nulls. A large one comes a partition at a time."""
+    """A pinned summary's rows by a non-null column. A large one comes a partition at a time."""
     rows = summary if where is None else summary.where(where)
     if summary.isLocal():
         return iter(sorted(rows.collect(), key=lambda row: row[order]))

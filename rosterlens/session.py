@@ -1,8 +1,9 @@
 """A Spark session with the settings that the jobs run best with."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 Settings = Mapping[str, str | int | bool]
@@ -37,7 +38,9 @@ def copy_session(spark: SparkSession) -> SparkSession:
     """A new session with the same settings, which can then be changed on their own."""
     copy = spark.newSession()
     for name, value in spark.conf.getAll.items() - copy.conf.getAll.items():
-        copy.conf.set(name, value)
+        # A setting that a running application refuses has no effect on the original either.
+        with suppress(AnalysisException):
+            copy.conf.set(name, value)
     return copy
 
 

@@ -45,11 +45,12 @@ def fit_cells(
 def _with_roles(cells: DataFrame, per: Sequence[str], factors: Sequence[str]) -> DataFrame:
     """Add each cell's category of the factor of which its model has ``_few``, and ``_many``."""
     one, other, *_ = [*(F.col(name).cast("string") for name in factors), F.lit("")]
+    varies = (F.min(one) < F.max(one)) | (F.min(other) < F.max(other))
     models = cells.groupBy(*per).agg(
         F.min(one).alias("_first"),
         F.min(other).alias("_other_first"),
         (F.approx_count_distinct(one) > F.approx_count_distinct(other)).alias("_swap"),
-        ((F.min(one) < F.max(one)) | (F.min(other) < F.max(other))).eqNullSafe(True).alias("varies"),
+        varies.eqNullSafe(True).alias("varies"),
     )
     one, other = F.coalesce(one, "_first", F.lit("")), F.coalesce(other, "_other_first", F.lit(""))
     roles = {
@@ -96,7 +97,8 @@ def _solve_systems(
         differences = np.column_stack(columns)
         effects, is_reported = np.zeros_like(differences), np.zeros(len(rows), bool)
 
-        for start, end in pairwise(np.unique([0, *np.cumsum(batch["comparisons"].value_lengths())])):
+        ends = np.cumsum(batch["comparisons"].value_lengths())
+        for start, end in pairwise(np.unique([0, *ends])):
             own = slice(start, end)
             codes, firsts, one = np.unique(ones[own], return_index=True, return_inverse=True)
             overlap, wanted = np.zeros((len(codes),) * 2), np.zeros((len(codes), len(targets)))

@@ -193,7 +193,7 @@ def test_query_command_writes_the_result(spark, odd_dir, tmp_path):
 
 
 def test_query_command_applies_its_settings_or_refuses_them(spark, odd_dir, tmp_path, caplog):
-    (tmp_path / "settings.yaml").write_text("feature_engineering: {promotion_gap_threshold: 1.0e+9}")
+    (tmp_path / "settings.yaml").write_text("feature_engineering: {promotion_gap_threshold: 99999}")
     options = [odd_dir, "-o", table_path(tmp_path, "result"), "-c", str(tmp_path / "settings.yaml")]
     assert main(["query", "configured_risk_score", *options]) == 0
     flags = read_table(spark, tmp_path, "result").select("promotion_gap_flag").distinct()

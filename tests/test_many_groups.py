@@ -28,7 +28,8 @@ def staff(spark):
 def test_the_reports_list_every_department(spark, staff, tmp_path):
     fields = {"hire_date": "2020-01-05", "satisfaction_score": "5", "rating_3": "3"}
     export = staff.withColumns({name: F.lit(text) for name, text in fields.items()})
-    export.withColumn("is_active", F.expr("employee_id % 4 > 0")).write.parquet(str(tmp_path / "in"))
+    export = export.withColumn("is_active", F.expr("employee_id % 4 > 0"))
+    export.write.parquet(str(tmp_path / "in"))
     analysis = runs.run_analysis(spark, tmp_path / "in", tmp_path)
     assert analysis.groups.where("dimension = 'department'").count() == GROUPS
 

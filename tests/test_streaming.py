@@ -112,7 +112,7 @@ def test_a_running_stream_withdraws_what_a_newer_version_replaces(spark, feed):
 
 
 @pytest.mark.parametrize("within", ["", "0.parquet"], ids=["folder", "file"])
-def test_cleaning_keeps_its_state_on_disk_and_its_rows_in_the_jvm(spark, feed, odd_dir, capsys, within):
+def test_cleaning_keeps_state_on_disk_and_rows_in_the_jvm(spark, feed, odd_dir, capsys, within):
     _deliver(feed, odd_dir, "employee_export", 0)
     job = employees.start_clean_export(Feed(spark, str(Path(feed.source, within)), feed.folder))
     assert spark.streams.active == []

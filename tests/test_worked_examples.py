@@ -122,7 +122,8 @@ def test_the_lift_of_a_factor(table):
 
 
 def test_calibration_bands_include_their_upper_edge(table):
-    scores = [(1, "t", 0.0, 0), (2, "t", 0.1, 1), (3, "t", 0.5, 1), (4, "t", NAN, 1), (5, "t", 1.0, None)]
+    scores = [(1, "t", 0.0, 0), (2, "t", 0.1, 1), (3, "t", 0.5, 1)]
+    scores += [(4, "t", NAN, 1), (5, "t", 1.0, None)]
     found = evaluation.calibration(table(SCORES, scores), ["tool"])
     _assert_rows(found, ("t", 1, 2, 0.05, 0.5, 0.405), ("t", 5, 1, 0.5, 1, 0.25))
     _assert_rows(evaluation.calibration(table(SCORES, []), ["tool"]))
@@ -150,8 +151,11 @@ def test_a_value_on_a_fence_is_no_outlier(table):
 def test_a_profile_skips_nulls_and_needs_two_values_for_a_deviation(table):
     schema = "flag int, ratio double"
     found = profile_columns(table(schema, [(1, 2.5), (0, None), (1, None)]), ["flag", "ratio"])
-    expected = [("flag", "int", 0, 0, 0.6667, 0.5774, 0, 1), ("ratio", "double", 2, 66.67, 2.5, None)]
-    _assert_rows(found, expected[0], (*expected[1], 2.5, 2.5))
+    _assert_rows(
+        found,
+        ("flag", "int", 0, 0, 0.6667, 0.5774, 0, 1),
+        ("ratio", "double", 2, 66.67, 2.5, None, 2.5, 2.5),
+    )
     _assert_rows(profile_columns(table(schema, []), ["flag"]), ("flag", "int", 0, *[None] * 5))
 
 
@@ -170,9 +174,9 @@ def test_any_two_labels_can_be_compared(promotions):
 def test_any_outcome_can_be_audited(promotions, tmp_path):
     path, shared = tmp_path / "audit.json", (3, 0.333, True, 11.2812, 1, 0.000783)
     _assert_rows(
-        audit_outcome(promotions, "promoted", ["sex"], path).drop("chi2"),
-        ("sex", "F", 100, 10, 0.1, *shared[:3], *shared[4:], "F", None, None),
-        ("sex", "M", 100, 30, 0.3, *shared[:3], *shared[4:], "F", 3.5355, 0.0004),
+        audit_outcome(promotions, "promoted", ["sex"], path),
+        ("sex", "F", 100, 10, 0.1, *shared, "F", None, None),
+        ("sex", "M", 100, 30, 0.3, *shared, "F", 3.5355, 0.0004),
     )
     audit_outcome(promotions, "promoted", ["sex", "site"], path, compared_with={"sex": "M"})
     written = json.loads(path.read_bytes())["dimensions"]
@@ -182,7 +186,8 @@ def test_any_outcome_can_be_audited(promotions, tmp_path):
 
 
 def test_tenure_bands_come_from_the_settings(table):
-    staff = table("employee_id long, hire_date timestamp", [(1, utc(2023, 1, 1)), (2, utc(2022, 1, 1))])
+    hires = [(1, utc(2023, 1, 1)), (2, utc(2022, 1, 1))]
+    staff = table("employee_id long, hire_date timestamp", hires)
     payroll, config = table("employee_id long", [(1,), (2,), (3,)]), Config()
     banded = with_tenure_band(payroll, staff, config.override(tenure_bands=["0-2", "2+"]))
     assert column(banded, "tenure_band") == ["0-2", "2+", None]
@@ -209,10 +214,11 @@ def test_raises_follow_the_newest_version_of_active_staff(table):
     staff = [(1, "Male", "Mid"), (2, "Male", None), (3, "Female", "VP"), (4, "Female", "VP")]
     schema = "employee_id long, gender string, level string, salary double"
     old, new = utc(2024, 10, 1), utc(2024, 11, 1)
-    versions = [(1, old, "500", "y"), (1, new, "110", "y"), (2, new, "100", "y"), (3, new, "98", "y")]
-    versions += [(4, old, "200", "y"), (4, new, "200", "n")]
+    versions = [(1, old, "500", "y"), (1, new, "110", "y"), (2, new, "100", "y")]
+    versions += [(3, new, "98", "y"), (4, old, "200", "y"), (4, new, "200", "n")]
+    employees = table(schema, [(*employee, 100.0) for employee in staff])
     _assert_rows(
-        raises.raises_by_gender(table(schema, [(*s, 100.0) for s in staff]), table(VERSIONS, versions)),
+        raises.raises_by_gender(employees, table(VERSIONS, versions)),
         ("all", "all", "Female", 1, 0, -2, -2, 7),
         ("all", "all", "Male", 2, 1, 5, 5, 0),
         ("level", "Mid", "Male", 1, 1, 10, 10, 0),
