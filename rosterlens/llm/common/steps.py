@@ -1,5 +1,7 @@
 """Intermediate tables of multi-step jobs, and joins with them whose size has been checked."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 
 from rosterlens.runtime.scratch import Staged, stage
@@ -7,7 +9,11 @@ from rosterlens.session import configured
 
 MAX_BROADCAST_BYTES = "spark.rosterlens.maxBroadcastBytes"
 
-_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
+    # Hot keys of a join are split even if an aggregate after it then needs its own shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
+}
 _FIELD_BYTES = 8
 
 
@@ -17,7 +23,7 @@ def write_step(rows: DataFrame, **metrics: Column) -> Staged:
     Later steps read only the written table, so a job needs the local disk of its largest step
     instead of the sum of all, and a lost executor costs no more than the running step.
     """
-    with configured(rows.sparkSession, _DROP_SHUFFLE_FILES):
+    with configured(rows.sparkSession, _STEP_SETTINGS):
         return stage(rows, **metrics)
 
 
@@ -36,6 +42,14 @@ def sized(rows: DataFrame, max_rows: int, extra_bytes: int = 0) -> DataFrame:
     return rows.hint("broadcast" if size <= limit else "shuffle_hash")
 
 
+def write_among(rows: DataFrame, ids: DataFrame, then: Callable[[DataFrame], DataFrame]) -> Staged:
+    """Write what ``then`` makes of the rows whose ``id`` occurs in ``ids``, however often."""
+    wanted = write_step(ids.select("id").distinct())
+    written = write_step(then(rows.join(lookup(wanted), "id", "semi")))
+    discard(wanted)
+    return written
+
+
 def discard(*steps: Staged | None) -> None:
     """Remove written tables that nothing will read again."""
     for step in filter(None, steps):

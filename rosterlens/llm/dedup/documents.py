@@ -64,6 +64,15 @@ class DocumentSimilarity:
         schema = "id long, n_shingles long, digest binary, buckets array<long>"
         return texts.mapInArrow(sign, schema)
 
+    def shingles(self, texts: DataFrame) -> DataFrame:
+        def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for ids, sets in self._sets(batches):
+                owners = np.repeat(ids.to_numpy(), [len(members) for members in sets])
+                hashes = np.concatenate(sets).view(np.int64)
+                yield pa.record_batch({"id": owners, "shingle": hashes})
+
+        return texts.mapInArrow(spell_out, "id long, shingle long")
+
     def links(self, text: Column, other_text: Column) -> Column:
         @F.arrow_udf("boolean")
         def similar(texts: pa.Array, others: pa.Array) -> pa.Array:

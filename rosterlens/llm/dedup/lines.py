@@ -82,12 +82,15 @@ class LineSimilarity:
             either = F.size(F.array_union(sets[0], sets[1])).cast("long")
             return 100 * shared >= self.threshold_percent * either
 
-        return bind(F.array(self._shingles(text), self._shingles(other_text)), similar)
+        return bind(F.array(self._hashes(text), self._hashes(other_text)), similar)
+
+    def shingles(self, texts: DataFrame) -> DataFrame:
+        distinct = F.array_distinct(self._hashes(F.col("text")))
+        return texts.select("id", F.explode(distinct).alias("shingle"))
 
     def sketches(self, texts: DataFrame) -> DataFrame:
-        distinct = F.array_distinct(self._shingles(F.col("text")))
-        bits = texts.select("id", F.explode(distinct).alias("hash")).selectExpr(
-            "id", f"(hash >>> 6) % {BITMAP_WORDS} AS word", "1L << int(hash & 63) AS bit"
+        bits = self.shingles(texts).selectExpr(
+            "id", f"(shingle >>> 6) % {BITMAP_WORDS} AS word", "1L << int(shingle & 63) AS bit"
         )
         bitmap = [F.expr(f"bit_xor(if(word = {word}, bit, 0))") for word in range(BITMAP_WORDS)]
         return bits.groupBy("id").agg(F.array(F.count("*"), *bitmap).alias("sketch"))
@@ -95,7 +98,7 @@ class LineSimilarity:
     def may_link(self, sketch: Column, other_sketch: Column) -> Column:
         return may_reach(sketch, other_sketch, self.threshold_percent)
 
-    def _shingles(self, text: Column) -> Column:
+    def _hashes(self, text: Column) -> Column:
         return bind(
             _fixed_width(text),
             lambda chars: F.transform(self._starts(chars), lambda start: self._hash(chars, start)),
@@ -144,7 +147,7 @@ def _removals(docs: DataFrame, similarity: LineSimilarity) -> Staged:
     docs = docs.select("doc_id", _doc_key().alias("doc_key"), "text")
     signatures = similarity.signatures(_lines(docs), skip_large_hashes=True)
     signed = write_step(signatures, sparse=F.count_if("sparse"))
-    signed_again = _sign_sparse_lines(docs, signed, similarity)
+    signed_again = _sign_again(docs, signed.rows, similarity) if signed.metrics["sparse"] else None
 
     banded = signed.rows.select("id", "buckets")
     if signed_again:
@@ -167,14 +170,14 @@ def _removals(docs: DataFrame, similarity: LineSimilarity) -> Staged:
     return removals
 
 
-def _sign_sparse_lines(docs: DataFrame, signed: Staged, similarity: LineSimilarity) -> Staged | None:
-    """Further buckets for the lines that repeat themselves, from all their hashes."""
-    if not (count := signed.metrics["sparse"]):
-        return None
-    sparse = signed.rows.where("sparse")
-    holders = docs.join(sized(sparse.select("doc_key"), count), "doc_key", "semi")
-    lines = _lines(holders).join(sized(sparse.select("id").distinct(), count), "id", "semi")
-    return write_step(similarity.signatures(lines.select("id", "text"), skip_large_hashes=False))
+def _sign_again(docs: DataFrame, signed: DataFrame, similarity: LineSimilarity) -> Staged:
+    """Further buckets for the sparse lines, from all their hashes in one document that has them."""
+    sparse = write_step(signed.where("sparse").groupBy("id").agg(F.min("doc_key").alias("doc_key")))
+    holders = docs.join(sized(sparse.rows.select("doc_key"), sparse.row_count), "doc_key", "semi")
+    lines = _lines(holders).join(lookup(sparse), ["id", "doc_key"], "semi").select("id", "text")
+    signed_again = write_step(similarity.signatures(lines, skip_large_hashes=False))
+    discard(sparse)
+    return signed_again
 
 
 def _lines(docs: DataFrame) -> DataFrame:

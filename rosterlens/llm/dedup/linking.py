@@ -8,6 +8,8 @@ connected need no check, so the buckets are worked off in rounds:
 2. A bucket is finished once its remaining members are in one component. Each open bucket picks
    more pivots, which meet only members of other components, and then leave the bucket. Compact
    sketches rule out most of these meetings before any text is fetched.
+3. A passage that many unrelated texts share makes a huge bucket that never connects. Its members
+   are dropped if too few of their shingles occur in any other component to allow a link.
 
 The number of pivots grows 64-fold per round, so even a huge bucket takes only a few rounds. Its
 meetings are cut into tiles, which Spark spreads over the cluster.
@@ -19,7 +21,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlens.llm.common.steps import discard, lookup, sized, write_step
+from rosterlens.llm.common.steps import discard, lookup, write_among, write_step
 from rosterlens.llm.dedup.components import connected_components, edge, with_component
 from rosterlens.runtime.scratch import Staged
 
@@ -28,7 +30,12 @@ TILE_SIDE = 1024
 
 
 class Similarity(Protocol):
-    """What makes two texts near copies."""
+    """Two texts are near copies if the Jaccard index of their shingles reaches a threshold."""
+
+    threshold_percent: int
+
+    def shingles(self, texts: DataFrame) -> DataFrame:
+        """A row of ``id`` and ``shingle`` for each distinct shingle of each text."""
 
     def links(self, text: Column, other_text: Column) -> Column:
         """The exact decision, on whole texts."""
@@ -48,26 +55,28 @@ def link_components(buckets: DataFrame, texts: DataFrame, similarity: Similarity
     """
     members = _shared_buckets(buckets)
     pairs = write_step(members.rows.select("pivot", "id").distinct())
-    ids = pairs.rows.select(F.explode(F.array("pivot", "id")).alias("id")).distinct()
-    candidates = write_step(texts.join(sized(ids, 2 * pairs.row_count), "id", "semi").distinct())
+    ids = pairs.rows.select(F.explode(F.array("pivot", "id")).alias("id"))
+    candidates = write_among(texts, ids, lambda rows: rows.distinct())
     labels = _add_links(None, pairs, candidates.rows, similarity)
 
-    waiting, sketches = members.rows.select("bucket", "id"), None
+    waiting, sketches, loners = members.rows, None, None
     for round_number in count(1):
-        earlier, members = members, _open_buckets(waiting, labels, round_number)
-        discard(earlier)
+        earlier = members
+        members = _open_buckets(waiting.select("bucket", "id"), labels, round_number)
+        discard(earlier, loners)
         if members is None:
-            discard(candidates, sketches)
-            return labels
-        if sketches is None:
-            ids = sized(members.rows.select("id").distinct(), members.row_count)
-            sketches = write_step(similarity.sketches(candidates.rows.join(ids, "id", "semi")))
+            break
+        sketches = sketches or write_among(candidates.rows, members.rows, similarity.sketches)
         pairs = write_step(_promising_pairs(members.rows, sketches.rows, similarity))
         labels = _add_links(labels, pairs, candidates.rows, similarity)
-        if not members.metrics["unfinished"]:
-            discard(candidates, sketches, members)
-            return labels
-        waiting = members.rows.where("crowded AND NOT is_pivot").select("bucket", "id")
+        if not members.metrics["crowded"]:
+            break
+        waiting = members.rows.where("crowded AND NOT is_pivot")
+        if members.metrics["huge"]:
+            loners = _loners(waiting, labels, candidates.rows, similarity)
+            waiting = waiting.join(lookup(loners), "id", "anti")
+    discard(candidates, sketches, members)
+    return labels
 
 
 def _shared_buckets(buckets: DataFrame) -> Staged:
@@ -83,6 +92,9 @@ def _add_links(
     labels: Staged | None, pairs: Staged, texts: DataFrame, similarity: Similarity
 ) -> Staged:
     """Check ``pairs`` on their texts, and merge the components that they link."""
+    if labels and not pairs.row_count:
+        discard(pairs)
+        return labels
     # The pivots come last: they are the hot keys, and are split by the rows' true size there.
     links = (
         texts.join(lookup(pairs), "id")
@@ -100,7 +112,8 @@ def _open_buckets(waiting: DataFrame, labels: Staged, round_number: int) -> Stag
     """The members of buckets that span several components, with this round's pivots marked.
 
     If few members are outside a bucket's main component, they are its pivots, which finishes it.
-    A ``crowded`` bucket has too many for that, and draws its pivots at random.
+    A ``crowded`` bucket has too many for that, and draws its pivots at random. A ``huge`` one
+    has too many for the next round as well.
     """
     members = with_component(waiting, lookup(labels), "id", "component")
     buckets = write_step(
@@ -124,15 +137,30 @@ def _open_buckets(waiting: DataFrame, labels: Staged, round_number: int) -> Stag
         "id",
         "component",
         crowded.alias("crowded"),
+        (F.col("outsiders") > pivots * PIVOT_GROWTH).alias("huge"),
         is_pivot.alias("is_pivot"),
         F.ceil(F.least("outsiders", F.lit(pivots)) / TILE_SIDE).alias("tile_rows"),
         F.ceil(F.col("size") / TILE_SIDE).alias("tile_columns"),
     )
-    written = write_step(marked, unfinished=F.count_if("crowded")) if buckets.row_count else None
+    counts = {name: F.count_if(name) for name in ("crowded", "huge")}
+    written = write_step(marked, **counts) if buckets.row_count else None
     discard(buckets)
     return written
 
 
+def _loners(members: DataFrame, labels: Staged, texts: DataFrame, similarity: Similarity) -> Staged:
+    """The members that share too little with all other components together to link with any."""
+    shingles = write_among(texts, members, similarity.shingles)
+    owners = with_component(shingles.rows, lookup(labels), "id", "component").groupBy("shingle")
+    spread = owners.agg((F.min("component") < F.max("component")).alias("shared"))
+    common = write_step(spread.where("shared"))
+    too_few = 100 * F.count("shared") < similarity.threshold_percent * F.count("*")
+    verdicts = shingles.rows.join(lookup(common), "shingle", "left").groupBy("id")
+    loners = write_step(verdicts.agg(too_few.alias("alone")).where("alone").select("id"))
+    discard(shingles, common)
+    return loners
+
+
 def _promising_pairs(members: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """The pivots, each with the members of other components whose sketch is close to its own."""
     members = members.join(sketches, "id")

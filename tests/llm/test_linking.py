@@ -6,11 +6,17 @@ from pyspark.sql import functions as F
 from rosterlens.llm.common.steps import write_step
 from rosterlens.llm.dedup import linking
 from rosterlens.llm.dedup.components import connected_components, edge
-from tests.llm.support import smallest_reachable
+from rosterlens.llm.dedup.documents import DocumentSimilarity
+from tests.llm.support import prose, smallest_reachable
 
 
 class CloseNumbers:
-    """Texts are numbers, which are alike if they differ by at most 1."""
+    """A text is a number n and stands for the set n to n + 2, so it is like n - 1 and n + 1."""
+
+    threshold_percent = 50
+
+    def shingles(self, texts):
+        return texts.selectExpr("id", "explode(sequence(int(text), int(text) + 2)) AS shingle")
 
     def links(self, text, other_text):
         return F.abs(text.cast("long") - other_text.cast("long")) <= 1
@@ -36,7 +42,7 @@ def test_components_of_a_long_chain_a_star_and_loops(table, no_broadcasts):
 
 
 def test_rounds_find_what_all_pairs_of_each_bucket_would(table, monkeypatch):
-    monkeypatch.setattr(linking, "PIVOT_GROWTH", 12)
+    monkeypatch.setattr(linking, "PIVOT_GROWTH", 9)
     monkeypatch.setattr(linking, "TILE_SIDE", 16)
     draws = random.Random(2)
     values = {node: draws.randrange(500) for node in range(200)}
@@ -63,3 +69,19 @@ def test_a_huge_group_behind_an_unrelated_pivot_is_not_compared_pair_by_pair(spa
     found = linking.link_components(rows.drop("text"), rows.drop("bucket"), CloseNumbers())
     assert dict(found.rows.collect()) == dict.fromkeys(range(2, 5000), 1)
     assert sum(checked) < 100 * 5000
+
+
+def test_a_huge_bucket_of_unrelated_texts_is_not_compared_pair_by_pair(spark, monkeypatch):
+    sizes, promising_pairs = [], linking._promising_pairs
+
+    def counting(members, *rest):
+        sizes.append(members.count())
+        return promising_pairs(members, *rest)
+
+    monkeypatch.setattr(linking, "_promising_pairs", counting)
+    own_words = F.expr("array_join(transform(sequence(1, 9), n -> id % 5999 || '-' || n), ' ')")
+    texts = spark.range(1, 6001).select("id", F.concat_ws(" ", own_words, F.lit(prose(1, 20))))
+    buckets = texts.select("id", F.lit(0).alias("bucket")).union(spark.sql("SELECT 0L, 0"))
+    found = linking.link_components(buckets, texts.toDF("id", "text"), DocumentSimilarity())
+    assert found.rows.collect() == [(6000, 1)]
+    assert sizes == [6000, 2]
