@@ -31,20 +31,24 @@ _DESCRIBES_LAYOUT = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _MAX_IMPLIED_ENDS = 16
+_MIN_WRAPPED_CHARS = 200
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element, with what it inherits. ``style`` hashes the tags and classes that lead to it."""
+    """An element, with what it inherits. ``style`` hashes the tags and classes that lead to it.
+
+    ``furniture`` and ``article`` are the nearest elements around it that are marked as such.
+    """
 
     tag: str
     parent: "Element | None" = None
     style: int = 0
     hidden: bool = False
-    furniture: bool = False
     in_link: bool = False
     in_article_header: bool = False
     decorated: bool = False
+    furniture: "Element | None" = None
     article: "Element | None" = None
 
     @property
@@ -63,6 +67,7 @@ def read_lines(html: str) -> list[Line]:
     reader = _LineReader()
     reader.feed(html)
     reader.close()
+    _unmark_page_wrapper(reader.lines)
     return reader.lines
 
 
@@ -101,7 +106,7 @@ class _LineReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         inside = self._open[-1]
-        if not inside.hidden and inside.furniture == self._blocks[-1].furniture:
+        if not inside.hidden and inside.furniture is self._blocks[-1].furniture:
             self._texts.append(data)
             self._link_chars += inside.in_link and len(data.strip())
 
@@ -143,16 +148,29 @@ def _enter(parent: Element, tag: str, attrs: dict[str, str]) -> Element:
         parent,
         hash((parent.style, tag, classes)) if tag not in ("html", "body") else parent.style,
         hidden=parent.hidden or bool(unseen),
-        furniture=(parent.furniture or marked) and not (is_main or tag in ("html", "body")),
         in_link=parent.in_link or (tag == "a" and "href" in attrs),
         in_article_header=parent.in_article_header or heads_article,
         decorated=parent.decorated or bool(classes) or "id" in attrs,
         article=parent.article,
     )
+    if not (is_main or tag in ("html", "body")):
+        element.furniture = element if marked else parent.furniture
     if is_main or (is_article and not (in_article and parent.article.tag == "article")):
         element.article, element.decorated = element, False
     return element
 
 
+def _unmark_page_wrapper(lines: list[Line]) -> None:
+    """A form, or a div named like 'sidebar-left', around the headline and most text is layout."""
+    chars = Counter()
+    for line in lines:
+        chars[line.block.furniture] += len(line.text)
+    enough = max(chars.total() / 2, _MIN_WRAPPED_CHARS)
+    for wrapper in {line.block.furniture for line in lines if line.block.tag == "h1"} - {None}:
+        if wrapper.tag in ("div", "section", "form", "article") and chars[wrapper] > enough:
+            for block in (line.block for line in lines if line.block.furniture is wrapper):
+                block.furniture = None
+
+
 def _name_words(names: str) -> set[str]:
     return {word.lower() for word in _NAME_PARTS.findall(_DESCRIBES_LAYOUT.sub("", names))}

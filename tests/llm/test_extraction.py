@@ -73,6 +73,12 @@ def test_markup_alone(markup, expected):
     assert _main_text(markup) == expected
 
 
+@pytest.mark.parametrize("wrapper", ["form", 'div class="layout sidebar-left"'])
+def test_a_wrapper_around_the_whole_page_is_not_furniture(wrapper):
+    markup = f"<{wrapper}><nav>Home</nav><h1>Title</h1>{_paragraphs(STORY)}<aside>Links</aside>"
+    assert _main_text(markup) == "\n".join(["Title", *STORY])
+
+
 def test_shared_lines_go_unless_they_are_the_running_text():
     quote = "A saying that both articles happen to quote."
     page = _unmarked("news", [STORY[0], quote, STORY[1]])
