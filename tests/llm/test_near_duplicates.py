@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rosterlens.llm import queries
+from rosterlens.llm import queries, statements
 from rosterlens.llm.common.buffers import scramble
 from rosterlens.llm.dedup.documents import (
     DocumentSimilarity,
@@ -22,7 +22,7 @@ from tests.llm.support import (
     similar_components,
     with_clashing_columns,
 )
-from tests.support import load, records
+from tests.support import assert_same_table, records, run_sql
 
 
 def _shingles(text: str | None) -> set:
@@ -65,10 +65,9 @@ def test_signatures_estimate_the_index_with_less_variance_than_independent_hashe
     assert estimates.var() < 0.7 * 0.75 * 0.25 / SLOTS
 
 
-def test_the_query_equals_comparing_all_pairs(spark, data_dir):
-    documents = load(data_dir, "documents")
-    texts = dict(zip(documents.doc_id, documents.text, strict=True))
-    _assert_brute_force_agrees(queries.near_duplicates(spark, data_dir), texts)
+def test_the_query_agrees_with_its_statement(spark, data_dir):
+    result = queries.near_duplicates(spark, data_dir)
+    assert_same_table(result.toArrow(), run_sql(statements.NEAR_DUPLICATES, data_dir))
 
 
 def test_thresholds_chains_hot_groups_and_odd_texts(corpus, no_broadcasts):
