@@ -2,12 +2,11 @@
 
 import logging
 import statistics
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlens.config import ModelSettings
@@ -16,14 +15,16 @@ from rosterlens.functions.numbers import ColumnOrName
 from rosterlens.model.classifier import AttritionModel, SingleClassError, fit_models
 from rosterlens.model.inputs import KNOWN_FEATURES, is_usable, select_features
 from rosterlens.model.sampling import fold_number, stratified_split, with_test_rows_and_folds
-from rosterlens.operators.evaluation import binary_metrics, cell_counts, classification_report
+from rosterlens.operators.evaluation import binary_metrics, classification_report
 from rosterlens.operators.roc import ranking_auc
-from rosterlens.runtime.parallel import side_by_side
 from rosterlens.runtime.scratch import scratch_scope, stage
-from rosterlens.runtime.summaries import compact, local_table, pin
+from rosterlens.runtime.summaries import compact, local_table
 
 log = logging.getLogger(__name__)
 
+# Folds are numbered from 1, which leaves this number for the test rows.
+_TEST_PART = 0
+
 _FOLDS_SCHEMA = (
     "fold int, fold_rows bigint, fold_leavers bigint, "
     "roc_auc double, roc_auc_mean double, roc_auc_std double"
@@ -118,8 +119,7 @@ def cross_validate(
     models = fit_models(folded, features, _all_but_one_fold(folds))
     if not any(models):
         raise SingleClassError
-    _, *scored = _rank_unseen(folded, models)
-    return CrossValidation(scored)
+    return _cross_validation(_rank_unseen(folded, models), models)
 
 
 def assess(
@@ -142,19 +142,12 @@ def assess(
         model, *fold_models = fit_models(parts, features, training_sets)
         if model is None:
             raise SingleClassError
-        decisions, (test, *folds) = side_by_side(
-            spark,
-            [
-                partial(_decisions, model, parts.where("is_test")),
-                partial(_rank_unseen, parts, fold_models, model),
-            ],
-        )
-    validation = CrossValidation(folds)
+        ranked = _rank_unseen(parts, fold_models, model)
+    validation = _cross_validation(ranked, fold_models)
     metrics = {
         "rows_used": sum(fold.rows for fold in validation.folds),
         "leavers": sum(fold.leavers for fold in validation.folds),
-        "roc_auc": _rounded(test.roc_auc),
-        **decisions,
+        **_test_metrics(spark, ranked.get(_TEST_PART)),
         "cross_validation": validation.summary(),
         "feature_importance": model.importances(),
     }
@@ -175,36 +168,42 @@ def _rank_unseen(
     parts: DataFrame,
     fold_models: Sequence[AttritionModel | None],
     test_model: AttritionModel | None = None,
-) -> list[Fold]:
-    """The test rows and then each fold, as ranked by the model that has not seen them.
-
-    A fold without a model is counted, but gets no score.
-    """
+) -> dict[int, Row]:
+    """The figures of each fold and of the test part, by the model that has not seen its rows."""
     score = F.lit(0.0)
     for number, model in enumerate(fold_models, start=1):
         if model:
             score = F.when(F.col("fold") == number, model.log_odds()).otherwise(score)
     entries = [F.struct(F.col("fold").alias("part"), score.alias("score"))]
     if test_model:
-        as_test_row = F.struct(F.lit(0).alias("part"), test_model.log_odds().alias("score"))
-        entries.append(F.when(F.col("is_test"), as_test_row))
+        entry = F.struct(F.lit(_TEST_PART).alias("part"), test_model.log_odds().alias("score"))
+        entries.append(F.when(F.col("is_test"), entry))
     scored = parts.select("attrition", F.inline(F.array(*entries))).where("part IS NOT NULL")
-
-    models = [test_model, *fold_models]
-    results = [Fold(0, 0, None)] * len(models)
-    for row in ranking_auc(scored, F.col("score"), ["part"]).collect():
-        area = row.roc_auc if models[row.part] else None
-        results[row.part] = Fold(row.leavers + row.stayers, row.leavers, area)
-    return results
+    ranked = ranking_auc(scored, F.col("score"), ["part"], cut_off=0.0)
+    return {row.part: row for row in ranked.collect()}
 
 
-def _decisions(model: AttritionModel, unseen: DataFrame) -> dict[str, Any]:
-    counts = pin(model.score(unseen).agg(*cell_counts()))
-    cells, report = counts.first(), classification_report(compact(counts), []).drop("accuracy")
+def _cross_validation(
+    ranked: Mapping[int, Row], models: Sequence[AttritionModel | None]
+) -> CrossValidation:
+    """A fold without a model is counted, but gets no score."""
+    folds = [Fold(0, 0, None)] * len(models)
+    for at, model in enumerate(models):
+        if row := ranked.get(at + 1):
+            folds[at] = Fold(row.leavers + row.stayers, row.leavers, row.roc_auc if model else None)
+    return CrossValidation(folds)
+
+
+def _test_metrics(spark: SparkSession, test: Row | None) -> dict[str, Any]:
+    test = test or Row(tp=0, fp=0, leavers=0, stayers=0, roc_auc=None)
+    cells = [test.stayers - test.fp, test.fp, test.leavers - test.tp, test.tp]
+    counts = local_table(spark, [cells], "tn long, fp long, fn long, tp long")
+    report = classification_report(compact(counts), []).drop("accuracy")
     entries = [row.asDict() for row in sorted(report.collect())]
     return {
         **binary_metrics(counts, []).drop("cases").first().asDict(),
-        "confusion_matrix": [[cells.tn, cells.fp], [cells.fn, cells.tp]],
+        "roc_auc": _rounded(test.roc_auc),
+        "confusion_matrix": [cells[:2], cells[2:]],
         "classification_report": {entry.pop("entry"): entry for entry in entries},
     }
 

@@ -72,14 +72,15 @@ class Baselines:
         columns: ProfileColumns = ProfileColumns(),
         exact: bool = True,
         figures: Figures | None = None,
+        tally: DataFrame | None = None,
     ) -> "Baselines":
         """Take the given kinds from ``rows``; with ``exact`` off, medians are estimated.
 
-        All means come from one scan, and all medians from one search. A caller that has measured
-        the ``median_measures`` along with others passes the ``figures``.
+        All means come from one scan, and all medians from one search. A caller that shares these
+        scans passes the ``figures`` of the ``median_measures`` and a ``tally`` of ``mean_sums``.
         """
         jobs = [
-            partial(_means, rows, [kind for kind in _MEAN_KINDS if kind in kinds], columns),
+            partial(_means, rows, [kind for kind in _MEAN_KINDS if kind in kinds], columns, tally),
             partial(_medians, rows, median_measures(kinds, columns), exact, figures),
         ]
         means, medians = side_by_side(rows.sparkSession, jobs)
@@ -119,6 +120,17 @@ def median_measures(kinds: Collection[str], columns: ProfileColumns) -> dict[str
     return {kind: Measure(sources[kind], columns.keys_of(kind)) for kind in wanted}
 
 
+def mean_sums(rows: DataFrame, columns: ProfileColumns) -> list[Column]:
+    """The aggregates behind the means, for a tally that is grouped by at least their keys."""
+    sources = {"salary": columns.salary, "satisfaction": columns.satisfaction}
+    return [
+        F.call_function(part, finite(source)).alias(f"{part}_of_{figure}")
+        for figure, source in sources.items()
+        for part in ("sum", "count", "min", "max")
+        if source in rows.columns
+    ]
+
+
 def _medians(
     rows: DataFrame, measures: Mapping[str, Measure], exact: bool, figures: Figures | None
 ) -> dict[str, DataFrame]:
@@ -131,31 +143,26 @@ def _medians(
     }
 
 
-def _means(rows: DataFrame, kinds: list[str], columns: ProfileColumns) -> dict[str, DataFrame]:
+def _means(
+    rows: DataFrame, kinds: list[str], columns: ProfileColumns, tally: DataFrame | None
+) -> dict[str, DataFrame]:
     """A mean is kept between its group's lowest and highest value.
 
     Summing equal values can miss their mean in the last digit, which would put everyone in the
     group below (or above) the average, depending on the order of the rows.
     """
-    if not kinds:
-        return {}
-    sources = {"salary": columns.salary, "satisfaction": columns.satisfaction}
-    known = {figure for figure, source in sources.items() if source in rows.columns}
-    wanted = {kind: sorted(known.intersection(_MEAN_KINDS[kind])) for kind in kinds}
-    sums = [
-        F.call_function(part, finite(sources[figure])).alias(f"{figure}_{part}")
-        for figure in sorted(set().union(*wanted.values()))
-        for part in ("sum", "count", "min", "max")
-    ]
-    cells = pin(rows.groupBy([key for kind in kinds for key in columns.keys_of(kind)]).agg(*sums))
+    if kinds and tally is None:
+        keys = [key for kind in kinds for key in columns.keys_of(kind)]
+        tally = pin(rows.groupBy(keys).agg(*mean_sums(rows, columns)))
 
     def mean(kind: str, figure: str) -> Column:
-        quotient = F.try_divide(F.sum(f"{figure}_sum"), F.sum(f"{figure}_count"))
-        bounded = clip(quotient, F.min(f"{figure}_min"), F.max(f"{figure}_max"))
+        quotient = F.try_divide(F.sum(f"sum_of_{figure}"), F.sum(f"count_of_{figure}"))
+        bounded = clip(quotient, F.min(f"min_of_{figure}"), F.max(f"max_of_{figure}"))
         return bounded.alias(f"{FIGURE_PREFIX}{kind}_{figure}")
 
     def table(kind: str) -> DataFrame:
-        groups = compact(cells).dropna(subset=columns.keys_of(kind)).groupBy(columns.keys_of(kind))
-        return pin(groups.agg(*[mean(kind, figure) for figure in wanted[kind]]))
+        groups = compact(tally).dropna(subset=columns.keys_of(kind)).groupBy(columns.keys_of(kind))
+        figures = [figure for figure in _MEAN_KINDS[kind] if f"sum_of_{figure}" in tally.columns]
+        return pin(groups.agg(*[mean(kind, figure) for figure in figures]))
 
     return {kind: table(kind) for kind in kinds}

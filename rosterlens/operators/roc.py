@@ -25,20 +25,27 @@ def roc_auc(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     return ranking_auc(usable_scores(scores), F.col("probability"), by)
 
 
-def ranking_auc(labelled: DataFrame, score: Column, by: Sequence[str]) -> DataFrame:
+def ranking_auc(
+    labelled: DataFrame, score: Column, by: Sequence[str], cut_off: float | None = None
+) -> DataFrame:
     """The exact, unrounded ``roc_auc`` of a score per group, with its ``leavers`` and ``stayers``.
 
     It is null unless both classes occur. Sketched cut points divide the scores into ranges of about
     equal size, which are merged on their own first. So a group is never sorted in one task, and
-    ties collapse before the shuffle. The cut points have no effect on the result.
+    ties collapse before the shuffle. The cut points have no effect on the result. With a
+    ``cut_off``, the leavers and stayers that score above it are counted too, as ``tp`` and ``fp``.
     """
     scored = labelled.select(*by, "attrition", score.cast("double").alias("score"))
     count = _RANGES_PER_TASK * int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = scored.approxQuantile("score", [at / count for at in range(count)], 0.25 / count)
     listed = F.split(F.lit(" ".join(map(repr, cuts or [0]))), " ").cast("array<double>")
     place = place_among(listed, len(cuts), F.col("position"))
-    ranges = _merge(_blocks(scored, by, F.col("score")).withColumn("range", place), [*by, "range"])
-    return _as_share(_merge(ranges.withColumnRenamed("range", "position"), by), by)
+    blocks = _blocks(scored, by, F.col("score")).withColumn("range", place)
+
+    cells = {} if cut_off is None else {"tp": "leavers", "fp": "stayers"}
+    above = [F.expr(f"sum(IF(position > {cut_off}D, {cells[it]}, 0)) AS {it}") for it in cells]
+    ranges = _merge(blocks, [*by, "range"], *above).withColumnRenamed("range", "position")
+    return _as_share(_merge(ranges, by, *[F.sum(it).alias(it) for it in cells]), [*by, *cells])
 
 
 def estimate_roc_auc(scores: DataFrame, by: Sequence[str], tolerance: float = 0.002) -> DataFrame:
@@ -86,6 +93,6 @@ def _merge(blocks: DataFrame, by: Sequence[str], *extras: Column) -> DataFrame:
     )
 
 
-def _as_share(groups: DataFrame, by: Sequence[str]) -> DataFrame:
+def _as_share(groups: DataFrame, kept: Sequence[str]) -> DataFrame:
     share = F.expr("try_divide(wins, double(leavers) * stayers) AS roc_auc")
-    return groups.select(*by, "leavers", "stayers", share)
+    return groups.select(*kept, "leavers", "stayers", share)

@@ -6,7 +6,7 @@ into the file when the document is written.
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rosterlens.functions.bands import TENURE_BANDS
@@ -64,9 +64,10 @@ def report_measures(
     return descriptive.salary_measures(where) | descriptive.rating_measures(rating, where)
 
 
-def tally_cases(cases: DataFrame) -> DataFrame:
-    """A pinned table of sums per combination of the dimensions: all else that the reports need."""
-    return pin(cases.groupBy(*present(cases, DIMENSIONS)).agg(*descriptive.overview_sums()))
+def tally_cases(cases: DataFrame, *more_sums: Column) -> DataFrame:
+    """Pinned sums per outcome and combination of the dimensions: all else that the reports need."""
+    cells = cases.groupBy("attrition", *present(cases, DIMENSIONS))
+    return pin(cells.agg(*descriptive.overview_sums(), *more_sums))
 
 
 def group_counts(tally: DataFrame) -> DataFrame:

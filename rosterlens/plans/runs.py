@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlens.config import Config, job_config
@@ -19,7 +19,7 @@ from rosterlens.functions.names import verbatim
 from rosterlens.model.assessment import Training, assess
 from rosterlens.operators import preparation
 from rosterlens.operators.attrition import DIMENSIONS, LABELLED
-from rosterlens.operators.baselines import Baselines, ProfileColumns, median_measures
+from rosterlens.operators.baselines import Baselines, ProfileColumns, mean_sums, median_measures
 from rosterlens.operators.cleaning import clean_export
 from rosterlens.operators.fairness import dimension_figures
 from rosterlens.operators.features import (
@@ -28,7 +28,7 @@ from rosterlens.operators.features import (
     add_features,
     computable_features,
 )
-from rosterlens.operators.quantiles import Figures, describe_together
+from rosterlens.operators.quantiles import Figures, Measure, describe_together
 from rosterlens.plans import reports
 from rosterlens.runtime.filesystem import child
 from rosterlens.runtime.parallel import side_by_side
@@ -89,7 +89,7 @@ _FULL_RUN_NEEDS = (
     "manager_changes",
 )
 _TRAINING_NEEDS = ("is_active",)
-_ONLY_PASSED_ON = ("notes", "manager_id", "last_survey_date")
+_ONLY_PASSED_ON = ("notes", "manager_id", "last_shared_scans_date")
 _ANALYSIS_IGNORES = (*_ONLY_PASSED_ON, *EXPORT_KEY, "rating_1", "rating_2", "manager_changes")
 _TRAINING_IGNORES = (*_ONLY_PASSED_ON, "gender")
 
@@ -122,14 +122,13 @@ def run_full(
 ) -> FullRun:
     """Clean and enrich an export, write it as CSV, report on it and train the classifier."""
     config = job_config(spark, config, input_path, output_dir)
-    folder = child(config.output.output_dir, ENRICHED_ROWS)
-    require_apart(spark, config.data.input_path, folder)
-    measures = _REPORT_MEASURES | median_measures(ALL_BASELINES, PREPARED_COLUMNS)
+    require_apart(spark, config.data.input_path, child(config.output.output_dir, ENRICHED_ROWS))
+    measures = median_measures(ALL_BASELINES, PREPARED_COLUMNS) | {"cuts": preparation.SALARY_CUTS}
     with _labelled_rows(spark, config, _FULL_RUN_NEEDS) as rows:
-        figures = describe_together(rows, measures | {"salary_cuts": preparation.SALARY_CUTS})
+        figures, tally = _shared_scans(rows, measures, mean_sums(rows, PREPARED_COLUMNS))
         jobs = [
-            partial(_enrich_and_train, rows, config, folder, figures),
-            partial(_analyse, rows, config, figures),
+            partial(_enrich_and_train, rows, config, figures, tally),
+            partial(_analyse, rows, config, figures, tally),
         ]
         (enriched, training), analysis = side_by_side(spark, jobs)
     return FullRun(enriched, analysis, training, config.output.output_dir)
@@ -144,7 +143,7 @@ def run_analysis(
     """Write the descriptive and the fairness report on the employees whose status is known."""
     config = job_config(spark, config, input_path, output_dir)
     with _labelled_rows(spark, config, _ANALYSIS_NEEDS, _ANALYSIS_IGNORES) as rows:
-        return _analyse(rows, config)
+        return _analyse(rows, config, *_shared_scans(rows, {}, []))
 
 
 def run_training(
@@ -176,14 +175,29 @@ def _labelled_rows(
         )
 
 
+def _shared_scans(
+    rows: DataFrame, measures: dict[str, Measure], sums: Sequence[Column]
+) -> tuple[Figures, DataFrame]:
+    """The medians and the tally that the reports need, with these further measures and sums."""
+    renamed = {"employee_satisfaction": "satisfaction_score", "years_at_company": "tenure_years"}
+    cases = rows.withColumns({name: F.col(source) for name, source in renamed.items()})
+    jobs = [
+        partial(describe_together, rows, _REPORT_MEASURES | measures),
+        partial(reports.tally_cases, cases, *sums),
+    ]
+    return tuple(side_by_side(rows.sparkSession, jobs))
+
+
 def _enrich_and_train(
-    rows: DataFrame, config: Config, folder: str, figures: Figures
+    rows: DataFrame, config: Config, figures: Figures, tally: DataFrame
 ) -> tuple[DataFrame | None, Training]:
-    baselines = Baselines.measure(rows, ALL_BASELINES, PREPARED_COLUMNS, figures=figures)
+    baselines = Baselines.measure(
+        rows, ALL_BASELINES, PREPARED_COLUMNS, figures=figures, tally=tally
+    )
     if not config.output.save_csv:
         return None, _train(rows, config, baselines)
-    settings = config.feature_engineering
-    banded = preparation.add_salary_band(rows, preparation.cut_points_in(figures["salary_cuts"]))
+    settings, folder = config.feature_engineering, child(config.output.output_dir, ENRICHED_ROWS)
+    banded = preparation.add_salary_band(rows, preparation.cut_points_in(figures["cuts"]))
     featured = add_features(banded, ATTRITION_FEATURES, settings, PREPARED_COLUMNS, baselines)
     jobs = [lambda: _save_enriched(featured, folder), lambda: _train(rows, config, baselines)]
     return tuple(side_by_side(rows.sparkSession, jobs))
@@ -198,26 +212,18 @@ def _save_enriched(featured: DataFrame, folder: str) -> DataFrame:
     return read_csv(featured.sparkSession, folder, dict(enriched.dtypes))
 
 
-def _analyse(rows: DataFrame, config: Config, figures: Figures | None = None) -> Analysis:
-    spark, folder = rows.sparkSession, config.output.output_dir
-    cases = rows.where(LABELLED).withColumns(
-        {
-            "employee_satisfaction": F.col("satisfaction_score"),
-            "years_at_company": F.col("tenure_years"),
-        }
-    )
-    tally = reports.tally_cases(cases)
+def _analyse(rows: DataFrame, config: Config, figures: Figures, tally: DataFrame) -> Analysis:
+    spark, folder, tally = rows.sparkSession, config.output.output_dir, pin(tally.where(LABELLED))
 
     def describe() -> Document:
-        measured = figures or describe_together(rows, _REPORT_MEASURES)
-        summary = reports.summary_of(cases, tally, measured, config.tenure_bands)
+        summary = reports.summary_of(rows, tally, figures, config.tenure_bands)
         write_document(spark, summary, child(folder, ANALYTICS_SUMMARY))
         return summary
 
     def test_fairness() -> tuple[Document, DataFrame]:
         counts = pin(reports.group_counts(tally))
         dimensions = pin(dimension_figures(counts, DIMENSIONS))
-        fairness = reports.equity_analysis(counts, dimensions, cases.columns)
+        fairness = reports.equity_analysis(counts, dimensions, rows.columns)
         write_document(spark, fairness, child(folder, EQUITY_ANALYSIS))
         return fairness, reports.group_table(counts, dimensions)
 
