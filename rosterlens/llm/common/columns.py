@@ -21,7 +21,8 @@ def words(text: Column) -> Column:
 
 
 def has_word(text: Column) -> Column:
-    return text.rlike(f"[^{SPACE}]")
+    """The first character settles nearly every case, without the cost of a pattern."""
+    return (F.ascii(text) > ord(" ")) | text.rlike(f"[^{SPACE}]")
 
 
 def occurrences(text: Column, pattern: str) -> Column:

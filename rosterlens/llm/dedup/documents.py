@@ -23,6 +23,7 @@ from rosterlens.llm.dedup.superminhash import SLOTS, shingle_sets, signatures
 from rosterlens.runtime.workers import share_package_with_workers
 
 _DIGEST_BYTES = 16
+_BITMAP_BITS = 64 * BITMAP_WORDS
 _WORDS_PER_BIT_PLANE = SLOTS // 64
 # Sketches rule a pair out only this many standard deviations beyond the threshold.
 _SKETCH_DEVIATIONS = 5.5
@@ -73,7 +74,7 @@ class DocumentSimilarity:
 
         return texts.mapInArrow(spell_out, "id long, shingle long")
 
-    def links(self, text: Column, other_text: Column) -> Column:
+    def links(self, pairs: DataFrame) -> DataFrame:
         @F.arrow_udf("boolean")
         def similar(texts: pa.Array, others: pa.Array) -> pa.Array:
             verdicts = []
@@ -84,19 +85,17 @@ class DocumentSimilarity:
                 verdicts += [self._reach_threshold(sets[one], sets[other]) for one, other in pairs]
             return pa.array(verdicts, pa.bool_())
 
-        return similar(text, other_text)
+        return pairs.where(similar("pivot_text", "text"))
 
     def sketches(self, texts: DataFrame) -> DataFrame:
-        """A set's size and bitmap, then the two lowest bits of its signature's slots, as planes.
+        """A set's size and bitmap, then two planes of bits from its least hash in each slot.
 
-        The bitmap tells short documents apart, and the signature those that would fill it up.
+        The bitmap tells short documents apart, and the slots those that would fill it up.
         """
 
         def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for ids, sets in self._sets(batches):
-                low_bytes = signatures(sets).astype(np.uint8)
-                bits = np.hstack([np.stack([*map(_bitmap, sets)]), low_bytes & 1, low_bytes & 2])
-                longs = np.packbits(bits, axis=1).view(np.int64)
+                longs = np.packbits([*map(_sketch_bits, sets)], axis=1).view(np.int64)
                 rows = np.column_stack([[len(members) for members in sets], longs])
                 yield pa.record_batch({"id": ids, "sketch": _as_lists(rows)})
 
@@ -178,9 +177,13 @@ def drop_near_duplicates(
     return kept.select(*map(verbatim, docs.columns))
 
 
-def _bitmap(members: np.ndarray) -> np.ndarray:
-    bits = 64 * BITMAP_WORDS
-    return np.bincount(members.view(np.int64) % bits, minlength=bits).astype(np.uint8) & 1
+def _sketch_bits(members: np.ndarray) -> np.ndarray:
+    """A hash's first byte names its slot. The hashes are sorted, so a slot's first is its least."""
+    bitmap = np.bincount(members.view(np.int64) % _BITMAP_BITS, minlength=_BITMAP_BITS)
+    slots, firsts = np.unique(members >> np.uint64(56), return_index=True)
+    least = np.zeros(SLOTS, np.int64)
+    least[slots] = members.view(np.int64)[firsts]
+    return np.concatenate([bitmap & 1, least & 1, least & 2]) > 0
 
 
 def _as_lists(rows: np.ndarray) -> pa.Array:

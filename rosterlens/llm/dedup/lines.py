@@ -3,8 +3,9 @@
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlens.llm.common.columns import bind, has_word, once, spare_name
@@ -14,12 +15,29 @@ from rosterlens.llm.dedup.components import with_component
 from rosterlens.llm.dedup.linking import link_components
 from rosterlens.runtime.scratch import Staged
 
-_BYTES_PER_CHAR = 4
+# Charsets and their bytes per character. The quick one takes a rare character, such as an emoji,
+# for two, which is close enough for signatures.
+_EXACT_ENCODING, _QUICK_ENCODING = ("UTF-32", 4), ("UTF-16BE", 2)
 _HASH_RANGE = 2**31
 # So many of a line's smallest hashes fall into each bin, on average, when the rest is skipped.
 _HASHES_PER_BIN = 3
 
 
+class _Windows(NamedTuple):
+    """Shingles in text of a fixed width, where each is found without reading up to it."""
+
+    size: int
+    charset: str
+    char_bytes: int
+
+    def starts(self, chars: Column) -> Column:
+        last = F.greatest(F.length(chars) - self.size * self.char_bytes + 1, F.lit(1))
+        return F.sequence(F.lit(1), last, F.lit(self.char_bytes))
+
+    def hash_at(self, chars: Column, start: Column) -> Column:
+        return F.xxhash64(chars.substr(start, F.lit(self.size * self.char_bytes)))
+
+
 @dataclass(frozen=True)
 class LineSimilarity:
     """Lines are near copies if the Jaccard index of their character shingles is high enough.
@@ -51,24 +69,25 @@ class LineSimilarity:
         keys = [name for name in lines.columns if name != "text"]
         bins = self.bands * self.band_rows
         chars, hashed = F.col("chars"), F.col("hash")
+        windows = _Windows(self.shingle_chars, *_QUICK_ENCODING)
         ceiling = F.lit(_HASH_RANGE)
         if skip_large_hashes:
-            wanted = _HASHES_PER_BIN * bins * _BYTES_PER_CHAR * _HASH_RANGE
+            wanted = _HASHES_PER_BIN * bins * windows.char_bytes * _HASH_RANGE
             ceiling = F.least(ceiling, (wanted / F.length(chars)).cast("long"))
 
         shingles = (
-            lines.select(*keys, once(_fixed_width(F.col("text"))).alias("chars"))
+            lines.select(*keys, once(F.encode("text", windows.charset)).alias("chars"))
             .select("*", once(ceiling).alias("ceiling"))
-            .select("*", F.explode(self._starts(chars)).alias("start"))
-            .withColumn("hash", self._hash(chars, F.col("start")))
+            .select("*", F.explode(windows.starts(chars)).alias("start"))
+            .withColumn("hash", windows.hash_at(chars, F.col("start")))
             .withColumn("value", F.shiftrightunsigned(hashed, 33))
             .where("value < ceiling OR start = 1")
             .withColumn("bin", hashed.bitwiseAND(0xFFFFFF).cast("int") % bins)
         )
         minima = [f"min_{number}" for number in range(bins)]
         signed = shingles.groupBy(*keys).agg(
-            F.min("ceiling").alias("ceiling"),
-            *[F.expr(f"min(if(bin = {n}, value, null))").alias(minima[n]) for n in range(bins)],
+            F.expr("min(ceiling) FILTER (WHERE start = 1) AS ceiling"),
+            *[F.expr(f"min(value) FILTER (WHERE bin = {n})").alias(minima[n]) for n in range(bins)],
         )
         bands = [minima[first :: self.bands] for first in range(self.bands)]
         buckets = [F.when(F.coalesce(*band).isNotNull(), F.xxhash64(*band)) for band in bands]
@@ -76,40 +95,34 @@ class LineSimilarity:
         sparse = (F.col("ceiling") < _HASH_RANGE) & (3 * empty_bins > bins)
         return signed.select(*keys, F.array(*buckets).alias("buckets"), sparse.alias("sparse"))
 
-    def links(self, text: Column, other_text: Column) -> Column:
-        def similar(sets: Column) -> Column:
-            shared = F.size(F.array_intersect(sets[0], sets[1])).cast("long")
-            either = F.size(F.array_union(sets[0], sets[1])).cast("long")
-            return 100 * shared >= self.threshold_percent * either
-
-        return bind(F.array(self._hashes(text), self._hashes(other_text)), similar)
+    def links(self, pairs: DataFrame) -> DataFrame:
+        """Sets are built in a step apart from the hashing, where Spark can compile them."""
+        both = F.concat(self._hashes(F.col("pivot_text")), self._hashes(F.col("text")))
+        hashed = pairs.select("pivot", "id", "sizes", once(both).alias("hashes"))
+        union = F.size(F.array_distinct("hashes")).cast("long")
+        return hashed.where(100 * F.col("sizes") >= (100 + self.threshold_percent) * union)
 
     def shingles(self, texts: DataFrame) -> DataFrame:
-        distinct = F.array_distinct(self._hashes(F.col("text")))
-        return texts.select("id", F.explode(distinct).alias("shingle"))
+        hashed = texts.select("id", once(self._hashes(F.col("text"))).alias("hashes"))
+        return hashed.select("id", F.explode(F.array_distinct("hashes")).alias("shingle"))
 
     def sketches(self, texts: DataFrame) -> DataFrame:
         bits = self.shingles(texts).selectExpr(
             "id", f"(shingle >>> 6) % {BITMAP_WORDS} AS word", "1L << int(shingle & 63) AS bit"
         )
-        bitmap = [F.expr(f"bit_xor(if(word = {word}, bit, 0))") for word in range(BITMAP_WORDS)]
-        return bits.groupBy("id").agg(F.array(F.count("*"), *bitmap).alias("sketch"))
+        words = [f"zeroifnull(bit_xor(bit) FILTER (WHERE word = {n}))" for n in range(BITMAP_WORDS)]
+        return bits.groupBy("id").agg(F.array(F.count("*"), *map(F.expr, words)).alias("sketch"))
 
     def may_link(self, sketch: Column, other_sketch: Column) -> Column:
         return may_reach(sketch, other_sketch, self.threshold_percent)
 
     def _hashes(self, text: Column) -> Column:
-        return bind(
-            _fixed_width(text),
-            lambda chars: F.transform(self._starts(chars), lambda start: self._hash(chars, start)),
-        )
+        windows = _Windows(self.shingle_chars, *_EXACT_ENCODING)
 
-    def _starts(self, chars: Column) -> Column:
-        last = F.greatest(F.length(chars) - self.shingle_chars * _BYTES_PER_CHAR + 1, F.lit(1))
-        return F.sequence(F.lit(1), last, F.lit(_BYTES_PER_CHAR))
+        def hash_all(chars: Column) -> Column:
+            return F.transform(windows.starts(chars), lambda start: windows.hash_at(chars, start))
 
-    def _hash(self, chars: Column, start: Column) -> Column:
-        return F.xxhash64(chars.substr(start, F.lit(self.shingle_chars * _BYTES_PER_CHAR)))
+        return bind(F.encode(text, windows.charset), hash_all)
 
 
 def drop_repeated_lines(
@@ -155,18 +168,26 @@ def _removals(docs: DataFrame, similarity: LineSimilarity) -> Staged:
     buckets = banded.select("id", F.explode("buckets").alias("bucket")).dropna()
     labels = link_components(buckets, _lines(docs).select("id", "text"), similarity)
 
-    place = F.struct("doc_id", "doc_key", "number")
-    places = with_component(signed.rows, lookup(labels), "id", "component")
-    groups = places.groupBy("component").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    repeated = write_step(groups.where("n > 1").drop("n"))
+    removals = _all_but_first(with_component(signed.rows, lookup(labels), "id", "component"))
+    discard(signed, signed_again, labels)
+    return removals
+
+
+def _all_but_first(places: DataFrame) -> Staged:
+    """Only the lines of a component's first document are ranked; all others go in any case."""
+    places = places.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))))
+    figures = (F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    repeated = write_step(places.groupBy("component").agg(*figures).where("n > 1").drop("n"))
+    in_document = Window.partitionBy("doc_id", "component").orderBy("doc_key", "number")
     removals = write_step(
-        places.join(lookup(repeated, 32 * repeated.row_count), "component")
-        .where(place != F.col("first"))
+        places.join(lookup(repeated), "component")
+        .withColumn("rank", F.row_number().over(in_document))
+        .where("doc_id > first OR rank > 1")
         .groupBy("doc_key")
-        .agg(F.sort_array(F.collect_set("number")).alias("numbers")),
+        .agg(F.sort_array(F.collect_list("number")).alias("numbers")),
         lines=F.sum(F.size("numbers")),
     )
-    discard(signed, signed_again, labels, repeated)
+    discard(repeated)
     return removals
 
 
@@ -189,8 +210,3 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _doc_key() -> Column:
     return F.xxhash64("doc_id", "text")
-
-
-def _fixed_width(text: Column) -> Column:
-    """Four bytes per character, so that a shingle is found without reading up to it."""
-    return F.encode(text, "UTF-32")

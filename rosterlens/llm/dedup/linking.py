@@ -6,13 +6,13 @@ connected need no check, so the buckets are worked off in rounds:
 1. The smallest id of each bucket is its pivot, and is checked against the other members. That
    takes one check per member, and connects most groups of copies whatever their size.
 2. A bucket is finished once its remaining members are in one component. Each open bucket picks
-   more pivots, which meet only members of other components, and then leave the bucket. Compact
-   sketches rule out most of these meetings before any text is fetched.
+   more pivots, which meet only members of other components, and then leave the bucket.
 3. A passage that many unrelated texts share makes a huge bucket that never connects. Its members
    are dropped if too few of their shingles occur in any other component to allow a link.
 
-The number of pivots grows 64-fold per round, so even a huge bucket takes only a few rounds. Its
-meetings are cut into tiles, which Spark spreads over the cluster.
+Compact sketches rule out most meetings before any text is fetched. The number of pivots grows
+64-fold per round, so even a huge bucket takes only a few rounds. Its meetings are cut into tiles,
+which Spark spreads over the cluster.
 """
 
 from itertools import count
@@ -37,11 +37,14 @@ class Similarity(Protocol):
     def shingles(self, texts: DataFrame) -> DataFrame:
         """A row of ``id`` and ``shingle`` for each distinct shingle of each text."""
 
-    def links(self, text: Column, other_text: Column) -> Column:
-        """The exact decision, on whole texts."""
+    def links(self, pairs: DataFrame) -> DataFrame:
+        """The rows of ``pivot`` and ``id`` whose whole ``pivot_text`` and ``text`` are alike.
+
+        ``sizes`` holds the sum of the two texts' numbers of distinct shingles.
+        """
 
     def sketches(self, texts: DataFrame) -> DataFrame:
-        """The ``id`` and a small ``sketch`` for each row of ``id`` and ``text``."""
+        """The ``id`` and ``sketch`` of each text: a few longs, the first its number of shingles."""
 
     def may_link(self, sketch: Column, other_sketch: Column) -> Column:
         """False for texts that their sketches show to be too far apart."""
@@ -54,20 +57,22 @@ def link_components(buckets: DataFrame, texts: DataFrame, similarity: Similarity
     either may repeat. Only texts that share a bucket with another are kept for the checks.
     """
     members = _shared_buckets(buckets)
-    pairs = write_step(members.rows.select("pivot", "id").distinct())
-    ids = pairs.rows.select(F.explode(F.array("pivot", "id")).alias("id"))
+    stars = write_step(members.rows.select("pivot", "id").distinct())
+    ids = stars.rows.select(F.explode(F.array("pivot", "id")).alias("id"))
     candidates = write_among(texts, ids, lambda rows: rows.distinct())
-    labels = _add_links(None, pairs, candidates.rows, similarity)
+    sketches = write_step(similarity.sketches(candidates.rows))
+    of_pivots = sketches.rows.toDF("pivot", "pivot_sketch")
+    meetings = sketches.rows.join(lookup(stars), "id").join(of_pivots, "pivot")
+    labels = _add_links(None, _promising(meetings, similarity), candidates.rows, similarity)
 
-    waiting, sketches, loners = members.rows, None, None
+    waiting, loners = members.rows, None
     for round_number in count(1):
         earlier = members
         members = _open_buckets(waiting.select("bucket", "id"), labels, round_number)
         discard(earlier, loners)
         if members is None:
             break
-        sketches = sketches or write_among(candidates.rows, members.rows, similarity.sketches)
-        pairs = write_step(_promising_pairs(members.rows, sketches.rows, similarity))
+        pairs = _promising(_meetings(members.rows, sketches.rows), similarity)
         labels = _add_links(labels, pairs, candidates.rows, similarity)
         if not members.metrics["crowded"]:
             break
@@ -75,7 +80,7 @@ def link_components(buckets: DataFrame, texts: DataFrame, similarity: Similarity
         if members.metrics["huge"]:
             loners = _loners(waiting, labels, candidates.rows, similarity)
             waiting = waiting.join(lookup(loners), "id", "anti")
-    discard(candidates, sketches, members)
+    discard(stars, candidates, sketches, members)
     return labels
 
 
@@ -88,6 +93,13 @@ def _shared_buckets(buckets: DataFrame) -> Staged:
     return members
 
 
+def _promising(meetings: DataFrame, similarity: Similarity) -> Staged:
+    """The filter becomes the condition of the join before it, which so emits only close pairs."""
+    one, other = F.col("pivot_sketch"), F.col("sketch")
+    close = meetings.where(similarity.may_link(one, other))
+    return write_step(close.select("pivot", "id", (one[0] + other[0]).alias("sizes")).distinct())
+
+
 def _add_links(
     labels: Staged | None, pairs: Staged, texts: DataFrame, similarity: Similarity
 ) -> Staged:
@@ -96,12 +108,8 @@ def _add_links(
         discard(pairs)
         return labels
     # The pivots come last: they are the hot keys, and are split by the rows' true size there.
-    links = (
-        texts.join(lookup(pairs), "id")
-        .join(texts.toDF("pivot", "pivot_text"), "pivot")
-        .where(similarity.links(F.col("pivot_text"), F.col("text")))
-        .select(*edge(F.col("pivot"), F.col("id")))
-    )
+    fetched = texts.join(lookup(pairs), "id").join(texts.toDF("pivot", "pivot_text"), "pivot")
+    links = similarity.links(fetched).select(*edge(F.col("pivot"), F.col("id")))
     edges = write_step(links.unionByName(labels.rows) if labels else links)
     known = labels.row_count if labels else 0
     discard(pairs, labels)
@@ -161,8 +169,8 @@ def _loners(members: DataFrame, labels: Staged, texts: DataFrame, similarity: Si
     return loners
 
 
-def _promising_pairs(members: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pivots, each with the members of other components whose sketch is close to its own."""
+def _meetings(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pivots, each with the members of other components in its bucket."""
     members = members.join(sketches, "id")
 
     def own(tiles: str) -> Column:
@@ -182,10 +190,5 @@ def _promising_pairs(members: DataFrame, sketches: DataFrame, similarity: Simila
     others = members.select(
         "*", every("tile_rows").alias("tile_row"), own("tile_columns").alias("tile_column")
     )
-    return (
-        others.join(pivots.hint("merge"), ["bucket", "tile_row", "tile_column"])
-        .where("component != pivot_component AND (NOT is_pivot OR pivot < id)")
-        .where(similarity.may_link(F.col("pivot_sketch"), F.col("sketch")))
-        .select("pivot", "id")
-        .distinct()
-    )
+    met = others.join(pivots.hint("merge"), ["bucket", "tile_row", "tile_column"])
+    return met.where("component != pivot_component AND (NOT is_pivot OR pivot < id)")

@@ -1,3 +1,5 @@
+import random
+
 from pyspark.sql import functions as F
 
 from rosterlens.llm import queries
@@ -68,6 +70,25 @@ def test_nearly_all_pairs_at_the_threshold_share_a_bucket(table):
     assert sum(met) / len(met) > 0.98
 
 
+def test_the_exact_check_and_the_sketches_agree_with_plain_sets(table):
+    draws, pairs = random.Random(1), [("short", "a longer line that is not short"), ("ab", "ab")]
+    for seed in range(600):
+        line = prose(seed, draws.randrange(1, 80)) * draws.choice([1, 1, 3]) + "😀"
+        other = edited(line, *draws.sample(range(80), seed % 5))[draws.choice([0, 0, 30]) :]
+        pairs.append(tuple(draws.sample([line, other or "x"], 2)))
+    sets = [[*map(_shingles, pair)] for pair in pairs]
+    expected = {n for n, (a, b) in enumerate(sets) if 100 * len(a & b) >= 80 * len(a | b)}
+    assert 100 < len(expected) < 500
+
+    rows = [(n, n, sum(map(len, sets[n])), *pair) for n, pair in enumerate(pairs)]
+    given = table("pivot long, id long, sizes long, text string, pivot_text string", rows)
+    assert {row.id for row in SIMILARITY.links(given).collect()} == expected
+    sides = [given.selectExpr("id", f"{side} AS text") for side in ("text", "pivot_text")]
+    one, other = map(SIMILARITY.sketches, sides)
+    possible = one.join(other, "id").where(SIMILARITY.may_link(one.sketch, other.sketch))
+    assert expected <= {row.id for row in possible.collect()} < set(range(len(pairs)))
+
+
 def test_repeated_rows_null_ids_and_other_columns(table):
     rows = [(2, "first\nsecond"), (2, "first\nsecond"), (None, "second"), (3, "first\nthird")]
     docs = with_clashing_columns(table("doc_id long, text string", rows))

@@ -18,8 +18,8 @@ class CloseNumbers:
     def shingles(self, texts):
         return texts.selectExpr("id", "explode(sequence(int(text), int(text) + 2)) AS shingle")
 
-    def links(self, text, other_text):
-        return F.abs(text.cast("long") - other_text.cast("long")) <= 1
+    def links(self, pairs):
+        return pairs.where("abs(int(text) - int(pivot_text)) <= 1")
 
     def sketches(self, texts):
         return texts.select("id", F.col("text").cast("long").alias("sketch"))
@@ -72,13 +72,13 @@ def test_a_huge_group_behind_an_unrelated_pivot_is_not_compared_pair_by_pair(spa
 
 
 def test_a_huge_bucket_of_unrelated_texts_is_not_compared_pair_by_pair(spark, monkeypatch):
-    sizes, promising_pairs = [], linking._promising_pairs
+    sizes, meetings = [], linking._meetings
 
     def counting(members, *rest):
         sizes.append(members.count())
-        return promising_pairs(members, *rest)
+        return meetings(members, *rest)
 
-    monkeypatch.setattr(linking, "_promising_pairs", counting)
+    monkeypatch.setattr(linking, "_meetings", counting)
     own_words = F.expr("array_join(transform(sequence(1, 9), n -> id % 5999 || '-' || n), ' ')")
     texts = spark.range(1, 6001).select("id", F.concat_ws(" ", own_words, F.lit(prose(1, 20))))
     buckets = texts.select("id", F.lit(0).alias("bucket")).union(spark.sql("SELECT 0L, 0"))
