@@ -1,7 +1,7 @@
 """From hash buckets to components of similar texts, without listing the pairs of a bucket.
 
 The result is that of checking every pair that shares a bucket. But two texts that are already
-connected need no check, so the buckets are worked off in rounds:
+connected need no check, so the buckets are worked off in waves:
 
 1. The smallest id of each bucket is its pivot, and is checked against the other members. That
    takes one check per member, and connects most groups of copies whatever their size.
@@ -11,7 +11,7 @@ connected need no check, so the buckets are worked off in rounds:
    are dropped if too few of their shingles occur in any other component to allow a link.
 
 Compact sketches rule out most meetings before any text is fetched. The number of pivots grows
-64-fold per round, so even a huge bucket takes only a few rounds. Its meetings are cut into tiles,
+64-fold per wave, so even a huge bucket takes only a few waves. Its meetings are cut into tiles,
 which Spark spreads over the cluster.
 """
 
@@ -66,9 +66,9 @@ def link_components(buckets: DataFrame, texts: DataFrame, similarity: Similarity
     labels = _add_links(None, _promising(meetings, similarity), candidates.rows, similarity)
 
     waiting, loners = members.rows, None
-    for round_number in count(1):
+    for wave in count(1):
         earlier = members
-        members = _open_buckets(waiting.select("bucket", "id"), labels, round_number)
+        members = _open_buckets(waiting.select("bucket", "id"), labels, wave)
         discard(earlier, loners)
         if members is None:
             break
@@ -116,12 +116,12 @@ def _add_links(
     return connected_components(edges) if edges.row_count > known else edges
 
 
-def _open_buckets(waiting: DataFrame, labels: Staged, round_number: int) -> Staged | None:
-    """The members of buckets that span several components, with this round's pivots marked.
+def _open_buckets(waiting: DataFrame, labels: Staged, wave: int) -> Staged | None:
+    """The members of buckets that span several components, with this wave's pivots marked.
 
     If few members are outside a bucket's main component, they are its pivots, which finishes it.
     A ``crowded`` bucket has too many for that, and draws its pivots at random. A ``huge`` one
-    has too many for the next round as well.
+    has too many for the next wave as well.
     """
     members = with_component(waiting, lookup(labels), "id", "component")
     buckets = write_step(
@@ -135,10 +135,10 @@ def _open_buckets(waiting: DataFrame, labels: Staged, round_number: int) -> Stag
         )
         .where("outsiders > 0")
     )
-    pivots = PIVOT_GROWTH**round_number
+    pivots = PIVOT_GROWTH**wave
     crowded = F.col("outsiders") > pivots
     # A text draws the same number in all its buckets, so they mostly propose the same pairs.
-    draw = F.shiftrightunsigned(F.xxhash64("id", F.lit(round_number)), 11) * 2.0**-53
+    draw = F.shiftrightunsigned(F.xxhash64("id", F.lit(wave)), 11) * 2.0**-53
     is_pivot = F.when(crowded, draw * F.col("size") < pivots).otherwise(F.expr("component != main"))
     marked = members.join(lookup(buckets), "bucket").select(
         "bucket",

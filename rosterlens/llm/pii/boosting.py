@@ -25,11 +25,11 @@ Tree = Split | float
 
 
 def fit_trees(
-    features: np.ndarray, labels: np.ndarray, rounds: int = 40, depth: int = 4, rate: float = 0.3
+    features: np.ndarray, labels: np.ndarray, n_trees: int = 40, depth: int = 4, rate: float = 0.3
 ) -> list[Tree]:
     """Newton boosting of the logistic loss: the trees' scores add up to log odds."""
     trees, margins = [], np.zeros(len(labels))
-    for _ in range(rounds):
+    for _ in range(n_trees):
         chances = sigmoid(margins)
         trees.append(_grow(features, labels - chances, chances * (1 - chances), depth, rate))
         margins += _predict(trees[-1], features)

@@ -30,7 +30,7 @@ _PHONES = ["(!##) ###-####", "!##-###-####", "!##.###.####", "0# ## ## ## ##", "
 _TOKENS = ["%" * 32, "%" * 40, "%" * 64, "*" * 24, "*" * 40]
 _NAMES = ["~~~~~~_~~~~~~~_v#_~~~~~", "~~~/~~~~~~~/20##/~~~~~~~-~~~~"]
 _FIGURES = ["!#.######", "!# !# !#", "!##-!##", "!#/!#", "!##-####"]
-_REFERENCES = ["order {}", "invoice no. {}", "tracking id: {}", "serial {}", "part {}", "SKU {}"]
+_AS_CODES = ["order {}", "invoice no. {}", "tracking id: {}", "serial {}", "part {}", "SKU {}"]
 
 # The kind, or None for a harmless value; its formats; the phrases that it stands in.
 _CASES = [
@@ -46,7 +46,7 @@ _CASES = [
     ("secret", ["AKIA#" + "^" * 15, "ghp_#" + "*" * 35, "sk-#" + "*" * 31], ["{}", "use {}"]),
     ("secret", ["~~~~~~##", "****#****$"], ["password: {}", 'pwd="{}"', "PASSWORD={}"]),
     (None, ["~~~~~~~", "~~~~~."], ["password: {}", "Password: {}"]),
-    (None, _CARDS + _PHONES + ["!##-##-####", "!########", "AB##" + "^" * 8], _REFERENCES),
+    (None, _CARDS + _PHONES + ["!##-##-####", "!########", "AB##" + "^" * 8], _AS_CODES),
     (None, _TOKENS[:3], ["{}", "commit {}", "sha256: {}", 'checksum = "{}"', "md5 {}"]),
     (None, _NAMES, ["{}", "file {}", "x = {}"]),
     (None, ["978-#-###-#####-#", "978##########"], ["{}", "ISBN {}", "barcode {}"]),

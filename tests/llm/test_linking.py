@@ -41,7 +41,7 @@ def test_components_of_a_long_chain_a_star_and_loops(table, no_broadcasts):
     assert sorted(found) == sorted(_labels(smallest_reachable(nodes, links)).items())
 
 
-def test_rounds_find_what_all_pairs_of_each_bucket_would(table, monkeypatch):
+def test_waves_find_what_all_pairs_of_each_bucket_would(table, monkeypatch):
     monkeypatch.setattr(linking, "PIVOT_GROWTH", 9)
     monkeypatch.setattr(linking, "TILE_SIDE", 16)
     draws = random.Random(2)

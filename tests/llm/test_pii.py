@@ -103,7 +103,7 @@ def test_spark_scores_trees_as_the_fit_does_and_chances_are_calibrated(table):
     features = draws.integers(10, size=(6000, 3))
     truth = np.where((features[:, 0] > 4) & (features[:, 1] < 7), 0.9, 0.2)
     labels = (draws.random(6000) < truth).astype(int)
-    trees = boosting.fit_trees(features[:3000], labels[:3000], rounds=4, depth=2)
+    trees = boosting.fit_trees(features[:3000], labels[:3000], n_trees=4, depth=2)
     margins = boosting.margins_of(trees, features[3000:])
     rows = table("f array<int>", [(row,) for row in features[3000:].tolist()])
     in_spark = rows.select(boosting.margin_column(trees, F.col("f"))).collect()
