@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlens.functions.bands import place_among
+
 _SAMPLED_KEYS_PER_BLOCK = 32
 
 
@@ -25,7 +27,7 @@ def in_sorted_blocks(rows: DataFrame, key: str) -> DataFrame:
         return F.lit(values).cast(f"array<{rows.schema[key].dataType.simpleString()}>")
 
     cuts = sample[::_SAMPLED_KEYS_PER_BLOCK]
-    by_block = keys.groupBy(_last_not_above(listing(cuts), len(cuts), own_key))
+    by_block = keys.groupBy(place_among(listing(cuts), len(cuts), own_key))
     ends = sorted(by_block.agg(F.min(key).alias("first"), F.max(key).alias("last")).collect())
     firsts, lasts = (listing([row[end] for row in ends]) for end in ("first", "last"))
     blocks = max(len(ends), 1)
@@ -40,18 +42,8 @@ def in_sorted_blocks(rows: DataFrame, key: str) -> DataFrame:
         F.when(own_key == F.get(firsts, "home"), seat(1)),
     )
     return (
-        rows.withColumn("home", _last_not_above(firsts, blocks, own_key))
+        rows.withColumn("home", place_among(firsts, blocks, own_key))
         .select(*rows.columns, F.inline(F.array_compact(seats)))
         .repartitionById(blocks, "block")
         .sortWithinPartitions("block", "guest", key)
     )
-
-
-def _last_not_above(ascending: Column, size: int, value: Column) -> Column:
-    """Binary search for the index of the last entry that is at most ``value``; 0 if none is."""
-    steps = [1 << level for level in reversed(range(max(size, 1).bit_length()))]
-    return F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda at, step: F.when(F.get(ascending, at + step) <= value, at + step).otherwise(at),
-    )
