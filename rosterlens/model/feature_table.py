@@ -10,7 +10,7 @@ from rosterlens.operators.features import add_features
 from rosterlens.sources.schemas import ATTRITION_CASES, require_columns
 
 _MEASURED = [name for name in KNOWN_FEATURES if name in ATTRITION_CASES]
-_REVIEWED = [name for name in KNOWN_FEATURES if name not in (*_MEASURED, "engagement_score")]
+_PROFILED = [name for name in KNOWN_FEATURES if name not in (*_MEASURED, "engagement_score")]
 
 
 def feature_table(
@@ -23,7 +23,7 @@ def feature_table(
     """
     require_columns(cases, ("employee_id", "attrition", *_MEASURED))
     measured = add_engagement_score(cases).withColumns({name: finite(name) for name in _MEASURED})
-    reviewed = add_features(profiles, _REVIEWED, settings).select("employee_id", *_REVIEWED)
-    joined = measured.drop(*_REVIEWED).join(reviewed, "employee_id", "left")
+    profiled = add_features(profiles, _PROFILED, settings).select("employee_id", *_PROFILED)
+    joined = measured.drop(*_PROFILED).join(profiled, "employee_id", "left")
     trainable = is_usable(KNOWN_FEATURES).alias("trainable")
     return joined.select("employee_id", *KNOWN_FEATURES, "attrition", trainable)
