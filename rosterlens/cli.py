@@ -9,11 +9,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Observation, SparkSession
 
 from rosterlens.config import Config, load_config
-from rosterlens.plans import intake, pay_equity, runs
+from rosterlens.plans import audit, intake, pay_equity, runs
 from rosterlens.queries.catalog import all_queries
 from rosterlens.runtime.filesystem import child
 from rosterlens.session import build_session
-from rosterlens.sources.tables import require_apart, write_table
+from rosterlens.sources.tables import read_input, require_apart, write_table
 from rosterlens.streaming import employees, monitors, scoring
 from rosterlens.streaming.feed import Feed
 
@@ -83,6 +83,14 @@ def _pay_equity(spark: SparkSession, config: Config, arguments: argparse.Namespa
     pay_equity.run_pay_equity(spark, arguments.input, output, config.data.line_breaks)
 
 
+def _audit(spark: SparkSession, config: Config, arguments: argparse.Namespace) -> None:
+    """Test how evenly a yes/no column of any table falls on groups, and write the audit as JSON."""
+    outcome, folder = arguments.outcome, arguments.output or config.output.output_dir
+    rows = read_input(spark, arguments.input, {outcome: "boolean"}, config.data.line_breaks)
+    path = child(folder, f"{outcome}_audit.json")
+    audit.audit_outcome(rows, outcome, arguments.by, path, dict(arguments.against))
+
+
 def _stream(spark: SparkSession, config: Config, arguments: argparse.Namespace) -> None:
     """Start a streaming job, or resume the one that ran in the output folder before."""
     folder = arguments.output or child(config.output.output_dir, arguments.name)
@@ -123,6 +131,19 @@ def _parser() -> argparse.ArgumentParser:
         command(name, run).add_argument("input", nargs="?", help=export)
     command("pay-equity", _pay_equity).add_argument("input", help="payroll, as Parquet or CSV")
 
+    audited = command("audit", _audit)
+    audited.add_argument("input", help="any table, as Parquet or headed CSV")
+    audited.add_argument("outcome", help="the yes/no column to audit")
+    audited.add_argument("--by", nargs="+", required=True, help="the columns that form groups")
+    audited.add_argument(
+        "--against",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("COLUMN", "GROUP"),
+        help="the group to test the others against (default: the largest)",
+    )
+
     merge = command("merge", _merge)
     merge.add_argument("input", help="the export, as Parquet or headed CSV")
     merge.add_argument("--master-data", help="the typed employees that a new table starts from")

@@ -6,7 +6,7 @@ whole dimension comes from one aggregate over its groups, so these are never gat
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.significance import (
@@ -17,6 +17,7 @@ from rosterlens.functions.significance import (
     two_sided_normal_tail,
 )
 from rosterlens.operators.attrition import COUNTS_SCHEMA, DIMENSIONS
+from rosterlens.runtime.joins import join_lookup
 from rosterlens.runtime.summaries import compact, local_table, pin
 
 # The dimensions to which the four-fifths rule is applied.
@@ -132,10 +133,12 @@ def with_impact_ratio(groups: DataFrame, among: str, events: str, size: str) ->
     Adds ``impact_ratio``, null if the highest rate is 0, and ``potential_adverse_impact``, which is
     true where that ratio is strictly below four fifths.
     """
-    own = _rate(events, size)
-    top = F.max(own).over(Window.partitionBy(among))
-    return groups.withColumns(
-        {"impact_ratio": _rate_ratio(own, top), "potential_adverse_impact": _is_adverse(own, top)}
+    groups, own, top = pin(groups), _rate(events, size), F.col("_top")
+    tops = pin(compact(groups).groupBy(among).agg(F.max(own).alias("_top")))
+    return join_lookup(groups, tops, [among]).select(
+        *groups.columns,
+        _rate_ratio(own, top).alias("impact_ratio"),
+        _is_adverse(own, top).alias("potential_adverse_impact"),
     )
 
 

@@ -168,6 +168,15 @@ def test_pay_equity_command_reads_other_headers(spark, tmp_path, caplog):
     assert spark.read.parquet(str(tmp_path / "promotion_rate_by_gender")).count() == 2
 
 
+def test_audit_command_takes_any_outcome_and_group(spark, tmp_path):
+    (tmp_path / "staff.csv").write_text("Site,Bonus\nOslo,yes\nOslo,no\nRome,yes\nRome,\n")
+    options = ["--by", "site", "--against", "site", "Rome", "-o", str(tmp_path)]
+    assert main(["audit", str(tmp_path / "staff.csv"), "bonus", *options]) == 0
+    sites = _document(tmp_path, "bonus_audit.json")["dimensions"]["site"]
+    assert (sites["compared_with"], sites["impact_ratio"]) == ("Rome", 0.5)
+    assert [group["records"] for group in sites["groups"].values()] == [2, 1]
+
+
 def test_merge_command_needs_master_data_only_at_first(spark, odd_dir, tmp_path):
     merge = ["merge", table_path(odd_dir, "employee_export"), "-o", str(tmp_path)]
     assert main(merge) == 1
