@@ -1,6 +1,10 @@
 """Preparing text corpora for training language models: filter, deduplicate, mix and pack.
 
-Documents are rows with an integer ``doc_id`` and a ``text``. A null text counts as an empty one.
-Other columns may have any name: an operator ignores them, or passes them on if it returns whole
-documents, and only replaces those that are named like its own results.
+Documents are rows with an integer ``doc_id`` and a ``text``. For every operator here:
+
+- A null text counts as an empty one, and a text of any length is read to its end.
+- An empty table gives an empty result with the usual columns.
+- Ties are broken by ids or by seeded hashes, never by row order or partitioning.
+- Other columns may have any name. An operator ignores them, or passes them on if it returns whole
+  documents, and replaces only those that are named like its own results.
 """

@@ -134,7 +134,8 @@ def near_duplicate_groups(
     comparisons. Every other link is confirmed on the two full sets of 64-bit shingle hashes.
 
     A document without words has no shingles and is linked with nothing. A repeated row gets the
-    same result each time. A row with a null id is kept, with a null component.
+    same result each time, and different texts under one id count as linked. A row with a null id
+    is kept, with a null component.
     """
     share_package_with_workers()
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), text_of().alias("text"))
