@@ -7,7 +7,7 @@ as adverts and comments, and paragraphs of the article that a neighbour happens
 """
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import chain, islice
 from os.path import commonprefix
@@ -22,7 +22,8 @@ from rosterlens.llm.common.buffers import slices
 from rosterlens.llm.common.columns import text_of
 from rosterlens.llm.common.neighbours import in_sorted_blocks
 from rosterlens.llm.extraction.alignment import aligned
-from rosterlens.llm.extraction.markup import Element, Line, read_lines
+from rosterlens.llm.extraction.article import article_lines
+from rosterlens.llm.extraction.markup import Line, read_lines
 from rosterlens.runtime.workers import share_package_with_workers
 
 _RESULT = pa.schema(
@@ -31,8 +32,6 @@ _RESULT = pa.schema(
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)[^/?#]*([^#]*)"
 _PATH_VARIANT = re.compile(r"(?:/index)?(?:\.[a-z]+)?/?(?:\?.*)?$")
 _PAGES_PER_BATCH = 256
-# Without an article element, the article is the smallest container of this share of the own text.
-_ARTICLE_SHARE = 0.8
 
 
 class Page(NamedTuple):
@@ -75,8 +74,8 @@ def main_text(page: Page, neighbours: Iterable[Page]) -> tuple[str, int]:
     shared = set().union(*chain(*by_nearness.values()))
     template = set.intersection(*by_nearness[max(by_nearness)]) if shared else shared
 
-    own = [at for at, line in enumerate(page.lines) if at not in shared and _may_be_content(line)]
-    kept = _article_lines(page.lines, own, template)
+    own = [at for at, line in enumerate(page.lines) if at not in shared and line.may_be_content]
+    kept = article_lines(page.lines, own, template)
     return "\n".join(page.lines[at].text for at in kept), len(shared.difference(kept))
 
 
@@ -103,87 +102,9 @@ def _shared_lines(page: Page, other: Page) -> set[int]:
         return set()
     own_keys, other_keys = ([(x.block.style, x.text) for x in p.lines] for p in (page, other))
     shared = set(aligned(own_keys, other_keys))
-    content = [at for at, line in enumerate(page.lines) if _may_be_content(line)]
+    content = [at for at, line in enumerate(page.lines) if line.may_be_content]
     if shared.issuperset(content):
         return set()
     longest = max(content, key=lambda at: len(page.lines[at].text))
     same_path = _PATH_VARIANT.sub("", page.path) == _PATH_VARIANT.sub("", other.path)
     return set() if same_path and longest in shared else shared
-
-
-def _article_lines(lines: list[Line], own: list[int], template: set[int]) -> list[int]:
-    """The own lines within the article, and those shared lines that are part of its running text.
-
-    ``template`` are the lines that all the nearest neighbours have. Unless an element marks the
-    article, these come back only from between its own lines.
-    """
-    prose = [lines[at] for at in own if not _is_links(lines[at])]
-    styles = {line.block.style for line in prose}
-    content = [at for at, line in enumerate(lines) if _may_be_content(line)]
-    is_own = set(own).__contains__
-
-    if article := _marked_article([lines[at] for at in content if not _is_links(lines[at])]):
-
-        def belongs(at: int, block: Element) -> bool:
-            like_prose = block.style in styles or (not block.decorated and block.tag != "li")
-            return block.article is article and (like_prose or is_own(at) and not block.decorated)
-
-    elif prose:
-        inside = _inside_main_container(prose, [lines[at].block for at in content])
-
-        def belongs(at: int, block: Element) -> bool:
-            if is_own(at) and block.tag == "h1":
-                return True
-            running = is_own(at) or own[0] < at < own[-1] or at not in template
-            return running and block in inside and block.style in styles
-
-    else:
-        return []
-    return [at for at in content if belongs(at, lines[at].block)]
-
-
-def _marked_article(prose: list[Line]) -> Element | None:
-    """The article element with the most text, or else the main element."""
-    chars = Counter()
-    for line in prose:
-        if line.block.article:
-            chars[line.block.article] += len(line.text)
-    # An article element wins over the main element around it, unless it is a mere teaser.
-    return max(chars, key=lambda it: chars[it] * (1 if it.tag == "main" else 4), default=None)
-
-
-def _inside_main_container(prose: list[Line], blocks: list[Element]) -> set[Element]:
-    """Those of ``blocks`` and their ancestors that lie in the smallest container of most prose."""
-    depths: dict[Element | None, int] = {None: 0}
-    for element in blocks:
-        unseen = []
-        while element not in depths:
-            unseen.append(element)
-            element = element.parent
-        for element in reversed(unseen):
-            depths[element] = depths[element.parent] + 1
-    top_down = list(depths)[1:]
-
-    chars = Counter()
-    for line in prose:
-        chars[line.block] += len(line.text)
-    for element in reversed(top_down):
-        chars[element.parent] += chars[element]
-    holders = {element.parent for element in top_down} | {top_down[0]}
-    large = [it for it in top_down if chars[it] >= _ARTICLE_SHARE * chars[None] and it in holders]
-
-    inside = {max((it for it in large if it.is_container), key=depths.get)}
-    for element in top_down:
-        if element.parent in inside:
-            inside.add(element)
-    return inside
-
-
-def _may_be_content(line: Line) -> bool:
-    """Not furniture; of an article's own header, only the headings."""
-    block = line.block
-    return not block.furniture and (not block.in_article_header or block.tag in ("h1", "h2"))
-
-
-def _is_links(line: Line) -> bool:
-    return 2 * line.link_chars > len(line.text)

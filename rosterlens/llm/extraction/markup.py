@@ -30,6 +30,8 @@ _FURNITURE_WORDS = set(
 _DESCRIBES_LAYOUT = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Python refuses to convert numbers of thousands of digits, which name no character anyway.
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{1000,};?")
 _MAX_IMPLIED_ENDS = 16
 _MIN_WRAPPED_CHARS = 200
 
@@ -53,7 +55,7 @@ class Element:
 
     @property
     def is_container(self) -> bool:
-        return self.parent is None or self.tag in _CONTAINERS
+        return self.tag in _CONTAINERS
 
 
 class Line(NamedTuple):
@@ -61,11 +63,21 @@ class Line(NamedTuple):
     block: Element
     link_chars: int
 
+    @property
+    def may_be_content(self) -> bool:
+        """Not furniture; of an article's own header, only the headings."""
+        block = self.block
+        return not block.furniture and (not block.in_article_header or block.tag in ("h1", "h2"))
+
+    @property
+    def is_links(self) -> bool:
+        return 2 * self.link_chars > len(self.text)
+
 
 def read_lines(html: str) -> list[Line]:
     """The visible blocks of text in page order, decoded, with white space as single spaces."""
     reader = _LineReader()
-    reader.feed(html)
+    reader.feed(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", html))
     reader.close()
     _unmark_page_wrapper(reader.lines)
     return reader.lines

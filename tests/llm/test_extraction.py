@@ -79,6 +79,16 @@ def test_a_wrapper_around_the_whole_page_is_not_furniture(wrapper):
     assert _main_text(markup) == "\n".join(["Title", *STORY])
 
 
+def test_any_tag_soup_gives_trimmed_lines():
+    tags = "p div li ul td table h1 a article main nav header script title form br b body".split()
+    pieces = [shape.format(tag) for tag in tags for shape in ("<{}>", "</{}>", "<{} class=ad>")]
+    pieces += ["word ", "more\n"] * 15 + ["<", "&", "<!", "<![x", "-->", "\0", "&#" + "9" * 5000]
+    draws = random.Random(0)
+    for _ in range(3000):
+        text = _main_text(*("".join(draws.choices(pieces, k=40)) for _ in range(3)))
+        assert text == "\n".join(" ".join(line.split()) for line in text.split("\n") if line)
+
+
 def test_shared_lines_go_unless_they_are_the_running_text():
     quote = "A saying that both articles happen to quote."
     page = _unmarked("news", [STORY[0], quote, STORY[1]])
@@ -98,6 +108,25 @@ def test_changing_furniture_outside_the_main_container_goes():
     assert _main_text(page("Buy hats", STORY), page("Buy shoes", ["other"])) == "\n".join(STORY)
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<div class="a">{top}</div><div><div class="b">{story}</div><div>{talk}</div></div>',
+        "<table><tr><td>{top}<td>{story}<tr><td>{talk}</table>",
+        "{top}<main><div>{story}</div>{talk}</main>",
+        "{top}<main><article>{story}</article>{talk}</main>",
+    ],
+    ids=["divs", "table", "main", "article"],
+)
+def test_long_unmarked_comments_go(layout):
+    def page(seed: int) -> str:
+        talk = "".join(f"<div><p>{prose(seed + n, 30)}</p></div>" for n in range(3, 7))
+        story = f"<h1>{prose(seed, 5)}</h1>" + _paragraphs(prose(seed + n, 50) for n in (1, 2))
+        return layout.format(top=f"<p>Our site</p><p>{prose(-seed, 4)}</p>", story=story, talk=talk)
+
+    assert _main_text(page(10), page(20)) == "\n".join([prose(10, 5), prose(11, 50), prose(12, 50)])
+
+
 def test_pages_are_compared_with_the_nearest_path_on_their_host(table):
     rows = [
         (n, f"https://www.big.example/{section}/{n}", _unmarked(section, [prose(n, 9)]))
