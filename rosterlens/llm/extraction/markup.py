@@ -32,6 +32,7 @@ _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Python refuses to convert numbers of thousands of digits, which name no character anyway.
 _ENDLESS_NUMBER = re.compile(r"&#[0-9]{1000,};?")
+_TAG_START = re.compile(r"<[A-Za-z/!?]")
 _MAX_IMPLIED_ENDS = 16
 _MIN_WRAPPED_CHARS = 200
 
@@ -122,8 +123,14 @@ class _LineReader(HTMLParser):
             self._texts.append(data)
             self._link_chars += inside.in_link and len(data.strip())
 
+    def parse_marked_section(self, start: int, report: bool = True) -> int:
+        """Browsers take ``<![`` for a comment, where the base class fails on unknown keywords."""
+        return self.parse_bogus_comment(start, report)
+
     def close(self) -> None:
-        super().close()
+        """A tag or comment that the page breaks off in is no text."""
+        if not _TAG_START.match(self.rawdata):
+            super().close()
         self._end_line()
 
     def _end_line(self) -> None:

@@ -65,9 +65,10 @@ def test_alignment_is_a_longest_common_subsequence(seed):
         ('<body class="has-sidebar nav"><div hidden>x</div><p>Text</p><form>Find</form>', "Text"),
         ("<nav>Menu</nav><footer>Imprint</footer>", ""),
         ("<article><p>Cut off in mid-sent", "Cut off in mid-sent"),
+        ('<![if IE]><p>Cut off <![x]>in <a href="/mid-t', "Cut off in"),
         ("</div></p>" + "<div>" * 50_000 + "deep", "deep"),
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_markup_alone(markup, expected):
     assert _main_text(markup) == expected
