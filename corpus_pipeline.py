@@ -4,6 +4,9 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 the last return the columns of their input. The operators' docstrings say how odd rows fare.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,9 @@ from rosterlens.llm.dedup.lines import drop_repeated_lines
 from rosterlens.llm.mixing.selection import plan_mix
 from rosterlens.llm.quality import keep_quality
 from rosterlens.llm.queries import RECIPE, packing_manifest
-from rosterlens.sources.tables import read_table
+from rosterlens.runtime.scratch import scratch_scope
+from rosterlens.session import build_session
+from rosterlens.sources.tables import read_table, require_apart, write_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +71,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         discard(previous)
         docs, previous = written.rows, written
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Filter, deduplicate, mix and pack a corpus, and write the placed pieces as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder to write to")
+    arguments = parser.parse_args(argv)
+    spark = build_session("corpus pipeline")
+    require_apart(spark, arguments.data_dir, arguments.output)
+    with scratch_scope():
+        write_table(run(spark, arguments.data_dir), arguments.output)
+
+
+if __name__ == "__main__":
+    main()
