@@ -22,10 +22,10 @@ class CloseNumbers:
         return pairs.where("abs(int(text) - int(pivot_text)) <= 1")
 
     def sketches(self, texts):
-        return texts.select("id", F.col("text").cast("long").alias("sketch"))
+        return texts.selectExpr("id", "array(3L, bigint(text)) AS sketch")
 
     def may_link(self, sketch, other_sketch):
-        return F.abs(sketch - other_sketch) <= 3
+        return F.abs(sketch[1] - other_sketch[1]) <= 3
 
 
 def _labels(expected: dict) -> dict:

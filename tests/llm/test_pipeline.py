@@ -1,4 +1,5 @@
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -59,8 +60,13 @@ def test_an_empty_table_passes_every_stage(spark, table, tmp_path):
     assert not any(_stage_results(spark, table(SCHEMA, []), tmp_path).values())
 
 
-def test_a_run_packs_good_documents_and_no_junk_or_copies(spark, small_dir):
-    placed = records(corpus_pipeline.run(spark, small_dir))
+def test_a_run_packs_good_documents_and_no_junk_or_copies(spark, small_dir, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch = set(shared.iterdir())
+    corpus_pipeline.main([small_dir, str(tmp_path)])
+    assert set(shared.iterdir()) == scratch
+
+    placed = records(spark.read.parquet(str(tmp_path)))
     assert_packed_by_best_fit(placed, 1024)
     copies = Counter(row["doc_id"] for row in placed if row["piece"] == 0)
     documents, labels = load(small_dir, "documents"), load(small_dir, "labels")
