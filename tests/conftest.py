@@ -15,7 +15,10 @@ from tests.odd_tables import write_odd_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": 8,
+        # Tables of a few rows need not be cut into one task and one file per core.
+        "spark.sql.leafNodeDefaultParallelism": 2,
         "spark.ui.showConsoleProgress": False,
         # A zone with daylight saving time, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Denver",
