@@ -1,12 +1,13 @@
 """Quotas of sources, and the cheapest way to fill them from pools that sources share."""
 
-from collections import defaultdict, deque
-from collections.abc import Hashable, Mapping
+from collections import Counter, defaultdict, deque
+from collections.abc import Hashable, Iterator, Mapping
 from fractions import Fraction
 from itertools import pairwise
 
 Source = Hashable
 Pattern = tuple[Source, ...]
+Arc = tuple[Pattern, Source]
 
 STEPS_PER_EPOCH = 8
 
@@ -35,43 +36,72 @@ def route(
     No other arc has a cost, so the shortest augmenting paths are those from the cheapest step that
     still reaches an open quota. This minimises every convex cost of repetition with such steps.
     """
-    drawn: dict[Source, dict[Pattern, int]] = defaultdict(lambda: defaultdict(int))
-    missing = dict(quotas)
+    network = _Network(quotas)
     given = dict.fromkeys(capacities, 0)
     for step in range(1, max_epochs * STEPS_PER_EPOCH + 1):
         for pattern in list(given):
             while spare := capacities[pattern] * step // STEPS_PER_EPOCH - given[pattern]:
-                if not (sent := _augment(pattern, spare, drawn, missing)):
+                if not (sent := network.send(pattern, spare)):
                     del given[pattern]
                     break
                 given[pattern] += sent
     return {
-        pattern: {source: drawn[source][pattern] for source in pattern if drawn[source][pattern]}
+        pattern: {source: amount for source in pattern if (amount := network.flow[pattern, source])}
         for pattern in capacities
     }
 
 
-def _augment(
-    start: Pattern, spare: int, drawn: dict[Source, dict[Pattern, int]], missing: dict[Source, int]
-) -> int:
-    """Send up to ``spare`` to an open quota, moving other patterns' supplies aside if need be."""
-    reached = {source: [(start, source)] for source in start}
-    waiting = deque(start)
-    while waiting:
-        source = waiting.popleft()
-        path = reached[source]
-        if missing.get(source, 0) > 0:
-            moved = [(pattern, left) for (_, left), (pattern, _) in pairwise(path)]
-            amount = min(spare, missing[source], *(drawn[left][pattern] for pattern, left in moved))
-            for pattern, receiver in path:
-                drawn[receiver][pattern] += amount
-            for pattern, left in moved:
-                drawn[left][pattern] -= amount
-            missing[source] -= amount
-            return amount
-        for pattern in [pattern for pattern, amount in drawn[source].items() if amount]:
-            for other in pattern:
-                if other not in reached:
-                    reached[other] = [*path, (pattern, other)]
-                    waiting.append(other)
-    return 0
+class _Network:
+    """The flow so far, and what earlier searches found out about it.
+
+    One source may be part of most patterns, so a search must not go through all its suppliers each
+    time. It goes on with the supplier where the last one stopped, and leaves out the sources that
+    a failed search has reached: no later flow can open a way from those.
+    """
+
+    def __init__(self, quotas: Mapping[Source, int]):
+        self.flow: Counter[Arc] = Counter()
+        self._missing = Counter(quotas)
+        self._suppliers: dict[Source, deque[Pattern]] = defaultdict(deque)
+        self._dead_ends: set[Source] = set()
+
+    def send(self, start: Pattern, spare: int) -> int:
+        """Send up to ``spare`` to an open quota, moving other supplies aside if need be."""
+        if not (path := self._shortest_path(start)):
+            return 0
+        _, receiver = path[-1]
+        moved = [(pattern, left) for (_, left), (pattern, _) in pairwise(path)]
+        amount = min(spare, self._missing[receiver], *(self.flow[arc] for arc in moved))
+        for pattern, source in path:
+            if not self.flow[pattern, source]:
+                self._suppliers[source].append(pattern)
+            self.flow[pattern, source] += amount
+        for arc in moved:
+            self.flow[arc] -= amount
+        self._missing[receiver] -= amount
+        return amount
+
+    def _shortest_path(self, start: Pattern) -> list[Arc]:
+        """The arcs that gain flow on the way to the nearest open quota; none if there is no way."""
+        reached, waiting = set(), deque([([], [start])])
+        while waiting:
+            path, patterns = waiting.popleft()
+            for pattern in patterns:
+                for source in pattern:
+                    if self._missing[source] > 0:
+                        return [*path, (pattern, source)]
+                    if source not in reached and source not in self._dead_ends:
+                        reached.add(source)
+                        waiting.append(([*path, (pattern, source)], self._supplying(source)))
+        self._dead_ends |= reached
+        return []
+
+    def _supplying(self, source: Source) -> Iterator[Pattern]:
+        """A pattern goes to the back of the queue once the search has asked for the next one."""
+        queue = self._suppliers[source]
+        for _ in range(len(queue)):
+            if self.flow[queue[0], source]:
+                yield queue[0]
+                queue.rotate(-1)
+            else:
+                queue.popleft()

@@ -46,6 +46,13 @@ def test_the_flow_is_the_cheapest_of_all_maximum_flows(seed):
     assert all(sum(flow.get(name, 0) for flow in flows.values()) <= quotas[name] for name in quotas)
 
 
+def test_a_source_that_is_part_of_very_many_patterns_leaves_them_to_their_sites():
+    capacities = {("web", site): 8 for site in range(30_000)}
+    quotas = {"web": 8 * 15_000} | dict.fromkeys(range(0, 30_000, 2), 8)
+    flows = route(capacities, quotas, max_epochs=2)
+    assert flows == {("web", site): {"web" if site % 2 else site: 8} for site in range(30_000)}
+
+
 def test_shared_documents_go_to_the_source_that_would_have_to_repeat(table, no_broadcasts):
     tags = [["web"], ["web"], ["web"], ["web", "science", "web"], ["science"]]
     docs = table(SCHEMA, [(n, tags[n % 5], 10) for n in range(1000)])
