@@ -16,10 +16,12 @@ from rosterlens.llm.dedup.documents import drop_near_duplicates
 from rosterlens.llm.dedup.lines import drop_repeated_lines
 from rosterlens.llm.mixing.selection import plan_mix
 from rosterlens.llm.quality import keep_quality
-from rosterlens.llm.queries import RECIPE, packing_manifest
-from rosterlens.runtime.scratch import scratch_scope
+from rosterlens.llm.queries import RECIPE, TOKENIZER_FILE, packing_manifest
+from rosterlens.llm.stages import write_stages
+from rosterlens.llm.tokens.encoding import Vocabulary
+from rosterlens.llm.tokens.packing import assemble_sequences, cut_pieces, place_pieces
 from rosterlens.session import build_session
-from rosterlens.sources.tables import read_table, require_apart, write_table
+from rosterlens.sources.tables import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,16 +75,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The sequences that ``pack_sequences`` lays out, filled with their token ids."""
+    return assemble_sequences(place_pieces(cut_pieces(docs, Vocabulary.load(TOKENIZER_FILE))))
+
+
 def main(argv: Sequence[str] | None = None) -> None:
-    """Filter, deduplicate, mix and pack a corpus, and write the placed pieces as Parquet."""
+    """Filter, deduplicate, mix and pack a corpus; write what each stage kept, and the sequences."""
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="the folder to write to")
+    parser.add_argument("--resume", action="store_true", help="go on after the finished stages")
     arguments = parser.parse_args(argv)
     spark = build_session("corpus pipeline")
-    require_apart(spark, arguments.data_dir, arguments.output)
-    with scratch_scope():
-        write_table(run(spark, arguments.data_dir), arguments.output)
+    stages = [*STAGES[:-1], ("sequences", training_sequences)]
+    write_stages(spark, stages, arguments.data_dir, arguments.output, arguments.resume)
 
 
 if __name__ == "__main__":
