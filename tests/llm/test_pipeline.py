@@ -1,3 +1,4 @@
+import zlib
 from collections import Counter
 from pathlib import Path
 
@@ -6,7 +7,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.support import assert_clashing_columns_kept, prose, with_clashing_columns
 from tests.llm.test_packing import assert_packed_by_best_fit
-from tests.support import load, records
+from tests.support import keyed, load, records
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -66,8 +67,15 @@ def test_a_run_packs_good_documents_and_no_junk_or_copies(spark, small_dir, tmp_
     corpus_pipeline.main([small_dir, str(tmp_path)])
     assert set(shared.iterdir()) == scratch
 
-    placed = records(spark.read.parquet(str(tmp_path)))
+    placed = records(corpus_pipeline.run(spark, small_dir))
     assert_packed_by_best_fit(placed, 1024)
+    sequences = keyed(spark.read.parquet(str(tmp_path / "sequences")), "sequence_id")
+    written = sum(len(sequence["ids"]) for sequence in sequences.values())
+    assert written == 4 * sum(piece["length"] for piece in placed)
+    for piece in placed:
+        ids = sequences[piece["sequence_id"]]["ids"][4 * piece["offset"] :]
+        assert zlib.crc32(ids[: 4 * piece["length"]]) == piece["ids_crc32"]
+
     copies = Counter(row["doc_id"] for row in placed if row["piece"] == 0)
     documents, labels = load(small_dir, "documents"), load(small_dir, "labels")
     assert set(copies.values()) == {1, 2}
