@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rosterlens.operators.attrition import outcome_counts, with_attrition_rate
 from rosterlens.operators.preparation import add_attrition
 from rosterlens.runtime.joins import join_skewed
+from rosterlens.runtime.limits import max_group_rows
 from rosterlens.runtime.scratch import stage
 
 _MANAGER = "nullif(manager_id, employee_id) AS pointer"
@@ -57,17 +58,19 @@ def organisation_attrition(employees: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("org_size"), *outcome_counts())
     )
     managers = stage(
-        people.join(teams, "employee_id").withColumns(
-            {"team": F.struct(*_TOTALS), "lowest_id": F.col("employee_id")}
-        )
+        people.join(teams, "employee_id")
+        .withColumn("team", F.struct(*_TOTALS))
+        .selectExpr("*", "employee_id AS lowest_id", "org_size AS width"),
+        widest=F.max("width"),
     )
 
     # Once the same managers are reached at double the distance, they are the members of loops.
     finished: list[DataFrame] = []
-    active, reached_before = managers.rows, managers.row_count
+    step, active, reached_before = managers, managers.rows, managers.row_count
     while True:
         step = stage(
-            _pass_totals_up(active),
+            _pass_totals_up(active, step.metrics["widest"] or 0),
+            widest=F.max("width"),
             reached=F.count_if("reached"),
             renamed=F.count_if(F.expr("reached AND renamed")),
         )
@@ -102,19 +105,28 @@ def _extend(lines: DataFrame, managers: DataFrame) -> DataFrame:
     return extended.unionByName(lines.where("pointer IS NULL"))
 
 
-def _pass_totals_up(managers: DataFrame) -> DataFrame:
+def _pass_totals_up(managers: DataFrame, widest: int) -> DataFrame:
     """Double the number of levels that each manager's totals and pointer span.
 
     With the pointer k links up, a manager's totals cover the teams of k levels. The next k levels
     are the totals of those who point to that manager. ``lowest_id`` is the lowest id on the way to
     the pointer; it ends up naming the loop, if the manager is in one.
+
+    ``width`` counts the people exactly k links below a manager. No more rows than that can point
+    to the manager, so the pass before has already told which keys are hot.
     """
     pointing = managers.where("pointer IS NOT NULL")
     onward = managers.selectExpr("employee_id AS pointer", "struct(pointer, lowest_id) AS above")
-    arriving = pointing.groupBy(F.col("pointer").alias("employee_id")).agg(_summed("below"))
+    arriving = pointing.groupBy(F.col("pointer").alias("employee_id")).agg(
+        _summed("below"), F.sum("width").alias("width_below")
+    )
+    if widest > max_group_rows(managers.sparkSession):
+        counts = managers.selectExpr("employee_id AS pointer", "width AS _rows")
+        followed = join_skewed(pointing, onward, ["pointer"], "left", counts)
+    else:
+        followed = pointing.join(onward, "pointer", "left")
     return (
-        join_skewed(pointing, onward, ["pointer"], "left")
-        .unionByName(managers.where("pointer IS NULL"), allowMissingColumns=True)
+        followed.unionByName(managers.where("pointer IS NULL"), allowMissingColumns=True)
         .join(arriving, "employee_id", "left")
         .selectExpr(
             "employee_id",
@@ -124,6 +136,7 @@ def _pass_totals_up(managers: DataFrame) -> DataFrame:
             "least(lowest_id, above.lowest_id) AS lowest_id",
             "above.lowest_id < lowest_id AS renamed",
             "below IS NOT NULL AS reached",
+            "zeroifnull(width_below) AS width",
             *[f"{name} + zeroifnull(below.{name}) AS {name}" for name in _TOTALS],
         )
     )

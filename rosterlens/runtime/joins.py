@@ -51,18 +51,23 @@ def join_lookup(
 
 
 def join_skewed(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table of any size that has few rows per key (inner, left, semi or anti).
 
     Rows of every hot key, the null key included, are spread over as many tasks as they need, and
-    only the lookup rows in those keys' hash slots are replicated to meet them. The hot keys are
-    estimated from a sample; that decides where rows are joined, never which rows are.
+    only the lookup rows in those keys' hash slots are replicated to meet them. The hot keys come
+    from ``counts``, a table of the keys and their estimated ``_rows``, or else from a sample. That
+    decides where rows are joined, never which rows are.
     """
     # Equal keys hash alike only if they have the same type on both sides.
     typed = [F.col(key).try_cast(rows.schema.toNullable()[key].dataType) for key in keys]
     slot = F.pmod(F.xxhash64(*typed), F.lit(_HASH_SLOTS))
-    hot = _hot_slots(rows, keys, slot)
+    hot = _hot_slots(_sampled_counts(rows, keys) if counts is None else counts, slot)
     if hot is None:
         return rows.join(lookup, list(keys), how)
 
@@ -94,19 +99,20 @@ def _as_constants(
     return {name: F.get(listing(name), place) for name in schema.names if name != key}
 
 
-def _hot_slots(rows: DataFrame, keys: Sequence[str], slot: Column) -> DataFrame | None:
+def _sampled_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / max_group_rows(rows.sparkSession))
+    sample = rows.select(*keys).sample(fraction=fraction, seed=0)
+    return sample.groupBy(*keys).agg((F.count("*") / fraction).alias("_rows"))
+
+
+def _hot_slots(counts: DataFrame, slot: Column) -> DataFrame | None:
     """The slots of the keys that seem to have over ``max_group_rows`` rows; None if none has."""
-    spark = rows.sparkSession
+    spark = counts.sparkSession
     limit = max_group_rows(spark)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
     most_salts = _SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.least(F.ceil(F.sum("_rows") / (limit * fraction)), F.lit(most_salts))
+    salts = F.least(F.ceil(F.sum("_rows") / limit), F.lit(most_salts))
     slots = (
-        rows.select(*keys)
-        .sample(fraction=fraction, seed=0)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > limit * fraction)
+        counts.where(F.col("_rows") > limit)
         .groupBy(slot.alias("_slot"))
         .agg(salts.cast("int").alias("_salts"))
     )

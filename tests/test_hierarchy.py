@@ -5,6 +5,7 @@ import random
 import pytest
 
 from rosterlens.operators.hierarchy import organisation_attrition, reporting_chains
+from rosterlens.runtime import joins
 from tests.support import keyed
 
 
@@ -69,3 +70,20 @@ def test_each_person_counts_once_for_each_superior(employees, links):
             expected[superior] = [sum(pair) for pair in zip(so_far, adds, strict=True)]
     found = keyed(organisation_attrition(employees), "manager_id")
     assert {manager: list(row.values())[1:5] for manager, row in found.items()} == expected
+
+
+def test_a_top_that_becomes_a_hot_key_in_a_later_pass_is_split(table, scale_out, monkeypatch):
+    salted, join_salted = [], joins._join_salted
+
+    def recording(rows, *rest):
+        salted.append({row.pointer for row in rows.where("_salts > 1").collect()})
+        return join_salted(rows, *rest)
+
+    monkeypatch.setattr(joins, "_join_salted", recording)
+    monkeypatch.delattr(joins, "_sampled_counts")
+    # Six levels with teams of three: 81 people are four links below the top and each deputy.
+    rows = [(person, (person - 1) // 3, True) for person in range(364)]
+    employees = table("employee_id bigint, manager_id bigint, is_active boolean", rows)
+    found = keyed(organisation_attrition(employees), "manager_id")
+    assert [found[manager]["org_size"] for manager in (0, 1, 4, 13, 40)] == [363, 120, 39, 12, 3]
+    assert salted == [{0}]
