@@ -1,6 +1,11 @@
 """Bringing every row together with its two neighbours in key order, by one shuffle."""
 
-from pyspark.sql import Column, DataFrame
+import json
+from bisect import bisect_left, bisect_right
+from itertools import groupby
+from operator import attrgetter
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rosterlens.functions.bands import place_among
@@ -8,7 +13,7 @@ from rosterlens.functions.bands import place_among
 _SAMPLED_KEYS_PER_BLOCK = 32
 
 
-def in_sorted_blocks(rows: DataFrame, key: str) -> DataFrame:
+def in_sorted_blocks(rows: DataFrame, key: str, run: str | None = None) -> DataFrame:
     """Sort ``rows`` by a non-null key into one block per shuffle partition.
 
     Each block also gets copies of the row before its first and the row after its last, so that
@@ -16,34 +21,60 @@ def in_sorted_blocks(rows: DataFrame, key: str) -> DataFrame:
     last. Two columns are added: ``block``, and ``guest``, which is -1 and 1 for these copies and 0
     for a block's own rows. A partition is sorted by ``guest`` and the key.
 
+    ``run`` names a non-null column that never falls as the key rises. A run of equal values may
+    span many blocks, and each of them gets the rows before and after the whole run as its guests.
+
     A sample of keys decides where blocks are cut, never which rows are neighbours.
     """
-    keys, own_key = rows.select(key), F.col(key)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fraction = min(1.0, partitions * _SAMPLED_KEYS_PER_BLOCK / max(keys.count(), 1))
-    sample = sorted(row[0] for row in keys.sample(fraction=fraction, seed=0).collect())
+    run, key_type = run or key, rows.schema[key].dataType.simpleString()
+    spans = _spans(rows.select(F.col(key).alias("key"), F.col(run).alias("run")))
+    blocks = [list(own) for _, own in groupby(spans, attrgetter("cut"))]
+    firsts = [own[0].first for own in blocks]
 
-    def listing(values: list) -> Column:
-        return F.lit(values).cast(f"array<{rows.schema[key].dataType.simpleString()}>")
+    # For each block, the keys of its rows that are guests elsewhere.
+    invited = [[] for _ in blocks]
+    for number, own in enumerate(blocks):
+        before = bisect_left(spans, own[0].first_run, key=attrgetter("last_run")) - 1
+        after = bisect_right(spans, own[-1].last_run, key=attrgetter("first_run")) % len(spans)
+        for guest, wanted in ((-1, spans[before].last), (1, spans[after].first)):
+            seat = {"block": number, "guest": guest}
+            invited[bisect_right(firsts, wanted) - 1].append({"key": wanted, "seat": seat})
 
-    cuts = sample[::_SAMPLED_KEYS_PER_BLOCK]
-    by_block = keys.groupBy(place_among(listing(cuts), len(cuts), own_key))
-    ends = sorted(by_block.agg(F.min(key).alias("first"), F.max(key).alias("last")).collect())
-    firsts, lasts = (listing([row[end] for row in ends]) for end in ("first", "last"))
-    blocks = max(len(ends), 1)
+    layout = f"array<array<struct<key: {key_type}, seat: struct<block: int, guest: int>>>>"
+    invitations = F.get(F.from_json(F.lit(json.dumps(invited)), layout), "home")
+    visits = F.filter(invitations, lambda invitation: invitation.key == F.col(key)).seat
+    at_home = F.struct(F.col("home").alias("block"), F.lit(0).alias("guest"))
+    count = max(len(blocks), 1)
+    return (
+        rows.withColumn("home", place_among(_listing(rows, key, firsts), count, F.col(key)))
+        .select(*rows.columns, F.inline(F.concat(F.array(at_home), visits)))
+        .repartitionById(count, "block")
+        .sortWithinPartitions("block", "guest", run, key)
+    )
 
-    def seat(guest: int) -> Column:
-        block = F.pmod(F.col("home") - guest, F.lit(blocks))
-        return F.struct(block.alias("block"), F.lit(guest).alias("guest"))
 
-    seats = F.array(
-        seat(0),
-        F.when(own_key == F.get(lasts, "home"), seat(-1)),
-        F.when(own_key == F.get(firsts, "home"), seat(1)),
-    )
-    return (
-        rows.withColumn("home", place_among(firsts, blocks, own_key))
-        .select(*rows.columns, F.inline(F.array_compact(seats)))
-        .repartitionById(blocks, "block")
-        .sortWithinPartitions("block", "guest", key)
+def _spans(keys: DataFrame) -> list[Row]:
+    """The ends of each block's parts, in order. A run that a cut goes through is a part apart."""
+    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fraction = min(1.0, partitions * _SAMPLED_KEYS_PER_BLOCK / max(keys.count(), 1))
+    cuts = sorted(keys.sample(fraction=fraction, seed=0).collect())[::_SAMPLED_KEYS_PER_BLOCK]
+    cut_keys, cut_runs = (_listing(keys, name, [at[name] for at in cuts]) for name in keys.columns)
+
+    run, cut = F.col("run"), F.col("cut")
+    opening, closing = F.get(cut_runs, cut), F.get(cut_runs, cut + 1)
+    part = F.when(run < opening, 0).when(run == opening, 1).when(run == closing, 3).otherwise(2)
+    spans = (
+        keys.withColumn("cut", place_among(cut_keys, len(cuts), F.col("key")))
+        .groupBy(cut, part.alias("part"))
+        .agg(
+            F.min("key").alias("first"),
+            F.max("key").alias("last"),
+            F.min(run).alias("first_run"),
+            F.max(run).alias("last_run"),
+        )
     )
+    return sorted(spans.collect())
+
+
+def _listing(rows: DataFrame, column: str, values: list) -> Column:
+    return F.lit(values).cast(f"array<{rows.schema[column].dataType.simpleString()}>")

@@ -14,7 +14,7 @@ from os.path import commonprefix
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -47,11 +47,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Pages are shuffled once, into ranges of host and path, so a large host spans many tasks. A task
     parses each page once and holds three at a time. Null or empty html gives an empty text. A page
     with no usable URL, or with no other page on its host, is judged by its markup alone. A copy of
-    a page, such as a repeated row, is no evidence of a template. Equal URLs are ordered by id.
+    a page is no evidence of a template. All rows with one URL, such as repeated rows and later
+    crawls, meet the same two pages: by id, the last of the URL before and the first of the next.
     """
 
     def url_part(group: int) -> Column:
-        return F.regexp_extract(text_of("url"), _URL, group)
+        return F.regexp_extract(F.replace(text_of("url"), F.lit("\t")), _URL, group)
 
     located = pages.select(
         F.col("page_id").cast("long"),
@@ -60,9 +61,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         F.lower(url_part(1)).alias("host"),
         url_part(2).alias("path"),
     )
-    keyed = located.withColumn("key", F.concat_ws("\t", "host", "path", "page_id"))
+    addressed = located.withColumn("address", F.concat_ws("\t", "host", "path", F.lit("")))
+    keyed = addressed.withColumn("key", F.concat_ws("", "address", "page_id"))
+    blocks = _with_repeats_delayed(in_sorted_blocks(keyed, "key", run="address"))
     share_package_with_workers()
-    return in_sorted_blocks(keyed, "key").mapInArrow(_extract_block, from_arrow_schema(_RESULT))
+    return blocks.mapInArrow(_extract_block, from_arrow_schema(_RESULT))
 
 
 def main_text(page: Page, neighbours: Iterable[Page]) -> tuple[str, int]:
@@ -79,17 +82,30 @@ def main_text(page: Page, neighbours: Iterable[Page]) -> tuple[str, int]:
     return "\n".join(page.lines[at].text for at in kept), len(shared.difference(kept))
 
 
+def _with_repeats_delayed(blocks: DataFrame) -> DataFrame:
+    """Put a URL's further rows after the next URL's first, so that none of them has to wait."""
+    in_order = Window.partitionBy("block").orderBy("guest", "address")
+    place = F.struct("guest", "address")
+    repeat = place.eqNullSafe(F.lag(place).over(in_order))
+    turn = F.dense_rank().over(in_order) + repeat.cast("int")
+    marked = blocks.withColumns({"repeat": repeat, "turn": turn})
+    return marked.sortWithinPartitions("block", "turn", "repeat", "key").drop("address", "key")
+
+
 def _extract_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (row for b in batches for part in slices(b["html"]) for row in b[part].to_pylist())
     parsed = ((row, Page(row["host"], row["path"], read_lines(row.pop("html")))) for row in rows)
 
     def results() -> Iterator[dict]:
-        before = row = page = None
-        for next_row, after in parsed:
+        before = latest = after = waiting = None
+        for row, page in parsed:
+            if not row["repeat"]:
+                # This page waits for its next neighbour, and the one that waited for it goes on.
+                before, (row, page), (waiting, after) = latest, (waiting, after), (row, page)
             if row and not row["guest"]:
                 text, n_shared_lines = main_text(page, (before, after))
                 yield row | {"text": text, "n_shared_lines": n_shared_lines}
-            before, row, page = page, next_row, after
+            latest = page
 
     extracted = results()
     while batch := list(islice(extracted, _PAGES_PER_BATCH)):

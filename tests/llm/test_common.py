@@ -66,3 +66,14 @@ def test_a_side_is_broadcast_only_if_its_counted_size_is_small(spark):
     assert "BroadcastHashJoin" in plan_of(left.join(sized(right, 1000), "id"))
     assert "ShuffledHashJoin" in plan_of(left.join(sized(right, 10**8), "id"))
     assert "ShuffledHashJoin" in plan_of(left.join(sized(right, 1000, extra_bytes=10**9), "id"))
+
+
+def test_a_hot_run_is_split_and_each_part_meets_the_rows_around_the_whole_run(table):
+    runs = [500 if 500 <= n < 2500 else n - n % 5 for n in range(3000)]
+    seated = in_sorted_blocks(table("id long, run long", enumerate(runs)), "id", "run").collect()
+    assert sorted(row.id for row in seated if not row.guest) == list(range(3000))
+    for block in {row.block for row in seated}:
+        before, *own, after = [row for row in seated if row.block == block]
+        assert len(own) < 1000
+        assert (before.guest, before.id) == (-1, (own[0].run - 1) % 3000)
+        assert (after.guest, after.id) == (1, (own[-1].run + runs.count(own[-1].run)) % 3000)

@@ -142,6 +142,18 @@ def test_pages_are_compared_with_the_nearest_path_on_their_host(table):
     assert alone["text"] == "Welcome to the news desk\nAlone\nnews is edited by staff"
 
 
+def test_every_crawl_of_a_url_is_compared_with_other_urls(table):
+    paths = ["a"] * 3 + ["b"] + ["c"] * 600 + ["d"] * 2 + ["e"] * 4
+    stories = [prose(n if path == "c" else ord(path), 9) for n, path in enumerate(paths)]
+    rows = [
+        (n, f"https://news.example/{path}", _unmarked("news", [stories[n]]))
+        for n, path in enumerate(paths)
+    ]
+    rows += [*[rows[-1]] * 2, (999, "https://other.example/", "<p>Alone")]
+    found = column(extract_main_text(table(SCHEMA, rows)), "text", "page_id")
+    assert found == [*stories, *[stories[-1]] * 2, "Alone"]
+
+
 def test_odd_rows(table):
     long = [prose(n, 5) for n in range(20_000)]
     rows = [(1, None, "<p>one"), (2, None, "<p>one<p>two"), (3, "http://a.example/", None)]
