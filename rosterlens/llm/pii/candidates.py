@@ -117,6 +117,20 @@ GENERATORS = {
         r"(?<![\w+.-])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])[0-9]{2,8}+(?:[ .-][0-9]{2,6}+){0,3}+",
         _is_phone,
     ),
+    "bare_phone": Generator("phone", "[0-9]", r"(?<![\w+.-])[0-9]{10,11}+(?![\w-])", _is_phone),
+    # These two end where their format does, even if more digits follow, such as an expiry date.
+    "grouped_phone": Generator(
+        "phone",
+        "[0-9]",
+        r"(?<![\w+.-])(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?!\w)",
+        _is_phone,
+    ),
+    "grouped_card": Generator(
+        "card",
+        "[0-9]",
+        r"(?<![0-9.])[2-6][0-9]{3}([ .-]?)(?:(?:[0-9]{4}\1){2}[0-9]{4}|[0-9]{6}\1[0-9]{5})(?!\w)",
+        _is_card,
+    ),
     "ssn": Generator(
         "ssn",
         "[0-9]",
@@ -155,6 +169,7 @@ def _features(span: Column, before: Column, after: Column) -> dict[str, Column]:
         "first_character": F.ascii(span),
         "has_word": span.rlike("[g-z][a-z]{5}"),
         "like_date": span.rlike(r"^(?:(?:19|20)\d\d\D\d\d(?:\D|\d\d$)|\d\d\D\d\d\D(?:19|20)\d\d)"),
+        "like_years": span.rlike(r"^(?:(?:19|20)\d\d\D){2}"),
         "like_amount": span.rlike(r"^[1-9]\d{0,2}(?:[ .]\d{3})++$|^\d++\.\d++$"),
         "personal_cue": cued(_PERSONAL_CUES),
         "secret_cue": cued(_SECRET_CUES),

@@ -26,7 +26,9 @@ _ALPHABETS = {
 _FILLERS = "the and of we then with also here der und que les para it was on a in this that".split()
 
 _CARDS = ["#" * 16, "#### #### #### ####", "####-####-####-####", "3### ###### #####"]
+_ISSUED_CARDS = ["4" + "#" * 15, "4### #### #### ####", "5###.####.####.####", "3### ###### #####"]
 _PHONES = ["(!##) ###-####", "!##-###-####", "!##.###.####", "0# ## ## ## ##", "0### #######"]
+_BARE_PHONES = ["!#########", "0##########"]
 _TOKENS = ["%" * 32, "%" * 40, "%" * 64, "*" * 24, "*" * 40]
 _NAMES = ["~~~~~~_~~~~~~~_v#_~~~~~", "~~~/~~~~~~~/20##/~~~~~~~-~~~~"]
 _FIGURES = ["!#.######", "!# !# !#", "!##-!##", "!#/!#", "!##-####"]
@@ -35,8 +37,11 @@ _AS_CODES = ["order {}", "invoice no. {}", "tracking id: {}", "serial {}", "part
 # The kind, or None for a harmless value; its formats; the phrases that it stands in.
 _CASES = [
     ("card", _CARDS, ["{}", "{}", "card number {}", "Visa: {}", "paid with {}", "carte {}"]),
+    ("card", _ISSUED_CARDS, ["{}", "{} 09/27", "{} 11 26", "card {} 03/29 cvc 321", "Visa {}"]),
     ("phone", _PHONES, ["{}", "call me on {}", "Tel. {}", "phone: {}", "fax {}", "reach us at {}"]),
     ("phone", ["!##-####", "!## ### ###", "+## ### ###"], ["call {}", "mobile: {}", "Telefon {}"]),
+    ("phone", _BARE_PHONES, ["call {}", "Phone: {}", "WhatsApp {}"]),
+    ("phone", ["+1 (###) ###-####", "1-!##-###-####"], ["{}", "call {}", "{} 2021-06-30 14"]),
     ("ssn", ["!##-##-####"], ["{}", "SSN {}", "social security number: {}"]),
     ("ssn", ["!########", "!## ## ####"], ["SSN: {}", "social security no. {}", "taxpayer {}"]),
     ("iban", ["DE## #### #### #### #### ##", "GB##^^^^" + "#" * 14], ["{}", "IBAN: {}"]),
@@ -52,6 +57,8 @@ _CASES = [
     (None, ["978-#-###-#####-#", "978##########"], ["{}", "ISBN {}", "barcode {}"]),
     (None, ["1" + "#" * 12, "#" * 12, "#" * 22, "!########", "# # # # # # # # # # # #"], ["{}"]),
     (None, ["20##-0!-1#", "1#.0!.19##", "19##-20##", "20##-0!-2# 1#", "!#.##", "!#-!#"], ["{}"]),
+    (None, ["19## 19## 19## 19##", "19## 20## 20##", "20## 20## 20## 20##"], ["{}", "in {}"]),
+    (None, [*_BARE_PHONES, "1" + "#" * 9], ["{}", "{}", "timestamp: {}", *_AS_CODES]),
     (None, _FIGURES, ["{}", "pages {}", "score {}"]),
     (None, ["!## ### ###", "!#.###.###", "#" * 16], ["{} people", "{} bytes", "a total of {}"]),
     (None, ["0." + "#" * 16, "1#:!#:!#", "!.!.!###.#", "+!.##", "+!##"], ["{}", "version {}"]),

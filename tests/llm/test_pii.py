@@ -87,6 +87,26 @@ def test_context_decides_between_look_alikes(corpus, model):
     assert column(redact_pii(corpus(expected), model), "text", "doc_id") == [*expected.values()]
 
 
+def test_numbers_are_found_within_longer_runs_and_without_separators(corpus, model):
+    # Made up: the card schemes' test numbers, and phone numbers that are reserved for fiction.
+    cases = [
+        ("card", "Card {} 12/27 cvv 123", "4111 1111 1111 1111"),
+        ("card", "Jane Doe {} 09 2026 737", "5555555555554444"),
+        ("card", "Amex {} 04/28", "3782 822463 10005"),
+        ("card", "my visa is {}", "4111.1111.1111.1111"),
+        ("phone", "Call {} today", "1-800-555-0199"),
+        ("phone", "Jane Doe {} 198.51.100.204", "+1 (415) 555-0132"),
+        ("phone", "Her mobile: {}", "4155550132"),
+    ]
+    harmless = ["In 1990 1991 1992 1993 sales rose", "Invoice 4155550132 of 1700000000"]
+    texts = [phrase.format(number) for _, phrase, number in cases] + harmless
+    redacted = column(redact_pii(corpus(texts), model), "text", "doc_id")
+    assert redacted[len(cases) :] == harmless
+    for (kind, phrase, number), text in zip(cases, redacted[: len(cases)], strict=True):
+        assert text.startswith(f"{phrase.partition('{}')[0]}[{kind.upper()}]")
+        assert number[-4:] not in text
+
+
 def test_accuracy_on_examples_that_the_model_has_not_seen(spark, model):
     rows = records(find_pii(starter_examples(spark, 2000, seed=1), model))
     personal, harmless = ([r for r in rows if bool(r["spans"]) == it] for it in (True, False))
