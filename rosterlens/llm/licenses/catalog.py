@@ -2,6 +2,7 @@
 
 Patterns apply to normalised sentences: lower case, 'licence' spelt 'license', and every run of
 other characters than letters and digits as one space, so that 'Version 2.0' reads 'version 2 0'.
+A plus after a digit, as in 'GPLv3+', reads 'or later'.
 """
 
 from typing import NamedTuple
@@ -16,7 +17,12 @@ KEYWORDS = (
     r"|endorse)"
 )
 
-NEGATED = r"(?:not|never|no longer|isn t) (?:be )?(?:licensed|released|available|distributed) under"
+# A denied grant, up to the word with which its sentence turns to what does hold.
+NEGATED = (
+    r"\b(?:not|never|no longer|[a-z]+n t) (?:be |been )?"
+    r"(?:licensed|released|available|distributed|placed|dedicated) "
+    r"(?:under|(?:in|into|to) the public domain)\b(?:(?! (?:but|instead|rather|now)\b).)*+"
+)
 
 
 class Rule(NamedTuple):
@@ -41,6 +47,8 @@ _CC_VARIANTS = {
     "BY-SA": "copyleft",
     "BY": "permissive",
 }
+# An SPDX tag, up to any one of the licences that it combines.
+_SPDX_TAG = "license identifier (?:(?:[a-z0-9]+ ){1,20}(?:and|or) )?"
 
 
 def _version(number: str) -> str:
@@ -81,7 +89,11 @@ _NOTICES: list[dict[str, tuple[str, str]]] = [
         "Apache-2.0": ("permissive", f"apache (?:software )?(?:license )?{_version('2.0')}"),
         "LicenseRef-Apache": ("permissive", "under the apache (?:software )?license"),
     },
-    {"MIT": ("permissive", "mit licensed?|(?:licensed?|license identifier|under( the)?|or) mit")},
+    {
+        "MIT-0": ("permissive", "mit 0 license|(?:identifier|under) mit 0|mit no attribution"),
+        "MIT": ("permissive", f"mit licensed?|(?:licensed?|under(?: the)?|or) mit|{_SPDX_TAG}mit"),
+    },
+    {"Zlib": ("permissive", f"zlib licensed?|{_SPDX_TAG}zlib")},
     {"ISC": ("permissive", "isc licensed?|license (?:identifier )?isc")},
     {
         "BSD-3-Clause": ("permissive", "bsd 3 clause|(?:3 clause|new|modified) bsd"),

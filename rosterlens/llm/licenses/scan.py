@@ -9,6 +9,8 @@ from rosterlens.llm.common.columns import bind, once, text_of
 from rosterlens.llm.licenses.catalog import CATEGORIES, KEYWORDS, NEGATED, RULES, SENTENCES, Rule
 
 UNKNOWN = "Unknown"
+# Stands in for a denied grant, in its sentence and among the identifiers.
+_DENIAL = "Negated"
 
 # Notices are often wrapped, so a single line break ends no sentence. Nor does the dot in 'v. 2.0'.
 _SENTENCE_END = r"[.!?](?<!\b[vV]\.)[^\p{L}\p{N}\s.!?]*+(?:\s|$)|\n[^\p{L}\p{N}\n]*+\n"
@@ -26,7 +28,8 @@ def scan_licenses(
     ``category`` is the most restrictive of these. 'All rights reserved' counts only where nothing
     grants a licence, since it also heads many open ones. Without a match, the category is
     ``unknown`` if there are such sentences and ``none`` if not, as for null and empty texts.
-    Repeated rows get equal results.
+    A denied licence does not count, but the rest of its sentence does. Repeated rows get equal
+    results.
     """
     text = text_of()
     ids = F.when(text.rlike(KEYWORDS), _sentence_ids(text, sentences))
@@ -47,16 +50,16 @@ def scan_licenses(
 def _sentence_ids(text: Column, groups: Sequence[Mapping[str, str]]) -> Column:
     def normalise(sentence: Column) -> Column:
         spelt = F.replace(F.lower(sentence), F.lit("licenc"), F.lit("licens"))
-        return F.regexp_replace(spelt, r"[^\p{L}\p{N}]+", " ")
+        spelt = F.regexp_replace(spelt, r"(?<=[0-9])\+", " or later ")
+        return F.regexp_replace(F.regexp_replace(spelt, r"[^\p{L}\p{N}]+", " "), NEGATED, _DENIAL)
 
     def identify(sentence: Column) -> Column:
         def has(pattern: str) -> Column:
             return sentence.rlike(rf"\b(?:{pattern})\b")
 
         firsts = [F.coalesce(*[F.when(has(p), name) for name, p in one.items()]) for one in groups]
-        known = F.array_compact(F.array(*firsts))
-        named = bind(known, lambda it: F.when(F.size(it) > 0, it).otherwise(F.lit([UNKNOWN])))
-        return F.when(has(NEGATED), F.lit(["Negated"])).otherwise(named)
+        known = F.array_compact(F.array(*firsts, F.when(has(_DENIAL), _DENIAL)))
+        return bind(known, lambda it: F.when(F.size(it) > 0, it).otherwise(F.lit([UNKNOWN])))
 
     legal = F.filter(F.split(text, _SENTENCE_END), lambda sentence: sentence.rlike(KEYWORDS))
     return F.flatten(F.transform(F.transform(legal, normalise), identify))

@@ -51,6 +51,11 @@ CASES = {
     "Photo: CC0": (["CC0-1.0"], "public_domain"),
     "TOUS DROITS RÉSERVÉS": (["LicenseRef-All-Rights-Reserved"], "reserved"),
     "This is not licensed under the MIT License.": ([], "unknown"),
+    "It isn't licensed under the MIT License but under the GPLv3.": (["GPL-3.0-only"], "copyleft"),
+    "Code is GPLv3+, and the logo is not released under CC0.": (["GPL-3.0-or-later"], "copyleft"),
+    "This image was never placed in the public domain.": ([], "unknown"),
+    "SPDX-License-Identifier: (GPL-2.0+ AND MIT)": (["GPL-2.0-or-later", "MIT"], "copyleft"),
+    "SPDX-License-Identifier: MIT-0 OR Zlib": (["MIT-0", "Zlib"], "permissive"),
     "Use needs a licence from the guild.": ([], "unknown"),
     "They studied at MIT, near an Apache 2 engine.": ([], "none"),
     "Die Lizenz kommt mit der Post.": ([], "none"),
@@ -67,8 +72,9 @@ def test_notices_are_recognised_by_their_sentences_in_order(corpus):
 
 def test_very_long_texts_are_read_to_their_end(corpus):
     texts = [f"{prose(1, 200_000)}\n\n{MIT}", "MIT License. " * 5000, "\n " * 200_000 + "CC0"]
+    texts.append(f"Not released under CC0 {prose(2, 100_000)} but under the MIT License")
     found = column(scan_licenses(corpus(texts)), "licenses", "doc_id")
-    assert found == [["MIT"], ["MIT"], ["CC0-1.0"]]
+    assert found == [["MIT"], ["MIT"], ["CC0-1.0"], ["MIT"]]
 
 
 def test_repeated_rows_and_empty_tables(table, corpus):
