@@ -16,7 +16,8 @@ from rosterlens.model.classifier import AttritionModel, SingleClassError, fit_mo
 from rosterlens.model.inputs import KNOWN_FEATURES, is_usable, select_features
 from rosterlens.model.sampling import fold_number, stratified_split, with_test_rows_and_folds
 from rosterlens.operators.evaluation import binary_metrics, classification_report
-from rosterlens.operators.roc import ranking_auc
+from rosterlens.operators.roc import cut_point_rows, ranking_auc
+from rosterlens.runtime.samples import PassingSample
 from rosterlens.runtime.scratch import scratch_scope, stage
 from rosterlens.runtime.summaries import compact, local_table
 
@@ -130,19 +131,25 @@ def assess(
 ) -> Training:
     """Train on one part of the usable rows, test on the other, and cross-validate on all.
 
-    The usable rows are staged first, with only the columns that the fits read.
+    The usable rows are staged first, with only the columns that the fits read. What the split and
+    the ranking have to know beforehand is observed in earlier scans, so each reads the rows once.
     """
     spark, features = cases.sparkSession, select_features(cases, candidates)
     identity = fingerprint(key).alias("case_id")
     with scratch_scope():
         selected = cases.select(identity, "attrition", *features)
-        usable = stage(_evaluated_once(selected).where(is_usable(features))).rows
-        parts = with_test_rows_and_folds(usable, settings, ["case_id"])
+        usable = stage(
+            _evaluated_once(selected).where(is_usable(features)),
+            class_sizes=F.expr("array(count_if(attrition = 0), count_if(attrition = 1))"),
+        )
+        class_sizes = usable.metrics["class_sizes"]
+        parts = with_test_rows_and_folds(usable.rows, settings, ["case_id"], class_sizes)
+        sample = PassingSample(parts, usable.row_count, cut_point_rows(spark))
         training_sets = [~F.col("is_test"), *_all_but_one_fold(settings.cv_folds)]
-        model, *fold_models = fit_models(parts, features, training_sets)
+        model, *fold_models = fit_models(parts, features, training_sets, sample.watched)
         if model is None:
             raise SingleClassError
-        ranked = _rank_unseen(parts, fold_models, model)
+        ranked = _rank_unseen(parts, fold_models, model, compact(sample.rows()))
     validation = _cross_validation(ranked, fold_models)
     metrics = {
         "rows_used": sum(fold.rows for fold in validation.folds),
@@ -168,8 +175,12 @@ def _rank_unseen(
     parts: DataFrame,
     fold_models: Sequence[AttritionModel | None],
     test_model: AttritionModel | None = None,
+    sample: DataFrame | None = None,
 ) -> dict[int, Row]:
-    """The figures of each fold and of the test part, by the model that has not seen its rows."""
+    """The figures of each fold and of the test part, by the model that has not seen its rows.
+
+    All rows are ranked. A ``sample`` of them only decides how that work is divided among tasks.
+    """
     score = F.lit(0.0)
     for number, model in enumerate(fold_models, start=1):
         if model:
@@ -178,8 +189,12 @@ def _rank_unseen(
     if test_model:
         entry = F.struct(F.lit(_TEST_PART).alias("part"), test_model.log_odds().alias("score"))
         entries.append(F.when(F.col("is_test"), entry))
-    scored = parts.select("attrition", F.inline(F.array(*entries))).where("part IS NOT NULL")
-    ranked = ranking_auc(scored, F.col("score"), ["part"], cut_off=0.0)
+
+    def scored(rows: DataFrame) -> DataFrame:
+        return rows.select("attrition", F.inline(F.array(*entries))).where("part IS NOT NULL")
+
+    sample = None if sample is None else scored(sample)
+    ranked = ranking_auc(scored(parts), F.col("score"), ["part"], cut_off=0.0, sample=sample)
     return {row.part: row for row in ranked.collect()}
 
 

@@ -85,20 +85,21 @@ class AttritionModel:
 
 
 def fit_models(
-    cases: DataFrame, features: Sequence[str], training_sets: Sequence[Column]
+    cases: DataFrame,
+    features: Sequence[str],
+    training_sets: Sequence[Column],
+    watched: DataFrame | None = None,
 ) -> list[AttritionModel | None]:
     """One model for each condition, trained on the usable rows that meet it, all in the same scans.
 
     A model's scaling and class weights come from its own training rows alone. Where those lack a
-    class, there is None in its place.
+    class, there is None in its place. A caller that observes the cases passes them as ``watched``
+    too, which only the first scan reads.
     """
     marks = {f"_trains_{index}": condition for index, condition in enumerate(training_sets)}
-    examples = cases.where(is_usable(features)).select(
-        F.col("attrition").cast("int").alias("label"),
-        *[verbatim(name).cast("double") for name in features],
-        *[condition.alias(mark) for mark, condition in marks.items()],
-    )
-    parts = examples.groupBy("label", *marks).agg(*Scaling.moments(features)).collect()
+    examples = _examples(cases, features, marks)
+    first_scan = examples if watched is None else _examples(watched, features, marks)
+    parts = first_scan.groupBy("label", *marks).agg(*Scaling.moments(features)).collect()
 
     scalings, problems = {}, {}
     for mark in marks:
@@ -115,6 +116,14 @@ def fit_models(
     return [models.get(mark) for mark in marks]
 
 
+def _examples(cases: DataFrame, features: Sequence[str], marks: Mapping[str, Column]) -> DataFrame:
+    return cases.where(is_usable(features)).select(
+        F.col("attrition").cast("int").alias("label"),
+        *[verbatim(name).cast("double") for name in features],
+        *[condition.alias(mark) for mark, condition in marks.items()],
+    )
+
+
 def _problem(scaling: Scaling, parts: Sequence[Row]) -> logistic.Problem:
     sizes = {label: sum(part.size for part in parts if part.label == label) for label in (0, 1)}
     means = np.array(list(scaling.means.values()))

@@ -15,13 +15,21 @@ from rosterlens.functions.draws import Draws
 from rosterlens.functions.numbers import ColumnOrName, as_column, flag, total
 from rosterlens.operators.attrition import LABELLED
 from rosterlens.operators.ranks import values_at_ranks
+from rosterlens.runtime.limits import max_group_rows
+
+# None of these is wider than the widest bin that the rank search would choose for a draw.
+_EVEN_BINS = 1024
 
 
 class _Division(NamedTuple):
-    """A way to cut a class: along ``order``, a new part begins at each of the ranks ``starts``."""
+    """A way to cut a class: along ``order``, a new part begins at each of the ranks ``starts``.
+
+    ``shares`` says how much of the class lies before each of them.
+    """
 
     order: Column
     starts: Sequence[str]
+    shares: Sequence[float]
 
 
 def stratified_split(
@@ -49,12 +57,17 @@ def fold_number(cases: DataFrame, folds: int, order: ColumnOrName = "employee_id
 
 
 def with_test_rows_and_folds(
-    cases: DataFrame, settings: ModelSettings, key: Sequence[str]
+    cases: DataFrame, settings: ModelSettings, key: Sequence[str], class_sizes: Sequence[int] = ()
 ) -> DataFrame:
-    """Add ``is_test`` and an independent, pseudo-random ``fold``, both from the same scans."""
-    seed = settings.random_state
+    """Add ``is_test`` and an independent, pseudo-random ``fold``, both from the same scans.
+
+    ``class_sizes``, the numbers of stayers and leavers, save a scan and never change the result.
+    """
+    seed, limit = settings.random_state, max_group_rows(cases.sparkSession)
     folds = _folds(settings.cv_folds, Draws(key, seed).bits("fold"))
-    part, fold = _parts_of_classes(cases, [_split(settings.test_size, seed, key), folds])
+    divisions = [_split(settings.test_size, seed, key), folds]
+    first_bin = _draw_bin(divisions, class_sizes, limit) if class_sizes else None
+    part, fold = _parts_of_classes(cases, divisions, first_bin)
     return cases.withColumns({"is_test": part == 1, "fold": fold})
 
 
@@ -75,16 +88,38 @@ def balancing_weights(class_sizes: Mapping[int, int]) -> dict[int, float]:
 def _split(test_size: float, seed: int, key: Sequence[str]) -> _Division:
     if not 0 < test_size < 1:
         raise ValueError(f"test_size must lie between 0 and 1, not {test_size}")
-    return _Division(Draws(key, seed).bits("split"), [f"rint(count * {test_size}D)"])
+    return _Division(Draws(key, seed).bits("split"), [f"rint(count * {test_size}D)"], [test_size])
 
 
 def _folds(folds: int, order: Column) -> _Division:
     if folds < 2:
         raise ValueError(f"There must be at least 2 folds, not {folds}")
-    return _Division(order, [f"(count * {n} + {folds - 1}) div {folds}" for n in range(1, folds)])
+    starts = [f"(count * {n} + {folds - 1}) div {folds}" for n in range(1, folds)]
+    return _Division(order, starts, [n / folds for n in range(1, folds)])
+
 
+def _draw_bin(divisions: Sequence[_Division], class_sizes: Sequence[int], limit: int) -> Column:
+    """Even bins for the draws, but one for each draw near a cut, up to about ``limit`` in a class.
 
-def _parts_of_classes(cases: DataFrame, divisions: Sequence[_Division]) -> list[Column]:
+    Draws are uniform over 64 bits, so a cut lies at its share of that range, give or take three
+    standard deviations. One that lies further out is found by refining its bin as usual.
+    """
+    stayers, leavers = (max(size, 1) for size in class_sizes)
+    size = F.when(F.col("attrition") == 1, leavers).otherwise(stayers)
+    place = F.col("value") / 2.0**64 + 0.5
+    edges = [F.floor(place * _EVEN_BINS) / _EVEN_BINS]
+    for number, (_, _, shares) in enumerate(divisions):
+        for share in shares:
+            deviation = F.sqrt(share * (1 - share) / size)
+            reach = F.least(3 * deviation, limit / (2 * len(shares)) / size)
+            is_reached = (F.col("division") == number) & (place >= share - reach)
+            edges.append(F.when(is_reached, F.least(place, share + reach)))
+    return F.greatest(*edges)
+
+
+def _parts_of_classes(
+    cases: DataFrame, divisions: Sequence[_Division], first_bin: Column | None = None
+) -> list[Column]:
     """For each division, the number from 1 of the part of its class that a row is in."""
     orders = F.posexplode(F.array(*[division.order for division in divisions]))
     rows = cases.where(LABELLED).select("attrition", orders.alias("division", "order"))
@@ -94,8 +129,9 @@ def _parts_of_classes(cases: DataFrame, divisions: Sequence[_Division]) -> list[
         for index, rank in enumerate(division.starts)
     }
     parts = [F.lit(1)] * len(divisions)
-    for cuts in values_at_ranks(rows, F.col("order"), ["division", "attrition"], ranks).collect():
-        number, (order, starts) = cuts.division, divisions[cuts.division]
+    found = values_at_ranks(rows, F.col("order"), ["division", "attrition"], ranks, first_bin)
+    for cuts in found.collect():
+        number, (order, starts, _) = cuts.division, divisions[cuts.division]
         passed = total(flag(order >= cuts[f"start_{number}_{at}"]) for at in range(len(starts)))
         is_own = F.col("attrition") == cuts.attrition
         parts[number] = F.when(is_own, passed + 1).otherwise(parts[number])

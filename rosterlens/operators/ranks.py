@@ -29,15 +29,27 @@ _EXTENT = ("count(value) AS size", "min(value) AS low", "max(value) AS high")
 _BIN_COLUMNS = ("bin", "count", "before", "size", "low", "high")
 
 
-def values_at_ranks(rows: DataFrame, measure: Column, by: Sequence[str], ranks: Ranks) -> DataFrame:
-    """For each group, the values of a numeric measure at the named ranks, in the measure's type."""
+def values_at_ranks(
+    rows: DataFrame,
+    measure: Column,
+    by: Sequence[str],
+    ranks: Ranks,
+    first_bin: Column | None = None,
+) -> DataFrame:
+    """For each group, the values of a numeric measure at the named ranks, in the measure's type.
+
+    A caller that knows roughly where they lie can save a scan with its own ``first_bin``. Any
+    non-null column that never falls as a group's ``value`` rises gives the same result.
+    """
     values = rows.select(*by, measure.alias("value")).dropna()
+    if first_bin is not None:
+        values = values.withColumn("bin", first_bin)
     return search(values, histogram(values, by), by, ranks).drop("count")
 
 
 def histogram(values: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
     """The bins of the column ``value``, with any further aggregates. Nulls are not counted."""
-    bins = values.groupBy(*by, _first_bin()).agg(
+    bins = _binned(values).groupBy(*by, "bin").agg(
         F.expr("max(0L) AS start"), *map(F.expr, _EXTENT), *aggregates
     )
     counted = bins.withColumn("count", F.sum("size").over(whole_group(by)))
@@ -81,7 +93,7 @@ def _refined(values: DataFrame, bins: DataFrame, by: Sequence[str], limit: int)
     share = f"try_divide(value / {scale} - low / {scale}, high / {scale} - low / {scale})"
     part = F.expr(f"coalesce(IF(size > {limit}, floor({share} * {limit}), NULL), value) AS part")
     finer = (
-        join_lookup(values.select("*", _first_bin()), bins, [*by, "bin"], "inner")
+        join_lookup(_binned(values), bins, [*by, "bin"], "inner")
         .where("low < high AND value BETWEEN low AND high")
         .groupBy(*by, "bin", "count", F.col("before").alias("start"), part)
         .agg(*map(F.expr, _EXTENT))
@@ -91,8 +103,11 @@ def _refined(values: DataFrame, bins: DataFrame, by: Sequence[str], limit: int)
     return single.select(*by, *_BIN_COLUMNS).unionByName(finer.select(*by, *_BIN_COLUMNS))
 
 
-def _first_bin() -> Column:
-    return leading_bits("value", _BIN_BITS).alias("bin")
+def _binned(values: DataFrame) -> DataFrame:
+    """The values with their ``bin`` in the first histogram, unless they bring their own."""
+    if "bin" in values.columns:
+        return values
+    return values.withColumn("bin", leading_bits("value", _BIN_BITS))
 
 
 def _values_before(by: Sequence[str]) -> Column:

@@ -7,7 +7,7 @@ Blocks merge by a running total, since a leaver beats every stayer of the blocks
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterlens.functions.bands import place_among
@@ -18,6 +18,8 @@ from rosterlens.runtime.summaries import pin
 
 _BINS = 2_000
 _RANGES_PER_TASK = 4
+# This many sampled scores fix the size of a range to about a fifth, as the sketch does.
+_SAMPLED_PER_RANGE = 25
 
 
 def roc_auc(scores: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -26,7 +28,11 @@ def roc_auc(scores: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def ranking_auc(
-    labelled: DataFrame, score: Column, by: Sequence[str], cut_off: float | None = None
+    labelled: DataFrame,
+    score: Column,
+    by: Sequence[str],
+    cut_off: float | None = None,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """The exact, unrounded ``roc_auc`` of a score per group, with its ``leavers`` and ``stayers``.
 
@@ -34,10 +40,14 @@ def ranking_auc(
     equal size, which are merged on their own first. So a group is never sorted in one task, and
     ties collapse before the shuffle. The cut points have no effect on the result. With a
     ``cut_off``, the leavers and stayers that score above it are counted too, as ``tp`` and ``fp``.
+
+    The cut points take a scan of their own, unless the caller has a random ``sample`` of about
+    ``cut_point_rows`` rows to take them from.
     """
-    scored = labelled.select(*by, "attrition", score.cast("double").alias("score"))
-    count = _RANGES_PER_TASK * int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = scored.approxQuantile("score", [at / count for at in range(count)], 0.25 / count)
+    score = score.cast("double").alias("score")
+    scored, count = labelled.select(*by, "attrition", score), _range_count(labelled.sparkSession)
+    sketched = scored if sample is None else sample.select(score)
+    cuts = sketched.approxQuantile("score", [at / count for at in range(count)], 0.25 / count)
     listed = F.split(F.lit(" ".join(map(repr, cuts or [0]))), " ").cast("array<double>")
     place = place_among(listed, len(cuts), F.col("position"))
     blocks = _blocks(scored, by, F.col("score")).withColumn("range", place)
@@ -48,6 +58,11 @@ def ranking_auc(
     return _as_share(_merge(ranges, by, *[F.sum(it).alias(it) for it in cells]), [*by, *cells])
 
 
+def cut_point_rows(spark: SparkSession) -> int:
+    """How many random rows it takes to divide the scores of a ``ranking_auc`` evenly."""
+    return _SAMPLED_PER_RANGE * _range_count(spark)
+
+
 def estimate_roc_auc(scores: DataFrame, by: Sequence[str], tolerance: float = 0.002) -> DataFrame:
     """Like ``roc_auc`` but only within ``tolerance``, from a histogram taken in a single pass.
 
@@ -67,6 +82,10 @@ def estimate_roc_auc(scores: DataFrame, by: Sequence[str], tolerance: float = 0.
     return estimates.unionByName(roc_auc(crowded, by))
 
 
+def _range_count(spark: SparkSession) -> int:
+    return _RANGES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _blocks(labelled: DataFrame, by: Sequence[str], position: Column, *extras: Column) -> DataFrame:
     """One block per position, in which all pairs count as tied."""
     counts = ("count_if(attrition = 1) AS leavers", "count_if(attrition = 0) AS stayers")

@@ -1,5 +1,7 @@
 """The classifier against its optimality conditions and Spark ML, and the sampling around it."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -8,14 +10,17 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from rosterlens.config import ModelSettings
+from rosterlens.model import assessment
 from rosterlens.model.assessment import assess, cross_validate
 from rosterlens.model.classifier import AttritionModel, SingleClassError
 from rosterlens.model.inputs import KNOWN_FEATURES, is_usable
-from rosterlens.model.sampling import add_class_weights, stratified_split
+from rosterlens.model.sampling import add_class_weights, stratified_split, with_test_rows_and_folds
 from rosterlens.operators.engagement import add_engagement_score
+from rosterlens.operators.roc import ranking_auc
 from rosterlens.queries import model as queries
 from rosterlens.queries import risk, streams
 from rosterlens.runtime.limits import MAX_GROUP_ROWS
+from rosterlens.runtime.scratch import stage
 from rosterlens.session import configured
 from rosterlens.solvers import logistic
 from rosterlens.sources.schemas import MissingColumnsError
@@ -216,6 +221,59 @@ def test_settings_choose_the_test_share_and_the_folds(table):
     assert len(metrics["cross_validation"]["scores"]) == 3
 
 
+def test_split_scaling_and_ranking_read_the_usable_rows_once_each(spark, monkeypatch):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    def counting_stage(rows, **metrics):
+        staged = stage(rows, **metrics)
+        return replace(staged, rows=staged.rows.mapInArrow(counted, staged.rows.schema))
+
+    def solve_without_scans(examples, features, problems):
+        return dict.fromkeys(problems, np.ones(len(features) + 1))
+
+    monkeypatch.setattr(assessment, "stage", counting_stage)
+    monkeypatch.setattr(logistic, "solve", solve_without_scans)
+    columns = ("id AS employee_id", "id % 47 AS age", "int(id % 5 = 0) AS attrition")
+    assert assess(spark.range(20_000).selectExpr(*columns)).metrics["rows_used"] == 20_000
+    assert rows_read.value == 3 * 20_000
+
+
+@pytest.mark.parametrize(
+    "key",
+    ["id", "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id END"],
+    ids=["unique keys", "repeated and null keys"],
+)
+def test_class_sizes_do_not_change_the_split_or_the_folds(spark, key):
+    label = "IF(id % 11 = 0, NULL, int(id % 5 = 0)) AS attrition"
+    cases = spark.range(5_500).selectExpr("id", f"{key} AS employee_id", label)
+
+    def parts(*class_sizes):
+        return with_test_rows_and_folds(cases, ModelSettings(), ["employee_id"], class_sizes)
+
+    expected = frame(parts(), "id")
+    assert frame(parts(4_000, 1_000), "id").equals(expected)
+    assert frame(parts(10**12, 0), "id").equals(expected)
+
+
+@pytest.mark.parametrize("sampled", ["id % 10 = 0", "score > 90", "false"])
+def test_the_sample_for_cut_points_does_not_change_the_ranking(spark, sampled):
+    rows = spark.range(500).selectExpr("id", "id * 7 % 101 AS score", "int(id % 3 = 0) attrition")
+    (ranked,) = ranking_auc(rows, F.col("score"), [], sample=rows.where(sampled)).collect()
+    stayers, leavers = (it.to_numpy() for _, it in frame(rows, "id").groupby("attrition")["score"])
+    assert ranked.roc_auc == pytest.approx((np.sign(leavers[:, None] - stayers).mean() + 1) / 2)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None, 1.0, 1), (2, 30.0, NAN, 0), (3, 30.0, 1.0, None)]])
+def test_assessing_without_usable_rows_asks_for_both_classes(table, rows):
+    with pytest.raises(SingleClassError):
+        assess(table(CASES, rows))
+
+
 def test_scaling_travels_in_the_column_metadata(spark, odd_dir):
     salaries = _usable(odd_dir)["salary"]
     metadata = queries.standardize_features(spark, odd_dir).schema["salary"].metadata

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from rosterlens.runtime.filesystem import OwnFolder
 from rosterlens.runtime.joins import join_lookup, join_skewed
+from rosterlens.runtime.limits import MAX_LOOKUP_ROWS
 from rosterlens.runtime.parallel import side_by_side
+from rosterlens.runtime.samples import PassingSample
 from rosterlens.runtime.scratch import scratch_folder, scratch_scope, shared_folder, stage
 from rosterlens.runtime.summaries import in_order, numbered, pin
 from rosterlens.session import configured
@@ -74,6 +76,16 @@ def test_staging_survives_failing_tasks_without_counting_rows_twice(spark):
     assert (staged.rows.count(), staged.row_count, staged.metrics) == (100, 100, {"total": 4950})
 
 
+@pytest.mark.parametrize(("size", "limit"), [(400, 100_000), (100_000, 400)])
+def test_a_passing_sample_is_small_and_fair_and_lets_all_rows_through(spark, size, limit):
+    with configured(spark, {MAX_LOOKUP_ROWS: limit}):
+        sample = PassingSample(spark.range(100_000), 100_000, size)
+    assert sample.watched.count() == 100_000
+    drawn = [row.id for row in sample.rows().collect()]
+    assert 300 < len(drawn) < 500
+    assert 40_000 < sum(drawn) / len(drawn) < 60_000
+
+
 def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     lasting = Path(scratch_folder(spark, "test").path)
     with scratch_scope():
