Call Python far less often in stream_attrition_by_department

Symptom: stream_attrition_by_department took 3903 CPU seconds per GB, 3694 of them in Python, to keep one status per employee.
Evidence: Nearly all task time (68 s) lay in the stateful stage, where Spark builds pandas frames and calls Python once for every state entry of 64 ids.
Fix: An entry now spans 1,024 neighbouring ids, and Arrow batches shrink by the same factor, so a batch can carry no more statuses than before. A job records its entry width at its first start; existing checkpoints resume with the width they have.
Effect: at 1 GB of input CPU 794 -> 369 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 35 -> 36 MB; at 6 GB of input CPU 5697 -> 769 s, shuffle 0.74 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 61 -> 9 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 1223 -> 307 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 35 -> 36 MB.

@@ -10,10 +10,11 @@ from rosterlens.operators.cleaning import parse_fields
 from rosterlens.operators.managers import change_columns, recent_assignments
 from rosterlens.operators.preparation import add_attrition
 from rosterlens.operators.repeats import first_arrivals
+from rosterlens.session import configured
 from rosterlens.sources.schemas import EMPLOYEE_EXPORT, EXPORT_KEY, MANAGER_HISTORY
 from rosterlens.sources.stored_table import StoredTable
 from rosterlens.streaming.feed import Feed, RunningJob
-from rosterlens.streaming.statuses import status_movements
+from rosterlens.streaming.statuses import entry_id_bits, status_movements, transfer_limit
 
 _TOTALS_SCHEMA = "department string, headcount bigint, attritions bigint, attrition_rate double"
 
@@ -49,8 +50,10 @@ def start_attrition_by_department(feed: Feed) -> RunningJob:
     """
     totals = feed.result_table(["department"], _TOTALS_SCHEMA)
     fields = feed.read(EMPLOYEE_EXPORT).select(*EXPORT_KEY, "department", "is_active")
-    movements = status_movements(add_attrition(parse_fields(fields)))
-    return feed.maintain(totals, movements.writeStream, partial(_move_totals, totals))
+    id_bits = entry_id_bits(feed)
+    movements = status_movements(add_attrition(parse_fields(fields)), id_bits)
+    with configured(movements.sparkSession, transfer_limit(id_bits)):
+        return feed.maintain(totals, movements.writeStream, partial(_move_totals, totals))
 
 
 def _move_totals(totals: StoredTable, movements: DataFrame, batch: int) -> None:

@@ -8,11 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from rosterlens.runtime.filesystem import Location
 from rosterlens.runtime.workers import share_package_with_workers
+from rosterlens.session import Settings
+from rosterlens.sources.documents import read_document, write_document
+from rosterlens.streaming.feed import Feed
 
-# An entry of the store holds up to 64 neighbouring ids, since a call into Python for each single
-# employee would cost far more than the work on it.
-_ID_BITS_PER_ENTRY = 6
+# An entry of the store holds up to 1,024 neighbouring ids. Spark calls into Python once per entry,
+# and that call costs more than loading and storing so many statuses.
+_ID_BITS_PER_ENTRY = 10
+# A job that has a checkpoint but no recorded layout holds 64 ids in an entry.
+_UNRECORDED_ID_BITS = 6
+_STATUSES_PER_ARROW_BATCH = 640_000
 
 _FIELDS = ["employee_id", "stamp", "department", "attrition"]
 _STATE = "ids array<long>, stamps array<long>, departments array<string>, labels array<int>"
@@ -20,15 +27,31 @@ _MOVEMENTS = "department string, headcount long, attritions long"
 _UNKNOWN = -1
 
 
-def status_movements(versions: DataFrame) -> DataFrame:
+def entry_id_bits(feed: Feed) -> int:
+    """How many low bits of an id an entry spans. It keys the state, so the first start fixes it."""
+    path = feed.path("state_layout.json")
+    if not feed.has_started():
+        write_document(feed.spark, {"id_bits_per_entry": _ID_BITS_PER_ENTRY}, path)
+    elif not Location(feed.spark, path).exists():
+        return _UNRECORDED_ID_BITS
+    return read_document(feed.spark, path)["id_bits_per_entry"]
+
+
+def transfer_limit(id_bits: int) -> Settings:
+    """Each version may bring a whole entry to Python, so wider entries go in smaller batches."""
+    return {"spark.sql.execution.arrow.maxRecordsPerBatch": _STATUSES_PER_ARROW_BATCH >> id_bits}
+
+
+def status_movements(versions: DataFrame, id_bits: int = _UNRECORDED_ID_BITS) -> DataFrame:
     """A stream of signed changes to the ``headcount`` and ``attritions`` of departments.
 
     A newer version withdraws what the stored one added; an older or repeated one changes nothing.
-    A batch touches only the entries of the employees in it.
+    A batch touches only the entries of the employees in it. An entry spans ``2 ** id_bits`` ids,
+    which has to stay the same for the life of a checkpoint.
     """
     share_package_with_workers()
     known = versions.dropna(subset=["employee_id", "exported_at"]).select(
-        F.shiftright("employee_id", _ID_BITS_PER_ENTRY).alias("entry"),
+        F.shiftright("employee_id", id_bits).alias("entry"),
         "employee_id",
         F.unix_micros("exported_at").alias("stamp"),
         "department",

@@ -13,7 +13,7 @@ from rosterlens.runtime.limits import MAX_LOOKUP_ROWS
 from rosterlens.session import configured
 from rosterlens.sources.schemas import EMPLOYEE_EXPORT
 from rosterlens.sources.tables import read_table
-from rosterlens.streaming import employees, monitors, scoring
+from rosterlens.streaming import employees, monitors, scoring, statuses
 from rosterlens.streaming.feed import Feed
 from tests.odd_tables import write_rows
 from tests.support import assert_same_table, keyed, run_sql, utc
@@ -137,6 +137,54 @@ def test_a_batch_of_one_version_touches_one_entry_of_the_state(feed):
     assert (state["numRowsUpdated"], state["customMetrics"]["rocksdbGetCount"]) == (1, 1)
 
 
+def test_a_backlog_reaches_python_in_few_entries_and_bounded_batches(spark, feed, monkeypatch):
+    setting, limits = "spark.sql.execution.arrow.maxRecordsPerBatch", []
+    move_totals = employees._move_totals
+
+    def note_limit(totals, movements, batch):
+        limits.append(int(movements.sparkSession.conf.get(setting)))
+        move_totals(totals, movements, batch)
+
+    monkeypatch.setattr(employees, "_move_totals", note_limit)
+    version = {"exported_at": utc(2024, 10, 1), "department": "HR", "is_active": "yes"}
+    everyone = [{"employee_id": n, **version} for n in range(5000)]
+    write_rows(Path(feed.source, "all.parquet"), EMPLOYEE_EXPORT, everyone)
+    job = employees.start_attrition_by_department(feed)
+    assert job.finish().collect() == [("HR", 5000, 0, 0.0)]
+    assert job.query.lastProgress["stateOperators"][0]["numRowsUpdated"] == 5
+    assert (limits, spark.conf.get(setting)) == ([625], "10000")
+
+
+def test_a_job_without_a_recorded_layout_resumes_with_its_own_entries(feed, odd_dir, monkeypatch):
+    _deliver(feed, odd_dir, "employee_export", 0, 1)
+    with monkeypatch.context() as earlier:
+        earlier.setattr(employees, "entry_id_bits", lambda _: 6)
+        employees.start_attrition_by_department(feed).finish()
+    assert statuses.entry_id_bits(feed) == 6
+    _deliver(feed, odd_dir, "employee_export", 2)
+    totals = employees.start_attrition_by_department(feed).finish().toArrow()
+    assert_same_table(totals, run_sql(statement("stream_attrition_by_department"), odd_dir))
+
+
+def test_odd_ids_and_a_flood_of_versions_count_each_employee_once(feed):
+    versions = [
+        (None, utc(2024, 10, 1), "HR", "yes"),
+        (1, None, "HR", "yes"),
+        (2, utc(2024, 10, 1), None, "yes"),
+        (3, utc(2024, 10, 1), "", "yes"),
+        (4, utc(2024, 10, 1), "HR", None),
+        *[(n, utc(2024, 10, 1), "HR", "yes") for n in (-(2**63), -1, 0, 1023, 1024, 2**63 - 1)] * 2,
+        *[(5, utc(2024, 10, 1 + n % 28), "Legal", "yes") for n in range(2000)],
+        (5, utc(2024, 11, 1), "Sales", "no"),
+    ]
+    random.Random(0).shuffle(versions)
+    names = ("employee_id", "exported_at", "department", "is_active")
+    rows = [dict(zip(names, version, strict=True)) for version in versions]
+    write_rows(Path(feed.source, "odd.parquet"), EMPLOYEE_EXPORT, rows)
+    totals = employees.start_attrition_by_department(feed).finish()
+    assert sorted(totals.collect()) == [("HR", 6, 0, 0.0), ("Sales", 1, 1, 1.0)]
+
+
 @pytest.mark.parametrize("name", STATEFUL_JOBS)
 def test_an_empty_inbox_gives_an_empty_result(feed, name):
     start, _ = STATEFUL_JOBS[name]
