@@ -61,9 +61,10 @@ def screen_export(export: DataFrame, labels: AllowedLabels, output_dir: str) ->
 
     One job writes both tables, so the export is read, shuffled and checked once, and the two always
     stem from the same run. Problems are spelt out for the quarantined rows only. What the reader
-    found ``unreadable`` counts as a problem too, and stays with its row as raw text.
+    found ``unreadable`` counts as a problem too, and stays with its row as raw text. Copies are
+    dropped before the checks, so that no verdict has to be shuffled along with its row.
     """
-    stored = write_table(add_verdict(export, labels).distinct(), output_dir, split_by="verdict")
+    stored = write_table(add_verdict(export.distinct(), labels), output_dir, split_by="verdict")
     accepted, quarantine = (
         stored.where(F.col("verdict") == verdict).drop("verdict")
         for verdict in (ACCEPTED, QUARANTINE)
